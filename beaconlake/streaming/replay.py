@@ -1,0 +1,93 @@
+"""Feeding stored tables to streaming jobs, for backfills and for checking them against batch."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from beaconlake.folders import Folder
+from beaconlake.operators.events import merge_frames
+from beaconlake.operators.skew import estimated_bytes
+from beaconlake.schemas import INPUT_SCHEMAS
+from beaconlake.sources.tables import read_table, stream_files, table_folder
+from beaconlake.streaming.runs import drain
+
+BATCH_BYTES_SETTING = "spark.beaconlake.streamBatchBytes"
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+_END_OF_TIME = "9999-12-31 00:00:00"
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much stored input one micro-batch takes: by default, a file split per core."""
+    default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream in file order, for jobs that don't care about order."""
+    folder = table_folder(spark, data_dir, name)
+    return stream_files(folder, INPUT_SCHEMAS[name], batch_bytes(spark))
+
+
+class OrderedReplay:
+    """Plays finished tables to a job with watermarks, in the order of ``time``, and then ends.
+
+    A table's files are in no order, so batches of them would look like late data. Tables that
+    fit one batch are read in place as one. Larger ones are cut into slices of time that are fed
+    one by one, which keeps the job's state to a slice however long the history is. Given the
+    same ``folder`` again, a stopped replay resumes.
+    """
+
+    def __init__(self, data_dir: str, tables: Sequence[str], time: str, folder: Folder):
+        self._data_dir, self._time, self._folder = data_dir, time, folder
+        self._tables = {name: read_table(folder.spark, data_dir, name) for name in tables}
+        if not folder.glob("slice-count-*"):
+            size = sum(map(estimated_bytes, self._tables.values()))
+            (folder / f"slice-count-{math.ceil(size / batch_bytes(folder.spark))}").create()
+        self._slice_count = int(folder.glob("slice-count-*")[0].name.rpartition("-")[2])
+        self._has_heartbeats = False
+
+    def stream(self, name: str) -> DataFrame:
+        if self._slice_count > 1:
+            return stream_files(self._feed(name) / "slice-*", INPUT_SCHEMAS[name])
+        folder = table_folder(self._folder.spark, self._data_dir, name)
+        return stream_files(folder, INPUT_SCHEMAS[name])
+
+    def heartbeats(self) -> DataFrame:
+        """A stream whose one beat comes with the last rows and lets the job finish all windows."""
+        self._has_heartbeats = True
+        return stream_files(self._feed("heartbeats") / "end*", "at timestamp")
+
+    def play(self, start: Callable[[], Sequence[StreamingQuery]]) -> None:
+        """Call ``start`` for each slice; the queries it returns must stop when they run dry."""
+        numbers = self._cut() if self._slice_count > 1 else []
+        for number in numbers:
+            for name in self._tables:
+                for part in (self._folder / "slices" / name).glob(f"slice={number}"):
+                    part.move_to(self._feed(name) / f"slice-{number}")
+            if number != numbers[-1]:
+                drain(*start())
+        if self._has_heartbeats:
+            beat = self._folder.spark.sql(f"SELECT TIMESTAMP '{_END_OF_TIME}' AS at")
+            (self._feed("heartbeats") / "end").write_once(beat.write.parquet)
+        drain(*start())
+
+    def _feed(self, name: str) -> Folder:
+        return (self._folder / "feed" / name).create()
+
+    def _cut(self) -> list[int]:
+        """Write the slices if need be, and give the numbers of those not yet fed."""
+        slices = self._folder / "slices"
+        slices.write_once(self._write_slices)
+        return sorted({int(part.name.removeprefix("slice=")) for part in slices.glob("*/slice=*")})
+
+    def _write_slices(self, path: str) -> None:
+        seconds = F.unix_seconds(self._time)
+        times = merge_frames(rows.select(self._time) for rows in self._tables.values())
+        first, last = times.agg(F.min(seconds), F.max(seconds) + 1).first()
+        number = F.width_bucket(seconds, F.lit(first), F.lit(last), self._slice_count)
+        for name, rows in self._tables.items():
+            sliced = rows.withColumn("slice", number).hint("rebalance", "slice")
+            sliced.write.partitionBy("slice").parquet(f"{path}/{name}")

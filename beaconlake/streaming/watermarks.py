@@ -1,0 +1,44 @@
+"""Watermarks that far-off client clocks can't move, and that heartbeats can."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from beaconlake.functions.times import add_minutes
+from beaconlake.operators.events import with_event_time
+
+# An event is on time if it arrives from 5 minutes before its own time to an hour after it.
+EARLY_MINUTES, LATE_MINUTES = 5, 60
+# Writers flush every 15 minutes, so rows may be read that far out of arrival order. Spark drops
+# a row that is exactly on the watermark, hence one minute more.
+ARRIVAL_DELAY_MINUTES = 16
+EVENT_DELAY_MINUTES = EARLY_MINUTES + LATE_MINUTES + ARRIVAL_DELAY_MINUTES
+
+
+def is_on_time(event_time: Column) -> Column:
+    """Judged by the row's own ``arrived_at``, so the answer doesn't depend on batch cuts."""
+    earliest, latest = add_minutes(event_time, -EARLY_MINUTES), add_minutes(event_time, LATE_MINUTES)
+    return F.col("arrived_at").between(earliest, latest).eqNullSafe(True)
+
+
+def on_time_events(raw: DataFrame) -> DataFrame:
+    """Typed events that are on time. No such row trails another by ``EVENT_DELAY_MINUTES``."""
+    return with_event_time(raw).where(is_on_time(F.col("occurred_at")))
+
+
+def watermarked(
+    rows: DataFrame, time: str, delay_minutes: int, heartbeats: DataFrame | None = None
+) -> DataFrame:
+    """Put a watermark on ``time`` that the ``at`` of ``heartbeats`` advances too.
+
+    Spark moves a watermark only when rows arrive, so a stream that falls silent or ends would
+    hold its last results back for good. Heartbeats are dropped again behind the watermark.
+    """
+    delay = f"{delay_minutes} minutes"
+    if heartbeats is None:
+        return rows.withWatermark(time, delay)
+    # Any filter that doesn't mention the time is moved ahead of the watermark. So the heartbeats
+    # carry no nulls, which a join would filter out, and are recognized through the time itself.
+    fillers = (F.lit(0).cast(f.dataType).alias(f.name) for f in rows.schema if f.name != time)
+    beats = heartbeats.select(*fillers, F.col("at").alias(time), F.col("at").alias("beat"))
+    marked = rows.unionByName(beats, allowMissingColumns=True).withWatermark(time, delay)
+    return marked.where(~F.col("beat").eqNullSafe(F.col(time))).drop("beat")
