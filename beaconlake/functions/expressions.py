@@ -49,3 +49,8 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     which repeats a JSON parse for every mention. It doesn't do that to a generator's output.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def where_readable(rows: DataFrame, name: str) -> DataFrame:
+    """Drop the rows in which a parsed column is null, without parsing it again for the filter."""
+    return with_costly_column(rows, name, F.col(name)).where(F.col(name).isNotNull())

@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The published formats of ids, days and times. The calendar has no year 0000.
-UUID_PATTERN = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME_PATTERN = r"[0-2][0-9]:[0-5][0-9]:[0-5][0-9](?:\.[0-9]{3})?"
+UUID_PATTERN = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
+DATE_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+TIME_PATTERN = r"[0-2]\d:[0-5]\d:[0-5]\d(?:\.\d\d\d)?"
 
 
 def matches(text: Column, pattern: str) -> Column:

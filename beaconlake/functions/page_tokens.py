@@ -18,5 +18,5 @@ def token_day(token: Column) -> Column:
     """The day after which a token resumes; null if the token is not well formed."""
     is_base64 = matches(token, "[A-Za-z0-9+/]*={0,2}") & (F.length(token) % 4 == 0)
     text = F.when(is_base64, F.try_validate_utf8(F.unbase64(token).cast("string")))
-    day = F.try_variant_get(let(text, strict_json.parse), "$.day.S", "variant")
-    return let(day, strict_json.string)
+    day = let(strict_json.member(strict_json.parse_object(text), "day"), strict_json.members)
+    return let(strict_json.member(day, "S"), strict_json.string)

@@ -1,75 +1,117 @@
-"""JSON read by the letter of the standard, on top of Spark's variant type.
+"""JSON read by the letter of the standard, with the type of every value kept.
 
-``from_json`` is too forgiving to validate with: it ignores trailing text and turns numbers
-into strings. A variant keeps the type of every value.
+``from_json`` is fast, but too forgiving to validate with: it ignores whatever follows the first
+value, and a number that it reads as text looks just like a string. Both are mended by putting a
+space at the start of every string before parsing. So a *value* here is a text column that holds
+a space and the decoded string, the JSON text of anything else, or null for JSON's null. An
+*object* is a map from such names to such values.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from beaconlake.functions.expressions import let
+from beaconlake.functions.expressions import first_label, let
 from beaconlake.functions.formats import matches
 
+_MARK = " "
+_OBJECT = "map<string,string>"
+_STANDARD = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
-def parse(text: Column) -> Column:
-    """The one JSON value in ``text`` as a variant; null if the text is anything else.
 
-    Spark's parser stops after the first value. So the text is parsed as the first element of an
-    array whose second is the text's own hash, which is in place only if nothing else followed.
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing but white space around it."""
+    return F.get(_parse_sealed(text, "string"), 1).eqNullSafe('{"end":null}')
+
+
+def parse_object(text: Column, value_type: str = "string") -> Column:
+    """The one object in ``text``; null if there is anything else, or a value of another type."""
+
+    def sole_object(values: Column) -> Column:
+        return F.when(F.map_contains_key(F.get(values, 1), "end"), F.get(values, 0))
+
+    parsed = let(_parse_sealed(text, f"map<string,{value_type}>"), sole_object)
+    return F.when(text.contains("{"), parsed)
+
+
+def parse_batches(text: Column) -> Column:
+    """The one object in ``text``, with its members opened as arrays of objects.
+
+    A member that is no array and an element that is no object are null. Only a text that has
+    one of these is read a second time, level by level.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return let(
-        F.try_parse_json(sealed),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
+    stepwise = F.transform_values(
+        parse_object(text), lambda _, value: F.transform(elements(value), members)
     )
+    return F.coalesce(parse_object(text, f"array<{_OBJECT}>"), stepwise)
 
 
-def members(value: Column) -> Column:
-    """An object's members as a map from name to variant; null for any other value."""
-    return value.try_cast("map<string,variant>")
+def member(json_object: Column, name: Column | str) -> Column:
+    """The value of an object's member; names are case-sensitive."""
+    return json_object[F.concat(F.lit(_MARK), F.lit(name))]
 
 
-def parse_object(text: Column) -> Column:
-    """The members of the one JSON object in ``text``; null if the text is anything else."""
-    return members(parse(text))
+def members(value: Column) -> Column:
+    """A value as an object; null for any other value."""
+    return F.from_json(F.when(value.startswith("{"), value), _OBJECT)
 
 
 def elements(value: Column) -> Column:
-    """An array's elements as variants; null for any other value."""
-    return value.try_cast("array<variant>")
+    """The values in an array; null for any other value."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>")
 
 
 def kind(value: Column) -> Column:
     """``array``, ``boolean``, ``number``, ``object`` or ``string``; null for JSON's null."""
-    return let(
-        F.lower(F.substring_index(F.schema_of_variant(value), "<", 1)),
-        lambda name: F.when(name.isin("array", "boolean", "object", "string"), name).when(
-            name != "void", "number"
-        ),
+    return first_label(
+        [
+            ("string", value.startswith(_MARK)),
+            ("object", value.startswith("{")),
+            ("array", value.startswith("[")),
+            ("boolean", value.isin("true", "false")),
+            ("number", value.isNotNull()),
+        ]
     )
 
 
 def string(value: Column) -> Column:
-    """A JSON string, decoded; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A JSON string or a member's name, decoded; null for any other value."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
 def number(value: Column) -> Column:
     """A JSON number as a double; null for any other value, numeric strings included."""
-    return F.when(kind(value) == "number", value.try_cast("double"))
+    # The parser spells a number that is too big for a double as "Infinity", with the quotes.
+    return F.when(kind(value) == "number", F.replace(value, F.lit('"')).try_cast("double"))
+
+
+def string_or_integer(value: Column) -> Column:
+    """A string, or the digits of a number without fraction or exponent; otherwise null."""
+    return F.coalesce(string(value), F.when(matches(value, "-?[0-9]+"), value))
+
 
+def as_text(value: Column) -> Column:
+    """A string decoded, and any other value as compact JSON."""
+    unmarked = F.regexp_replace(value, rf'"{_MARK}((?:[^"\\]++|\\.)*+")', '"$1')
+    return F.coalesce(string(value), unmarked)
 
-def string_or_integer(text: Column, record: Column, member: str) -> Column:
-    """A member that writers send as a string or as an integer, as text; otherwise null.
 
-    ``record`` is the parsed ``text``. A variant can't tell 1.0 from 1 and rounds very long
-    integers, so a number's digits are looked up in the text.
+def _parse_sealed(text: Column, value_type: str) -> Column:
+    """Parse ``text`` as the start of an array that ends in a seal; null on any error.
+
+    The seal is the second element only if the text is a single value. Its one name has no mark,
+    so no text can forge it.
     """
-    value = record[member]
-    digits = F.get_json_object(text, f"$.{member}")
-    is_integer = (kind(value) == "number") & matches(digits, "-?[0-9]+")
-    return F.when(value.isNotNull(), F.coalesce(string(value), F.when(is_integer, digits)))
+    sealed = F.concat(F.lit('{"values":['), _marked(text), F.lit(',{"end":null}]}'))
+    parsed = F.from_json(sealed, f"values array<{value_type}>, broken string", _STANDARD)
+    return let(parsed, lambda result: F.when(result["broken"].isNull(), result["values"]))
+
+
+def _marked(text: Column) -> Column:
+    """Once escaped ones are spelled by code, each quote opens a string or harmlessly closes one."""
+    for escaped in '\\"':
+        text = F.replace(text, F.lit(f"\\{escaped}"), F.lit(f"\\u{ord(escaped):04x}"))
+    return F.replace(text, F.lit('"'), F.lit('"' + _MARK))

@@ -79,8 +79,12 @@ def _crawl(
 
 
 def _columns_per_file(lines: DataFrame) -> DataFrame:
-    members = lines.select("*", F.explode("record").alias("column_name", "value"))
-    typed = members.withColumn("json_type", strict_json.kind(F.col("value")))
+    typed = lines.select("*", F.explode("record").alias("name", "value")).withColumns(
+        {
+            "column_name": strict_json.string(F.col("name")),
+            "json_type": strict_json.kind(F.col("value")),
+        }
+    )
     return typed.groupBy("object_key", "column_name").agg(
         F.count("*").alias("records"),
         F.min("written_at").alias("first_written_at"),

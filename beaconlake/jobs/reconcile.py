@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beaconlake.folders import materialize
 from beaconlake.operators.events import lake_rows
-from beaconlake.operators.reconciliation import differing_rows, partition_balance
+from beaconlake.operators.reconciliation import differing_rows, hourly_digests, partition_balance
 from beaconlake.schemas import EventKind
 from beaconlake.sinks.batches import write_edition
 from beaconlake.workspace import Workspace
@@ -15,7 +16,8 @@ def reconcile_lake(
 ) -> DataFrame:
     """Store the rows that differ, with their copy counts, and return the balance per partition."""
     expected = lake_rows(raw, kind)
+    digests = materialize(hourly_digests(expected, lake))
     folder = workspace.output(f"{kind.name}_differences")
-    differences = write_edition(differing_rows(expected, lake), folder)
-    balance = partition_balance(expected, differences)
+    differences = write_edition(differing_rows(expected, lake, digests), folder)
+    balance = partition_balance(digests, differences)
     return balance.select(F.lit(kind.name).alias("event_type"), "*")

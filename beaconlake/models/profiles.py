@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.functions.expressions import all_present
+from beaconlake.functions.expressions import all_present, let, where_readable
 from beaconlake.operators.advertising import MATCH_KEYS, with_clicked
 
 HOURS = 24
@@ -16,15 +16,15 @@ HOURS = 24
 
 def with_hour(impressions: DataFrame) -> DataFrame:
     """The impressions that have an ad and a time, with their ``hour_of_day``."""
-    usable = impressions.where(all_present("ad_id", "occurred_at"))
+    usable = where_readable(impressions.where(all_present("ad_id")), "occurred_at")
     return usable.withColumn("hour_of_day", F.hour("occurred_at"))
 
 
 def hourly_counts(impressions: DataFrame, clicks: DataFrame, *keys: str) -> DataFrame:
     """``impressions`` and the ``clicked`` among them per ad, hour of day and further ``keys``."""
-    rows = with_hour(impressions).select(*MATCH_KEYS, "hour_of_day", *keys)
+    rows = impressions.select(*MATCH_KEYS, "occurred_at", *keys)
     return (
-        with_clicked(rows, clicks)
+        with_hour(with_clicked(rows, clicks))
         .groupBy("ad_id", "hour_of_day", *keys)
         .agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicked"))
     )
@@ -33,18 +33,17 @@ def hourly_counts(impressions: DataFrame, clicks: DataFrame, *keys: str) -> Data
 def by_hour(counts: DataFrame, *measures: str) -> DataFrame:
     """Per ad, each measure's total and its vector ``<measure>_by_hour``, from hourly counts."""
 
-    def vector(measure: str) -> Column:
+    def filled(known: Column) -> Column:
         hours = F.sequence(F.lit(0), F.lit(HOURS - 1))
-        known = F.col(f"{measure}_by_hour")
         return F.transform(hours, lambda hour: F.coalesce(known[hour].cast("double"), F.lit(0.0)))
 
-    def known_hours(measure: str) -> Column:
-        entries = F.collect_list(F.struct("hour_of_day", measure))
-        return F.map_from_entries(entries).alias(f"{measure}_by_hour")
+    def vector(measure: str) -> Column:
+        return let(F.map_from_arrays("hours.hour_of_day", f"hours.{measure}"), filled)
 
     totals = (F.sum(measure).alias(measure) for measure in measures)
-    ads = counts.groupBy("ad_id").agg(*totals, *map(known_hours, measures))
-    return ads.withColumns({f"{measure}_by_hour": vector(measure) for measure in measures})
+    hours = F.collect_list(F.struct("hour_of_day", *measures)).alias("hours")
+    ads = counts.groupBy("ad_id").agg(*totals, hours)
+    return ads.withColumns({f"{name}_by_hour": vector(name) for name in measures}).drop("hours")
 
 
 def constant(vector: np.ndarray) -> Column:

@@ -2,8 +2,8 @@
 
 A click belongs to every impression with exactly its ``ad_id`` and ``impression_id``, whatever
 their times; a null id matches nothing. Inputs are events whose ``occurred_at`` is a timestamp.
-Only ``advertising_rows`` spells the pairs out. Everything else reduces one side to a row per
-key first, so its work stays linear even if both sides repeat a key.
+Pairs are spelled out only where they are the result. Everything else reduces one side to a row
+per key first, so its work stays linear even if both sides repeat a key.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 
 from beaconlake.folders import materialize
 from beaconlake.functions.expressions import all_present, first_label, total
-from beaconlake.functions.times import MINUTE, minute_start, seconds_between
+from beaconlake.functions.times import (
+    HOUR,
+    MINUTE,
+    add_minutes,
+    minute_start,
+    period_start,
+    seconds_between,
+)
 from beaconlake.operators.percentiles import aggregate_with_percentiles
 from beaconlake.operators.skew import HotKeys, balanced_left_join, lookup_join
 
 # The impression comes first: sorts compare a prefix of the first key, and many rows share an ad.
 MATCH_KEYS = ("impression_id", "ad_id")
+_SLOT_SECONDS = 4 * HOUR
 
 
 def advertising_rows(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -27,6 +35,37 @@ def advertising_rows(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     return pairs.select("ad_id", "impression_at", "click_at")
 
 
+def attributed_rows(impressions: DataFrame, clicks: DataFrame, window_minutes: int) -> DataFrame:
+    """Pair each impression with its clicks in the next ``window_minutes``, or else with nulls.
+
+    The event times become ``impression_at`` and ``click_at``; other columns are kept. The join
+    key includes a slot of time, so an id that is used again and again meets only nearby clicks.
+    """
+    at, keys = F.col("occurred_at"), (*MATCH_KEYS, "slot")
+    shown = impressions.withColumn("slot", period_start(at, _SLOT_SECONDS))
+    shown = shown.withColumnRenamed("occurred_at", "impression_at")
+    first_slot = period_start(add_minutes(at, -window_minutes), _SLOT_SECONDS)
+    slots = F.sequence(first_slot, at, F.make_dt_interval(secs=F.lit(_SLOT_SECONDS)))
+    clicked = clicks.where(all_present(*MATCH_KEYS)).withColumn("slot", F.explode(slots))
+    clicked = clicked.withColumnRenamed("occurred_at", "click_at")
+
+    def in_window(time: str) -> Column:
+        start = F.col("impression_at")
+        return F.col(time).between(start, add_minutes(start, window_minutes))
+
+    if not HotKeys.find(clicked, keys):
+        return lookup_join(shown, clicked, keys, in_window("click_at")).drop("slot")
+    # Clicks that are dealt over several tasks can't show that an impression has none. But a window
+    # that holds a click also holds the first or the last of a period as long as itself.
+    ends = clicked.groupBy(*keys, period_start("click_at", window_minutes * MINUTE)).agg(
+        F.min("click_at").alias("first"), F.max("click_at").alias("last")
+    )
+    witnessed = lookup_join(shown, ends, keys, in_window("first") | in_window("last"))
+    unclicked = witnessed.where(F.col("first").isNull()).select(*shown.columns)
+    pairs = balanced_left_join(shown, clicked, keys).where(in_window("click_at"))
+    return pairs.unionByName(unclicked, allowMissingColumns=True).drop("slot")
+
+
 def per_impression(events: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate the events that name both an ad and an impression, by those two."""
     return events.where(all_present(*MATCH_KEYS)).groupBy(*MATCH_KEYS).agg(*aggregates)

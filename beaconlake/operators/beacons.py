@@ -18,18 +18,16 @@ MAX_BATCH_ITEMS = 500
 
 
 def unpack_bodies(requests: DataFrame) -> DataFrame:
-    """Parse each body once and add ``event_type``, ``document``, ``envelope`` and ``elements``.
+    """Parse each body once and add ``event_type``, ``envelope`` and ``elements``.
 
     ``elements`` is the array named like the endpoint. Each column is null where it doesn't apply.
     """
     resource = F.col("resource")
     event_type = first_label((kind.name, resource == kind.resource) for kind in EVENT_KINDS)
-    parsed = with_costly_column(requests, "document", strict_json.parse(F.col("body")))
-    opened = parsed.withColumns(
-        {"event_type": event_type, "envelope": strict_json.members(F.col("document"))}
+    parsed = with_costly_column(requests, "envelope", strict_json.parse_batches(F.col("body")))
+    return parsed.withColumns(
+        {"event_type": event_type, "elements": strict_json.member(F.col("envelope"), event_type)}
     )
-    batch = F.col("envelope")[F.col("event_type")]
-    return with_costly_column(opened, "elements", strict_json.elements(batch))
 
 
 def explode_batches(requests: DataFrame) -> DataFrame:
@@ -37,31 +35,26 @@ def explode_batches(requests: DataFrame) -> DataFrame:
     elements = unpack_bodies(_to_known_endpoints(requests)).select(
         "request_id", "event_type", F.posexplode("elements").alias("item_no", "element")
     )
-    items = elements.withColumn("item", _text_members(F.col("element")))
-    return items.select("request_id", "item_no", "event_type", *_item_columns(CLICKS))
+    return elements.select("request_id", "item_no", "event_type", *_event_fields(F.col("element")))
 
 
 def judge_batches(requests: DataFrame) -> DataFrame:
-    """Add each request's ``verdict``, ``item_count`` and ``items``, as maps of their members."""
-    unpacked = unpack_bodies(requests)
-    batches = with_costly_column(unpacked, "items", F.transform("elements", _text_members))
+    """Add each request's ``verdict``, ``item_count`` and ``items``, with their event fields."""
+    batches = with_costly_column(unpack_bodies(requests), "items", F.transform("elements", _item))
     size = F.array_size("items")
     enveloped = F.col("items").isNotNull() & (F.size("envelope") == 1)
     refusal = first_label(
         [
             ("unknown_resource", F.col("event_type").isNull()),
-            ("not_json", F.col("document").isNull()),
+            ("not_json", F.col("envelope").isNull() & ~strict_json.is_json(F.col("body"))),
             ("bad_envelope", ~enveloped),
             ("bad_size", ~size.between(1, MAX_BATCH_ITEMS)),
             *(("bad_item", _has_bad_item(kind)) for kind in EVENT_KINDS),
         ]
     )
-    return batches.select(
-        *requests.columns,
-        F.coalesce(refusal, F.lit(ACCEPTED)).alias("verdict"),
-        F.when(enveloped, size).alias("item_count"),
-        "items",
-    )
+    judged = with_costly_column(batches, "verdict", F.coalesce(refusal, F.lit(ACCEPTED)))
+    item_count = F.when(enveloped, size).alias("item_count")
+    return judged.select(*requests.columns, "verdict", item_count, "items")
 
 
 def item_outcomes(requests: DataFrame) -> DataFrame:
@@ -91,7 +84,7 @@ def good_events(requests: DataFrame, kind: EventKind) -> DataFrame:
     batches = _accepted(requests.where(F.col("resource") == kind.resource))
     items = batches.select("received_at", F.explode("items").alias("item"))
     good = items.where(_item_error(F.col("item")).isNull())
-    return good.select(*_item_columns(kind), "received_at")
+    return good.select(*(f"item.{name}" for name in kind.members), "received_at")
 
 
 def rejections(requests: DataFrame, kind: EventKind) -> DataFrame:
@@ -104,8 +97,10 @@ def rejections(requests: DataFrame, kind: EventKind) -> DataFrame:
         fields = F.struct(item_no.alias("item_no"), reason.alias("reason"), text.alias("text"))
         return F.when(reason.isNotNull(), fields)
 
-    verdict = F.col("verdict")
-    items = F.transform("items", lambda item, no: rejection(no, _item_error(item), F.to_json(item)))
+    def failed_item(item: Column, item_no: Column) -> Column:
+        return rejection(item_no, _item_error(item), F.to_json(item.dropFields("member_count")))
+
+    verdict, items = F.col("verdict"), F.transform("items", failed_item)
     body = F.array(rejection(F.lit(None).cast("int"), verdict, F.col("body")))
     judged = judge_batches(requests.where(F.col("resource") == kind.resource))
     rejected = F.array_compact(F.when(verdict == ACCEPTED, items).otherwise(body))
@@ -131,20 +126,20 @@ def _accepted(requests: DataFrame) -> DataFrame:
     return judge_batches(requests).where(F.col("verdict") == ACCEPTED)
 
 
-def _text_members(element: Column) -> Column:
-    """An item's members as text, null where one is no string; null if the item is no object."""
-    return F.transform_values(strict_json.members(element), lambda _, v: strict_json.string(v))
+def _event_fields(element: Column) -> list[Column]:
+    """The members that an event may have, null where one is absent or no string."""
+    return [strict_json.string(strict_json.member(element, n)).alias(n) for n in CLICKS.members]
 
 
-def _item_columns(kind: EventKind) -> list[Column]:
-    return [F.col("item")[name].alias(name) for name in kind.members]
+def _item(element: Column) -> Column:
+    return F.struct(*_event_fields(element), F.size(element).alias("member_count"))
 
 
 def _has_bad_item(kind: EventKind) -> Column:
     def fits_schema(item: Column) -> Column:
         complete = all_of(item[name].isNotNull() for name in kind.required_members)
         expected = len(kind.required_members) + item[kind.optional_id].isNotNull().cast("int")
-        return complete & (F.size(item) == expected)
+        return complete & (item["member_count"] == expected)
 
     return (F.col("event_type") == kind.name) & ~F.forall("items", fits_schema)
 

@@ -62,11 +62,12 @@ def decode_counters(records: DataFrame) -> DataFrame:
     """Add the struct ``counter``, decoded from ``payload``; null if the payload is malformed."""
 
     def fields(payload: Column) -> Column:
+        namespace, name, at, value = (strict_json.member(payload, n) for n in COUNTER_FIELDS)
         return F.struct(
-            strict_json.string(payload["namespace"]).alias("namespace"),
-            strict_json.string(payload["name"]).alias("name"),
-            let(strict_json.string(payload["at"]), strict_timestamp).alias("at"),
-            strict_json.number(payload["value"]).alias("value"),
+            strict_json.string(namespace).alias("namespace"),
+            strict_json.string(name).alias("name"),
+            strict_timestamp(strict_json.string(at)).alias("at"),
+            strict_json.number(value).alias("value"),
         )
 
     def if_complete(counter: Column) -> Column:

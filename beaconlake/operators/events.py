@@ -10,7 +10,14 @@ from pyspark.sql.types import DataType, DateType, StringType, StructType, Timest
 from beaconlake.functions import strict_json
 from beaconlake.functions.expressions import with_costly_column
 from beaconlake.functions.formats import matches, partition_number, strict_date, strict_timestamp
-from beaconlake.schemas import CLICKS, EVENT_KINDS, IMPRESSIONS, LAKE_SCHEMAS, EventKind
+from beaconlake.schemas import (
+    CLICKS,
+    EVENT_KINDS,
+    IMPRESSIONS,
+    LAKE_PARTITIONS,
+    LAKE_SCHEMAS,
+    EventKind,
+)
 
 # Lake rows are filed by arrival: year and month come from the raw file's path.
 _PARTITION_SOURCES = {"year": "partition_0", "month": "partition_1"}
@@ -73,12 +80,14 @@ def with_lake_partitions(raw: DataFrame) -> DataFrame:
 
 
 def lake_rows(raw: DataFrame, kind: EventKind) -> DataFrame:
-    """Raw events in the columns of their lake table. No row is dropped."""
-    return conform(with_lake_partitions(raw), LAKE_SCHEMAS[kind.name])
+    """Raw events in the columns of their lake table, parsed once whatever filters follow."""
+    typed = conform(with_lake_partitions(raw), LAKE_SCHEMAS[kind.name])
+    parsed = with_costly_column(typed, "parsed", F.struct("occurred_at", *LAKE_PARTITIONS))
+    return parsed.select(*kind.ids, "parsed.*")
 
 
 def with_records(lines: DataFrame) -> DataFrame:
-    """Add ``record``, the members of the JSON object on each ``line``, or null."""
+    """Add ``record``, the JSON object on each ``line``, or null."""
     return with_costly_column(lines, "record", strict_json.parse_object(F.col("line")))
 
 
@@ -88,11 +97,11 @@ def is_bad_line() -> Column:
 
 
 def record_members(kind: EventKind) -> list[Column]:
-    """An event's fields as text, from a ``line`` and its ``record``.
+    """An event's fields as text, from its ``record``.
 
     Writers disagree about types: an id sent as an integer is kept as its digits, and any other
     value that is no string counts as absent.
     """
-    line, record = F.col("line"), F.col("record")
-    ids = [strict_json.string_or_integer(line, record, name).alias(name) for name in kind.ids]
-    return [*ids, strict_json.string(record["occurred_at"]).alias("occurred_at")]
+    values = {name: strict_json.member(F.col("record"), name) for name in kind.members}
+    ids = [strict_json.string_or_integer(values[name]).alias(name) for name in kind.ids]
+    return [*ids, strict_json.string(values["occurred_at"]).alias("occurred_at")]

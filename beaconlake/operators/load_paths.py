@@ -55,27 +55,36 @@ class LoadPath:
 
     def select(self, source: DataFrame, subject: Subject, days: RunDays) -> DataFrame:
         """The subject's columns and ``run_day``, once for each run that takes a source row."""
+        return self.in_runs(source, subject, days).select(*subject.columns, "run_day")
+
+    def in_runs(self, source: DataFrame, subject: Subject, days: RunDays) -> DataFrame:
+        """Label the source's rows with each ``run_day`` that takes them, and drop the others."""
         if self.reads_raw:
-            selected = periods.raw_of_day(source, days)
-        else:
-            span = periods.through_midnight if self.includes_next_midnight else periods.within_day
-            selected = span(source, subject.times[0], days)
-            if subject.filed_by_arrival:
-                selected = periods.filed_in_month(selected, days)
-        return selected.select(*subject.columns, "run_day")
+            return periods.raw_of_day(source, days)
+        span = periods.through_midnight if self.includes_next_midnight else periods.within_day
+        selected = span(source, subject.times[0], days)
+        return periods.filed_in_month(selected, days) if subject.filed_by_arrival else selected
 
     def refusal(self, subject: Subject) -> Column:
         """Why the target table won't take a selected row; null if it will."""
-        checks = []
-        for name in subject.ids:
-            too_long = F.octet_length(name) > self.max_id_bytes
-            checks.append((f"{name} is null", F.col(name).isNull()))
-            checks.append((f"{name} is over {self.max_id_bytes} bytes", too_long))
+        checks = self._id_faults(subject)
         if self.reads_raw:
             time = subject.times[0]
             checks.append((f"{time} is unreadable", strict_timestamp(F.col(time)).isNull()))
         return first_label(checks)
 
+    def takes_ids(self, subject: Subject) -> Column:
+        """Whether a row's ids fit the target table's columns."""
+        return first_label(self._id_faults(subject)).isNull()
+
+    def _id_faults(self, subject: Subject) -> list[tuple[str, Column]]:
+        faults = []
+        for name in subject.ids:
+            too_long = F.octet_length(name) > self.max_id_bytes
+            faults.append((f"{name} is null", F.col(name).isNull()))
+            faults.append((f"{name} is over {self.max_id_bytes} bytes", too_long))
+        return faults
+
 
 STAGED_COPY = LoadPath("copy", max_id_bytes=64, stages_csv=True)
 EXTERNAL = LoadPath("external", max_id_bytes=255, includes_next_midnight=True)

@@ -13,6 +13,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beaconlake.functions.expressions import with_costly_column
 from beaconlake.functions.formats import matches
 
 
@@ -98,17 +99,16 @@ def raw_of_day(raw: DataFrame, days: RunDays) -> DataFrame:
 
     The bounds are bare dates, so a text with any time of the next day sorts above the upper one.
     """
-    segments = (F.col(f"partition_{level}") for level in range(3))
-    year, month, day = (F.when(matches(s, "0*[0-9]{1,4}"), s.try_cast("int")) for s in segments)
-    zero = F.lit(0)
+    segments = [F.col(f"partition_{level}") for level in range(3)]
+    year, month, day = (segment.try_cast("smallint") for segment in segments)
+    first, last = (int(f"{bound:%Y%m%d}") for bound in (days.first, days.last))
+    pruned = raw.where((10_000 * year + 100 * month + day).between(first, last))
+    zero, all_digits = F.lit(0), matches(F.concat(*segments), "[0-9]+")
     filed_on = F.to_date(F.try_make_timestamp_ntz(year, month, day, zero, zero, zero))
-    text, run_day = F.col("occurred_at"), F.col("run_day")
-    return (
-        raw_occurring_on(raw, days)
-        .withColumn("run_day", filed_on)
-        .where(run_day.between(_day(days.first), _day(days.last)))
-        .where(text.between(run_day.cast("string"), (run_day + 1).cast("string")))
-    )
+    run_day = F.col("run_day")
+    return with_costly_column(
+        raw_occurring_on(pruned, days), "run_day", F.when(all_digits, filed_on)
+    ).where(F.col("occurred_at").between(run_day.cast("string"), (run_day + 1).cast("string")))
 
 
 def _day(day: date) -> Column:

@@ -1,11 +1,14 @@
 """How clean and how fresh the arriving events are."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.functions.expressions import all_present, total
+from beaconlake.functions.expressions import total, where_readable
 from beaconlake.functions.formats import is_malformed
 from beaconlake.functions.times import HOUR, minute_start, period_start, seconds_between
+from beaconlake.operators.events import with_lake_partitions
 from beaconlake.operators.load_paths import STAGED_COPY
 from beaconlake.operators.percentiles import aggregate_with_percentiles
 from beaconlake.schemas import EventKind
@@ -38,15 +41,20 @@ def profile(raw: DataFrame, kind: EventKind) -> DataFrame:
 
 
 def misplaced_rows(events: DataFrame) -> DataFrame:
-    """Count stacked events filed under another ``year`` and ``month`` than they occurred in."""
-    filed = events.where(all_present("year", "month", "occurred_at"))
-    daily = filed.groupBy(
-        "event_type", "year", "month", F.to_date("occurred_at").alias("event_date")
-    ).agg(
+    """Count stacked events that the lake files under another month than they occurred in."""
+    event_date = F.to_date("occurred_at").alias("event_date")
+    by_path = events.groupBy("event_type", "partition_0", "partition_1", event_date).agg(
         F.count("*").alias("row_count"),
         F.min("arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("last_arrived_at"),
     )
+    # The path segments are read as numbers only now, once for each of their few spellings.
+    filed = reduce(where_readable, ("year", "month", "event_date"), with_lake_partitions(by_path))
+    daily = filed.groupBy("event_type", "year", "month", "event_date").agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("first_arrived_at").alias("first_arrived_at"),
+        F.max("last_arrived_at").alias("last_arrived_at"),
+    )
     return daily.where(
         (F.year("event_date") != F.col("year")) | (F.month("event_date") != F.col("month"))
     )
@@ -54,7 +62,7 @@ def misplaced_rows(events: DataFrame) -> DataFrame:
 
 def arrival_lag(events: DataFrame) -> DataFrame:
     """Per kind and arrival hour, how long stacked events took from the client's clock to us."""
-    lags = events.where(all_present("occurred_at")).select(
+    lags = where_readable(events, "occurred_at").select(
         "event_type",
         period_start("arrived_at", HOUR).alias("hour_at"),
         seconds_between("occurred_at", "arrived_at").alias("lag"),

@@ -1,15 +1,23 @@
-"""Checks that two stores of the same events agree."""
+"""Checks that two stores of the same events agree.
+
+Comparing two tables row by row would shuffle both whole. So they are first compared by a digest
+per hour, which needs no more than a scan, and only the hours that differ are opened up.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.functions.expressions import all_of, total
+from beaconlake.folders import materialize
+from beaconlake.functions.expressions import all_of, total, where_readable
+from beaconlake.functions.times import DAY, HOUR, add_minutes, period_start
 from beaconlake.operators import periods
-from beaconlake.operators.events import merge_frames
+from beaconlake.operators.events import merge_frames, with_event_time, with_lake_partitions
 from beaconlake.operators.load_paths import EXTERNAL, EXTERNAL_RAW, STAGED_COPY, Subject
 from beaconlake.operators.periods import RunDays
-from beaconlake.schemas import LAKE_PARTITIONS
+from beaconlake.operators.skew import join_by_group
+from beaconlake.schemas import ARRIVAL_PARTITIONS, LAKE_PARTITIONS
 
+_DIGEST_KEYS = (*LAKE_PARTITIONS, "hour_at")
 _PATH_COUNTS = {
     "copy_rows": STAGED_COPY,
     "external_rows": EXTERNAL,
@@ -17,56 +25,86 @@ _PATH_COUNTS = {
 }
 
 
-def differing_rows(raw: DataFrame, lake: DataFrame) -> DataFrame:
-    """The rows of which typed raw events and the lake hold different numbers of copies.
+def hourly_digests(raw: DataFrame, lake: DataFrame) -> DataFrame:
+    """Per partition and event hour, the row counts of typed raw events and of the lake.
 
-    One aggregate finds missing and surplus rows together, where ``exceptAll`` would need two.
+    An hour ``agrees`` if the 64-bit hashes of the two sides' rows add up to the same number.
     """
     is_raw = F.col("is_raw")
-    both = merge_frames(
-        [raw.withColumn("is_raw", F.lit(True)), lake.withColumn("is_raw", F.lit(False))]
+    # A hash skips nulls, so it is told where they are.
+    row_hash = F.xxhash64(*raw.columns, *(F.col(name).isNull() for name in raw.columns))
+    halves = F.shiftright(row_hash, 32), row_hash.bitwiseAND(2**32 - 1)
+    balances = (F.try_sum(F.when(is_raw, 1).otherwise(-1) * part) for part in (*halves, F.lit(1)))
+    return (
+        _both_sides(raw, lake)
+        .groupBy(*_DIGEST_KEYS)
+        .agg(
+            F.count_if(is_raw).alias("raw_rows"),
+            F.count_if(~is_raw).alias("lake_rows"),
+            all_of(balance.eqNullSafe(0) for balance in balances).alias("agrees"),
+        )
     )
-    copies = both.groupBy(*raw.columns).agg(
+
+
+def differing_rows(raw: DataFrame, lake: DataFrame, digests: DataFrame) -> DataFrame:
+    """The rows of which the two sides hold different numbers of copies.
+
+    One aggregate finds missing and surplus rows together, where ``exceptAll`` would need two.
+    """
+    is_raw, differing = F.col("is_raw"), digests.where("NOT agrees")
+    suspects = join_by_group(_both_sides(raw, lake), differing, _DIGEST_KEYS, "left_semi")
+    copies = suspects.groupBy(*raw.columns).agg(
         F.count_if(is_raw).alias("raw_copies"), F.count_if(~is_raw).alias("lake_copies")
     )
     return copies.where(F.col("raw_copies") != F.col("lake_copies"))
 
 
-def partition_balance(raw: DataFrame, differences: DataFrame) -> DataFrame:
+def partition_balance(digests: DataFrame, differences: DataFrame) -> DataFrame:
     """Per partition, both sides' row counts and the rows that the lake lacks or has in excess."""
     shortfall = F.col("raw_copies") - F.col("lake_copies")
-    entries = merge_frames(
-        [
-            raw.select(*LAKE_PARTITIONS, F.lit(1).alias("raw_row")),
-            differences.select(*LAKE_PARTITIONS, "raw_copies", "lake_copies"),
-        ]
-    )
-    return entries.groupBy(*LAKE_PARTITIONS).agg(
-        F.count("raw_row").alias("raw_rows"),
-        (F.count("raw_row") - total(shortfall)).alias("lake_rows"),
-        total(F.when(shortfall > 0, shortfall)).alias("missing_rows"),
-        total(F.when(shortfall < 0, -shortfall)).alias("surplus_rows"),
+    return (
+        merge_frames([digests, differences])
+        .groupBy(*LAKE_PARTITIONS)
+        .agg(
+            total("raw_rows").alias("raw_rows"),
+            total("lake_rows").alias("lake_rows"),
+            total(F.when(shortfall > 0, shortfall)).alias("missing_rows"),
+            total(F.when(shortfall < 0, -shortfall)).alias("surplus_rows"),
+        )
     )
 
 
-def load_path_balance(
-    raw: DataFrame, lake: DataFrame, subject: Subject, days: RunDays
-) -> DataFrame:
+def load_path_balance(raw: DataFrame, subject: Subject, days: RunDays) -> DataFrame:
     """Per event date, the lake's rows beside those that each load path brings to the warehouse."""
-    time = subject.times[0]
+    lake = with_lake_partitions(materialize(_alike_events(raw, subject, days)))
+    as_text = lake.withColumn("occurred_at", F.col("occurred_at").cast("string"))
 
     def daily(rows: DataFrame, count: str) -> DataFrame:
-        event_date = F.col(time).try_cast("date").alias("event_date")
-        return rows.select(event_date, F.lit(count).alias("counted_in"))
+        event_date = F.to_date("occurred_at").alias("event_date")
+        return rows.select(event_date, F.col("count").alias(count))
 
-    entries = [daily(periods.within_day(lake, time, days), "lake_rows")]
+    entries = [daily(periods.within_day(lake, "occurred_at", days), "lake_rows")]
     for count, path in _PATH_COUNTS.items():
-        selected = path.select(raw if path.reads_raw else lake, subject, days)
-        entries.append(daily(selected.where(path.refusal(subject).isNull()), count))
-    counts = (
-        F.count_if(F.col("counted_in") == count).alias(count)
-        for count in ("lake_rows", *_PATH_COUNTS)
-    )
+        taken = (as_text if path.reads_raw else lake).where(F.col(f"fits_{path.name}"))
+        entries.append(daily(path.in_runs(taken, subject, days), count))
+    counts = (total(count).alias(count) for count in ("lake_rows", *_PATH_COUNTS))
     balance = merge_frames(entries).groupBy("event_date").agg(*counts)
     agrees = all_of(F.col(count) == F.col("lake_rows") for count in _PATH_COUNTS)
-    return balance.where(F.col("lake_rows") > 0).withColumn("agrees", agrees)
+    return balance.withColumn("agrees", agrees)
+
+
+def _alike_events(raw: DataFrame, subject: Subject, days: RunDays) -> DataFrame:
+    """Count, in one scan, the events that no load path tells apart.
+
+    Of a time, the paths heed only the day and whether it is midnight, so 00:01 stands for the rest.
+    """
+    timed = where_readable(with_event_time(periods.raw_occurring_on(raw, days)), "occurred_at")
+    midnight = period_start("occurred_at", DAY)
+    typical_time = add_minutes(midnight, (F.col("occurred_at") > midnight).cast("int"))
+    fits = (path.takes_ids(subject).alias(f"fits_{path.name}") for path in _PATH_COUNTS.values())
+    return timed.groupBy(*ARRIVAL_PARTITIONS[:3], typical_time.alias("occurred_at"), *fits).count()
+
+
+def _both_sides(raw: DataFrame, lake: DataFrame) -> DataFrame:
+    sides = raw.withColumn("is_raw", F.lit(True)), lake.withColumn("is_raw", F.lit(False))
+    return merge_frames(sides).withColumn("hour_at", period_start("occurred_at", HOUR))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.folders import materialize
 from beaconlake.functions.expressions import all_of, all_present
+from beaconlake.session import run_together
 
 HOT_ROWS_SETTING = "spark.beaconlake.hotKeyRows"
 _DEFAULT_HOT_ROWS = 250_000
@@ -121,7 +123,8 @@ def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     known to have partners, so here those stray rows can simply be left out.
     """
     right = right.where(all_present(*keys))
-    hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
+    searches = (partial(HotKeys.find, side, keys) for side in (left, right))
+    hot_left, hot_right = run_together(left.sparkSession, *searches)
     left = hot_right.replicate(hot_left.scatter(left, "left_shard"), "right_shard")
     right = hot_left.replicate(hot_right.scatter(right, "right_shard"), "left_shard")
     joined = left.join(

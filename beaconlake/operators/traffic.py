@@ -12,7 +12,7 @@ Two definitions exist side by side and must not be mixed:
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beaconlake.functions.expressions import all_present, array_total, first_label
+from beaconlake.functions.expressions import all_present, array_total, first_label, where_readable
 from beaconlake.functions.times import day_text
 from beaconlake.operators.advertising import MATCH_KEYS, per_impression, with_clicked
 from beaconlake.operators.periods import RunDays
@@ -37,7 +37,7 @@ def traffic_from_advertising(advertising: DataFrame) -> DataFrame:
 def traffic_from_events(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Stored traffic straight from the events: advertising rows are counted, never built."""
     tallies = per_impression(clicks, *_click_tallies())
-    joined = lookup_join(_dated(impressions), tallies, MATCH_KEYS)
+    joined = _dated(lookup_join(_of_ads(impressions), tallies, MATCH_KEYS))
     counts = _row_totals(F.col("pairs"), F.col("timed"), "impressions", "clicks")
     return _as_stored(joined.groupBy("ad_id", "day").agg(*counts))
 
@@ -51,17 +51,16 @@ def restatements(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     )
     # One entry per arrival day, however many clicks an impression has.
     arrivals = F.collect_list(F.struct("arrived_on", "pairs", "timed")).alias("arrivals")
-    in_time = (F.to_date("arrived_at") <= F.to_date("occurred_at")).alias("in_time")
-    joined = lookup_join(
-        _dated(impressions, in_time), per_impression(by_arrival, arrivals), MATCH_KEYS
-    )
+    shown = _of_ads(impressions, "arrived_at")
+    joined = _dated(lookup_join(shown, per_impression(by_arrival, arrivals), MATCH_KEYS))
+    in_time = F.to_date("arrived_at") <= F.col("day")
 
     def tallies(entries: Column) -> list[Column]:
         return [array_total(entries[name]) for name in ("pairs", "timed")]
 
     by_midnight = F.filter("arrivals", lambda entry: entry["arrived_on"] <= F.col("day"))
     counts = joined.groupBy("ad_id", "day").agg(
-        *_row_totals(*tallies(by_midnight), "first_impressions", "first_clicks", F.col("in_time")),
+        *_row_totals(*tallies(by_midnight), "first_impressions", "first_clicks", in_time),
         *_row_totals(*tallies(F.col("arrivals")), "final_impressions", "final_clicks"),
     )
     changed = counts.where("first_impressions <> final_impressions OR first_clicks <> final_clicks")
@@ -93,7 +92,8 @@ def drift(stored: DataFrame, fresh: DataFrame, days: RunDays) -> DataFrame:
 
 def daily_clickthrough(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Clickthrough per ad and day. Resent events count once; rows without an id each count."""
-    units = _dated(impressions).groupBy(*MATCH_KEYS, "day").agg(F.count("*").alias("copies"))
+    shown = _dated(_of_ads(impressions))
+    units = shown.groupBy(*MATCH_KEYS, "day").agg(F.count("*").alias("copies"))
     # A key now has at most one row per day on the left and one on the right: nothing to salt.
     joined = units.join(per_impression(clicks, F.lit(1).alias("hit")), list(MATCH_KEYS), "left")
     counted = F.when(F.col("impression_id").isNull(), F.col("copies")).otherwise(1)
@@ -111,7 +111,7 @@ def top_ads(impressions: DataFrame, clicks: DataFrame, places: int) -> DataFrame
     The day's total is ranked along with the ads, in place 0. Spark then keeps only the leading
     rows of each partition before it shuffles, and no task sees all ads of a day.
     """
-    flagged = with_clicked(_dated(impressions), clicks)
+    flagged = _dated(with_clicked(_of_ads(impressions), clicks))
     counts = flagged.groupingSets([["day", "ad_id"], ["day"]], "day", "ad_id").agg(
         F.count("*").alias("impressions"), F.count_if("clicked").alias("clicked")
     )
@@ -133,9 +133,13 @@ def top_ads(impressions: DataFrame, clicks: DataFrame, places: int) -> DataFrame
     return shares.where(F.col("place") > 0)
 
 
-def _dated(impressions: DataFrame, *others: Column) -> DataFrame:
-    usable = impressions.where(all_present("ad_id", "occurred_at"))
-    return usable.select(*MATCH_KEYS, F.to_date("occurred_at").alias("day"), *others)
+def _of_ads(impressions: DataFrame, *others: str) -> DataFrame:
+    return impressions.where(all_present("ad_id")).select(*MATCH_KEYS, "occurred_at", *others)
+
+
+def _dated(impressions: DataFrame) -> DataFrame:
+    """Applied after a join, so that its search for hot keys has no times to parse."""
+    return where_readable(impressions, "occurred_at").withColumn("day", F.to_date("occurred_at"))
 
 
 def _click_tallies() -> list[Column]:

@@ -13,16 +13,16 @@ from beaconlake.schemas import CLICKS, EVENT_KINDS, IMPRESSIONS, EventKind
 from beaconlake.session import run_together
 from beaconlake.sinks.batches import write_edition
 from beaconlake.sources import raw_files
-from beaconlake.sources.tables import read_table
+from beaconlake.sources.tables import read_documents
 from beaconlake.streaming.capture import capture, landed_events
-from beaconlake.streaming.replay import stream_table
+from beaconlake.streaming.replay import stream_documents
 from beaconlake.streaming.runs import StreamRun, drain
 from beaconlake.workspace import Workspace
 
 
 def explode_beacon_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack beacon batches into a row per event, in the order sent and without validation."""
-    return beacons.explode_batches(read_table(spark, data_dir, "beacon_requests"))
+    return beacons.explode_batches(read_documents(spark, data_dir, "beacon_requests"))
 
 
 def validate_beacon_batches(
@@ -30,7 +30,7 @@ def validate_beacon_batches(
 ) -> DataFrame:
     """Give each beacon request a verdict by the batch schema, and quarantine the refused ones."""
     refused = F.col("verdict") != beacons.ACCEPTED
-    judged = beacons.judge_batches(read_table(spark, data_dir, "beacon_requests"))
+    judged = beacons.judge_batches(read_documents(spark, data_dir, "beacon_requests"))
     verdicts = materialize(judged.withColumn("body", F.when(refused, F.col("body"))).drop("items"))
     write_edition(verdicts.where(refused), Workspace.open(spark, workspace).quarantine("requests"))
     return verdicts.select("request_id", "verdict", "item_count")
@@ -38,7 +38,7 @@ def validate_beacon_batches(
 
 def capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each accepted batch: item by item, whether it failed and on which member."""
-    return beacons.item_outcomes(read_table(spark, data_dir, "beacon_requests"))
+    return beacons.item_outcomes(read_documents(spark, data_dir, "beacon_requests"))
 
 
 def capture_impressions(
@@ -75,7 +75,7 @@ def beacons_to_ad_traffic(
 
 
 def _capture(home: Workspace, data_dir: str, *kinds: EventKind) -> None:
-    requests, queries = stream_table(home.spark, data_dir, "beacon_requests"), []
+    requests, queries = stream_documents(home.spark, data_dir, "beacon_requests"), []
     for kind in kinds:
         queries += capture(requests, kind, home, StreamRun(home.checkpoint(f"capture_{kind.name}")))
     drain(*queries)

@@ -9,7 +9,7 @@ from beaconlake.operators.alarms import DELIVERY_ALARMS
 from beaconlake.operators.events import merge_frames, stack_events
 from beaconlake.plans._inputs import raw_events, timed_events
 from beaconlake.schemas import EVENT_KINDS
-from beaconlake.sources.tables import read_table
+from beaconlake.sources.tables import read_documents, read_table
 
 
 def minute_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def minute_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_clickthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up the published impression and click counters by minute, with their ratio."""
-    decoded = counters.decode_counters(read_table(spark, data_dir, "metric_records"))
+    decoded = counters.decode_counters(read_documents(spark, data_dir, "metric_records"))
     return counters.align_counters(decoded.select("counter.*"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.jobs.reconcile import reconcile_lake
 from beaconlake.operators import advertising, quality
-from beaconlake.operators.events import merge_frames, stack_events, with_lake_partitions
+from beaconlake.operators.events import merge_frames, stack_events
 from beaconlake.plans._inputs import load_events, raw_events, timed_events
 from beaconlake.schemas import EVENT_KINDS, EventKind
 from beaconlake.session import run_together
@@ -32,8 +32,7 @@ def verify_lake(spark: SparkSession, data_dir: str, *, workspace: str | None = N
 
 def late_partition_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events filed under another month than their own, which daily loads never select."""
-    events = stack_events(*timed_events(spark, data_dir))
-    return quality.misplaced_rows(with_lake_partitions(events))
+    return quality.misplaced_rows(stack_events(*timed_events(spark, data_dir)))
 
 
 def arrival_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.operators import serving
-from beaconlake.sources.tables import read_table
+from beaconlake.sources.tables import read_documents, read_table
 
 
 def serve_ad_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with a page of its ad's days and the next token, or refuse it."""
-    requests = read_table(spark, data_dir, "traffic_requests")
+    requests = read_documents(spark, data_dir, "traffic_requests")
     return serving.serve(requests, read_table(spark, data_dir, "ad_traffic"))
 
 
 def validate_traffic_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check requests by the published rules; name the first bad parameter or fill in defaults."""
-    return serving.validate_requests(read_table(spark, data_dir, "traffic_requests"))
+    return serving.validate_requests(read_documents(spark, data_dir, "traffic_requests"))
 
 
 def ad_traffic_range_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the served traffic over each request's ad and days, with its clickthrough rate."""
-    requests = read_table(spark, data_dir, "traffic_requests")
+    requests = read_documents(spark, data_dir, "traffic_requests")
     return serving.range_totals(requests, read_table(spark, data_dir, "ad_traffic"))
 
 

@@ -6,7 +6,8 @@ from beaconlake.operators.alarms import DELIVERY_ALARMS
 from beaconlake.operators.events import stack_events
 from beaconlake.schemas import CLICKS, EVENT_KINDS, IMPRESSIONS, EventKind
 from beaconlake.streaming import counters, event_time, monitoring
-from beaconlake.streaming.replay import OrderedReplay, stream_table
+from beaconlake.streaming.attribution import ClickAttribution
+from beaconlake.streaming.replay import OrderedReplay, stream_documents, stream_table
 from beaconlake.streaming.runs import StreamRun, drain
 from beaconlake.workspace import Workspace
 
@@ -54,7 +55,8 @@ def stream_intake_metrics(
     """Keep the live series of requests, records and bytes per endpoint and minute."""
     job = _Job(spark, workspace, "intake")
     table = counters.intake_table(job.output)
-    drain(counters.track_intake(stream_table(spark, data_dir, "beacon_requests"), table, job.run))
+    requests = stream_documents(spark, data_dir, "beacon_requests")
+    drain(counters.track_intake(requests, table, job.run))
     return table.read()
 
 
@@ -121,9 +123,9 @@ def stream_click_attribution(
     job = _Job(spark, workspace, "attributed_clicks")
     replay = OrderedReplay(data_dir, _EVENT_TABLES, "arrived_at", job.replay_folder)
     streams = [replay.stream(name) for name in _EVENT_TABLES]
-    pairs = event_time.attribute_clicks(*streams, replay.heartbeats(), window_minutes)
-    replay.play(lambda: [job.run.append_to(pairs, job.output)])
-    return spark.read.schema(pairs.schema.toDDL()).parquet(job.output.path)
+    attribution, heartbeats = ClickAttribution(job.output, window_minutes), replay.heartbeats()
+    replay.play(lambda: [attribution.start(*streams, job.run, heartbeats)])
+    return attribution.pairs.read()
 
 
 def stream_alarm_transitions(
@@ -134,7 +136,7 @@ def stream_alarm_transitions(
     replay = OrderedReplay(data_dir, ["service_metrics"], "sampled_at", job.replay_folder)
     samples = replay.stream("service_metrics")
     notices = monitoring.alarm_notices(samples, DELIVERY_ALARMS, replay.heartbeats())
-    replay.play(lambda: [job.run.append_to(notices, job.output)])
+    replay.play(lambda: [job.run.with_disk_state().append_to(notices, job.output)])
     return spark.read.schema(notices.schema.toDDL()).parquet(job.output.path)
 
 
@@ -142,7 +144,7 @@ def relay_metrics(spark: SparkSession, data_dir: str, *, workspace: str | None =
     """Publish streamed counter records, drop the malformed ones and acknowledge them all."""
     job = _Job(spark, workspace, "metric_relay")
     relay = monitoring.MetricRelay(job.output)
-    drain(relay.start(stream_table(spark, data_dir, "metric_records"), job.run))
+    drain(relay.start(stream_documents(spark, data_dir, "metric_records"), job.run))
     return relay.outcomes()
 
 

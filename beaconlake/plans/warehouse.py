@@ -4,13 +4,16 @@ The eight loads take the options ``first_day``, ``last_day`` and ``workspace``,
 whole target table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.jobs.daily import DailyBatch
 from beaconlake.jobs.warehouse import WarehouseLoad
-from beaconlake.operators.events import lake_rows, stack_events
+from beaconlake.operators.advertising import advertising_rows
+from beaconlake.operators.events import lake_rows, stack_events, with_event_time
 from beaconlake.operators.load_paths import EXTERNAL, EXTERNAL_RAW, STAGED_COPY, SUBJECTS, LoadPath
-from beaconlake.operators.periods import RunDays, in_partition, run_day_of
+from beaconlake.operators.periods import RunDays, in_partition, raw_occurring_on, run_day_of
 from beaconlake.operators.reconciliation import load_path_balance
 from beaconlake.plans._inputs import (
     FIRST_DAY,
@@ -20,7 +23,8 @@ from beaconlake.plans._inputs import (
     load_events,
     raw_events,
 )
-from beaconlake.schemas import EVENT_KINDS
+from beaconlake.schemas import EVENT_KINDS, KIND_NAMED
+from beaconlake.session import run_together
 from beaconlake.sources.tables import read_table, register_table
 from beaconlake.workspace import Workspace
 
@@ -87,12 +91,11 @@ def reconcile_warehouse(
 ) -> DataFrame:
     """Compare each day's lake rows with what the three load paths make of them."""
     days = RunDays.of(first_day, last_day)
-    return stack_events(
-        *(
-            load_path_balance(raw, lake_rows(raw, kind), SUBJECTS[kind.name], days)
-            for kind, raw in zip(EVENT_KINDS, raw_events(spark, data_dir))
-        )
+    balances = (
+        partial(load_path_balance, raw, SUBJECTS[kind.name], days)
+        for kind, raw in zip(EVENT_KINDS, raw_events(spark, data_dir))
     )
+    return stack_events(*run_together(spark, *balances))
 
 
 def _load(
@@ -107,17 +110,26 @@ def _load(
 ) -> DataFrame:
     home, days = Workspace.open(spark, workspace), RunDays.of(first_day, last_day)
     load = WarehouseLoad(home, path, SUBJECTS[subject])
-    load.run(_source(home, data_dir, load, days), days)
+    source = _rows_to_stage if path.stages_csv else _catalog_source
+    load.run(source(load, data_dir, days), days)
     return load.table.read().drop("run_day")
 
 
-def _source(home: Workspace, data_dir: str, load: WarehouseLoad, days: RunDays) -> DataFrame:
-    """The catalog table that a load reads, brought up to date."""
-    spark = home.spark
-    if load.subject.name == "advertising":
-        table = spark.table(load_advertising(home, data_dir, str(days.last)))
+def _rows_to_stage(load: WarehouseLoad, data_dir: str, days: RunDays) -> DataFrame:
+    """The lake's rows for these days, made from the raw tables without writing the lake first."""
+    spark = load.workspace.spark
+    if kind := KIND_NAMED.get(load.subject.name):
+        return lake_rows(raw_occurring_on(read_table(spark, data_dir, kind.raw_table), days), kind)
+    impressions, clicks = raw_events(spark, data_dir)
+    return advertising_rows(*map(with_event_time, (raw_occurring_on(impressions, days), clicks)))
+
+
+def _catalog_source(load: WarehouseLoad, data_dir: str, days: RunDays) -> DataFrame:
+    """The catalog table that an external load reads, brought up to date."""
+    home, kind = load.workspace, KIND_NAMED.get(load.subject.name)
+    if kind is None:
+        table = home.spark.table(load_advertising(home, data_dir, str(days.last)))
         return in_partition(table, days.last.year, days.last.month)
-    kind = next(kind for kind in EVENT_KINDS if kind.name == load.subject.name)
     if load.path.reads_raw:
-        return spark.table(register_table(spark, data_dir, kind.raw_table, home.database))
-    return spark.table(load_events(home, data_dir, kind))
+        return home.spark.table(register_table(home.spark, data_dir, kind.raw_table, home.database))
+    return home.spark.table(load_events(home, data_dir, kind))

@@ -47,6 +47,7 @@ class EventKind:
 IMPRESSIONS = EventKind("impressions", "Impressions", ("impression_id", "ad_id"), "impression_id")
 CLICKS = EventKind("clicks", "Clicks", ("impression_id", "click_id", "ad_id"), "click_id")
 EVENT_KINDS = (IMPRESSIONS, CLICKS)
+KIND_NAMED = {kind.name: kind for kind in EVENT_KINDS}
 
 TRAFFIC_SCHEMA = "ad_id string, day string, impressions bigint, clicks bigint"
 TRAFFIC_KEYS = ("ad_id", "day")

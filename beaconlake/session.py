@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Once a shuffle has shown every partition of one side to be this small, join without sorting.
+_PREFERENCES = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -15,28 +18,37 @@ def build_session(
     builder = SparkSession.builder.appName("beaconlake").config(map=dict(settings or {}))
     if master:
         builder = builder.master(master)
-    return use_utc(builder.getOrCreate())
+    return prepare(builder.getOrCreate())
+
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Pin the session to UTC, in which every event time, day and partition is defined.
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC, in which every event time, day and partition is defined."""
+    The library's other preferences apply only where the user hasn't chosen.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    _set_unless_chosen(spark, _PREFERENCES)
     return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the duration of the block, those settings that the user has not chosen."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    applied = _set_unless_chosen(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions in the block. Lost blocks are recomputed from the lineage."""

@@ -25,12 +25,13 @@ class BatchTable:
         """Store ``rows`` under the name ``batch``; do nothing if that batch is stored."""
         self._batch_folder(batch).write_once(rows.write.parquet)
 
-    def read(self, batch: int | str | None = None) -> DataFrame:
-        """The rows of one batch or, by default, of all."""
-        folder = self.folder if batch is None else self._batch_folder(batch)
-        if not folder.exists():
-            return no_rows(folder.spark, self.schema)
-        return folder.spark.read.schema(self.schema).parquet(folder.path).drop("batch")
+    def read(self, *batches: int | str) -> DataFrame:
+        """The rows of the named batches or, by default, of all."""
+        spark, folders = self.folder.spark, [*map(self._batch_folder, batches)] or [self.folder]
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return no_rows(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*paths).drop("batch")
 
     def _batch_folder(self, batch: int | str) -> Folder:
         return self.folder / f"batch={batch}"

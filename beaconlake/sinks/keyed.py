@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beaconlake.folders import Folder, no_rows
+from beaconlake.operators.skew import join_by_group
 
 _WHOLE, _CHANGES = "whole", "changes"
 
@@ -21,8 +22,8 @@ class KeyedTable:
     """A whole copy of the table plus the batches of changes upserted since.
 
     An upsert writes only its own rows and appears atomically, so it costs what the batch costs
-    and a stop never leaves the table half changed. Reading merges the batches by key; filters
-    on the keys reach the files. After ``compact_after`` batches a new whole copy is written.
+    and a stop never leaves the table half changed. Reading merges only the keys that changed, and
+    filters on the keys reach the files. After ``compact_after`` batches a new copy is written.
 
     A column takes its newest value, unless ``merge`` names an aggregate, such as ``F.sum``, that
     combines the stored value with the upserted one. One job at a time may write to a table.
@@ -58,14 +59,33 @@ class KeyedTable:
         """Fold the batches of changes into a new whole copy."""
         self._write(self.read(), _WHOLE)
 
+    def superseded(self) -> list[Folder]:
+        """The folders whose files no new reader needs. Their names record the batches applied."""
+        versions = self._versions()
+        return versions[: len(versions) - len(self._current())]
+
     def read(self) -> DataFrame:
-        spark, current = self.folder.spark, self._current()
-        if not current:
-            return no_rows(spark, self.schema)
-        reader = spark.read.schema(f"{self.schema}, version bigint")
-        stored = reader.parquet(*(version.path for version in current))
+        current = self._current()
+        if len(current) < 2 or _label(current[0]) != _WHOLE:
+            return self._latest(self._scan(current), len(current))
+        whole, changes = self._scan(current[:1]), self._scan(current[1:])
+        changed_keys = changes.select(*self.keys)
+        untouched = join_by_group(whole, changed_keys, self.keys, "left_anti").drop("version")
+        if not self.merge:
+            return untouched.unionByName(self._latest(changes, len(current) - 1))
+        touched = join_by_group(whole, changed_keys, self.keys, "left_semi")
+        return untouched.unionByName(self._latest(touched.union(changes), len(current)))
+
+    def _scan(self, versions: list[Folder]) -> DataFrame:
+        spark, schema = self.folder.spark, f"{self.schema}, version bigint"
+        if not versions:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(*(version.path for version in versions))
+
+    def _latest(self, stored: DataFrame, versions: int) -> DataFrame:
+        """One row per key, from the rows of that many versions."""
         columns = stored.columns[:-1]
-        if len(current) > 1:
+        if versions > 1:
             values = (self._merged(name) for name in columns if name not in self.keys)
             stored = stored.groupBy(*self.keys).agg(*values)
         return stored.select(*columns)

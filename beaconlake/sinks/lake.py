@@ -11,11 +11,8 @@ from beaconlake.folders import Folder
 from beaconlake.schemas import LAKE_PARTITIONS
 from beaconlake.sinks import catalog
 
-# Event ids hardly repeat, so building a dictionary of them is wasted work.
-_ORC_OPTIONS = {
-    "orc.column.encoding.direct": "impression_id,click_id",
-    "orc.dictionary.implementation": "hash",
-}
+# Most ids hardly repeat within a stripe, so building dictionaries of them is wasted work.
+_ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
 
 
 @dataclass(frozen=True)

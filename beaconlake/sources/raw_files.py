@@ -4,6 +4,7 @@ They come as a folder tree, or as a table with one row per file (``object_key``,
 ``content``). Both give the same two frames: a listing of files and their lines.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 
 from beaconlake.folders import Folder
 from beaconlake.functions.formats import matches
+from beaconlake.operators.skew import estimated_bytes
 from beaconlake.schemas import ARRIVAL_PARTITIONS, EVENT_KINDS, EventKind
+from beaconlake.sources.tables import spread
 
 RAW_PREFIX = "data/raw/ad"
 FILE_COLUMNS = ("object_key", "written_at")
 _HOUR_AND_NAME = "[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]+"
 _PORTABLE_NAME = r"[A-Za-z0-9][A-Za-z0-9._-]{0,200}\.gz"
+_ZIPPED_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,8 @@ def from_table(files: DataFrame, *kinds: EventKind) -> RawFiles:
     """The event files of these kinds, by default of all, in a table of file contents."""
     own = files.where(is_event_file(*kinds))
     line = F.explode(F.split("content", "\n")).alias("line")
-    return RawFiles(own.select(*FILE_COLUMNS), own.select(*FILE_COLUMNS, line))
+    lines = spread(own, estimated_bytes(files)).select(*FILE_COLUMNS, line)
+    return RawFiles(own.select(*FILE_COLUMNS), lines)
 
 
 def from_folder(root: Folder, kind: EventKind) -> RawFiles:
@@ -64,7 +69,10 @@ def from_folder(root: Folder, kind: EventKind) -> RawFiles:
         files = root.spark.read.load(
             folder.path, format=file_format, recursiveFileLookup=True, lineSep="\n"
         )
-        return files.select(*file_columns, *columns).where(is_event_file(kind))
+        # Spark gives a task some 32 files however small they are, and each task writes its own.
+        tasks = math.ceil(estimated_bytes(files) / _ZIPPED_BYTES_PER_TASK)
+        events = files.select(*file_columns, *columns).where(is_event_file(kind))
+        return events.coalesce(max(tasks, root.spark.sparkContext.defaultParallelism))
 
     # The listing is taken first: a file that lands in between is then left for the next run.
     listing = scan("binaryFile")
@@ -111,4 +119,5 @@ def lay_out(files: DataFrame, root: Folder) -> None:
     ).otherwise(F.col("content"))
     readable = files.where(is_event_file() & F.col("content").isNotNull())
     contents = readable.select(path.alias("path"), content.cast("binary").alias("content"))
-    contents.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
+    written = spread(contents, estimated_bytes(files)).mapInArrow(write_files, "path string")
+    written.write.format("noop").mode("append").save()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconlake.folders import Folder
-from beaconlake.functions.expressions import all_present
-from beaconlake.functions.times import day_text
+from beaconlake.functions.expressions import all_present, where_readable
+from beaconlake.functions.times import add_minutes, day_text, minutes_between
 from beaconlake.operators import beacons, counters
 from beaconlake.operators.events import count_per_kind, stack_events, with_event_time
 from beaconlake.schemas import COUNTER_SCHEMA, TRAFFIC_KEYS, TRAFFIC_SCHEMA, EventKind
@@ -19,6 +19,9 @@ from beaconlake.sinks.keyed import KeyedTable
 from beaconlake.streaming.runs import StreamRun
 from beaconlake.streaming.watermarks import ARRIVAL_DELAY_MINUTES, watermarked
 
+# Trending windows: their length, the time between their starts, and how many share a state row.
+_WINDOW_MINUTES, _STEP_MINUTES, _WINDOWS_PER_BLOCK = 60, 15, 16
+
 
 def counter_table(folder: Folder) -> KeyedTable:
     return KeyedTable(folder, COUNTER_SCHEMA, ("namespace", "name", "at"))
@@ -79,7 +82,7 @@ def track_ad_traffic(
         table.upsert(counts.withColumn("day", day_text("day")), batch_id)
 
     events = with_event_time(stack_events(impressions, clicks))
-    usable = events.where(all_present("ad_id", "occurred_at"))
+    usable = where_readable(events.where(all_present("ad_id")), "occurred_at")
     return run.on_updates(usable.select("event_type", "ad_id", "occurred_at", "arrived_at"), add)
 
 
@@ -108,10 +111,25 @@ def track_trending_ads(
             table.upsert(leaders(candidates.agg(F.max("clicks").alias("clicks"))))
 
     of_ads = clicks.where(all_present("ad_id")).select("ad_id", "arrived_at")
+    counts = _clicks_per_window(watermarked(of_ads, "arrived_at", ARRIVAL_DELAY_MINUTES))
+    return run.with_disk_state().on_updates(counts, rerank)
+
+
+def _clicks_per_window(clicks: DataFrame) -> DataFrame:
+    """Count per ad and sliding window, with one state row for a whole block of windows.
+
+    A click then changes little more than one row of state, instead of four.
+    """
+    offsets = [number * _STEP_MINUTES for number in range(_WINDOWS_PER_BLOCK)]
+    length, step = offsets[-1] + _WINDOW_MINUTES, offsets[-1] + _STEP_MINUTES
+    blocks = clicks.withColumn("block", F.window("arrived_at", f"{length} minutes", f"{step} minutes"))
+    minute = F.col("minute")
+    in_windows = (minute.between(offset, offset + _WINDOW_MINUTES - 1) for offset in offsets)
     counts = (
-        watermarked(of_ads, "arrived_at", ARRIVAL_DELAY_MINUTES)
-        .groupBy(F.window("arrived_at", "60 minutes", "15 minutes"), "ad_id")
-        .agg(F.count("*").alias("clicks"))
-        .select(F.col("window.start").alias("window_start"), "ad_id", "clicks")
+        blocks.withColumn("minute", minutes_between("block.start", "arrived_at"))
+        .groupBy("block", "ad_id")
+        .agg(F.array(*map(F.count_if, in_windows)).alias("counts"))
+        .select("block", "ad_id", F.posexplode("counts").alias("number", "clicks"))
     )
-    return run.on_updates(counts, rerank)
+    window_start = add_minutes("block.start", F.col("number") * _STEP_MINUTES).alias("window_start")
+    return counts.where(F.col("clicks") > 0).select(window_start, "ad_id", "clicks")

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconlake.folders import Folder
-from beaconlake.functions.expressions import all_present, first_label
+from beaconlake.functions.expressions import all_present, first_label, with_costly_column
 from beaconlake.functions.formats import strict_timestamp
-from beaconlake.functions.times import HOUR, add_minutes, period_start
-from beaconlake.operators.advertising import MATCH_KEYS
 from beaconlake.operators.counters import clickthrough_per_minute
 from beaconlake.operators.events import stack_events
 from beaconlake.sinks.batches import BatchTable
@@ -24,12 +22,11 @@ from beaconlake.streaming.watermarks import (
     watermarked,
 )
 
-_SLOT_SECONDS = 2 * HOUR
-
 
 def set_aside_untimely(raw: DataFrame, folder: Folder, run: StreamRun) -> StreamingQuery:
     """Append the raw rows that the other jobs here ignore to a table, with a ``reason``."""
-    event_time = strict_timestamp(F.col("occurred_at"))
+    timed = with_costly_column(raw, "event_time", strict_timestamp(F.col("occurred_at")))
+    event_time = F.col("event_time")
     reason = first_label(
         [
             ("untimed", event_time.isNull()),
@@ -37,7 +34,8 @@ def set_aside_untimely(raw: DataFrame, folder: Folder, run: StreamRun) -> Stream
             ("late", F.lit(True)),
         ]
     )
-    return run.append_to(raw.where(~is_on_time(event_time)).withColumn("reason", reason), folder)
+    untimely = timed.where(~is_on_time(event_time)).withColumn("reason", reason)
+    return run.append_to(untimely.drop("event_time"), folder)
 
 
 def track_clickthrough(
@@ -81,40 +79,4 @@ def deduplicate_clicks(clicks: DataFrame, table: BatchTable, run: StreamRun) ->
             batch.write.format("noop").mode("append").save()
         table.append(batch, batch_id)
 
-    return run.on_updates(kept, append)
-
-
-def attribute_clicks(
-    impressions: DataFrame,
-    clicks: DataFrame,
-    heartbeats: DataFrame | None = None,
-    window_minutes: int = 30,
-) -> DataFrame:
-    """Pair each impression with its clicks in the next ``window_minutes``, or else with nulls.
-
-    The join key includes the impression's slot of time. That spreads an id that is used again and
-    again over many tasks, and spares each click a search through all of its uses. Impressions
-    that lack an id can match nothing, and are spread by their arrival.
-    """
-    at, identified = F.col("occurred_at"), all_present(*MATCH_KEYS)
-    slot = F.when(identified, period_start(at, _SLOT_SECONDS)).otherwise(F.col("arrived_at"))
-    shown = on_time_events(impressions).select(
-        *MATCH_KEYS, at.alias("impression_at"), slot.alias("slot")
-    )
-    slots = F.sequence(
-        period_start(add_minutes(at, -window_minutes), _SLOT_SECONDS),
-        at,
-        F.make_dt_interval(secs=F.lit(_SLOT_SECONDS)),
-    )
-    clicked = on_time_events(clicks.where(identified)).select(
-        *MATCH_KEYS, "click_id", at.alias("click_at"), F.explode(slots).alias("slot")
-    )
-    left = watermarked(shown, "impression_at", EVENT_DELAY_MINUTES, heartbeats).alias("shown")
-    right = watermarked(clicked, "click_at", EVENT_DELAY_MINUTES, heartbeats).alias("clicked")
-    same_key = [F.col(f"shown.{key}") == F.col(f"clicked.{key}") for key in (*MATCH_KEYS, "slot")]
-    in_window = F.col("click_at").between(
-        F.col("impression_at"), F.expr(f"impression_at + INTERVAL {window_minutes:d} MINUTES")
-    )
-    return left.join(right, [*same_key, in_window], "left").select(
-        "shown.ad_id", "shown.impression_id", "impression_at", "click_id", "click_at"
-    )
+    return run.with_disk_state().on_updates(kept, append)

@@ -11,7 +11,7 @@ from beaconlake.folders import Folder
 from beaconlake.operators.events import merge_frames
 from beaconlake.operators.skew import estimated_bytes
 from beaconlake.schemas import INPUT_SCHEMAS
-from beaconlake.sources.tables import read_table, stream_files, table_folder
+from beaconlake.sources.tables import read_table, spread, stream_files, table_folder
 from beaconlake.streaming.runs import drain
 
 BATCH_BYTES_SETTING = "spark.beaconlake.streamBatchBytes"
@@ -31,6 +31,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(folder, INPUT_SCHEMAS[name], batch_bytes(spark))
 
 
+def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``stream_table`` for a table whose rows cost far more to parse than to move."""
+    stored_bytes = estimated_bytes(read_table(spark, data_dir, name))
+    return spread(stream_table(spark, data_dir, name), stored_bytes)
+
+
 class OrderedReplay:
     """Plays finished tables to a job with watermarks, in the order of ``time``, and then ends.
 

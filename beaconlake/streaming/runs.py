@@ -13,7 +13,7 @@ from beaconlake.session import default_settings
 from beaconlake.sinks.keyed import KeyedTable
 
 # State lives on the executors' disks rather than their heaps, and only its changes are uploaded.
-_STATE_SETTINGS = {
+_DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,11 +31,16 @@ class StreamRun:
 
     checkpoint: Folder
     interval_seconds: int | None = None
+    disk_state: bool = False
 
     def part(self, name: str) -> StreamRun:
         """The run of one of a job's several queries."""
         return replace(self, checkpoint=self.checkpoint / name)
 
+    def with_disk_state(self) -> StreamRun:
+        """The run of a query whose state grows with the traffic, and so may not fit the heap."""
+        return replace(self, disk_state=True)
+
     def append_to(self, rows: DataFrame, folder: Folder) -> StreamingQuery:
         """Append final rows to a Parquet table, each exactly once."""
         return self.start(rows.writeStream.format("parquet").option("path", folder.path))
@@ -62,7 +67,7 @@ class StreamRun:
             writer = writer.trigger(processingTime=f"{self.interval_seconds} seconds")
         # Adaptive execution doesn't resize stateful stages, so size them to the cluster.
         width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, _STATE_SETTINGS | width):
+        with default_settings(spark, width | (_DISK_STATE_SETTINGS if self.disk_state else {})):
             return writer.option("checkpointLocation", self.checkpoint.path).start()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beaconlake.functions.expressions import where_readable
 from beaconlake.functions.times import add_minutes
 from beaconlake.operators.events import with_event_time
 
@@ -16,13 +17,14 @@ EVENT_DELAY_MINUTES = EARLY_MINUTES + LATE_MINUTES + ARRIVAL_DELAY_MINUTES
 
 def is_on_time(event_time: Column) -> Column:
     """Judged by the row's own ``arrived_at``, so the answer doesn't depend on batch cuts."""
-    earliest, latest = add_minutes(event_time, -EARLY_MINUTES), add_minutes(event_time, LATE_MINUTES)
+    earliest, latest = (add_minutes(event_time, shift) for shift in (-EARLY_MINUTES, LATE_MINUTES))
     return F.col("arrived_at").between(earliest, latest).eqNullSafe(True)
 
 
 def on_time_events(raw: DataFrame) -> DataFrame:
     """Typed events that are on time. No such row trails another by ``EVENT_DELAY_MINUTES``."""
-    return with_event_time(raw).where(is_on_time(F.col("occurred_at")))
+    timed = where_readable(with_event_time(raw), "occurred_at")
+    return timed.where(is_on_time(F.col("occurred_at")))
 
 
 def watermarked(
@@ -36,9 +38,8 @@ def watermarked(
     delay = f"{delay_minutes} minutes"
     if heartbeats is None:
         return rows.withWatermark(time, delay)
-    # Any filter that doesn't mention the time is moved ahead of the watermark. So the heartbeats
-    # carry no nulls, which a join would filter out, and are recognized through the time itself.
-    fillers = (F.lit(0).cast(f.dataType).alias(f.name) for f in rows.schema if f.name != time)
-    beats = heartbeats.select(*fillers, F.col("at").alias(time), F.col("at").alias("beat"))
+    # Any filter that doesn't mention the time is moved ahead of the watermark, so the heartbeats
+    # are recognized through the time itself.
+    beats = heartbeats.select(F.col("at").alias(time), F.col("at").alias("beat"))
     marked = rows.unionByName(beats, allowMissingColumns=True).withWatermark(time, delay)
     return marked.where(~F.col("beat").eqNullSafe(F.col(time))).drop("beat")

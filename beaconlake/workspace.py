@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from beaconlake.folders import Folder, scratch_folder
 from beaconlake.schemas import LAKE_SCHEMAS, TRAFFIC_KEYS, TRAFFIC_SCHEMA
-from beaconlake.session import use_utc
+from beaconlake.session import prepare
 from beaconlake.sinks import catalog
 from beaconlake.sinks.keyed import KeyedTable
 from beaconlake.sinks.lake import LakeTable
@@ -32,7 +32,7 @@ class Workspace:
     ) -> Workspace:
         """Open the workspace at ``path`` or, by default, a new one in the shared folder."""
         root = (Folder(spark, str(path)) if path else scratch_folder(spark)).qualified()
-        use_utc(spark)
+        prepare(spark)
         digest = hashlib.sha256(root.path.encode()).hexdigest()[:16]
         return cls(root, database or f"beaconlake_{digest}")
 
