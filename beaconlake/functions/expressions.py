@@ -51,6 +51,8 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def where_readable(rows: DataFrame, name: str) -> DataFrame:
+def where_readable(rows: DataFrame, *columns: str) -> DataFrame:
     """Drop the rows in which a parsed column is null, without parsing it again for the filter."""
-    return with_costly_column(rows, name, F.col(name)).where(F.col(name).isNotNull())
+    for name in columns:
+        rows = with_costly_column(rows, name, F.col(name))
+    return rows.where(all_present(*columns))

@@ -22,6 +22,11 @@ def is_uuid(text: Column) -> Column:
     return matches(text, UUID_PATTERN)
 
 
+def canonical_uuid(text: Column) -> Column:
+    """Read a UUID into lower case, the spelling by which ads are stored."""
+    return F.when(is_uuid(text), F.translate(text, "ABCDEF", "abcdef"))
+
+
 def strict_timestamp(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss[.SSS]``. The pattern checks the shape, the cast the calendar."""
     return F.when(matches(text, f"{DATE_PATTERN} {TIME_PATTERN}"), text.try_cast("timestamp"))

@@ -24,14 +24,14 @@ _STANDARD = {
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is one JSON value with nothing but white space around it."""
-    return F.get(_parse_sealed(text, "string"), 1).eqNullSafe('{"end":null}')
+    return F.get(_parse_sealed(text, "string"), 1).eqNullSafe('{"end":[]}')
 
 
 def parse_object(text: Column, value_type: str = "string") -> Column:
     """The one object in ``text``; null if there is anything else, or a value of another type."""
 
     def sole_object(values: Column) -> Column:
-        return F.when(F.map_contains_key(F.get(values, 1), "end"), F.get(values, 0))
+        return F.when(F.get(values, 1)["end"].isNotNull(), F.get(values, 0))
 
     parsed = let(_parse_sealed(text, f"map<string,{value_type}>"), sole_object)
     return F.when(text.contains("{"), parsed)
@@ -105,7 +105,7 @@ def _parse_sealed(text: Column, value_type: str) -> Column:
     The seal is the second element only if the text is a single value. Its one name has no mark,
     so no text can forge it.
     """
-    sealed = F.concat(F.lit('{"values":['), _marked(text), F.lit(',{"end":null}]}'))
+    sealed = F.concat(F.lit('{"values":['), _marked(text), F.lit(',{"end":[]}]}'))
     parsed = F.from_json(sealed, f"values array<{value_type}>, broken string", _STANDARD)
     return let(parsed, lambda result: F.when(result["broken"].isNull(), result["values"]))
 

@@ -22,7 +22,7 @@ class DistributedEvents:
     clicks: BucketedTable
 
     def ad_summary(self) -> DataFrame:
-        """Each ad's row counts and time span. The tables are reduced and joined bucket by bucket."""
+        """Each ad's row counts and time span, reduced and joined bucket by bucket."""
         keys = list(self.impressions.bucket_by)
 
         def reduced(table: BucketedTable, event: str) -> DataFrame:
@@ -35,15 +35,22 @@ class DistributedEvents:
 
         shown, clicked = reduced(self.impressions, "impression"), reduced(self.clicks, "click")
         both = shown.join(clicked, keys, "full").fillna(0, ["impression_rows", "click_rows"])
-        return both.groupBy("ad_id").agg(
-            F.sum("impression_rows").alias("impression_rows"),
-            F.sum("click_rows").alias("click_rows"),
-            F.min(F.least("first_impression", "first_click")).alias("first_at"),
-            F.max(F.greatest("last_impression", "last_click")).alias("last_at"),
+        summary = both.select(
+            "ad_id",
+            "impression_rows",
+            "click_rows",
+            F.least("first_impression", "first_click").alias("first_at"),
+            F.greatest("last_impression", "last_click").alias("last_at"),
         )
+        if "shard" not in keys:
+            return summary
+        merges = zip((F.sum, F.sum, F.min, F.max), summary.columns[1:])
+        return summary.groupBy("ad_id").agg(*(merge(name).alias(name) for merge, name in merges))
 
 
-def distribute(impressions: DataFrame, clicks: DataFrame, workspace: Workspace) -> DistributedEvents:
+def distribute(
+    impressions: DataFrame, clicks: DataFrame, workspace: Workspace
+) -> DistributedEvents:
     """Write a new edition of both tables, bucketed by ad.
 
     A bucket is read by one task. So if some ads are too big for one, the tables are bucketed by

@@ -32,7 +32,7 @@ _CLOCK_TOLERANCE_SECONDS = 5 * MINUTE
 
 
 def score_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Every click row with its ``signs``, a ``score`` from 0 to 1, and whether it is ``invalid``."""
+    """Every click with its ``signs``, a ``score`` from 0 to 1, and whether it is ``invalid``."""
     clicks = clicks.select(*CLICKS.members, "arrived_at")
     # Resends are the network's doing, so only distinct clicks count towards a burst.
     clicking = per_impression(

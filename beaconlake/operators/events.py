@@ -96,6 +96,17 @@ def is_bad_line() -> Column:
     return F.col("record").isNull() & ~matches(F.col("line"), r"[ \t\r]*")
 
 
+def other_members() -> Column:
+    """The members of a ``record`` that no kind of event declares, by name, with values as text."""
+
+    def decoded(entry: Column) -> Column:
+        name, value = strict_json.string(entry["key"]), strict_json.as_text(entry["value"])
+        return F.struct(name.alias("name"), value.alias("value"))
+
+    extras = F.map_filter("record", lambda name, _: ~strict_json.string(name).isin(*CLICKS.members))
+    return F.sort_array(F.transform(F.map_entries(extras), decoded))
+
+
 def record_members(kind: EventKind) -> list[Column]:
     """An event's fields as text, from its ``record``.
 

@@ -1,7 +1,5 @@
 """How clean and how fresh the arriving events are."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +47,7 @@ def misplaced_rows(events: DataFrame) -> DataFrame:
         F.max("arrived_at").alias("last_arrived_at"),
     )
     # The path segments are read as numbers only now, once for each of their few spellings.
-    filed = reduce(where_readable, ("year", "month", "event_date"), with_lake_partitions(by_path))
+    filed = where_readable(with_lake_partitions(by_path), "year", "month", "event_date")
     daily = filed.groupBy("event_type", "year", "month", "event_date").agg(
         F.sum("row_count").alias("row_count"),
         F.min("first_arrived_at").alias("first_arrived_at"),

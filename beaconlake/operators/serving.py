@@ -9,8 +9,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beaconlake.functions.expressions import array_total, first_label, total, with_costly_column
-from beaconlake.functions.formats import is_uuid, strict_date, strict_integer
+from beaconlake.functions.expressions import (
+    array_total,
+    first_label,
+    total,
+    where_readable,
+    with_costly_column,
+)
+from beaconlake.functions.formats import canonical_uuid, strict_date, strict_integer
 from beaconlake.functions.page_tokens import encode_token, token_day
 from beaconlake.operators.reports import stored_rate
 from beaconlake.operators.skew import lookup_join
@@ -94,9 +100,25 @@ def serve(requests: DataFrame, traffic: DataFrame) -> DataFrame:
     )
 
 
+def response_bodies(responses: DataFrame) -> DataFrame:
+    """Write served pages as the JSON documents that customers get, each day with its rate."""
+
+    def rated(row: Column) -> Column:
+        rate = F.coalesce(stored_rate(row["impressions"], row["clicks"]), F.lit(0.0))
+        return row.withField("clickthrough_rate", rate)
+
+    page = F.struct(
+        F.col("day_count").alias("count"),
+        F.col("next_page").alias("next"),
+        F.transform("days", rated).alias("days"),
+    )
+    body = F.when(F.col("status") == OK, F.to_json(page)).otherwise('{"message":"Bad Request"}')
+    return responses.select("request_id", "status", body.alias("body"))
+
+
 def range_totals(requests: DataFrame, traffic: DataFrame) -> DataFrame:
     """Stored traffic summed over the range of each request with a valid ad and valid dates."""
-    ranged = _read_range(requests).where(first_label(_range_faults()).isNull())
+    ranged = where_readable(_read_range(requests), "ad_id", "start_day", "end_day")
     lookups = ranged.select("request_id", "ad_id", *_range_as_text(), F.lit("").alias("after_day"))
     days = F.col("days")
     totals = (
@@ -159,7 +181,7 @@ def _read_range(requests: DataFrame) -> DataFrame:
         text = F.col(parameter)
         return F.when(text.isNull(), F.to_date("requested_at")).otherwise(strict_date(text))
 
-    ad_id = F.when(is_uuid(F.col("ad_id")), F.lower("ad_id"))
+    ad_id = canonical_uuid(F.col("ad_id"))
     return requests.withColumns(
         {"ad_id": ad_id, "start_day": day("start_param"), "end_day": day("end_param")}
     )
@@ -171,14 +193,11 @@ def _read_parameters(requests: DataFrame) -> DataFrame:
     return with_costly_column(ranged, "after_day", token_day(F.col("page_param")))
 
 
-def _range_faults() -> list[tuple[str, Column]]:
-    values = {"ad_id": "ad_id", "start": "start_day", "end": "end_day"}
-    return [(fault, F.col(value).isNull()) for fault, value in values.items()]
-
-
 def _parameter_faults() -> list[tuple[str, Column]]:
     return [
-        *_range_faults(),
+        ("ad_id", F.col("ad_id").isNull()),
+        ("start", F.col("start_day").isNull()),
+        ("end", F.col("end_day").isNull()),
         ("page", F.col("page_param").isNotNull() & F.col("after_day").isNull()),
         ("limit", F.col("limit_param").isNotNull() & F.col("page_limit").isNull()),
     ]

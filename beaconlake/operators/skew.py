@@ -14,8 +14,10 @@ from beaconlake.functions.expressions import all_of, all_present
 from beaconlake.session import run_together
 
 HOT_ROWS_SETTING = "spark.beaconlake.hotKeyRows"
-_DEFAULT_HOT_ROWS = 250_000
-_SAMPLES_PER_HOT_KEY = 400
+_DEFAULT_HOT_ROWS = 100_000
+_SAMPLES_PER_HOT_KEY = 100
+# Shards are hashed to tasks, which evens out only if there are many to each.
+_SHARDS_PER_TASK = 16
 _TYPICAL_ROW_BYTES = 32
 _BROADCAST_BYTES = 16 * 1024 * 1024
 
@@ -25,6 +27,11 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
 
 
+def _shuffle_tasks(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, derived from the input files without a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -64,8 +71,10 @@ class HotKeys:
             return cls(tuple(keys), None)
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
         counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        shards = F.ceil(F.col("count") / (fraction * limit)).cast("int").alias("shards")
-        table = materialize(counts.select(*keys, shards).where(F.col("shards") > 1))
+        worth = F.col("count") / (fraction * limit)
+        tasks = F.least(worth, F.lit(_shuffle_tasks(rows.sparkSession)))
+        shards = F.ceil(tasks * _SHARDS_PER_TASK).cast("int").alias("shards")
+        table = materialize(counts.where(worth > 1).select(*keys, shards))
         return cls(tuple(keys), None if table.isEmpty() else table)
 
     def __bool__(self) -> bool:

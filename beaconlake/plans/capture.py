@@ -50,7 +50,9 @@ def capture_impressions(
     return landed_events(home, IMPRESSIONS)
 
 
-def capture_clicks(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+def capture_clicks(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+) -> DataFrame:
     """Stream click beacons into gzip raw files by arrival hour; return what has landed."""
     home = Workspace.open(spark, workspace)
     _capture(home, data_dir, CLICKS)

@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.jobs import adhoc, advertising, crawl, distribution, etl
+from beaconlake.operators import events
 from beaconlake.operators.deduplication import first_arrivals
 from beaconlake.operators.events import merge_frames, stack_events, with_event_time
 from beaconlake.operators.periods import run_day_of
 from beaconlake.plans._inputs import FIRST_DAY, LAST_DAY, RUN_DAY, load_lake, timed_events
-from beaconlake.schemas import CLICKS, EVENT_KINDS, IMPRESSIONS, LAKE_PARTITIONS, EventKind
+from beaconlake.schemas import (
+    ARRIVAL_PARTITIONS,
+    CLICKS,
+    EVENT_KINDS,
+    IMPRESSIONS,
+    LAKE_PARTITIONS,
+    EventKind,
+)
 from beaconlake.session import run_together
 from beaconlake.sinks.batches import write_edition
 from beaconlake.sources import raw_files
@@ -58,6 +66,19 @@ def crawl_raw_partitions(
     return crawl.crawl_partitions(files, Workspace.open(spark, workspace))
 
 
+def scan_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query the raw files in place: each record as text, with the members that the lake drops."""
+    lines = raw_files.from_table(read_table(spark, data_dir, "raw_files")).lines
+    records = events.with_records(lines).where(F.col("record").isNotNull())
+    return raw_files.with_path_columns(records).select(
+        "event_type",
+        *events.record_members(CLICKS),
+        events.other_members().alias("other_members"),
+        *ARRIVAL_PARTITIONS,
+        "object_key",
+    )
+
+
 def impressions_etl(
     spark: SparkSession,
     data_dir: str,
@@ -127,7 +148,7 @@ def incremental_file_etl(
         return reports
 
     reports = run_together(spark, *(partial(load, kind) for kind in EVENT_KINDS))
-    return write_edition(merge_frames(chain(*reports)).coalesce(1), home.output("file_load_reports"))
+    return write_edition(merge_frames(chain(*reports)).coalesce(1), home.output("load_reports"))
 
 
 def register_lake_partitions(
@@ -176,14 +197,14 @@ def rebuild_advertising_partitions(
 ) -> DataFrame:
     """File advertising rows under their impression's month, and summarize the table by day.
 
-    An empty table is built whole. Then ``month`` (``yyyy-MM``) is rebuilt, or everything if None.
+    An empty table is built whole. Then ``month`` (``yyyy-MM``) is rebuilt or, without one, all.
     """
-    home, events = Workspace.open(spark, workspace), timed_events(spark, data_dir)
+    home, both_kinds = Workspace.open(spark, workspace), timed_events(spark, data_dir)
     table = home.lake("advertising")
-    if month is None or table.is_empty():
-        advertising.rebuild(*events, home)
-    if month is not None:
-        advertising.rebuild(*events, home, date.fromisoformat(f"{month}-01"))
+    if not month or table.is_empty():
+        advertising.rebuild(*both_kinds, home)
+    if month:
+        advertising.rebuild(*both_kinds, home, date.fromisoformat(f"{month}-01"))
     day = F.to_date("impression_at").alias("impression_date")
     daily = table.read().groupBy(*LAKE_PARTITIONS, day)
     return daily.agg(

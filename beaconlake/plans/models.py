@@ -30,7 +30,7 @@ def hour_adjusted_clickthrough(
 def click_prediction(
     spark: SparkSession, data_dir: str, *, test_from: str = RUN_DAY, workspace: str | None = None
 ) -> DataFrame:
-    """Fit and save a click model on the days before ``test_from``; score the rest by ad and hour."""
+    """Fit and save a click model on the days before ``test_from``, and score the others."""
     impressions, clicks = timed_events(spark, data_dir)
     labelled = impressions.withColumn("held_out", F.col("occurred_at") >= test_from)
     counts = materialize(hourly_counts(labelled, clicks, "held_out"))

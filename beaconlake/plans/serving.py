@@ -12,6 +12,11 @@ def serve_ad_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.serve(requests, read_table(spark, data_dir, "ad_traffic"))
 
 
+def traffic_response_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request with the JSON document that the published interface describes."""
+    return serving.response_bodies(serve_ad_traffic(spark, data_dir))
+
+
 def validate_traffic_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check requests by the published rules; name the first bad parameter or fill in defaults."""
     return serving.validate_requests(read_documents(spark, data_dir, "traffic_requests"))

@@ -153,7 +153,8 @@ accepted_items AS (
     WHERE request_id IN (SELECT request_id FROM beacon_verdicts WHERE verdict = 'accepted')
 ),
 landed_items AS (
-    SELECT *, strftime(received_at, '%Y') AS partition_0, strftime(received_at, '%m') AS partition_1,
+    SELECT *,
+           strftime(received_at, '%Y') AS partition_0, strftime(received_at, '%m') AS partition_1,
            strftime(received_at, '%d') AS partition_2, strftime(received_at, '%H') AS partition_3
     FROM accepted_items WHERE error_code IS NULL
 ),

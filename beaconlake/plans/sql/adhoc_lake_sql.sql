@@ -1,6 +1,8 @@
 SELECT run_day AS day,
-       (SELECT count(*) FROM raw_impressions WHERE arrived_at::DATE = run_day) AS arrived_impressions,
-       (SELECT count(*) FROM typed_impressions WHERE occurred_at::DATE = run_day) AS lake_impressions,
+       (SELECT count(*) FROM raw_impressions
+        WHERE arrived_at::DATE = run_day) AS arrived_impressions,
+       (SELECT count(*) FROM typed_impressions
+        WHERE occurred_at::DATE = run_day) AS lake_impressions,
        (SELECT count(click_at) FROM advertising_pairs
         WHERE impression_at::DATE = run_day) AS clicked_rows,
        (SELECT coalesce(sum(clicks), 0)::BIGINT FROM dated_traffic

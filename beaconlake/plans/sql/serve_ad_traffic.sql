@@ -18,7 +18,7 @@ paged AS (
 SELECT request_id, CASE WHEN fault IS NULL THEN 200 ELSE 400 END AS status,
        len(days)::INTEGER AS day_count, days,
        CASE WHEN len(days) = len(all_days) THEN ''
-            WHEN fault IS NULL
-                THEN to_base64(encode(to_json({ad_id: {S: ad_id}, day: {S: days[-1].day}})::VARCHAR))
+            WHEN fault IS NULL THEN
+                to_base64(encode(to_json({ad_id: {S: ad_id}, day: {S: days[-1].day}})::VARCHAR))
        END AS next_page
 FROM paged

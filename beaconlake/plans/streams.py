@@ -152,7 +152,8 @@ def _count_arrivals(
     spark: SparkSession, data_dir: str, kind: EventKind, workspace: str | None
 ) -> DataFrame:
     job = _Job(spark, workspace, f"{kind.name}_counter")
-    table, events = counters.counter_table(job.output), stream_table(spark, data_dir, kind.raw_table)
+    table = counters.counter_table(job.output)
+    events = stream_table(spark, data_dir, kind.raw_table)
     drain(counters.count_arrivals(events, kind, table, job.run))
     return table.read()
 

@@ -1,8 +1,4 @@
-"""Loading the warehouse.
-
-The eight loads take the options ``first_day``, ``last_day`` and ``workspace``, and return their
-whole target table.
-"""
+"""Loading the warehouse. A load runs for each of the given days and returns its whole table."""
 
 from functools import partial
 
@@ -12,7 +8,7 @@ from beaconlake.jobs.daily import DailyBatch
 from beaconlake.jobs.warehouse import WarehouseLoad
 from beaconlake.operators.advertising import advertising_rows
 from beaconlake.operators.events import lake_rows, stack_events, with_event_time
-from beaconlake.operators.load_paths import EXTERNAL, EXTERNAL_RAW, STAGED_COPY, SUBJECTS, LoadPath
+from beaconlake.operators.load_paths import EXTERNAL, EXTERNAL_RAW, STAGED_COPY, SUBJECTS
 from beaconlake.operators.periods import RunDays, in_partition, raw_occurring_on, run_day_of
 from beaconlake.operators.reconciliation import load_path_balance
 from beaconlake.plans._inputs import (
@@ -29,44 +25,108 @@ from beaconlake.sources.tables import read_table, register_table
 from beaconlake.workspace import Workspace
 
 
-def warehouse_copy_impressions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def warehouse_copy_impressions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: str = FIRST_DAY,
+    last_day: str = LAST_DAY,
+    workspace: str | None = None,
+) -> DataFrame:
     """Stage each day's impressions as CSV and copy them into their warehouse table."""
-    return _load(spark, data_dir, STAGED_COPY, "impressions", **options)
+    load = WarehouseLoad(Workspace.open(spark, workspace), STAGED_COPY, SUBJECTS["impressions"])
+    return _run(load, data_dir, RunDays.of(first_day, last_day))
 
 
-def warehouse_copy_clicks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def warehouse_copy_clicks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: str = FIRST_DAY,
+    last_day: str = LAST_DAY,
+    workspace: str | None = None,
+) -> DataFrame:
     """Stage each day's clicks as CSV and copy them into their warehouse table."""
-    return _load(spark, data_dir, STAGED_COPY, "clicks", **options)
+    load = WarehouseLoad(Workspace.open(spark, workspace), STAGED_COPY, SUBJECTS["clicks"])
+    return _run(load, data_dir, RunDays.of(first_day, last_day))
 
 
-def warehouse_copy_advertising(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def warehouse_copy_advertising(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: str = FIRST_DAY,
+    last_day: str = LAST_DAY,
+    workspace: str | None = None,
+) -> DataFrame:
     """Stage each day's advertising rows as CSV and copy them into their warehouse table."""
-    return _load(spark, data_dir, STAGED_COPY, "advertising", **options)
+    load = WarehouseLoad(Workspace.open(spark, workspace), STAGED_COPY, SUBJECTS["advertising"])
+    return _run(load, data_dir, RunDays.of(first_day, last_day))
 
 
-def external_load_impressions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def external_load_impressions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: str = FIRST_DAY,
+    last_day: str = LAST_DAY,
+    workspace: str | None = None,
+) -> DataFrame:
     """Load each day's impressions straight from the lake, both midnights included."""
-    return _load(spark, data_dir, EXTERNAL, "impressions", **options)
+    load = WarehouseLoad(Workspace.open(spark, workspace), EXTERNAL, SUBJECTS["impressions"])
+    return _run(load, data_dir, RunDays.of(first_day, last_day))
 
 
-def external_load_clicks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def external_load_clicks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: str = FIRST_DAY,
+    last_day: str = LAST_DAY,
+    workspace: str | None = None,
+) -> DataFrame:
     """Load each day's clicks straight from the lake, both midnights included."""
-    return _load(spark, data_dir, EXTERNAL, "clicks", **options)
+    load = WarehouseLoad(Workspace.open(spark, workspace), EXTERNAL, SUBJECTS["clicks"])
+    return _run(load, data_dir, RunDays.of(first_day, last_day))
 
 
-def external_load_advertising(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def external_load_advertising(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: str = FIRST_DAY,
+    last_day: str = LAST_DAY,
+    workspace: str | None = None,
+) -> DataFrame:
     """Load each day's advertising rows straight from the lake, both midnights included."""
-    return _load(spark, data_dir, EXTERNAL, "advertising", **options)
+    load = WarehouseLoad(Workspace.open(spark, workspace), EXTERNAL, SUBJECTS["advertising"])
+    return _run(load, data_dir, RunDays.of(first_day, last_day))
 
 
-def external_load_raw_impressions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def external_load_raw_impressions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: str = FIRST_DAY,
+    last_day: str = LAST_DAY,
+    workspace: str | None = None,
+) -> DataFrame:
     """Load the impressions that both arrived and occurred on each day from the raw table."""
-    return _load(spark, data_dir, EXTERNAL_RAW, "impressions", **options)
+    load = WarehouseLoad(Workspace.open(spark, workspace), EXTERNAL_RAW, SUBJECTS["impressions"])
+    return _run(load, data_dir, RunDays.of(first_day, last_day))
 
 
-def external_load_raw_clicks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def external_load_raw_clicks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: str = FIRST_DAY,
+    last_day: str = LAST_DAY,
+    workspace: str | None = None,
+) -> DataFrame:
     """Load the clicks that both arrived and occurred on each day from the raw table."""
-    return _load(spark, data_dir, EXTERNAL_RAW, "clicks", **options)
+    load = WarehouseLoad(Workspace.open(spark, workspace), EXTERNAL_RAW, SUBJECTS["clicks"])
+    return _run(load, data_dir, RunDays.of(first_day, last_day))
 
 
 def daily_batch_run(
@@ -98,19 +158,8 @@ def reconcile_warehouse(
     return stack_events(*run_together(spark, *balances))
 
 
-def _load(
-    spark: SparkSession,
-    data_dir: str,
-    path: LoadPath,
-    subject: str,
-    *,
-    first_day: str = FIRST_DAY,
-    last_day: str = LAST_DAY,
-    workspace: str | None = None,
-) -> DataFrame:
-    home, days = Workspace.open(spark, workspace), RunDays.of(first_day, last_day)
-    load = WarehouseLoad(home, path, SUBJECTS[subject])
-    source = _rows_to_stage if path.stages_csv else _catalog_source
+def _run(load: WarehouseLoad, data_dir: str, days: RunDays) -> DataFrame:
+    source = _rows_to_stage if load.path.stages_csv else _catalog_source
     load.run(source(load, data_dir, days), days)
     return load.table.read().drop("run_day")
 

@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 from beaconlake.folders import Folder
 
 # Standard CSV: quotes are doubled, an empty field is null, and "" is the empty string.
+# The header keeps a text that opens with a byte order mark away from the start of the file.
 _DIALECT = {
+    "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,

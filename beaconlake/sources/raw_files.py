@@ -18,7 +18,7 @@ from beaconlake.sources.tables import spread
 
 RAW_PREFIX = "data/raw/ad"
 FILE_COLUMNS = ("object_key", "written_at")
-_HOUR_AND_NAME = "[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]+"
+_HOUR_DIGITS = (4, 2, 2, 2)
 _PORTABLE_NAME = r"[A-Za-z0-9][A-Za-z0-9._-]{0,200}\.gz"
 _ZIPPED_BYTES_PER_TASK = 32 * 1024 * 1024
 
@@ -31,37 +31,46 @@ class RawFiles:
     lines: DataFrame
 
 
-def is_event_file(*kinds: EventKind) -> Column:
+def is_event_file(*kinds: EventKind, named_folders: bool = False) -> Column:
     """Whether ``object_key`` names a file in an arrival hour of these kinds, by default of any."""
     names = "|".join(kind.name for kind in kinds or EVENT_KINDS)
-    return matches(F.col("object_key"), f"{RAW_PREFIX}/(?:{names})/{_HOUR_AND_NAME}")
+    hour = "/".join(
+        (f"(?:{partition}=)?" if named_folders else "") + f"[0-9]{{{digits}}}"
+        for partition, digits in zip(ARRIVAL_PARTITIONS, _HOUR_DIGITS)
+    )
+    return matches(F.col("object_key"), f"{RAW_PREFIX}/(?:{names})/{hour}/[^/]+")
 
 
 def with_path_columns(rows: DataFrame) -> DataFrame:
     """Add ``event_type`` and the four arrival partitions, as ``object_key`` spells them."""
-    segments = F.split("object_key", "/")
-    names = enumerate(("event_type", *ARRIVAL_PARTITIONS), start=len(RAW_PREFIX.split("/")))
-    return rows.withColumns({name: F.get(segments, index) for index, name in names})
+
+    def segment(number: int) -> Column:
+        folder = F.substring_index(F.substring_index("object_key", "/", number), "/", -1)
+        return F.substring_index(folder, "=", -1)
+
+    names = enumerate(("event_type", *ARRIVAL_PARTITIONS), start=len(RAW_PREFIX.split("/")) + 1)
+    return rows.withColumns({name: segment(number) for number, name in names})
 
 
 def from_table(files: DataFrame, *kinds: EventKind) -> RawFiles:
     """The event files of these kinds, by default of all, in a table of file contents."""
     own = files.where(is_event_file(*kinds))
-    line = F.explode(F.split("content", "\n")).alias("line")
-    lines = spread(own, estimated_bytes(files)).select(*FILE_COLUMNS, line)
-    return RawFiles(own.select(*FILE_COLUMNS), lines)
+    lines = own.select(*FILE_COLUMNS, F.explode(F.split("content", "\n")).alias("line"))
+    return RawFiles(own.select(*FILE_COLUMNS), spread(lines, estimated_bytes(files)))
 
 
 def from_folder(root: Folder, kind: EventKind) -> RawFiles:
     """The event files of one kind below ``root``.
 
     Hour folders may be plain (``2019/06/06/01``) or named as Spark's writers name them
-    (``partition_0=2019/...``). Of a stream's output, only committed files are seen.
+    (``partition_0=2019/...``). Of a stream's output, only committed files are seen. Paths are
+    checked once per file, in the listing, so ``lines`` also has those of stray files.
     """
-    folder = (root / RAW_PREFIX / kind.name).create()
-    below_root = F.regexp_extract("_metadata.file_path", f".*/({RAW_PREFIX}/{kind.name}/.*)", 1)
+    prefix = f"{RAW_PREFIX}/{kind.name}/"
+    folder = (root / prefix).create()
+    below_prefix = F.substring_index("_metadata.file_path", f"/{prefix}", -1)
     file_columns = (
-        F.regexp_replace(below_root, "/partition_[0-3]=", "/").alias("object_key"),
+        F.concat(F.lit(prefix), below_prefix).alias("object_key"),
         F.col("_metadata.file_modification_time").alias("written_at"),
     )
 
@@ -71,12 +80,13 @@ def from_folder(root: Folder, kind: EventKind) -> RawFiles:
         )
         # Spark gives a task some 32 files however small they are, and each task writes its own.
         tasks = math.ceil(estimated_bytes(files) / _ZIPPED_BYTES_PER_TASK)
-        events = files.select(*file_columns, *columns).where(is_event_file(kind))
-        return events.coalesce(max(tasks, root.spark.sparkContext.defaultParallelism))
+        cores = root.spark.sparkContext.defaultParallelism
+        return files.select(*file_columns, *columns).coalesce(max(tasks, cores))
 
     # The listing is taken first: a file that lands in between is then left for the next run.
-    listing = scan("binaryFile")
-    return RawFiles(listing, scan("text", F.col("value").alias("line")))
+    listing = scan("binaryFile").where(is_event_file(kind, named_folders=True))
+    lines = scan("text", F.col("value").alias("line"))
+    return RawFiles(listing, spread(lines, estimated_bytes(lines.select("line"))))
 
 
 def lay_out(files: DataFrame, root: Folder) -> None:

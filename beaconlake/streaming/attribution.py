@@ -66,7 +66,8 @@ class ClickAttribution:
     @property
     def _events(self) -> BatchTable:
         ids = text_columns("event_type", *CLICKS.ids)
-        return BatchTable(self.folder / "events", f"{ids}, occurred_at timestamp, arrived_at timestamp")
+        schema = f"{ids}, occurred_at timestamp, arrived_at timestamp"
+        return BatchTable(self.folder / "events", schema)
 
     @property
     def _arrivals(self) -> KeyedTable:
@@ -92,7 +93,8 @@ class ClickAttribution:
             self.window_minutes,
         )
         closed = F.col("impression_at") < self._horizon(batch_id)
-        due = F.when(F.col("click_at").isNull(), closed).otherwise(F.expr("new_impression OR new_click"))
+        new_pair = F.col("new_impression") | F.col("new_click")
+        due = F.when(F.col("click_at").isNull(), closed).otherwise(new_pair)
         self.pairs.append(rows.where(due).drop("new_impression", "new_click"), batch_id)
 
     def _horizon(self, batch_id: int) -> Column:

@@ -49,3 +49,11 @@ def landed_events(workspace: Workspace, kind: EventKind) -> DataFrame:
     """The captured events of one kind, with the arrival hour of their folders."""
     folder = workspace.root / RAW_PREFIX / kind.name
     return workspace.spark.read.schema(kind.landed_schema).json(folder.path)
+
+
+def follow_landed_events(workspace: Workspace, kind: EventKind) -> DataFrame:
+    """Captured events as a stream for the live jobs; an event arrives when its file is written."""
+    folder = (workspace.root / RAW_PREFIX / kind.name).create()
+    events = workspace.spark.readStream.schema(kind.landed_schema).json(folder.path)
+    arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
+    return events.select(*kind.members, arrived_at)

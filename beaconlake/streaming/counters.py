@@ -122,11 +122,11 @@ def _clicks_per_window(clicks: DataFrame) -> DataFrame:
     """
     offsets = [number * _STEP_MINUTES for number in range(_WINDOWS_PER_BLOCK)]
     length, step = offsets[-1] + _WINDOW_MINUTES, offsets[-1] + _STEP_MINUTES
-    blocks = clicks.withColumn("block", F.window("arrived_at", f"{length} minutes", f"{step} minutes"))
     minute = F.col("minute")
     in_windows = (minute.between(offset, offset + _WINDOW_MINUTES - 1) for offset in offsets)
     counts = (
-        blocks.withColumn("minute", minutes_between("block.start", "arrived_at"))
+        clicks.withColumn("block", F.window("arrived_at", f"{length} minutes", f"{step} minutes"))
+        .withColumn("minute", minutes_between("block.start", "arrived_at"))
         .groupBy("block", "ad_id")
         .agg(F.array(*map(F.count_if, in_windows)).alias("counts"))
         .select("block", "ad_id", F.posexplode("counts").alias("number", "clicks"))
