@@ -1,10 +1,13 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 
+from beaconlake.plans.sql import with_shared_tables
 from beaconlake.schemas import INPUT_SCHEMAS
 
 
@@ -19,6 +22,23 @@ def duckdb_over(data_dir):
     return connection
 
 
+def exact(data_dir, query):
+    """DuckDB's rows for a query over the input tables and those derived from them."""
+    return duckdb_over(data_dir).sql(with_shared_tables(query)).fetchall()
+
+
+def evaluate(spark, function, texts):
+    """What a column function makes of each text."""
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    return dict(frame.select("text", function(frame.text)).collect())
+
+
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result, statement, data_dir):
     expected = duckdb_over(data_dir).sql(statement)
     assert result.columns == expected.columns
