@@ -46,11 +46,12 @@ class Folder:
         file_system, path = self._locate()
         return file_system.isFile(path)
 
-    def glob(self, pattern: str) -> list[Folder]:
-        """The entries below this folder that match ``pattern``, sorted by path."""
+    def glob(self, pattern: str, last: int | None = None) -> list[Folder]:
+        """The entries below this folder matching ``pattern``, sorted: all or the ``last`` few."""
         file_system, path = (self / pattern)._locate()
-        found = sorted(entry.getPath().toString() for entry in file_system.globStatus(path) or ())
-        return [Folder(self.spark, entry) for entry in found]
+        found = file_system.globStatus(path) or ()
+        places = range(len(found))[-last:] if last else range(len(found))
+        return [Folder(self.spark, found[place].getPath().toString()) for place in places]
 
     def create(self) -> Folder:
         """Make the folder and its parents if they are absent."""

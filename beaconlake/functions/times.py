@@ -1,6 +1,6 @@
 """Clock arithmetic on whole microseconds, so that no boundary depends on rounding."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -35,6 +35,12 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return (seconds_between(start, end) / MINUTE).cast("bigint")
 
 
+def with_utc_times(rows: DataFrame) -> DataFrame:
+    """Read the columns that are stored without a time zone as UTC."""
+    zoneless = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
+    return rows.withColumns({name: F.col(name).cast("timestamp") for name in zoneless})
+
+
 def day_text(day: Column | str) -> Column:
     """A date written ``yyyy-MM-dd``, the form in which the traffic table keys its days."""
     return F.to_date(day).cast("string")

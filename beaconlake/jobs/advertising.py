@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.operators.advertising import advertising_rows
+from beaconlake.folders import materialize
+from beaconlake.operators.advertising import MATCH_KEYS, advertising_rows
 from beaconlake.session import run_together
 from beaconlake.sinks.batches import write_edition
 from beaconlake.sinks.keyed import KeyedTable
 from beaconlake.sinks.lake import LakeTable
+from beaconlake.sizing import prefilter
 from beaconlake.workspace import Workspace
 
 
@@ -51,8 +53,9 @@ def rebuild(
         workspace.lake("advertising").replace_months(rows)
 
     def quarantine() -> None:
-        untimed = advertising_rows(impressions.where(shown_at.isNull()), clicks)
-        write_edition(untimed, workspace.quarantine("untimed_advertising"))
+        untimed = materialize(impressions.where(shown_at.isNull()).select(*MATCH_KEYS, shown_at))
+        rows = advertising_rows(untimed, prefilter(clicks, untimed, MATCH_KEYS))
+        write_edition(rows, workspace.quarantine("untimed_advertising"))
 
     if month:
         replace(impressions.where(F.trunc(shown_at, "month") == month.replace(day=1).isoformat()))

@@ -70,18 +70,15 @@ class DailyBatch:
             if subject.filed_by_arrival or not path.reads_raw
         ]
 
-    def _table(self, name: str) -> DataFrame:
-        return self.workspace.spark.table(self.workspace.table_name(name))
-
     def _advertising(self) -> DataFrame:
         day = self.run_day
-        return periods.in_partition(self._table("advertising"), day.year, day.month)
+        return periods.in_partition(self.workspace.table("advertising"), day.year, day.month)
 
     def _source(self, load: WarehouseLoad) -> DataFrame:
         name = load.subject.name
         if name == "advertising":
             return self._advertising()
-        return self._table(f"raw_{name}" if load.path.reads_raw else name)
+        return self.workspace.table(f"raw_{name}" if load.path.reads_raw else name)
 
     def _daily_counts(self) -> BatchTable:
         return BatchTable(self.workspace.output("daily_traffic_loads"), TRAFFIC_SCHEMA)

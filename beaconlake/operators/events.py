@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from beaconlake.functions import strict_json
 from beaconlake.functions.expressions import with_costly_column
@@ -21,6 +21,11 @@ from beaconlake.schemas import (
 
 # Lake rows are filed by arrival: year and month come from the raw file's path.
 _PARTITION_SOURCES = {"year": "partition_0", "month": "partition_1"}
+_STRICT_READERS = {
+    "date": strict_date,
+    "timestamp": strict_timestamp,
+    "timestamp_ntz": strict_timestamp,
+}
 
 
 def with_event_time(raw: DataFrame) -> DataFrame:
@@ -65,10 +70,8 @@ def conform(
 
 
 def _convert(value: Column, source: DataType | None, target: DataType) -> Column:
-    if source == StringType() and target == TimestampType():
-        return strict_timestamp(value)
-    if source == StringType() and target == DateType():
-        return strict_date(value)
+    if source == StringType() and target.typeName() in _STRICT_READERS:
+        value = _STRICT_READERS[target.typeName()](value)
     return value.try_cast(target)
 
 

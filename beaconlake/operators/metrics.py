@@ -19,7 +19,7 @@ from beaconlake.functions.times import (
     period_start,
 )
 from beaconlake.operators.percentiles import aggregate_with_percentiles
-from beaconlake.operators.skew import broadcast_if_small
+from beaconlake.sizing import broadcast_if_small
 
 SERIES_KEYS = ("namespace", "metric_name", "resource", "scope")
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from beaconlake.folders import materialize
 from beaconlake.functions.expressions import total
-from beaconlake.operators.skew import HotKeys, hot_rows, join_by_group
+from beaconlake.operators.skew import HotKeys, hot_rows
+from beaconlake.sizing import join_by_group
 
 _BINS_PER_LOG_UNIT = 256
 _BINS_PER_BAND = 4096
@@ -36,7 +37,7 @@ def aggregate_with_percentiles(
     values = rows.select(*keys, F.col(value).alias("value"), copies.alias("copies"))
     values = values.where(F.col("value").isNotNull())
     inputs = dict.fromkeys(percentiles, F.col(value))
-    if hot := HotKeys.find(values, keys):
+    if hot := HotKeys.find(values, keys, by_share=False):
         bands = _narrow_bands(values, hot, sorted(set(percentiles.values())))
         for name, fraction in percentiles.items():
             low, high = f"{name}_low", f"{name}_high"

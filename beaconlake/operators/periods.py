@@ -7,6 +7,7 @@ of one load path, and reconciliation shows what the differences cost.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -43,8 +44,11 @@ class RunDays:
     def of(cls, first: datetime | date | str, last: datetime | date | str | None = None) -> RunDays:
         return cls(run_day_of(first), run_day_of(last or first))
 
-    def __len__(self) -> int:
-        return (self.end - self.first).days
+    @classmethod
+    def of_month(cls, month: str) -> RunDays:
+        """All days of a month written ``yyyy-MM``."""
+        first = date.fromisoformat(f"{month}-01")
+        return cls(first, first.replace(day=monthrange(first.year, first.month)[1]))
 
     @property
     def end(self) -> date:

@@ -14,8 +14,8 @@ from beaconlake.operators import periods
 from beaconlake.operators.events import merge_frames, with_event_time, with_lake_partitions
 from beaconlake.operators.load_paths import EXTERNAL, EXTERNAL_RAW, STAGED_COPY, Subject
 from beaconlake.operators.periods import RunDays
-from beaconlake.operators.skew import join_by_group
 from beaconlake.schemas import ARRIVAL_PARTITIONS, LAKE_PARTITIONS
+from beaconlake.sizing import join_by_group
 
 _DIGEST_KEYS = (*LAKE_PARTITIONS, "hour_at")
 _PATH_COUNTS = {

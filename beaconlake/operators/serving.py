@@ -20,6 +20,7 @@ from beaconlake.functions.formats import canonical_uuid, strict_date, strict_int
 from beaconlake.functions.page_tokens import encode_token, token_day
 from beaconlake.operators.reports import stored_rate
 from beaconlake.operators.skew import lookup_join
+from beaconlake.sizing import prefilter
 
 # The published default and maximum of a page's size, and the statuses of a response.
 PAGE_SIZE = 100
@@ -72,10 +73,11 @@ def serve(requests: DataFrame, traffic: DataFrame) -> DataFrame:
     lookups = (
         _read_parameters(requests)
         .withColumn("valid", first_label(_parameter_faults()).isNull())
+        .withColumn("start_day", F.when(valid, F.col("start_day")))
         .select(
             "request_id",
             "valid",
-            F.when(valid, F.col("ad_id")).alias("ad_id"),
+            "ad_id",
             *_range_as_text(),
             F.coalesce("after_day", F.lit("")).alias("after_day"),
             F.least(F.when(limit > 0, limit), F.lit(_UNLIMITED)).cast("int").alias("page_limit"),
@@ -85,7 +87,7 @@ def serve(requests: DataFrame, traffic: DataFrame) -> DataFrame:
     part = F.struct("page_no", F.slice("days", 1, _at_most("days", limit + 1)).alias("days"))
     parts = F.sort_array(F.collect_list(F.when(F.col("days").isNotNull(), part)))
     found = (
-        _requested_days(lookups, traffic)
+        _requested_days(lookups, requests, traffic)
         .groupBy("request_id", "valid", "ad_id", "page_limit")
         .agg(F.flatten(parts["days"]).alias("found"))
     )
@@ -122,7 +124,7 @@ def range_totals(requests: DataFrame, traffic: DataFrame) -> DataFrame:
     lookups = ranged.select("request_id", "ad_id", *_range_as_text(), F.lit("").alias("after_day"))
     days = F.col("days")
     totals = (
-        _requested_days(lookups, traffic)
+        _requested_days(lookups, requests, traffic)
         .groupBy("request_id")
         .agg(
             total(F.array_size(days)).alias("day_count"),
@@ -161,8 +163,8 @@ def _paginate(traffic: DataFrame, page_size: int) -> DataFrame:
     return pages.withColumns({name: F.element_at("days", at)["day"] for name, at in ends.items()})
 
 
-def _requested_days(lookups: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Give each lookup its wanted ``days`` from every page that overlaps its range.
+def _requested_days(lookups: DataFrame, requests: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Give each request's lookup its wanted ``days`` from every page that overlaps its range.
 
     Joining pages rather than days keeps a request to about four rows per year that it spans.
     """
@@ -171,8 +173,10 @@ def _requested_days(lookups: DataFrame, traffic: DataFrame) -> DataFrame:
         reached = (last >= F.col("start_day")) & (last > F.col("after_day"))
         return reached & (first <= F.col("end_day"))
 
-    pages = _paginate(traffic, PAGE_SIZE).drop("is_last")
-    joined = lookup_join(lookups, pages, ["ad_id"], wanted(F.col("first_day"), F.col("last_day")))
+    ads = _read_range(requests).select("ad_id")
+    pages = _paginate(prefilter(traffic, ads, ["ad_id"]), PAGE_SIZE).drop("is_last")
+    overlaps = wanted(F.col("first_day"), F.col("last_day"))
+    joined = lookup_join(lookups, pages, ["ad_id"], overlaps, sample_from=ads)
     return joined.withColumn("days", F.filter("days", lambda row: wanted(row["day"], row["day"])))
 
 

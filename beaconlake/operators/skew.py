@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from beaconlake.folders import materialize
 from beaconlake.functions.expressions import all_of, all_present
 from beaconlake.session import run_together
+from beaconlake.sizing import estimated_bytes, join_by_group
 
 HOT_ROWS_SETTING = "spark.beaconlake.hotKeyRows"
 _DEFAULT_HOT_ROWS = 100_000
@@ -19,7 +20,6 @@ _SAMPLES_PER_HOT_KEY = 100
 # Shards are hashed to tasks, which evens out only if there are many to each.
 _SHARDS_PER_TASK = 16
 _TYPICAL_ROW_BYTES = 32
-_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -32,26 +32,6 @@ def _shuffle_tasks(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows, derived from the input files without a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Broadcast a stored table if its files are small; otherwise it is joined by a shuffle."""
-    return F.broadcast(stored) if estimated_bytes(stored) <= _BROADCAST_BYTES else stored
-
-
-def join_by_group(
-    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join a stored table of facts about groups to their rows; as in a group, nulls are equal."""
-    renamed = {key: f"group_{key}" for key in keys}
-    same_group = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    facts = broadcast_if_small(per_group.withColumnsRenamed(renamed))
-    return rows.join(facts, same_group, how).drop(*renamed.values())
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of ``keys`` and how many ``shards`` each is worth; false if there are none.
@@ -64,17 +44,23 @@ class HotKeys:
     table: DataFrame | None
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Scan the key columns once, unless the whole input is too small to matter."""
-        limit = hot_rows(rows.sparkSession)
+    def find(cls, rows: DataFrame, keys: Sequence[str], by_share: bool = True) -> HotKeys:
+        """Scan the key columns once, unless the whole input is too small to matter.
+
+        A key with more than ``hot_rows`` is hot. With ``by_share`` it must also fill half of an
+        average task, so however large the table, there are at most two hot keys per task.
+        """
+        limit, tasks = hot_rows(rows.sparkSession), _shuffle_tasks(rows.sparkSession)
         if estimated_bytes(rows) <= limit * _TYPICAL_ROW_BYTES:
             return cls(tuple(keys), None)
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
         counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        worth = F.col("count") / (fraction * limit)
-        tasks = F.least(worth, F.lit(_shuffle_tasks(rows.sparkSession)))
-        shards = F.ceil(tasks * _SHARDS_PER_TASK).cast("int").alias("shards")
-        table = materialize(counts.where(worth > 1).select(*keys, shards))
+        fills = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
+        hot = counts.where(F.col("count") > fraction * limit).withColumn("fills", fills)
+        if by_share:
+            hot = hot.where(F.col("fills") > 0.5)
+        shards = F.ceil(F.col("fills") * _SHARDS_PER_TASK).cast("int").alias("shards")
+        table = materialize(hot.select(*keys, shards))
         return cls(tuple(keys), None if table.isEmpty() else table)
 
     def __bool__(self) -> bool:
@@ -111,10 +97,17 @@ class HotKeys:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    condition: Column | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Left join a table with few rows per key to ``rows``, salting the keys that are hot there."""
-    hot = HotKeys.find(rows, keys)
+    """Left join a table with few rows per key to ``rows``, salting the keys that are hot there.
+
+    ``sample_from`` may name a frame with the same keys as ``rows`` that is cheaper to compute.
+    """
+    hot = HotKeys.find(rows if sample_from is None else sample_from, keys)
     renamed = {key: f"lookup_{key}" for key in (*keys, "shard")}
     wanted = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:

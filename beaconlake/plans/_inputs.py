@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.jobs import advertising, etl
 from beaconlake.operators.events import with_event_time
-from beaconlake.operators.periods import run_day_of
+from beaconlake.operators.periods import RunDays, raw_occurring_on, run_day_of
 from beaconlake.schemas import EVENT_KINDS, EventKind
 from beaconlake.session import run_together
 from beaconlake.sources.tables import read_table, register_table
@@ -22,24 +22,33 @@ def raw_events(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, kind.raw_table) for kind in EVENT_KINDS]
 
 
-def timed_events(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Impressions and clicks with ``occurred_at`` read as a timestamp."""
-    return [with_event_time(raw) for raw in raw_events(spark, data_dir)]
+def timed_events(
+    spark: SparkSession, data_dir: str, shown_on: RunDays | None = None
+) -> list[DataFrame]:
+    """Impressions and clicks with ``occurred_at`` read as a timestamp.
 
+    ``shown_on`` skips the impressions of other days. Clicks can be any time apart, so all stay.
+    """
+    impressions, clicks = raw_events(spark, data_dir)
+    if shown_on:
+        impressions = raw_occurring_on(impressions, shown_on)
+    return [with_event_time(impressions), with_event_time(clicks)]
 
-def load_events(home: Workspace, data_dir: str, kind: EventKind) -> str:
-    """Bring one kind's lake table up to date with its raw table; return its catalog name."""
+
+def load_events(home: Workspace, data_dir: str, kind: EventKind) -> DataFrame:
+    """Bring one kind's lake table up to date with its raw table, and read it from the catalog."""
     register_table(home.spark, data_dir, kind.raw_table, home.database)
-    name = home.register_lake(kind.name)
+    home.register_lake(kind.name)
     etl.load_raw_table(home.spark, home.database, kind.raw_table, kind.name)
-    return name
+    return home.table(kind.name)
 
 
-def load_advertising(home: Workspace, data_dir: str, run_day: str) -> str:
-    """Make the run day's partition of the advertising table current; return its catalog name."""
+def load_advertising(home: Workspace, data_dir: str, run_day: str) -> DataFrame:
+    """Make the advertising table current for the run day, and read it from the catalog."""
     events, table = timed_events(home.spark, data_dir), home.lake("advertising")
     advertising.extract(*events, table, run_day_of(run_day), replace=True)
-    return home.register_lake("advertising")
+    home.register_lake("advertising")
+    return home.table("advertising")
 
 
 def load_lake(home: Workspace, data_dir: str, run_day: str) -> None:

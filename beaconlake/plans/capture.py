@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from beaconlake.folders import materialize
 from beaconlake.jobs import advertising, etl
 from beaconlake.operators import beacons
+from beaconlake.operators.events import stack_events
 from beaconlake.operators.traffic import traffic_from_advertising
-from beaconlake.schemas import CLICKS, EVENT_KINDS, IMPRESSIONS, EventKind
+from beaconlake.plans._inputs import raw_events
+from beaconlake.schemas import ARRIVAL_PARTITIONS, CLICKS, EVENT_KINDS, IMPRESSIONS, EventKind
 from beaconlake.session import run_together
 from beaconlake.sinks.batches import write_edition
 from beaconlake.sources import raw_files
-from beaconlake.sources.tables import read_documents
-from beaconlake.streaming.capture import capture, landed_events
+from beaconlake.sources.tables import read_documents, table_folder
+from beaconlake.streaming.capture import capture, follow_landed_events, landed_events
 from beaconlake.streaming.replay import stream_documents
 from beaconlake.streaming.runs import StreamRun, drain
 from beaconlake.workspace import Workspace
@@ -59,6 +61,24 @@ def capture_clicks(
     return landed_events(home, CLICKS)
 
 
+def beacons_to_raw_tables(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+) -> DataFrame:
+    """Capture both kinds of beacons and append the newly landed events to the two raw tables.
+
+    The workspace's folder ``raw_tables`` then serves as the data folder of all plans over events.
+    """
+    home = Workspace.open(spark, workspace)
+    _capture(home, data_dir, *EVENT_KINDS)
+    published, queries = (home.root / "raw_tables").path, []
+    for kind in EVENT_KINDS:
+        run, landed = StreamRun(home.checkpoint(kind.raw_table)), follow_landed_events(home, kind)
+        queries.append(run.append_to(landed, table_folder(spark, published, kind.raw_table)))
+    drain(*queries)
+    events = stack_events(*raw_events(spark, published))
+    return events.select("event_type", *CLICKS.members, *ARRIVAL_PARTITIONS, "arrived_at")
+
+
 def beacons_to_ad_traffic(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None
 ) -> DataFrame:

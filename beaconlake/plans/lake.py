@@ -1,7 +1,6 @@
 """Filling and maintaining the lake."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 from functools import partial
 from itertools import chain
 
@@ -12,7 +11,7 @@ from beaconlake.jobs import adhoc, advertising, crawl, distribution, etl
 from beaconlake.operators import events
 from beaconlake.operators.deduplication import first_arrivals
 from beaconlake.operators.events import merge_frames, stack_events, with_event_time
-from beaconlake.operators.periods import run_day_of
+from beaconlake.operators.periods import RunDays, run_day_of
 from beaconlake.plans._inputs import FIRST_DAY, LAST_DAY, RUN_DAY, load_lake, timed_events
 from beaconlake.schemas import (
     ARRIVAL_PARTITIONS,
@@ -40,7 +39,7 @@ FROM (
     UNION ALL SELECT 'lake', to_date(occurred_at), NULL FROM impressions
     UNION ALL SELECT 'advertising', to_date(impression_at), NULL FROM advertising
               WHERE click_at IS NOT NULL
-    UNION ALL SELECT 'traffic', try_cast(day AS date), clicks FROM ad_traffic
+    UNION ALL SELECT 'traffic', try_to_date(day, 'yyyy-MM-dd'), clicks FROM ad_traffic
 )
 WHERE day BETWEEN to_date(:first_day) AND to_date(:last_day)
 GROUP BY day
@@ -164,7 +163,7 @@ def register_lake_partitions(
     load_lake(home, data_dir, run_day)
     times = {"impressions": "occurred_at", "clicks": "occurred_at", "advertising": "impression_at"}
     rows = merge_frames(
-        spark.table(home.table_name(name)).select(
+        home.table(name).select(
             F.lit(name).alias("table_name"), *LAKE_PARTITIONS, F.col(time).alias("at")
         )
         for name, time in times.items()
@@ -199,12 +198,13 @@ def rebuild_advertising_partitions(
 
     An empty table is built whole. Then ``month`` (``yyyy-MM``) is rebuilt or, without one, all.
     """
-    home, both_kinds = Workspace.open(spark, workspace), timed_events(spark, data_dir)
+    home = Workspace.open(spark, workspace)
     table = home.lake("advertising")
     if not month or table.is_empty():
-        advertising.rebuild(*both_kinds, home)
+        advertising.rebuild(*timed_events(spark, data_dir), home)
     if month:
-        advertising.rebuild(*both_kinds, home, date.fromisoformat(f"{month}-01"))
+        days = RunDays.of_month(month)
+        advertising.rebuild(*timed_events(spark, data_dir, shown_on=days), home, days.first)
     day = F.to_date("impression_at").alias("impression_date")
     daily = table.read().groupBy(*LAKE_PARTITIONS, day)
     return daily.agg(
@@ -254,8 +254,8 @@ def _etl(
     home: Workspace, data_dir: str, kind: EventKind, raw_table: str, target_table: str
 ) -> DataFrame:
     """The second sweep picks up files that landed while the first was running."""
-    target = home.lake(target_table, like=kind.name).register(home.table_name(target_table))
+    home.register_lake(target_table, like=kind.name)
     for _ in range(2):
         register_table(home.spark, data_dir, kind.raw_table, home.database, raw_table)
         etl.load_raw_table(home.spark, home.database, raw_table, target_table)
-    return home.spark.table(target)
+    return home.table(target_table)

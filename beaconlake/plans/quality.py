@@ -24,7 +24,7 @@ def verify_lake(spark: SparkSession, data_dir: str, *, workspace: str | None = N
     home = Workspace.open(spark, workspace)
 
     def verify(kind: EventKind) -> DataFrame:
-        lake = spark.table(load_events(home, data_dir, kind))
+        lake = load_events(home, data_dir, kind)
         return reconcile_lake(read_table(spark, data_dir, kind.raw_table), lake, kind, home)
 
     return merge_frames(run_together(spark, *(partial(verify, kind) for kind in EVENT_KINDS)))

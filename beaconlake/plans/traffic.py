@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.jobs.advertising import load_traffic
 from beaconlake.operators import reports, traffic
-from beaconlake.operators.events import with_event_time
-from beaconlake.operators.periods import RunDays, raw_occurring_on
-from beaconlake.plans._inputs import FIRST_DAY, LAST_DAY, RUN_DAY, raw_events, timed_events
+from beaconlake.operators.periods import RunDays
+from beaconlake.plans._inputs import FIRST_DAY, LAST_DAY, RUN_DAY, timed_events
 from beaconlake.sources.tables import read_table
 from beaconlake.workspace import Workspace
 
@@ -68,6 +67,4 @@ def rolling_ad_clickthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fresh_traffic(spark: SparkSession, data_dir: str, days: RunDays) -> DataFrame:
-    impressions, clicks = raw_events(spark, data_dir)
-    shown = with_event_time(raw_occurring_on(impressions, days))
-    return traffic.traffic_from_events(shown, with_event_time(clicks))
+    return traffic.traffic_from_events(*timed_events(spark, data_dir, shown_on=days))

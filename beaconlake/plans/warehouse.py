@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beaconlake.jobs.daily import DailyBatch
 from beaconlake.jobs.warehouse import WarehouseLoad
 from beaconlake.operators.advertising import advertising_rows
-from beaconlake.operators.events import lake_rows, stack_events, with_event_time
+from beaconlake.operators.events import lake_rows, stack_events
 from beaconlake.operators.load_paths import EXTERNAL, EXTERNAL_RAW, STAGED_COPY, SUBJECTS
 from beaconlake.operators.periods import RunDays, in_partition, raw_occurring_on, run_day_of
 from beaconlake.operators.reconciliation import load_path_balance
@@ -18,6 +18,7 @@ from beaconlake.plans._inputs import (
     load_advertising,
     load_events,
     raw_events,
+    timed_events,
 )
 from beaconlake.schemas import EVENT_KINDS, KIND_NAMED
 from beaconlake.session import run_together
@@ -169,16 +170,15 @@ def _rows_to_stage(load: WarehouseLoad, data_dir: str, days: RunDays) -> DataFra
     spark = load.workspace.spark
     if kind := KIND_NAMED.get(load.subject.name):
         return lake_rows(raw_occurring_on(read_table(spark, data_dir, kind.raw_table), days), kind)
-    impressions, clicks = raw_events(spark, data_dir)
-    return advertising_rows(*map(with_event_time, (raw_occurring_on(impressions, days), clicks)))
+    return advertising_rows(*timed_events(spark, data_dir, shown_on=days))
 
 
 def _catalog_source(load: WarehouseLoad, data_dir: str, days: RunDays) -> DataFrame:
     """The catalog table that an external load reads, brought up to date."""
     home, kind = load.workspace, KIND_NAMED.get(load.subject.name)
     if kind is None:
-        table = home.spark.table(load_advertising(home, data_dir, str(days.last)))
+        table = load_advertising(home, data_dir, str(days.last))
         return in_partition(table, days.last.year, days.last.month)
     if load.path.reads_raw:
         return home.spark.table(register_table(home.spark, data_dir, kind.raw_table, home.database))
-    return home.spark.table(load_events(home, data_dir, kind))
+    return load_events(home, data_dir, kind)

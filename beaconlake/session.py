@@ -7,15 +7,22 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Once a shuffle has shown every partition of one side to be this small, join without sorting.
-_PREFERENCES = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+_PREFERENCES = {
+    # Once a shuffle has shown every partition of one side to be this small, join without sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Unlike the default, this type has statistics by which filters on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# Recording the Python line behind every expression costs several calls to the JVM each.
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("beaconlake").config(map=dict(settings or {}))
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("beaconlake").config(map=chosen)
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())

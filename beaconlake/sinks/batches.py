@@ -45,7 +45,7 @@ def next_edition(folder: Folder) -> Folder:
 
 
 def latest_edition(folder: Folder) -> Folder | None:
-    editions = folder.glob("edition_*")
+    editions = folder.glob("edition_*", last=1)
     return editions[-1] if editions else None
 
 

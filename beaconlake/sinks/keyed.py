@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beaconlake.folders import Folder, no_rows
-from beaconlake.operators.skew import join_by_group
+from beaconlake.sizing import join_by_group
 
 _WHOLE, _CHANGES = "whole", "changes"
 
@@ -36,7 +36,7 @@ class KeyedTable:
     compact_after: int = 16
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self._versions(last=1))
 
     def require(self) -> None:
         if not self.exists():
@@ -94,16 +94,19 @@ class KeyedTable:
         value = self.merge[name](name) if name in self.merge else F.max_by(name, "version")
         return value.alias(name)
 
-    def _versions(self) -> list[Folder]:
-        return self.folder.glob("v*-*")
+    def _versions(self, last: int | None = None) -> list[Folder]:
+        return self.folder.glob("v*-*", last)
 
     def _current(self) -> list[Folder]:
-        versions = self._versions()
-        copies = [i for i, version in enumerate(versions) if _label(version) == _WHOLE]
-        return versions[max(copies, default=0) :]
+        """The latest whole copy, which is normally among the last few, and the changes since."""
+        for last in (self.compact_after + 1, None):
+            versions = self._versions(last)
+            if copies := [i for i, version in enumerate(versions) if _label(version) == _WHOLE]:
+                return versions[copies[-1] :]
+        return versions
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        number = max(map(_number, self._versions()), default=-1) + 1
+        number = max(map(_number, self._versions(last=1)), default=-1) + 1
         typed = rows.to(StructType.fromDDL(self.schema)).sortWithinPartitions(*self.keys)
         stamped = typed.withColumn("version", F.lit(number).cast("bigint"))
         (self.folder / f"v{number:010d}-{label}").write_once(stamped.write.parquet)

@@ -1,13 +1,19 @@
-"""Lake tables: ORC files in ``year=/month=`` folders that any engine can read."""
+"""Lake tables: ORC files in ``year=/month=`` folders.
+
+ORC's own timestamp type moves some times that unset client clocks do send, such as those in the
+last second of 1969. So the lake stores ``timestamp_ntz``, which Spark writes as plain microseconds.
+"""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from beaconlake.folders import Folder
+from beaconlake.functions.times import with_utc_times
 from beaconlake.schemas import LAKE_PARTITIONS
 from beaconlake.sinks import catalog
 
@@ -17,17 +23,23 @@ _ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
 
 @dataclass(frozen=True)
 class LakeTable:
-    """A lake table's folder and columns. Rows are written by column name, never by position."""
+    """A lake table's folder and stored columns. Rows are written by name, never by position."""
 
     folder: Folder
     schema: str
 
+    @classmethod
+    def for_rows(cls, folder: Folder, schema: str) -> LakeTable:
+        """The table that holds rows with these columns exactly."""
+        return cls(folder, re.sub(r"\btimestamp\b", "timestamp_ntz", schema))
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, name: str) -> LakeTable:
         return cls(catalog.table_location(spark, name), spark.table(name).schema.toDDL())
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).orc(self.folder.create().path)
+        reader = self.folder.spark.read.schema(self.schema)
+        return with_utc_times(reader.orc(self.folder.create().path))
 
     def is_empty(self) -> bool:
         return not self.folder.glob("year=*")
@@ -40,21 +52,24 @@ class LakeTable:
         """
         staged = self.folder / "_loads" / load
         staged.write_once(self._writer(rows).orc)
-        for file in staged.glob("year=*/month=*/part-*"):
-            month = file.parent
-            file.move_to(self.folder / month.parent.name / month.name / file.name)
+        for month in staged.glob("year=*/month=*"):
+            partition = self.folder / month.parent.name / month.name
+            if not partition.exists():
+                month.move_to(partition)
+                continue
+            for file in month.glob("part-*"):
+                file.move_to(partition / file.name)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the partitions for which ``rows`` has data, and no others."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").orc(self.folder.path)
 
-    def register(self, name: str) -> str:
+    def register(self, name: str) -> None:
         """Create the catalog table ``name`` if absent, and add the partitions it lacks."""
         layout = f"USING orc PARTITIONED BY ({', '.join(LAKE_PARTITIONS)})"
         catalog.create_table(name, self.folder, self.schema, layout)
         self.folder.spark.catalog.recoverPartitions(name)
-        return name
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         typed = rows.to(StructType.fromDDL(self.schema))

@@ -15,13 +15,13 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS",
 }
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
 def stage_csv(rows: DataFrame, folder: Folder) -> None:
     """Make ``rows`` the whole content of the staging folder."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(folder.path)
+    rows.write.mode("overwrite").options(**_DIALECT).csv(folder.path, timestampFormat=_TIME_FORMAT)
 
 
 def read_staged(folder: Folder, schema: StructType | str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.folders import Folder
-from beaconlake.operators.skew import broadcast_if_small
 from beaconlake.sinks.batches import BatchTable
+from beaconlake.sizing import broadcast_if_small
 
 
 class FileLedger:

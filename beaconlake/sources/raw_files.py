@@ -4,7 +4,6 @@ They come as a folder tree, or as a table with one row per file (``object_key``,
 ``content``). Both give the same two frames: a listing of files and their lines.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +11,14 @@ from pyspark.sql import functions as F
 
 from beaconlake.folders import Folder
 from beaconlake.functions.formats import matches
-from beaconlake.operators.skew import estimated_bytes
 from beaconlake.schemas import ARRIVAL_PARTITIONS, EVENT_KINDS, EventKind
-from beaconlake.sources.tables import spread
+from beaconlake.sizing import MEGABYTE, estimated_bytes, spread
 
 RAW_PREFIX = "data/raw/ad"
 FILE_COLUMNS = ("object_key", "written_at")
 _HOUR_DIGITS = (4, 2, 2, 2)
 _PORTABLE_NAME = r"[A-Za-z0-9][A-Za-z0-9._-]{0,200}\.gz"
-_ZIPPED_BYTES_PER_TASK = 32 * 1024 * 1024
+_ZIPPED_BYTES_PER_TASK = 32 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -52,6 +50,13 @@ def with_path_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: segment(number) for number, name in names})
 
 
+def scanned_key(kind: EventKind) -> Column:
+    """The ``object_key`` of the file that a row is being read from."""
+    prefix = f"{RAW_PREFIX}/{kind.name}/"
+    below_prefix = F.substring_index("_metadata.file_path", f"/{prefix}", -1)
+    return F.concat(F.lit(prefix), below_prefix).alias("object_key")
+
+
 def from_table(files: DataFrame, *kinds: EventKind) -> RawFiles:
     """The event files of these kinds, by default of all, in a table of file contents."""
     own = files.where(is_event_file(*kinds))
@@ -66,27 +71,16 @@ def from_folder(root: Folder, kind: EventKind) -> RawFiles:
     (``partition_0=2019/...``). Of a stream's output, only committed files are seen. Paths are
     checked once per file, in the listing, so ``lines`` also has those of stray files.
     """
-    prefix = f"{RAW_PREFIX}/{kind.name}/"
-    folder = (root / prefix).create()
-    below_prefix = F.substring_index("_metadata.file_path", f"/{prefix}", -1)
-    file_columns = (
-        F.concat(F.lit(prefix), below_prefix).alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-    )
-
-    def scan(file_format: str, *columns: Column) -> DataFrame:
-        files = root.spark.read.load(
-            folder.path, format=file_format, recursiveFileLookup=True, lineSep="\n"
-        )
-        # Spark gives a task some 32 files however small they are, and each task writes its own.
-        tasks = math.ceil(estimated_bytes(files) / _ZIPPED_BYTES_PER_TASK)
-        cores = root.spark.sparkContext.defaultParallelism
-        return files.select(*file_columns, *columns).coalesce(max(tasks, cores))
-
+    folder = (root / RAW_PREFIX / kind.name).create()
+    file_columns = scanned_key(kind), F.col("_metadata.file_modification_time").alias("written_at")
     # The listing is taken first: a file that lands in between is then left for the next run.
-    listing = scan("binaryFile").where(is_event_file(kind, named_folders=True))
-    lines = scan("text", F.col("value").alias("line"))
-    return RawFiles(listing, spread(lines, estimated_bytes(lines.select("line"))))
+    files = root.spark.read.load(folder.path, format="binaryFile", recursiveFileLookup=True)
+    texts = root.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
+    listing = files.select(*file_columns).where(is_event_file(kind, named_folders=True))
+    lines, size = texts.select(*file_columns, F.col("value").alias("line")), estimated_bytes(texts)
+    # Spark gives a task some 32 files however small they are, and each task writes its own.
+    tasks = max(size // _ZIPPED_BYTES_PER_TASK, root.spark.sparkContext.defaultParallelism)
+    return RawFiles(listing.coalesce(tasks), spread(lines.coalesce(tasks), size))
 
 
 def lay_out(files: DataFrame, root: Folder) -> None:

@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beaconlake.folders import Folder
-from beaconlake.operators.skew import estimated_bytes
 from beaconlake.schemas import INPUT_SCHEMAS
 from beaconlake.session import prepare
-
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-_WORTH_SPREADING_BYTES = 2 * 1024 * 1024
+from beaconlake.sizing import estimated_bytes, spread
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -27,16 +24,6 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(rows, estimated_bytes(rows))
 
 
-def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Deal out a table that is too small to have a row group for every core.
-
-    A table of any real size is parsed where it is read, without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaves_cores_idle = _WORTH_SPREADING_BYTES < stored_bytes < cores * _ROW_GROUP_BYTES // 2
-    return rows.repartition(cores) if leaves_cores_idle else rows
-
-
 def stream_files(folder: Folder, schema: str, batch_bytes: int | None = None) -> DataFrame:
     """Follow Parquet files as a stream, taking about ``batch_bytes`` of them at a time."""
     reader = folder.spark.readStream.schema(schema)

@@ -6,16 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beaconlake.operators import beacons
 from beaconlake.schemas import ARRIVAL_PARTITIONS, EventKind
-from beaconlake.sources.raw_files import RAW_PREFIX
+from beaconlake.session import default_settings
+from beaconlake.sources.raw_files import RAW_PREFIX, scanned_key
 from beaconlake.streaming.runs import StreamRun
 from beaconlake.workspace import Workspace
 
 # A raw file is closed after this long or at this size, whichever comes first.
 FLUSH_SECONDS = 900
 FLUSH_BYTES = 128_000_000
-# A valid event is at most three UUIDs and a time, which bounds its line.
-_MAX_LINE_BYTES = 200
+# A valid event is at most three UUIDs and two times, which bounds its line.
+_MAX_LINE_BYTES = 256
+_ARRIVAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _HOUR_FORMATS = ("yyyy", "MM", "dd", "HH")
+# An hour costs a file however few its events are, so a backlog of quiet hours needs many tasks.
+_KEEP_TASKS_SMALL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def capture(
@@ -28,21 +32,22 @@ def capture(
         name: F.date_format("received_at", pattern)
         for name, pattern in zip(ARRIVAL_PARTITIONS, _HOUR_FORMATS)
     }
-    events = beacons.good_events(requests, kind).withColumns(hour).drop("received_at")
+    events = beacons.good_events(requests, kind).withColumns(hour)
     # Rebalancing gathers a quiet hour into one file and splits a busy one over many tasks.
     writer = (
         events.hint("rebalance", *ARRIVAL_PARTITIONS)
         .writeStream.format("json")
         .partitionBy(*ARRIVAL_PARTITIONS)
         .option("compression", "gzip")
+        .option("timestampFormat", _ARRIVAL_FORMAT)
         .option("maxRecordsPerFile", FLUSH_BYTES // _MAX_LINE_BYTES)
         .option("path", (workspace.root / RAW_PREFIX / kind.name).path)
     )
     quarantine = workspace.quarantine(f"{kind.name}_beacons")
-    return [
-        run.part("events").start(writer),
-        run.part("rejections").append_to(beacons.rejections(requests, kind), quarantine),
-    ]
+    with default_settings(workspace.spark, _KEEP_TASKS_SMALL):
+        landing = run.part("events").start(writer)
+    rejections = beacons.rejections(requests, kind)
+    return [landing, run.part("rejections").append_to(rejections, quarantine)]
 
 
 def landed_events(workspace: Workspace, kind: EventKind) -> DataFrame:
@@ -52,8 +57,12 @@ def landed_events(workspace: Workspace, kind: EventKind) -> DataFrame:
 
 
 def follow_landed_events(workspace: Workspace, kind: EventKind) -> DataFrame:
-    """Captured events as a stream for the live jobs; an event arrives when its file is written."""
+    """The captured events of one kind as a stream, with the columns of their raw table."""
     folder = (workspace.root / RAW_PREFIX / kind.name).create()
-    events = workspace.spark.readStream.schema(kind.landed_schema).json(folder.path)
-    arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
-    return events.select(*kind.members, arrived_at)
+    reader = workspace.spark.readStream.schema(f"{kind.landed_schema}, received_at timestamp")
+    return reader.json(folder.path).select(
+        *kind.members,
+        *ARRIVAL_PARTITIONS,
+        scanned_key(kind),
+        F.col("received_at").alias("arrived_at"),
+    )

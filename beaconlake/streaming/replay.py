@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beaconlake.folders import Folder
 from beaconlake.operators.events import merge_frames
-from beaconlake.operators.skew import estimated_bytes
 from beaconlake.schemas import INPUT_SCHEMAS
-from beaconlake.sources.tables import read_table, spread, stream_files, table_folder
+from beaconlake.sizing import MEGABYTE, estimated_bytes, spread
+from beaconlake.sources.tables import read_table, stream_files, table_folder
 from beaconlake.streaming.runs import drain
 
 BATCH_BYTES_SETTING = "spark.beaconlake.streamBatchBytes"
-_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+_BATCH_BYTES_PER_CORE = 128 * MEGABYTE
 _END_OF_TIME = "9999-12-31 00:00:00"
 
 

@@ -6,9 +6,10 @@ import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.folders import Folder, scratch_folder
+from beaconlake.functions.times import with_utc_times
 from beaconlake.schemas import LAKE_SCHEMAS, TRAFFIC_KEYS, TRAFFIC_SCHEMA
 from beaconlake.session import prepare
 from beaconlake.sinks import catalog
@@ -49,13 +50,17 @@ class Workspace:
     def table_name(self, name: str) -> str:
         return f"{self.database}.{name}"
 
+    def table(self, name: str) -> DataFrame:
+        """A table of this workspace's database, as the catalog shows it."""
+        return with_utc_times(self.spark.table(self.table_name(name)))
+
     def lake(self, name: str, like: str | None = None) -> LakeTable:
         """The lake table ``impressions``, ``clicks`` or ``advertising``, or one ``like`` them."""
-        return LakeTable(self.root / "lake" / name, LAKE_SCHEMAS[like or name])
+        return LakeTable.for_rows(self.root / "lake" / name, LAKE_SCHEMAS[like or name])
 
-    def register_lake(self, name: str) -> str:
-        """Bring a lake table's catalog entry up to date and return its full name."""
-        return self.lake(name).register(self.table_name(name))
+    def register_lake(self, name: str, like: str | None = None) -> None:
+        """Bring a lake table's catalog entry up to date."""
+        self.lake(name, like).register(self.table_name(name))
 
     def traffic(self) -> KeyedTable:
         """The daily traffic per ad that customers are served from."""

@@ -3,6 +3,7 @@
 import io
 import math
 from contextlib import redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -54,11 +55,14 @@ def assert_same_rows(actual, expected):
 
 
 def _ordered(rows):
-    rows = rows.collect() if hasattr(rows, "collect") else rows
+    # Unlike collect, Arrow can bring over times from the first day of the year 1.
+    rows = rows.toArrow().to_pylist() if hasattr(rows, "toArrow") else rows
     return sorted(map(_plain, rows), key=_sort_key)
 
 
 def _plain(value):
+    if isinstance(value, datetime):
+        return value.replace(tzinfo=None)
     if isinstance(value, dict):
         value = list(value.values())
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value

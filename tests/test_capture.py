@@ -6,15 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from beaconlake.plans import capture
+from beaconlake.plans import capture, streams
 from beaconlake.schemas import IMPRESSIONS
 from beaconlake.sinks.batches import latest_edition
 from beaconlake.streaming import capture as landing
-from beaconlake.streaming import counters
 from beaconlake.streaming.replay import stream_table
-from beaconlake.streaming.runs import StreamRun, drain
+from beaconlake.streaming.runs import StreamRun
 from tests.comparison import assert_same_rows
-from tests.inputs import beacon, item, uuid_of
+from tests.inputs import at, beacon, item, uuid_of
 
 
 def test_each_request_gets_the_first_verdict_that_applies(spark, tables, workspace):
@@ -76,20 +75,24 @@ def test_landing_resumes_without_repeating_events(spark, tables, workspace):
 
     root = Path(workspace.root.path.removeprefix("file:"))
     (june,) = root.glob("data/raw/ad/impressions/*2019/*06/*06/*10/*.gz")
-    assert json.loads(gzip.decompress(june.read_bytes())) == item()
+    line = json.loads(gzip.decompress(june.read_bytes()))
+    assert line == item(received_at="2019-06-06 10:00:00.000000")
     rejected = spark.read.parquet(workspace.quarantine("impressions_beacons").path)
     assert_same_rows(
         rejected.select("request_id", "item_no", "reason"), [(1, 1, "ad_id"), (2, None, "not_json")]
     )
 
 
-def test_landed_files_feed_the_live_counters(spark, tables, workspace, folder):
-    tables.add("beacon_requests", beacon(1, [item()] * 3))
-    capture.capture_impressions(spark, tables.path, workspace=workspace.root.path)
-    events = landing.follow_landed_events(workspace, IMPRESSIONS)
-    table = counters.counter_table(folder)
-    drain(counters.count_arrivals(events, IMPRESSIONS, table, StreamRun(folder / "_progress")))
-    assert_same_rows(table.read().select("name", "value"), [("Impressions", 3.0)])
+def test_captured_events_feed_the_plans_over_raw_tables(spark, tables, workspace):
+    def live_series():
+        capture.beacons_to_raw_tables(spark, tables.path, workspace=workspace.root.path)
+        published = (workspace.root / "raw_tables").path
+        return streams.realtime_clickthrough(spark, published, workspace=workspace.root.path)
+
+    tables.add("beacon_requests", beacon(1, [item()] * 4, received="10:07:30"))
+    assert_same_rows(live_series(), [(at("10:07"), 4, 0, 0.0)])
+    tables.add("beacon_requests", beacon(2, [item()], "/clicks", received="10:07:40"))
+    assert_same_rows(live_series(), [(at("10:07"), 4, 1, 0.25)])
 
 
 def test_files_must_be_flushed_in_time(spark, tables, workspace, folder):

@@ -10,6 +10,7 @@ from beaconlake.cli import all_plans
 from beaconlake.operators import skew
 from beaconlake.operators.percentiles import aggregate_with_percentiles
 from beaconlake.plans import sql
+from beaconlake.sizing import broadcast_if_small, prefilter
 from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 from tests.inputs import InputTables, at, event, sample, traffic_row, uuid_of
 
@@ -86,12 +87,18 @@ def test_identical_rows_of_a_hot_key_go_to_several_shards(spark):
 
 def test_only_small_tables_are_broadcast(spark):
     def plan(rows):
-        return physical_plan(spark.range(9).join(skew.broadcast_if_small(spark.range(rows)), "id"))
+        return physical_plan(spark.range(9).join(broadcast_if_small(spark.range(rows)), "id"))
 
     assert "Broadcast" in plan(1000)
     assert "Broadcast" not in plan(10**9)
 
 
+def test_a_large_table_is_prefiltered_only_by_a_small_one(spark):
+    large = spark.range(10**7)
+    assert_same_rows(prefilter(large, spark.range(2).union(spark.range(1)), ["id"]), [(0,), (1,)])
+    assert prefilter(large, spark.range(10**7), ["id"]) is large
+
+
 def test_percentiles_of_hot_groups_are_exact(spark):
     draw = np.random.default_rng(1)
     groups = {

@@ -44,7 +44,6 @@ def test_lake_rows_are_filed_by_arrival_and_never_dropped(spark, tables):
     )
 
 
-@pytest.mark.xfail(strict=True, reason="ORC's calendar has no days from 1582-10-05 to 1582-10-14")
 def test_the_lake_keeps_times_from_the_calendar_reform(spark, tables):
     tables.add("raw_impressions", event("i", "a", at("1582-10-10 10:00"), at("10:00")))
     assert lake.impressions_etl(spark, tables.path).first().occurred_at == at("1582-10-10 10:00")

@@ -1,18 +1,59 @@
 """Every plan with a fixed result gives what its plain SQL statement gives in DuckDB."""
 
+import math
+import shutil
+
 import pytest
 
 from beaconlake.cli import all_plans
 from beaconlake.plans import sql
+from beaconlake.schemas import INPUT_SCHEMAS
 from tests.comparison import assert_matches_sql
+from tests.inputs import InputTables
+from tests.odd_rows import add_arrivals_before_1970, add_odd_rows
 
 PLANS = all_plans()
 ALWAYS_REPORTED = {"daily_batch_run": 10, "incremental_file_etl": 6}
+BEHIND_EVERY_WATERMARK = pytest.mark.xfail(strict=True, reason="Spark's watermarks start at 1970")
+
+
+@pytest.fixture(scope="module")
+def odd_data(small_data, tmp_path_factory):
+    """The small data set with odd rows added."""
+    tables = InputTables(tmp_path_factory.mktemp("odd"))
+    for name in INPUT_SCHEMAS:
+        shutil.copy(f"{small_data}/{name}.parquet", f"{tables.path}/{name}.parquet")
+    add_odd_rows(tables)
+    return tables.path
 
 
 @pytest.mark.parametrize("name", sql.stated_plans())
-def test_plan_matches_its_statement(spark, small_data, name):
-    assert_matches_sql(PLANS[name](spark, small_data), sql.statement(name), small_data)
+def test_plan_matches_its_statement(spark, odd_data, name):
+    assert_matches_sql(PLANS[name](spark, odd_data), sql.statement(name), odd_data)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "alarm_episodes",
+        "metric_reporting_gaps",
+        "realtime_clickthrough",
+        "stream_click_attribution",
+        pytest.param("stream_alarm_transitions", marks=BEHIND_EVERY_WATERMARK),
+        pytest.param("stream_deduplicate_clicks", marks=BEHIND_EVERY_WATERMARK),
+        pytest.param("stream_event_time_clickthrough", marks=BEHIND_EVERY_WATERMARK),
+    ],
+)
+def test_arrivals_before_1970(spark, tables, name):
+    add_arrivals_before_1970(tables)
+    assert_matches_sql(PLANS[name](spark, tables.path), sql.statement(name), tables.path)
+
+
+@pytest.mark.parametrize("name", sorted(set(PLANS) - set(sql.stated_plans())))
+def test_plan_without_a_statement_copes_with_odd_rows(spark, odd_data, name):
+    rows = PLANS[name](spark, odd_data).toArrow().to_pylist()
+    numbers = [value for row in rows for value in row.values() if isinstance(value, float)]
+    assert rows and all(map(math.isfinite, numbers))
 
 
 @pytest.mark.parametrize("name", PLANS)

@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from beaconlake.operators.skew import HOT_ROWS_SETTING, estimated_bytes
+from beaconlake.operators.skew import HOT_ROWS_SETTING
 from beaconlake.plans import sql, streams
 from beaconlake.sinks.batches import BatchTable
 from beaconlake.sinks.keyed import KeyedTable
+from beaconlake.sizing import estimated_bytes
 from beaconlake.sources.tables import read_table
 from beaconlake.streaming import replay
 from beaconlake.streaming.attribution import ClickAttribution
