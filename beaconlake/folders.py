@@ -69,6 +69,19 @@ class Folder:
         if not file_system.rename(path, target._locate()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def merge_into(self, target: Folder) -> None:
+        """Move a writer's output into a tree of the same partitions, in as few renames as possible.
+
+        Writers give their files unique names, so nothing is replaced, and a repeat moves the rest.
+        """
+        if not target.exists():
+            self.move_to(target)
+            return
+        for file in self.glob("part-*"):
+            file.move_to(target / file.name)
+        for partition in self.glob("*=*"):
+            partition.merge_into(target / partition.name)
+
     def write_once(self, write: Callable[[str], None]) -> None:
         """Fill this folder by calling ``write`` with a path, unless it is filled already.
 

@@ -62,7 +62,8 @@ def item_outcomes(requests: DataFrame) -> DataFrame:
 
     A batch's failures are counted while it is still one row, so nothing is shuffled.
     """
-    batches = with_costly_column(_accepted(requests), "errors", F.transform("items", _item_error))
+    accepted = judge_batches(requests).where(F.col("verdict") == ACCEPTED)
+    batches = with_costly_column(accepted, "errors", F.transform("items", _item_error))
     counted = with_costly_column(
         batches.select("request_id", "errors"), "failed_count", F.size(F.array_compact("errors"))
     )
@@ -79,32 +80,27 @@ def item_outcomes(requests: DataFrame) -> DataFrame:
     )
 
 
-def good_events(requests: DataFrame, kind: EventKind) -> DataFrame:
-    """The well-formed events in the accepted batches of one kind, with ``received_at``."""
-    batches = _accepted(requests.where(F.col("resource") == kind.resource))
-    items = batches.select("received_at", F.explode("items").alias("item"))
-    good = items.where(_item_error(F.col("item")).isNull())
-    return good.select(*(f"item.{name}" for name in kind.members), "received_at")
+def sort_out(requests: DataFrame, kind: EventKind) -> DataFrame:
+    """A row for each item in the accepted batches of one kind, and for each refused request.
 
-
-def rejections(requests: DataFrame, kind: EventKind) -> DataFrame:
-    """What ``good_events`` leaves out, with a ``reason``: refused bodies and failed items.
-
-    ``text`` is the body or the item; ``item_no`` is null for a body.
+    A good event has just its fields and ``received_at``. The other rows have a ``reason`` and
+    their ``request_id``, and either an ``item_no`` or the whole ``body``.
     """
-
-    def rejection(item_no: Column, reason: Column, text: Column) -> Column:
-        fields = F.struct(item_no.alias("item_no"), reason.alias("reason"), text.alias("text"))
-        return F.when(reason.isNotNull(), fields)
-
-    def failed_item(item: Column, item_no: Column) -> Column:
-        return rejection(item_no, _item_error(item), F.to_json(item.dropFields("member_count")))
-
-    verdict, items = F.col("verdict"), F.transform("items", failed_item)
-    body = F.array(rejection(F.lit(None).cast("int"), verdict, F.col("body")))
-    judged = judge_batches(requests.where(F.col("resource") == kind.resource))
-    rejected = F.array_compact(F.when(verdict == ACCEPTED, items).otherwise(body))
-    return judged.select("request_id", "received_at", F.inline(rejected))
+    accepted = F.col("verdict") == ACCEPTED
+    items = judge_batches(requests.where(F.col("resource") == kind.resource)).select(
+        "request_id",
+        "received_at",
+        *(F.when(~accepted, F.col(name)).alias(name) for name in ("verdict", "body")),
+        F.posexplode_outer(F.when(accepted, F.col("items"))).alias("item_no", "item"),
+    )
+    rejected = F.col("reason").isNotNull()
+    return items.withColumn("reason", F.coalesce("verdict", _item_error(F.col("item")))).select(
+        *(f"item.{name}" for name in kind.members),
+        "received_at",
+        "reason",
+        *(F.when(rejected, F.col(name)).alias(name) for name in ("request_id", "item_no")),
+        "body",
+    )
 
 
 def intake_per_minute(requests: DataFrame) -> DataFrame:
@@ -122,10 +118,6 @@ def _to_known_endpoints(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("resource").isin([kind.resource for kind in EVENT_KINDS]))
 
 
-def _accepted(requests: DataFrame) -> DataFrame:
-    return judge_batches(requests).where(F.col("verdict") == ACCEPTED)
-
-
 def _event_fields(element: Column) -> list[Column]:
     """The members that an event may have, null where one is absent or no string."""
     return [strict_json.string(strict_json.member(element, n)).alias(n) for n in CLICKS.members]

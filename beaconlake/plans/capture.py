@@ -97,7 +97,6 @@ def beacons_to_ad_traffic(
 
 
 def _capture(home: Workspace, data_dir: str, *kinds: EventKind) -> None:
-    requests, queries = stream_documents(home.spark, data_dir, "beacon_requests"), []
-    for kind in kinds:
-        queries += capture(requests, kind, home, StreamRun(home.checkpoint(f"capture_{kind.name}")))
-    drain(*queries)
+    requests = stream_documents(home.spark, data_dir, "beacon_requests")
+    runs = {kind: StreamRun(home.checkpoint(f"capture_{kind.name}")) for kind in kinds}
+    drain(*(capture(requests, kind, home, run) for kind, run in runs.items()))

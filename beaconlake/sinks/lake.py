@@ -52,13 +52,7 @@ class LakeTable:
         """
         staged = self.folder / "_loads" / load
         staged.write_once(self._writer(rows).orc)
-        for month in staged.glob("year=*/month=*"):
-            partition = self.folder / month.parent.name / month.name
-            if not partition.exists():
-                month.move_to(partition)
-                continue
-            for file in month.glob("part-*"):
-                file.move_to(partition / file.name)
+        staged.merge_into(self.folder)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the partitions for which ``rows`` has data, and no others."""

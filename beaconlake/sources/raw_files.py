@@ -50,6 +50,11 @@ def with_path_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: segment(number) for number, name in names})
 
 
+def event_folder(root: Folder, kind: EventKind) -> Folder:
+    """The folder of one kind's raw files; it is made if absent, so that it can be read."""
+    return (root / RAW_PREFIX / kind.name).create()
+
+
 def scanned_key(kind: EventKind) -> Column:
     """The ``object_key`` of the file that a row is being read from."""
     prefix = f"{RAW_PREFIX}/{kind.name}/"
@@ -68,10 +73,10 @@ def from_folder(root: Folder, kind: EventKind) -> RawFiles:
     """The event files of one kind below ``root``.
 
     Hour folders may be plain (``2019/06/06/01``) or named as Spark's writers name them
-    (``partition_0=2019/...``). Of a stream's output, only committed files are seen. Paths are
-    checked once per file, in the listing, so ``lines`` also has those of stray files.
+    (``partition_0=2019/...``). Paths are checked once per file, in the listing, so ``lines`` also
+    has those of stray files.
     """
-    folder = (root / RAW_PREFIX / kind.name).create()
+    folder = event_folder(root, kind)
     file_columns = scanned_key(kind), F.col("_metadata.file_modification_time").alias("written_at")
     # The listing is taken first: a file that lands in between is then left for the next run.
     files = root.spark.read.load(folder.path, format="binaryFile", recursiveFileLookup=True)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from beaconlake.folders import Folder
 from beaconlake.operators import beacons
-from beaconlake.schemas import ARRIVAL_PARTITIONS, EventKind
+from beaconlake.schemas import ARRIVAL_PARTITIONS, EventKind, text_columns
 from beaconlake.session import default_settings
-from beaconlake.sources.raw_files import RAW_PREFIX, scanned_key
+from beaconlake.sources.raw_files import event_folder, scanned_key
 from beaconlake.streaming.runs import StreamRun
 from beaconlake.workspace import Workspace
 
@@ -16,7 +17,11 @@ FLUSH_SECONDS = 900
 FLUSH_BYTES = 128_000_000
 # A valid event is at most three UUIDs and two times, which bounds its line.
 _MAX_LINE_BYTES = 256
-_ARRIVAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_FILE_OPTIONS = {
+    "compression": "gzip",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "maxRecordsPerFile": FLUSH_BYTES // _MAX_LINE_BYTES,
+}
 _HOUR_FORMATS = ("yyyy", "MM", "dd", "HH")
 # An hour costs a file however few its events are, so a backlog of quiet hours needs many tasks.
 _KEEP_TASKS_SMALL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
@@ -24,45 +29,56 @@ _KEEP_TASKS_SMALL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "
 
 def capture(
     requests: DataFrame, kind: EventKind, workspace: Workspace, run: StreamRun
-) -> list[StreamingQuery]:
-    """Append one kind's good events to gzip JSON files by arrival hour; quarantine the rest."""
+) -> StreamingQuery:
+    """Append one kind's good events to gzip JSON files by arrival hour; quarantine the rest.
+
+    Both are written in one pass, so that each body is parsed once. A batch is staged whole beside
+    the checkpoint and then moved into place; replayed after a stop, it moves only what is left.
+    """
     if (run.interval_seconds or 0) > FLUSH_SECONDS:
         raise ValueError(f"raw files must be flushed at least every {FLUSH_SECONDS} seconds")
-    hour = {
-        name: F.date_format("received_at", pattern)
-        for name, pattern in zip(ARRIVAL_PARTITIONS, _HOUR_FORMATS)
-    }
-    events = beacons.good_events(requests, kind).withColumns(hour)
-    # Rebalancing gathers a quiet hour into one file and splits a busy one over many tasks.
-    writer = (
-        events.hint("rebalance", *ARRIVAL_PARTITIONS)
-        .writeStream.format("json")
-        .partitionBy(*ARRIVAL_PARTITIONS)
-        .option("compression", "gzip")
-        .option("timestampFormat", _ARRIVAL_FORMAT)
-        .option("maxRecordsPerFile", FLUSH_BYTES // _MAX_LINE_BYTES)
-        .option("path", (workspace.root / RAW_PREFIX / kind.name).path)
-    )
-    quarantine = workspace.quarantine(f"{kind.name}_beacons")
+    good, folders = F.col("reason").isNull(), ("good", *ARRIVAL_PARTITIONS)
+    hour = (F.when(good, F.date_format("received_at", pattern)) for pattern in _HOUR_FORMATS)
+    rows = beacons.sort_out(requests, kind).withColumns(dict(zip(folders, (good, *hour))))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        # Rebalancing gathers a quiet hour into one file and splits a busy one over many tasks.
+        writer = batch.hint("rebalance", *folders).write.partitionBy(*folders)
+        staged = run.checkpoint / "landing" / str(batch_id)
+        staged.write_once(writer.options(**_FILE_OPTIONS).json)
+        for events in staged.glob("good=true"):
+            events.merge_into(event_folder(workspace.root, kind))
+        for rejections in staged.glob("good=false/*/*/*/*"):
+            rejections.merge_into(_quarantine(workspace, kind))
+
     with default_settings(workspace.spark, _KEEP_TASKS_SMALL):
-        landing = run.part("events").start(writer)
-    rejections = beacons.rejections(requests, kind)
-    return [landing, run.part("rejections").append_to(rejections, quarantine)]
+        return run.on_updates(rows, land)
 
 
 def landed_events(workspace: Workspace, kind: EventKind) -> DataFrame:
     """The captured events of one kind, with the arrival hour of their folders."""
-    folder = workspace.root / RAW_PREFIX / kind.name
-    return workspace.spark.read.schema(kind.landed_schema).json(folder.path)
+    return workspace.spark.read.json(event_folder(workspace.root, kind).path, kind.landed_schema)
 
 
 def follow_landed_events(workspace: Workspace, kind: EventKind) -> DataFrame:
     """The captured events of one kind as a stream, with the columns of their raw table."""
-    folder = (workspace.root / RAW_PREFIX / kind.name).create()
     reader = workspace.spark.readStream.schema(f"{kind.landed_schema}, received_at timestamp")
-    return reader.json(folder.path).select(
+    return reader.json(event_folder(workspace.root, kind).path).select(
         *kind.members,
         *ARRIVAL_PARTITIONS,
         scanned_key(kind),
         F.col("received_at").alias("arrived_at"),
     )
+
+
+def rejected_beacons(workspace: Workspace, kind: EventKind) -> DataFrame:
+    """The refused bodies and the failed items of one kind, each with its ``reason``."""
+    schema = (
+        "request_id bigint, item_no int, received_at timestamp, "
+        f"{text_columns('reason', 'body', *kind.members)}"
+    )
+    return workspace.spark.read.json(_quarantine(workspace, kind).path, schema)
+
+
+def _quarantine(workspace: Workspace, kind: EventKind) -> Folder:
+    return workspace.quarantine(f"{kind.name}_beacons").create()

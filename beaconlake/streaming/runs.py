@@ -33,10 +33,6 @@ class StreamRun:
     interval_seconds: int | None = None
     disk_state: bool = False
 
-    def part(self, name: str) -> StreamRun:
-        """The run of one of a job's several queries."""
-        return replace(self, checkpoint=self.checkpoint / name)
-
     def with_disk_state(self) -> StreamRun:
         """The run of a query whose state grows with the traffic, and so may not fit the heap."""
         return replace(self, disk_state=True)

@@ -5,9 +5,11 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from beaconlake.folders import Folder
 from beaconlake.plans import capture, streams
-from beaconlake.schemas import IMPRESSIONS
+from beaconlake.schemas import CLICKS, IMPRESSIONS
 from beaconlake.sinks.batches import latest_edition
 from beaconlake.streaming import capture as landing
 from beaconlake.streaming.replay import stream_table
@@ -77,12 +79,25 @@ def test_landing_resumes_without_repeating_events(spark, tables, workspace):
     (june,) = root.glob("data/raw/ad/impressions/*2019/*06/*06/*10/*.gz")
     line = json.loads(gzip.decompress(june.read_bytes()))
     assert line == item(received_at="2019-06-06 10:00:00.000000")
-    rejected = spark.read.parquet(workspace.quarantine("impressions_beacons").path)
+    rejected = landing.rejected_beacons(workspace, IMPRESSIONS)
     assert_same_rows(
         rejected.select("request_id", "item_no", "reason"), [(1, 1, "ad_id"), (2, None, "not_json")]
     )
 
 
+@pytest.mark.parametrize("failing_move", [1, 3])
+def test_a_batch_that_broke_off_lands_once(spark, tables, workspace, fail_once, failing_move):
+    def land():
+        return capture.capture_clicks(spark, tables.path, workspace=workspace.root.path)
+
+    tables.add("beacon_requests", beacon(1, [item()], "/clicks"), beacon(2, "{", "/clicks"))
+    fail_once(Folder, "move_to", call_no=failing_move)
+    with pytest.raises(StreamingQueryException):
+        land()
+    assert land().count() == 1
+    assert landing.rejected_beacons(workspace, CLICKS).count() == 1
+
+
 def test_captured_events_feed_the_plans_over_raw_tables(spark, tables, workspace):
     def live_series():
         capture.beacons_to_raw_tables(spark, tables.path, workspace=workspace.root.path)

@@ -85,6 +85,20 @@ def test_identical_rows_of_a_hot_key_go_to_several_shards(spark):
     assert shards.where("key >= 0 AND shard > 0").isEmpty()
 
 
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_no_task_of_a_join_gets_the_third_of_all_rows_that_share_a_key(spark, configure, hot_side):
+    configure(skew.HOT_ROWS_SETTING, 10_000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbers = spark.range(300_000)
+    plain = numbers.selectExpr("id AS key")
+    skewed = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    sides = (skewed, plain) if hot_side == "left" else (plain, skewed)
+    joined = skew.balanced_left_join(*sides, ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == (300_000 if hot_side == "left" else 399_999)
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
 def test_only_small_tables_are_broadcast(spark):
     def plan(rows):
         return physical_plan(spark.range(9).join(broadcast_if_small(spark.range(rows)), "id"))

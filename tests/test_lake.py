@@ -65,12 +65,14 @@ def test_a_broken_load_is_completed_before_new_files(spark, tables, workspace, f
 def test_a_load_that_stopped_between_two_files_is_completed(spark, folder, fail_once):
     table = LakeTable(folder, "id string, year int, month int")
     rows = spark.createDataFrame([("a", 2019, 5), ("b", 2019, 6)], table.schema)
+    table.append(rows, "earlier load")
     fail_once(Folder, "move_to", call_no=3)
     with pytest.raises(OSError):
         table.append(rows, "load")
+    assert table.read().count() == 3
     table.append(rows, "load")
     table.append(rows, "load")
-    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.read(), rows.union(rows))
 
 
 def test_raw_lines_are_typed_or_quarantined(spark, tables, workspace):

@@ -135,6 +135,19 @@ def test_a_step_is_retried_once_and_then_its_dependents_are_skipped(folder):
     assert calls == ["broken", "last"]
 
 
+def test_the_next_night_takes_only_new_files_and_keeps_earlier_days(spark, tables, workspace):
+    for day in ("2019-06-30", "2019-07-01"):
+        views = [event(f"{day} {name}", "a", at(f"{day} 10:00")) for name in "ijk"]
+        tables.add("raw_impressions", *views)
+        tables.add("raw_clicks", views[0])
+        home = workspace.root.path
+        warehouse.daily_batch_run(spark, tables.path, scheduled_start=day, workspace=home)
+    served = workspace.traffic().read()
+    assert_same_rows(served, [("a", "2019-06-30", 2, 1), ("a", "2019-07-01", 2, 1)])
+    for table in ("impressions", "copy_advertising", "external_raw_impressions"):
+        assert workspace.table(table).count() == 6
+
+
 def test_the_daily_batch_resumes_after_a_failed_extract(spark, edge_cases, workspace, fail_once):
     for _ in range(2):
         fail_once(advertising, "extract")
