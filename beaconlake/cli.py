@@ -24,6 +24,7 @@ from beaconlake.session import build_session
 
 _JOBS = (capture, lake, traffic, warehouse, serving, streams)
 _REPORTS = (monitoring, quality, estimates, models)
+_PLAIN_TYPES = {str: str, str | None: str, int: int, int | None: int, float: float}
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -68,10 +69,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     """Text and numbers are given as they are; lists and mappings as JSON."""
     if parameter.annotation is bool:
         reading = {"action": argparse.BooleanOptionalAction}
-    elif parameter.annotation in (int, float):
-        reading = {"type": parameter.annotation}
-    elif parameter.annotation in (str, str | None):
-        reading = {}
+    elif parameter.annotation in _PLAIN_TYPES:
+        reading = {"type": _PLAIN_TYPES[parameter.annotation]}
     else:
         reading = {"type": json.loads, "metavar": "JSON"}
     flag = "--" + parameter.name.replace("_", "-")

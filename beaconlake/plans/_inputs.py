@@ -1,5 +1,6 @@
 """Defaults and first steps that several plans share."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beaconlake.jobs import advertising, etl
 from beaconlake.operators.events import with_event_time
 from beaconlake.operators.periods import RunDays, raw_occurring_on, run_day_of
-from beaconlake.schemas import EVENT_KINDS, EventKind
+from beaconlake.schemas import EVENT_KINDS, LAKE_SCHEMAS, EventKind
 from beaconlake.session import run_together
 from beaconlake.sources.tables import read_table, register_table
 from beaconlake.workspace import Workspace
@@ -51,7 +52,10 @@ def load_advertising(home: Workspace, data_dir: str, run_day: str) -> DataFrame:
     return home.table("advertising")
 
 
-def load_lake(home: Workspace, data_dir: str, run_day: str) -> None:
-    """Bring all three lake tables and their catalog entries up to date."""
-    loads = [partial(load_events, home, data_dir, kind) for kind in EVENT_KINDS]
-    run_together(home.spark, *loads, partial(load_advertising, home, data_dir, run_day))
+def load_lake(
+    home: Workspace, data_dir: str, run_day: str, names: Iterable[str] = tuple(LAKE_SCHEMAS)
+) -> None:
+    """Bring the named lake tables, by default all three, and their catalog entries up to date."""
+    loads = {kind.name: partial(load_events, home, data_dir, kind) for kind in EVENT_KINDS}
+    loads["advertising"] = partial(load_advertising, home, data_dir, run_day)
+    run_together(home.spark, *(loads[name] for name in names))

@@ -44,20 +44,28 @@ def capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_impressions(
-    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Stream impression beacons into gzip raw files by arrival hour; return what has landed."""
     home = Workspace.open(spark, workspace)
-    _capture(home, data_dir, IMPRESSIONS)
+    _capture(home, data_dir, IMPRESSIONS, interval_seconds=interval_seconds)
     return landed_events(home, IMPRESSIONS)
 
 
 def capture_clicks(
-    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Stream click beacons into gzip raw files by arrival hour; return what has landed."""
     home = Workspace.open(spark, workspace)
-    _capture(home, data_dir, CLICKS)
+    _capture(home, data_dir, CLICKS, interval_seconds=interval_seconds)
     return landed_events(home, CLICKS)
 
 
@@ -96,7 +104,11 @@ def beacons_to_ad_traffic(
     return home.traffic().read()
 
 
-def _capture(home: Workspace, data_dir: str, *kinds: EventKind) -> None:
-    requests = stream_documents(home.spark, data_dir, "beacon_requests")
-    runs = {kind: StreamRun(home.checkpoint(f"capture_{kind.name}")) for kind in kinds}
-    drain(*(capture(requests, kind, home, run) for kind, run in runs.items()))
+def _capture(
+    home: Workspace, data_dir: str, *kinds: EventKind, interval_seconds: int | None = None
+) -> None:
+    requests, queries = stream_documents(home.spark, data_dir, "beacon_requests"), []
+    for kind in kinds:
+        run = StreamRun(home.checkpoint(f"capture_{kind.name}"), interval_seconds)
+        queries.append(capture(requests, kind, home, run))
+    drain(*queries)

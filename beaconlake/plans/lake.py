@@ -1,5 +1,6 @@
 """Filling and maintaining the lake."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import chain
@@ -19,6 +20,7 @@ from beaconlake.schemas import (
     EVENT_KINDS,
     IMPRESSIONS,
     LAKE_PARTITIONS,
+    LAKE_SCHEMAS,
     EventKind,
 )
 from beaconlake.session import run_together
@@ -27,20 +29,21 @@ from beaconlake.sources import raw_files
 from beaconlake.sources.tables import read_table, register_table
 from beaconlake.workspace import Workspace
 
-# Follows each day's impressions from the raw table through the lake to the served traffic.
+# Follows each day's events from the raw tables through the lake to the served traffic.
 LAYER_TOTALS_STATEMENT = """
 SELECT day,
-       count_if(layer = 'raw') AS arrived_impressions,
-       count_if(layer = 'lake') AS lake_impressions,
-       count_if(layer = 'advertising') AS clicked_rows,
-       coalesce(sum(served_clicks), 0) AS served_clicks
+       count_if(source = 'raw_impressions') AS arrived_impressions,
+       count_if(source = 'raw_clicks') AS arrived_clicks,
+       count_if(source = 'impressions') AS lake_impressions,
+       count_if(source = 'clicks') AS lake_clicks,
+       coalesce(sum(served), 0) AS served_clicks
 FROM (
-    SELECT 'raw' AS layer, to_date(arrived_at) AS day, NULL AS served_clicks FROM raw_impressions
-    UNION ALL SELECT 'lake', to_date(occurred_at), NULL FROM impressions
-    UNION ALL SELECT 'advertising', to_date(impression_at), NULL FROM advertising
-              WHERE click_at IS NOT NULL
-    UNION ALL SELECT 'traffic', try_to_date(day, 'yyyy-MM-dd'), clicks FROM ad_traffic
-)
+    SELECT 'raw_impressions', to_date(arrived_at), NULL FROM raw_impressions
+    UNION ALL SELECT 'raw_clicks', to_date(arrived_at), NULL FROM raw_clicks
+    UNION ALL SELECT 'impressions', to_date(occurred_at), NULL FROM impressions
+    UNION ALL SELECT 'clicks', to_date(occurred_at), NULL FROM clicks
+    UNION ALL SELECT 'ad_traffic', try_to_date(day, 'yyyy-MM-dd'), clicks FROM ad_traffic
+) AS events(source, day, served)
 WHERE day BETWEEN to_date(:first_day) AND to_date(:last_day)
 GROUP BY day
 """
@@ -241,12 +244,17 @@ def adhoc_lake_sql(
     run_day: str = RUN_DAY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Run a read-only SQL statement with bound parameters over the raw, lake and traffic tables."""
+    """Run a read-only SQL statement with bound parameters over the raw, lake and traffic tables.
+
+    Of the lake tables, only those that are mentioned are brought up to date first.
+    """
     home = Workspace.open(spark, workspace)
-    load_lake(home, data_dir, run_day)
-    register_table(spark, data_dir, "ad_traffic", home.database)
     if parameters is None:
         parameters = {"first_day": FIRST_DAY, "last_day": LAST_DAY}
+    for name in (IMPRESSIONS.raw_table, CLICKS.raw_table, "ad_traffic"):
+        register_table(spark, data_dir, name, home.database)
+    words = re.findall(r"\w+", f"{statement} {parameters}".lower())
+    load_lake(home, data_dir, run_day, LAKE_SCHEMAS.keys() & words)
     return adhoc.run_query(home, statement, parameters)
 
 

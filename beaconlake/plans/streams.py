@@ -1,4 +1,8 @@
-"""The streaming jobs, run over stored tables until they have caught up."""
+"""The streaming jobs.
+
+By default a plan runs over the stored tables until it has caught up, and returns its result. With
+``interval_seconds`` it keeps following the tables' folders until it is stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +11,7 @@ from beaconlake.operators.events import stack_events
 from beaconlake.schemas import CLICKS, EVENT_KINDS, IMPRESSIONS, EventKind
 from beaconlake.streaming import counters, event_time, monitoring
 from beaconlake.streaming.attribution import ClickAttribution
-from beaconlake.streaming.replay import OrderedReplay, stream_documents, stream_table
+from beaconlake.streaming.replay import LiveFeed, OrderedReplay, stream_documents, stream_table
 from beaconlake.streaming.runs import StreamRun, drain
 from beaconlake.workspace import Workspace
 
@@ -15,45 +19,68 @@ _EVENT_TABLES = [kind.raw_table for kind in EVENT_KINDS]
 
 
 class _Job:
-    """The places that one streaming job has in a workspace."""
+    """The places that one streaming job has in a workspace, and how often it triggers."""
 
-    def __init__(self, spark: SparkSession, workspace: str | None, name: str):
-        home = Workspace.open(spark, workspace)
+    def __init__(self, name: str, home: Workspace, interval_seconds: int | None):
         self.output, self.side_output = home.output(name), home.quarantine(name)
-        self.run = StreamRun(home.checkpoint(name) / "main")
-        self.side_run = StreamRun(home.checkpoint(name) / "side")
-        self.replay_folder = home.checkpoint(name) / "replay"
+        self.run = StreamRun(home.checkpoint(name) / "main", interval_seconds)
+        self.side_run = StreamRun(home.checkpoint(name) / "side", interval_seconds)
+        self._replay_folder = home.checkpoint(name) / "replay"
+
+    def feed(self, data_dir: str, tables: list[str], time: str) -> LiveFeed | OrderedReplay:
+        """The tables as streams in about the order of ``time``."""
+        if self.run.interval_seconds is None:
+            return OrderedReplay(data_dir, tables, time, self._replay_folder)
+        return LiveFeed(self.output.spark, data_dir)
 
 
 def stream_impression_counts(
-    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Count arriving impressions per minute and publish the counts as metrics."""
-    return _count_arrivals(spark, data_dir, IMPRESSIONS, workspace)
+    job = _Job("impressions_counter", Workspace.open(spark, workspace), interval_seconds)
+    return _count_arrivals(spark, data_dir, IMPRESSIONS, job)
 
 
 def stream_click_counts(
-    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Count arriving clicks per minute and publish the counts as metrics."""
-    return _count_arrivals(spark, data_dir, CLICKS, workspace)
+    job = _Job("clicks_counter", Workspace.open(spark, workspace), interval_seconds)
+    return _count_arrivals(spark, data_dir, CLICKS, job)
 
 
 def realtime_clickthrough(
-    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Keep the live series of impressions, clicks and clickthrough per arrival minute."""
-    job = _Job(spark, workspace, "live_clickthrough")
+    job = _Job("live_clickthrough", Workspace.open(spark, workspace), interval_seconds)
     table = counters.clickthrough_table(job.output)
     drain(counters.track_clickthrough(*_event_streams(spark, data_dir), table, job.run))
     return table.read()
 
 
 def stream_intake_metrics(
-    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Keep the live series of requests, records and bytes per endpoint and minute."""
-    job = _Job(spark, workspace, "intake")
+    job = _Job("intake", Workspace.open(spark, workspace), interval_seconds)
     table = counters.intake_table(job.output)
     requests = stream_documents(spark, data_dir, "beacon_requests")
     drain(counters.track_intake(requests, table, job.run))
@@ -61,36 +88,49 @@ def stream_intake_metrics(
 
 
 def stream_ad_traffic_upsert(
-    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Keep per-ad daily event counts current, ahead of the nightly load."""
-    job = _Job(spark, workspace, "live_ad_traffic")
+    job = _Job("live_ad_traffic", Workspace.open(spark, workspace), interval_seconds)
     table = counters.live_traffic_table(job.output)
     drain(counters.track_ad_traffic(*_event_streams(spark, data_dir), table, job.run))
     return table.read()
 
 
 def stream_trending_ads(
-    spark: SparkSession, data_dir: str, *, places: int = 5, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    places: int = 5,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Keep the ranking of the trailing hour's most clicked ads, in steps of 15 minutes."""
-    job = _Job(spark, workspace, "trending_ads")
+    job = _Job("trending_ads", Workspace.open(spark, workspace), interval_seconds)
     table = counters.ranking_table(job.output)
-    replay = OrderedReplay(data_dir, ["raw_clicks"], "arrived_at", job.replay_folder)
-    clicks = replay.stream("raw_clicks")
-    replay.play(lambda: [counters.track_trending_ads(clicks, table, job.run, places)])
+    feed = job.feed(data_dir, ["raw_clicks"], "arrived_at")
+    clicks = feed.stream("raw_clicks")
+    feed.play(lambda: [counters.track_trending_ads(clicks, table, job.run, places)])
     return table.read()
 
 
 def stream_event_time_clickthrough(
-    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Keep clickthrough per minute of event time, and set aside rows that are not on time."""
-    job = _Job(spark, workspace, "event_time_clickthrough")
+    job = _Job("event_time_clickthrough", Workspace.open(spark, workspace), interval_seconds)
     table = counters.clickthrough_table(job.output)
-    replay = OrderedReplay(data_dir, _EVENT_TABLES, "arrived_at", job.replay_folder)
-    streams = [replay.stream(name) for name in _EVENT_TABLES]
-    replay.play(
+    feed = job.feed(data_dir, _EVENT_TABLES, "arrived_at")
+    streams = [feed.stream(name) for name in _EVENT_TABLES]
+    feed.play(
         lambda: [
             event_time.track_clickthrough(*streams, table, job.run),
             event_time.set_aside_untimely(stack_events(*streams), job.side_output, job.side_run),
@@ -100,14 +140,18 @@ def stream_event_time_clickthrough(
 
 
 def stream_deduplicate_clicks(
-    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Pass each on-time click once, however often it is resent, and set the others aside."""
-    job = _Job(spark, workspace, "unique_clicks")
+    job = _Job("unique_clicks", Workspace.open(spark, workspace), interval_seconds)
     table = event_time.unique_clicks_table(job.output)
-    replay = OrderedReplay(data_dir, ["raw_clicks"], "arrived_at", job.replay_folder)
-    clicks = replay.stream("raw_clicks")
-    replay.play(
+    feed = job.feed(data_dir, ["raw_clicks"], "arrived_at")
+    clicks = feed.stream("raw_clicks")
+    feed.play(
         lambda: [
             event_time.deduplicate_clicks(clicks, table, job.run),
             event_time.set_aside_untimely(clicks, job.side_output, job.side_run),
@@ -117,41 +161,53 @@ def stream_deduplicate_clicks(
 
 
 def stream_click_attribution(
-    spark: SparkSession, data_dir: str, *, window_minutes: int = 30, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_minutes: int = 30,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Pair the two streams live: each impression with its clicks in the attribution window."""
-    job = _Job(spark, workspace, "attributed_clicks")
-    replay = OrderedReplay(data_dir, _EVENT_TABLES, "arrived_at", job.replay_folder)
-    streams = [replay.stream(name) for name in _EVENT_TABLES]
-    attribution, heartbeats = ClickAttribution(job.output, window_minutes), replay.heartbeats()
-    replay.play(lambda: [attribution.start(*streams, job.run, heartbeats)])
+    job = _Job("attributed_clicks", Workspace.open(spark, workspace), interval_seconds)
+    feed = job.feed(data_dir, _EVENT_TABLES, "arrived_at")
+    streams = [feed.stream(name) for name in _EVENT_TABLES]
+    attribution, heartbeats = ClickAttribution(job.output, window_minutes), feed.heartbeats()
+    feed.play(lambda: [attribution.start(*streams, job.run, heartbeats)])
     return attribution.pairs.read()
 
 
 def stream_alarm_transitions(
-    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Emit a notice whenever a delivery alarm fires or clears on the live metrics."""
-    job = _Job(spark, workspace, "alarm_notices")
-    replay = OrderedReplay(data_dir, ["service_metrics"], "sampled_at", job.replay_folder)
-    samples = replay.stream("service_metrics")
-    notices = monitoring.alarm_notices(samples, DELIVERY_ALARMS, replay.heartbeats())
-    replay.play(lambda: [job.run.with_disk_state().append_to(notices, job.output)])
+    job = _Job("alarm_notices", Workspace.open(spark, workspace), interval_seconds)
+    feed = job.feed(data_dir, ["service_metrics"], "sampled_at")
+    samples = feed.stream("service_metrics")
+    notices = monitoring.alarm_notices(samples, DELIVERY_ALARMS, feed.heartbeats())
+    feed.play(lambda: [job.run.with_disk_state().append_to(notices, job.output)])
     return spark.read.schema(notices.schema.toDDL()).parquet(job.output.path)
 
 
-def relay_metrics(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+def relay_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
+) -> DataFrame:
     """Publish streamed counter records, drop the malformed ones and acknowledge them all."""
-    job = _Job(spark, workspace, "metric_relay")
+    job = _Job("metric_relay", Workspace.open(spark, workspace), interval_seconds)
     relay = monitoring.MetricRelay(job.output)
     drain(relay.start(stream_documents(spark, data_dir, "metric_records"), job.run))
     return relay.outcomes()
 
 
-def _count_arrivals(
-    spark: SparkSession, data_dir: str, kind: EventKind, workspace: str | None
-) -> DataFrame:
-    job = _Job(spark, workspace, f"{kind.name}_counter")
+def _count_arrivals(spark: SparkSession, data_dir: str, kind: EventKind, job: _Job) -> DataFrame:
     table = counters.counter_table(job.output)
     events = stream_table(spark, data_dir, kind.raw_table)
     drain(counters.count_arrivals(events, kind, table, job.run))

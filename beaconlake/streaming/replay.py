@@ -1,7 +1,8 @@
-"""Feeding stored tables to streaming jobs, for backfills and for checking them against batch."""
+"""Feeding tables to streaming jobs: live as they grow, or replayed for a backfill."""
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +38,30 @@ def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return spread(stream_table(spark, data_dir, name), stored_bytes)
 
 
+@dataclass(frozen=True)
+class LiveFeed:
+    """Follows tables that are still being written, whose files come in about the order of time."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def stream(self, name: str) -> DataFrame:
+        return stream_table(self.spark, self.data_dir, name)
+
+    def heartbeats(self) -> None:
+        """There are none: later rows are what closes a live stream's windows."""
+
+    def play(self, start: Callable[[], Sequence[StreamingQuery]]) -> None:
+        drain(*start())
+
+
 class OrderedReplay:
     """Plays finished tables to a job with watermarks, in the order of ``time``, and then ends.
 
     A table's files are in no order, so batches of them would look like late data. Tables that
     fit one batch are read in place as one. Larger ones are cut into slices of time that are fed
     one by one, which keeps the job's state to a slice however long the history is. Given the
-    same ``folder`` again, a stopped replay resumes.
+    same ``folder`` again, a stopped replay resumes; one that has ended is final.
     """
 
     def __init__(self, data_dir: str, tables: Sequence[str], time: str, folder: Folder):

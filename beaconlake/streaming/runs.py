@@ -70,8 +70,9 @@ class StreamRun:
 def drain(*queries: StreamingQuery) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

@@ -52,7 +52,7 @@ def folder(spark, tmp_path):
 
 @pytest.fixture
 def workspace(spark, tmp_path):
-    return Workspace.open(spark, str(tmp_path / "workspace"))
+    return Workspace.open(spark, str(tmp_path / "work space"))
 
 
 @pytest.fixture

@@ -32,8 +32,9 @@ class InputTables:
         schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in columns)
         table = self._folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        file = table / f"part-{next(self._file_numbers)}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+        unfinished = table / "_unfinished"
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), unfinished)
+        unfinished.rename(table / f"part-{next(self._file_numbers)}.parquet")
 
 
 def at(time, **shift):

@@ -1,6 +1,8 @@
 """A stream's final result depends neither on how it is cut nor on where it is stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,7 +40,7 @@ def busy_hours(tmp_path_factory):
         resent = (c | {"arrived_at": at(str(c["arrived_at"]), minutes=59)} for c in clicks[:100])
         tables.add("raw_clicks", *clicks, *resent)
         times = [at("10:00", seconds=draw.randrange(7200)) for _ in range(60)]
-        tables.add("service_metrics", *(sample(time, draw.choice([10, 9000])) for time in times))
+        tables.add("service_metrics", *(sample(when, draw.choice([10, 9000])) for when in times))
         tables.add("beacon_requests", beacon(file_no, [item()] * (file_no + 1)))
         tables.add("metric_records", {"delivery_id": file_no, "record_no": 0, "record_id": "r"})
     return tables.path
@@ -96,6 +98,22 @@ def test_pairs_come_at_once_and_unclicked_impressions_when_both_streams_have_pas
     assert_same_rows(after("raw_clicks", event("other", "a", at("12:00"))), [pair, unclicked])
 
 
+def test_with_an_interval_a_plan_follows_its_tables_until_it_is_stopped(spark, tables, workspace):
+    options = {"places": 1, "interval_seconds": 1, "workspace": workspace.root.path}
+    with ThreadPoolExecutor() as pool:
+        ranking = pool.submit(streams.stream_trending_ads, spark, tables.path, **options)
+        while not (spark.streams.active or ranking.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for ad, clicks in (("first", 1), ("overtaker", 2)):
+                tables.add("raw_clicks", *[event("i", ad, at("10:00"))] * clicks)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(ranking.result().select("ad_id", "clicks"), [("overtaker", 2)] * 4)
+
+
 def test_untimely_clicks_are_set_aside_with_a_reason(spark, tables, workspace):
     arrivals = {"early": "09:54:59", "earliest": "09:55", "latest": "11:00", "late": "11:00:01"}
     clicks = [event(name, "a", at("10:00"), at(arrived)) for name, arrived in arrivals.items()]
