@@ -43,31 +43,38 @@ class WarehouseLoad:
             self.stage(source, days)
             self.copy(days)
         else:
-            self._insert(self.path.select(source, self.subject, days))
+            self._insert(self._selected(source, days))
 
     def stage(self, source: DataFrame, days: RunDays) -> None:
-        """Overwrite these days' staging folder with their rows."""
-        stage_csv(self.path.select(source, self.subject, days).drop("run_day"), self._staging(days))
+        """Overwrite these days' staging folder with their rows.
+
+        Rows that won't fit get files of their own, so that the copy parses each file only once.
+        """
+        stage_csv(self._selected(source, days).drop("run_day"), self._staging(days), ["fits"])
 
     def copy(self, days: RunDays) -> None:
         """Load what has been staged for these days."""
-        staged = read_staged(self._staging(days), self.subject.schema)
+        staged = read_staged(self._staging(days), f"{self.subject.schema}, fits boolean")
         self._insert(staged.withColumn("run_day", F.to_date(self.subject.times[0])))
 
+    def _selected(self, source: DataFrame, days: RunDays) -> DataFrame:
+        fits = self.path.refusal(self.subject).isNull()
+        return self.path.select(source, self.subject, days).withColumn("fits", fits)
+
     def _staging(self, days: RunDays) -> Folder:
         return self.workspace.root / "staging" / self.name / f"{days.first}_{days.last}"
 
     def _insert(self, selected: DataFrame) -> None:
         table, schema = self.table, f"{self.subject.schema}, run_day date"
         table.create_if_absent(schema)
-        judged = selected.withColumn("reason", self.path.refusal(self.subject))
 
         def load() -> None:
-            table.insert(conform(judged.where(F.col("reason").isNull()), schema))
+            table.insert(conform(selected.where("fits"), schema))
 
         def quarantine() -> None:
-            refused = judged.where(F.col("reason").isNotNull()).hint("rebalance", "run_day")
-            writer = refused.write.option("partitionOverwriteMode", "dynamic")
+            refused = selected.where("NOT fits").drop("fits").hint("rebalance", "run_day")
+            explained = refused.withColumn("reason", self.path.refusal(self.subject))
+            writer = explained.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.workspace.quarantine(self.name).path, "overwrite", "run_day")
 
         run_together(self.workspace.spark, load, quarantine)

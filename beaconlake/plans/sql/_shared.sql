@@ -1,4 +1,7 @@
+-- Tables derived from the inputs, for the statements beside this file to select from.
 WITH
+
+-- Events, and the pairs and daily counts that matching them gives.
 raw_events AS (
     SELECT 'impressions' AS event_type, * FROM raw_impressions
     UNION ALL BY NAME
@@ -44,6 +47,8 @@ pair_counts AS (
     GROUP BY ALL
 ),
 fresh_traffic AS (SELECT * FROM pair_counts WHERE impressions > 0 AND clicks > 0),
+
+-- What the daily runs of each load path bring to the warehouse.
 run_days AS (SELECT DATE '2019-05-27' + n::INTEGER AS run_day FROM range(14) days(n)),
 copied_events AS (
     SELECT * FROM typed_events JOIN run_days ON occurred_at::DATE = run_day
@@ -67,6 +72,8 @@ external_pairs AS (
     SELECT * FROM advertising_pairs JOIN run_days ON impression_at BETWEEN run_day AND run_day + 1
     WHERE strlen(ad_id) <= 255
 ),
+
+-- Stored traffic, and customers' requests for it.
 dated_traffic AS (
     SELECT ad_id, day, try_cast(day AS DATE) AS on_date,
            coalesce(impressions, 0) AS impressions, coalesce(clicks, 0) AS clicks
@@ -96,6 +103,8 @@ read_requests AS (
            END AS fault
     FROM traffic_requests r
 ),
+
+-- Beacon requests, from the body down to the items that land.
 beacon_bodies AS (
     SELECT *,
            CASE WHEN resource IN ('/impressions', '/clicks') THEN resource[2:] END AS event_type,
@@ -158,6 +167,8 @@ landed_items AS (
            strftime(received_at, '%d') AS partition_2, strftime(received_at, '%H') AS partition_3
     FROM accepted_items WHERE error_code IS NULL
 ),
+
+-- Raw files, their lines and the records among those.
 event_files AS (
     SELECT *, string_split(object_key, '/') AS path, path[4] AS event_type
     FROM raw_files
@@ -169,6 +180,8 @@ file_lines AS (
           FROM event_files)
 ),
 file_records AS (SELECT * FROM file_lines WHERE record IS NOT NULL),
+
+-- Counter records, metric samples and the alarm state of each minute.
 decoded_metrics AS (
     SELECT delivery_id, record_no,
            json_extract_string(document, '$.namespace') AS namespace,

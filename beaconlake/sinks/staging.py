@@ -1,6 +1,7 @@
 """CSV staging folders, the hand-over format between the lake and a warehouse."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -19,9 +20,10 @@ _DIALECT = {
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
-def stage_csv(rows: DataFrame, folder: Folder) -> None:
+def stage_csv(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
     """Make ``rows`` the whole content of the staging folder."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(folder.path, timestampFormat=_TIME_FORMAT)
+    writer = rows.write.mode("overwrite").options(**_DIALECT, timestampFormat=_TIME_FORMAT)
+    writer.partitionBy(*partition_by).csv(folder.path)
 
 
 def read_staged(folder: Folder, schema: StructType | str) -> DataFrame:

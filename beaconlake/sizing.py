@@ -1,4 +1,4 @@
-"""Choices that depend on how big a table is. Sizes come from its files, without running a job."""
+"""Choices that depend on how big a table is."""
 
 from collections.abc import Sequence
 
@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 from beaconlake.functions.expressions import all_of
 
 MEGABYTE = 1024 * 1024
-_BROADCAST_BYTES = 16 * MEGABYTE
+_TINY_BYTES = MEGABYTE // 4
+_BROADCAST_BYTES, _BROADCAST_ROWS = 64 * MEGABYTE, 1_000_000
+_WORTH_PREFILTERING_BYTES = 16 * MEGABYTE
 _WORTH_SPREADING_BYTES = 2 * MEGABYTE
 _ROW_GROUP_BYTES = 64 * MEGABYTE
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows."""
+    """The size that ``explain("cost")`` shows, derived from the input files without a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_small(stored: DataFrame) -> bool:
-    return estimated_bytes(stored) <= _BROADCAST_BYTES
+    """Whether a table is safe to broadcast. Files can compress well, so rows are counted too."""
+    size = estimated_bytes(stored)
+    return size <= _TINY_BYTES or (size <= _BROADCAST_BYTES and stored.count() <= _BROADCAST_ROWS)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Broadcast a stored table if its files are small; otherwise it is joined by a shuffle."""
+    """Broadcast a stored table if it is small; otherwise it is joined by a shuffle."""
     return F.broadcast(stored) if is_small(stored) else stored
 
 
@@ -42,7 +46,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     Spark can't broadcast the outer side of a join itself. At other sizes ``rows`` are unchanged.
     """
-    if is_small(rows) or not is_small(wanted):
+    much_larger = estimated_bytes(rows) > _WORTH_PREFILTERING_BYTES + 50 * estimated_bytes(wanted)
+    if not (much_larger and is_small(wanted)):
         return rows
     return rows.join(F.broadcast(wanted.select(*keys).distinct()), list(keys), "left_semi")
 

@@ -61,16 +61,15 @@ class OrderedReplay:
     A table's files are in no order, so batches of them would look like late data. Tables that
     fit one batch are read in place as one. Larger ones are cut into slices of time that are fed
     one by one, which keeps the job's state to a slice however long the history is. Given the
-    same ``folder`` again, a stopped replay resumes; one that has ended is final.
+    same ``folder`` again, a stopped replay resumes, but refuses new rows that it would miss.
     """
 
     def __init__(self, data_dir: str, tables: Sequence[str], time: str, folder: Folder):
         self._data_dir, self._time, self._folder = data_dir, time, folder
         self._tables = {name: read_table(folder.spark, data_dir, name) for name in tables}
-        if not folder.glob("slice-count-*"):
-            size = sum(map(estimated_bytes, self._tables.values()))
-            (folder / f"slice-count-{math.ceil(size / batch_bytes(folder.spark))}").create()
-        self._slice_count = int(folder.glob("slice-count-*")[0].name.rpartition("-")[2])
+        size = sum(map(estimated_bytes, self._tables.values()))
+        self._slice_count = self._as_at_start("slices", math.ceil(size / batch_bytes(folder.spark)))
+        self._tables_changed = self._as_at_start("bytes", size) != size
         self._has_heartbeats = False
 
     def stream(self, name: str) -> DataFrame:
@@ -86,6 +85,8 @@ class OrderedReplay:
 
     def play(self, start: Callable[[], Sequence[StreamingQuery]]) -> None:
         """Call ``start`` for each slice; the queries it returns must stop when they run dry."""
+        if self._tables_changed and (self._has_heartbeats or self._slice_count > 1):
+            raise ValueError(f"the tables are not those that {self._folder.path} was begun with")
         numbers = self._cut() if self._slice_count > 1 else []
         for number in numbers:
             for name in self._tables:
@@ -98,6 +99,11 @@ class OrderedReplay:
             (self._feed("heartbeats") / "end").write_once(beat.write.parquet)
         drain(*start())
 
+    def _as_at_start(self, name: str, value: int) -> int:
+        """The value that the replay's first run noted under ``name``."""
+        noted = self._folder.glob(f"noted/{name}/*")
+        return int((noted[0] if noted else (self._folder / f"noted/{name}/{value}").create()).name)
+
     def _feed(self, name: str) -> Folder:
         return (self._folder / "feed" / name).create()
 

@@ -104,7 +104,8 @@ def test_only_small_tables_are_broadcast(spark):
         return physical_plan(spark.range(9).join(broadcast_if_small(spark.range(rows)), "id"))
 
     assert "Broadcast" in plan(1000)
-    assert "Broadcast" not in plan(10**9)
+    assert "Broadcast" not in plan(2 * 10**6)
+    assert "Broadcast" not in plan(10**12)
 
 
 def test_a_large_table_is_prefiltered_only_by_a_small_one(spark):

@@ -114,6 +114,13 @@ def test_with_an_interval_a_plan_follows_its_tables_until_it_is_stopped(spark, t
     assert_same_rows(ranking.result().select("ad_id", "clicks"), [("overtaker", 2)] * 4)
 
 
+def test_a_replay_that_has_ended_refuses_new_rows(spark, tables, workspace):
+    streams.stream_click_attribution(spark, tables.path, workspace=workspace.root.path)
+    tables.add("raw_clicks", event("i", "a", at("10:00")))
+    with pytest.raises(ValueError, match="was begun with"):
+        streams.stream_click_attribution(spark, tables.path, workspace=workspace.root.path)
+
+
 def test_untimely_clicks_are_set_aside_with_a_reason(spark, tables, workspace):
     arrivals = {"early": "09:54:59", "earliest": "09:55", "latest": "11:00", "late": "11:00:01"}
     clicks = [event(name, "a", at("10:00"), at(arrived)) for name, arrived in arrivals.items()]
