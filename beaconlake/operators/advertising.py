@@ -21,6 +21,7 @@ from beaconlake.functions.times import (
 )
 from beaconlake.operators.percentiles import aggregate_with_percentiles
 from beaconlake.operators.skew import HotKeys, balanced_left_join, lookup_join
+from beaconlake.sizing import prefilter
 
 # The impression comes first: sorts compare a prefix of the first key, and many rows share an ad.
 MATCH_KEYS = ("impression_id", "ad_id")
@@ -88,25 +89,24 @@ def audit_matches(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     first_shown = per_impression(
         impressions, F.min("occurred_at").alias("shown_at"), F.lit(True).alias("same_ad")
     )
-    known_ids = impressions.groupBy("impression_id").agg(F.lit(True).alias("any_ad"))
-    clicks = clicks.where(all_present("ad_id")).select(*MATCH_KEYS, "occurred_at")
-    hot = HotKeys.find(clicks, ["impression_id"])
-    looked_up = (
-        hot.scatter(clicks, "shard")
-        .join(hot.replicate(first_shown, "shard"), [*MATCH_KEYS, "shard"], "left")
-        .join(hot.replicate(known_ids, "shard"), ["impression_id", "shard"], "left")
-    )
+    of_ads = clicks.where(all_present("ad_id")).select(*MATCH_KEYS, "occurred_at")
     outcome = first_label(
         [
             ("incomplete", ~all_present("impression_id", "occurred_at")),
             ("matched", F.col("shown_at") <= F.col("occurred_at")),
             ("no_earlier_impression", F.col("same_ad")),
-            ("other_ad", F.col("any_ad")),
-            ("orphan", F.lit(True)),
         ]
     )
-    return looked_up.groupBy("ad_id", outcome.alias("outcome")).agg(
-        F.count("*").alias("click_rows")
+    # Only the few clicks that are still unexplained keep their id, for a second lookup.
+    open_id = F.when(outcome.isNull(), F.col("impression_id")).alias("impression_id")
+    looked_up = lookup_join(of_ads, first_shown, MATCH_KEYS)
+    counts = materialize(looked_up.groupBy("ad_id", outcome.alias("outcome"), open_id).count())
+    ids = prefilter(impressions, counts.where("outcome IS NULL"), ["impression_id"])
+    known = ids.groupBy("impression_id").agg(F.lit("other_ad").alias("elsewhere"))
+    return (
+        lookup_join(counts, known, ["impression_id"])
+        .groupBy("ad_id", F.coalesce("outcome", "elsewhere", F.lit("orphan")).alias("outcome"))
+        .agg(F.sum("count").alias("click_rows"))
     )
 
 

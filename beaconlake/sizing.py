@@ -46,7 +46,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     Spark can't broadcast the outer side of a join itself. At other sizes ``rows`` are unchanged.
     """
-    much_larger = estimated_bytes(rows) > _WORTH_PREFILTERING_BYTES + 50 * estimated_bytes(wanted)
+    much_larger = estimated_bytes(rows) > _WORTH_PREFILTERING_BYTES + 20 * estimated_bytes(wanted)
     if not (much_larger and is_small(wanted)):
         return rows
     return rows.join(F.broadcast(wanted.select(*keys).distinct()), list(keys), "left_semi")

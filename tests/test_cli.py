@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from beaconlake import cli
@@ -25,3 +27,8 @@ def test_help_lists_every_plan(capsys):
         cli.main(["--help"])
     listed = capsys.readouterr().out
     assert all(name in listed for name in cli.all_plans())
+
+
+def test_every_plan_is_documented():
+    lines = (Path(__file__).parent.parent / "docs" / "plans.md").read_text().splitlines()
+    assert [line[4:] for line in lines if line.startswith("### ")] == list(cli.all_plans())
