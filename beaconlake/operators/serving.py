@@ -70,6 +70,7 @@ def serve(requests: DataFrame, traffic: DataFrame) -> DataFrame:
     positive one the whole range is returned.
     """
     valid, limit = F.col("valid"), F.col("page_limit")
+    # A refused request loses its start day, so it finds no days but still gets its row.
     lookups = (
         _read_parameters(requests)
         .withColumn("valid", first_label(_parameter_faults()).isNull())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beaconlake.folders import materialize
 from beaconlake.functions.expressions import all_of, all_present
 from beaconlake.session import run_together
-from beaconlake.sizing import estimated_bytes, join_by_group
+from beaconlake.sizing import estimated_bytes, join_by_group, shuffle_tasks
 
 HOT_ROWS_SETTING = "spark.beaconlake.hotKeyRows"
 _DEFAULT_HOT_ROWS = 100_000
@@ -27,11 +27,6 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
 
 
-def _shuffle_tasks(spark: SparkSession) -> int:
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of ``keys`` and how many ``shards`` each is worth; false if there are none.
@@ -50,7 +45,7 @@ class HotKeys:
         A key with more than ``hot_rows`` is hot. With ``by_share`` it must also fill half of an
         average task, so however large the table, there are at most two hot keys per task.
         """
-        limit, tasks = hot_rows(rows.sparkSession), _shuffle_tasks(rows.sparkSession)
+        limit, tasks = hot_rows(rows.sparkSession), shuffle_tasks(rows.sparkSession)
         if estimated_bytes(rows) <= limit * _TYPICAL_ROW_BYTES:
             return cls(tuple(keys), None)
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)

@@ -1,7 +1,6 @@
 """Catalog entries over folders. All tables are external: dropping one leaves its files."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from beaconlake.folders import Folder
 
@@ -30,4 +29,4 @@ def create_table(name: str, folder: Folder, schema: str, layout: str) -> None:
 
 def table_location(spark: SparkSession, name: str) -> Folder:
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_name(name)}")
-    return Folder(spark, details.where(F.col("col_name") == "Location").first()["data_type"])
+    return Folder(spark, {row.col_name: row.data_type for row in details.collect()}["Location"])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.functions.expressions import all_of
@@ -13,6 +13,8 @@ _BROADCAST_BYTES, _BROADCAST_ROWS = 64 * MEGABYTE, 1_000_000
 _WORTH_PREFILTERING_BYTES = 16 * MEGABYTE
 _WORTH_SPREADING_BYTES = 2 * MEGABYTE
 _ROW_GROUP_BYTES = 64 * MEGABYTE
+_STORED_BYTES_PER_TASK, _MOST_SHUFFLE_TASKS = 32 * MEGABYTE, 100_000
+_INITIAL_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -20,6 +22,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    initial = spark.conf.get(_INITIAL_TASKS_SETTING, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def widen_shuffles_for(stored: DataFrame) -> None:
+    """Start shuffles wide enough for this table, unless the user has set their partitions.
+
+    Adaptive execution merges partitions that turn out small, but never adds any.
+    """
+    spark = stored.sparkSession
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        needed = min(estimated_bytes(stored) // _STORED_BYTES_PER_TASK, _MOST_SHUFFLE_TASKS)
+        if needed > shuffle_tasks(spark):
+            spark.conf.set(_INITIAL_TASKS_SETTING, needed)
+
+
 def is_small(stored: DataFrame) -> bool:
     """Whether a table is safe to broadcast. Files can compress well, so rows are counted too."""
     size = estimated_bytes(stored)

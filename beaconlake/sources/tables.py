@@ -1,12 +1,11 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, below a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from beaconlake.folders import Folder
 from beaconlake.schemas import INPUT_SCHEMAS
 from beaconlake.session import prepare
-from beaconlake.sizing import estimated_bytes, spread
+from beaconlake.sizing import estimated_bytes, spread, widen_shuffles_for
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -15,7 +14,9 @@ def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared columns. Stored times without a zone mean UTC."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_folder(spark, data_dir, name).path)
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_folder(spark, data_dir, name).path)
+    widen_shuffles_for(rows)
+    return rows
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,5 +48,5 @@ def register_table(
         spark.catalog.refreshTable(table)
     else:
         path = table_folder(spark, data_dir, name).qualified().path
-        spark.catalog.createTable(table, path, "parquet", StructType.fromDDL(INPUT_SCHEMAS[name]))
+        spark.catalog.createTable(table, path, "parquet", read_table(spark, data_dir, name).schema)
     return table
