@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.folders import materialize
+from beaconlake.functions.expressions import where_readable
 from beaconlake.operators.advertising import MATCH_KEYS, advertising_rows
 from beaconlake.session import run_together
 from beaconlake.sinks.batches import write_edition
@@ -47,10 +48,9 @@ def rebuild(
     shown_at = F.col("occurred_at")
 
     def replace(chosen: DataFrame) -> None:
-        rows = advertising_rows(chosen, clicks).withColumns(
-            {"year": F.year("impression_at"), "month": F.month("impression_at")}
-        )
-        workspace.lake("advertising").replace_months(rows)
+        rows = where_readable(advertising_rows(chosen, clicks), "impression_at")
+        partition = {"year": F.year("impression_at"), "month": F.month("impression_at")}
+        workspace.lake("advertising").replace_months(rows.withColumns(partition))
 
     def quarantine() -> None:
         untimed = materialize(impressions.where(shown_at.isNull()).select(*MATCH_KEYS, shown_at))
@@ -60,8 +60,7 @@ def rebuild(
     if month:
         replace(impressions.where(F.trunc(shown_at, "month") == month.replace(day=1).isoformat()))
     else:
-        timed = impressions.where(shown_at.isNotNull())
-        run_together(workspace.spark, lambda: replace(timed), quarantine)
+        run_together(workspace.spark, lambda: replace(impressions), quarantine)
 
 
 def load_traffic(counts: DataFrame, table: KeyedTable) -> None:

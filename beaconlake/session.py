@@ -7,14 +7,15 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFERENCES = {
-    # Once a shuffle has shown every partition of one side to be this small, join without sorting.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+# Once a shuffle has shown every partition of one side to be this small, join without sorting.
+_PREFERENCES = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+# These would change what a caller's own code does, so they apply only to sessions started here.
+_STARTUP_SETTINGS = {
     # Unlike the default, this type has statistics by which filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line behind every expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Recording the Python line behind every expression costs several calls to the JVM each.
-_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(

@@ -19,6 +19,7 @@ FLUSH_BYTES = 128_000_000
 _MAX_LINE_BYTES = 256
 _FILE_OPTIONS = {
     "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": FLUSH_BYTES // _MAX_LINE_BYTES,
 }
