@@ -60,6 +60,15 @@ class Folder:
             raise OSError(f"cannot create {self.path}")
         return self
 
+    def write_bytes(self, content: bytes) -> None:
+        """Store a small file at this path, which must not exist."""
+        file_system, path = self._locate()
+        stream = file_system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         """Rename this file or folder to ``target``, which must not exist."""
         if target.exists():

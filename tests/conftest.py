@@ -39,6 +39,11 @@ def medium_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Empty input tables, for a test to add its own rows to."""
