@@ -5,7 +5,6 @@ Ids are held as bytes: unsigned 32-bit integers, little-endian, as training load
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,7 @@ from beaconlake.llm.tasks import owners_of, places_in, portions, ship_library
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_PORTION_BYTES = 1 << 18
+_PORTION_BYTES = 4 << 20
 _MEMO_BYTES, _BYTES_PER_ENTRY = 192 << 20, 120
 _WORDS_PER_CALL = 256
 _MARKER = b"\x01"
@@ -48,12 +47,10 @@ def tokenize(
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(pc.binary_length(batch["text"]).to_numpy(), _PORTION_BYTES):
-                encoded = encoder.value.encode(batch["text"][portion].to_pylist())
-                ended = [ids + ending for ids in encoded]
+                ended = [ids + ending for ids in encoder.value.encode(batch["text"][portion])]
                 yield _cut(batch["doc_id"][portion], ended, piece_tokens)
 
-    content = text_or_empty().cast("binary").alias("text")
-    texts = docs.select(F.col("doc_id").cast("bigint"), content)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     return texts.mapInArrow(encode_and_cut, PIECE_SCHEMA)
 
 
@@ -73,6 +70,10 @@ def _cut(doc_ids: pa.Array, encoded: list[bytes], piece_tokens: int) -> pa.Recor
     )
 
 
+def _as_bytes(values: pa.Array) -> list[bytes]:
+    return values.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 class Encoder:
     """A tokenizer that remembers the ids of the words it has seen, within a bounded memory.
 
@@ -85,19 +86,26 @@ class Encoder:
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, without added special tokens."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, without added special tokens."""
         if not self._works_by_word:
-            return [self._encode_one(text).tobytes() for text in texts]
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        worded = [text.split() for text in texts]
-        unseen = list(set(chain.from_iterable(worded)).difference(self._memo))
+            return [self._encode_one(text).tobytes() for text in _as_bytes(texts)]
+        # The words that were met first are the common ones, so the latest are forgotten.
+        while self._memo_bytes > _MEMO_BYTES:
+            self._memo_bytes -= _BYTES_PER_ENTRY + sum(map(len, self._memo.popitem()))
+        worded = pc.ascii_split_whitespace(texts)
+        words = worded.values.dictionary_encode()
+        distinct = _as_bytes(words.dictionary)
+        known = list(map(self._memo.get, distinct))
+        unseen = [place for place, ids in enumerate(known) if ids is None]
         for start in range(0, len(unseen), _WORDS_PER_CALL):
-            self._learn(unseen[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._memo.__getitem__, words)) for words in worded]
+            places = unseen[start : start + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._learn([distinct[place] for place in places])):
+                known[place] = ids
+        by_word = pa.array(known, pa.binary()).take(words.indices)
+        return _as_bytes(pc.binary_join(pa.ListArray.from_arrays(worded.offsets, by_word), b""))
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> list[bytes]:
         """Encode many words in one call, and part their ids at a marker put between them."""
         ids = self._encode_one((b" " + _MARKER + b" ").join(words))
         markers = (np.flatnonzero(ids == self._marker_ids[0]) * ID_TYPE.itemsize).tolist()
@@ -107,7 +115,8 @@ class Encoder:
         else:
             parted = [self._encode_one(word).tobytes() for word in words]
         self._memo.update(zip(words, parted))
-        self._memo_bytes += ids.nbytes + sum(map(len, words)) + _BYTES_PER_ENTRY * len(words)
+        self._memo_bytes += sum(map(len, words + parted)) + _BYTES_PER_ENTRY * len(words)
+        return parted
 
     def _encode_one(self, text: bytes) -> np.ndarray:
         texts = [text.decode(errors="replace")]

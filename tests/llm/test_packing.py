@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,7 +49,7 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     @settings(database=None, deadline=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), max_size=4))
     def check(texts):
-        found = encoder.encode([text.encode() for text in texts])
+        found = encoder.encode(pa.array(texts, pa.string()))
         assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == [
             tokenizer.encode(text, add_special_tokens=False).ids for text in texts
         ]
