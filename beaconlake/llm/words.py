@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from beaconlake.llm.tasks import bounds_of, mix, owners_of, places_in, portions
 
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java matches this many times faster than the negated class of all separators.
+WORD_PATTERN = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 _SPACE = ord(" ")
 # Lower-cases A-Z and turns every byte between words into a space.
