@@ -23,7 +23,8 @@ def connected_components(links: DataFrame, links_per_task: int = 2_000_000) -> D
     reduced before that, a component of any size or a node of any degree is spread over all tasks.
     """
     ship_library(links.sparkSession)
-    forest = store(links.toDF("node", "root").mapInArrow(_reduce_each, LINK_SCHEMA))
+    # Links often come out of Python code. Unless they are stored first, a task needs two workers.
+    forest = store(store(links.toDF("node", "root")).mapInArrow(_reduce_each, LINK_SCHEMA))
     while True:
         parts = max(1, math.ceil(forest.count() / links_per_task))
         dealt = forest.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)))

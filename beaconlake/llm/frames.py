@@ -10,7 +10,11 @@ from beaconlake.operators.skew import lookup_join
 from beaconlake.session import default_settings
 from beaconlake.sizing import is_small
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker keeps the memory of its largest batch, and rows of text are wide.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -37,7 +41,7 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark free the shuffles that led to them."""
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
 
 

@@ -21,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _PORTION_BYTES = 4 << 20
-_MEMO_BYTES, _BYTES_PER_ENTRY = 192 << 20, 120
+_MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 _MARKER = b"\x01"
 _PROBE = "It's 42 o'clock,\tCafé  owner's\n\nnew-line. (End) ".encode()
@@ -83,40 +83,41 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, without added special tokens."""
         if not self._works_by_word:
             return [self._encode_one(text).tobytes() for text in _as_bytes(texts)]
-        # The words that were met first are the common ones, so the latest are forgotten.
-        while self._memo_bytes > _MEMO_BYTES:
-            self._memo_bytes -= _BYTES_PER_ENTRY + sum(map(len, self._memo.popitem()))
         worded = pc.ascii_split_whitespace(texts)
-        words = worded.values.dictionary_encode()
-        distinct = _as_bytes(words.dictionary)
-        known = list(map(self._memo.get, distinct))
-        unseen = [place for place, ids in enumerate(known) if ids is None]
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            places = unseen[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._learn([distinct[place] for place in places])):
-                known[place] = ids
-        by_word = pa.array(known, pa.binary()).take(words.indices)
+        words = worded.values.cast(pa.binary()).dictionary_encode()
+        by_word = self._ids_of(words.dictionary).take(words.indices)
         return _as_bytes(pc.binary_join(pa.ListArray.from_arrays(worded.offsets, by_word), b""))
 
-    def _learn(self, words: list[bytes]) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from the memo where possible."""
+        if self._memo.nbytes > _MEMO_BYTES:
+            # The words that were met first are the common ones, so the latest are forgotten.
+            self._memo = self._memo[: len(self._memo) // 2]
+        places = pc.index_in(self._memo["word"], words)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(words)), seen)
+        fresh = _as_bytes(words.take(unseen))
+        calls = (fresh[at : at + _WORDS_PER_CALL] for at in range(0, len(fresh), _WORDS_PER_CALL))
+        learned = pa.array([ids for call in calls for ids in self._encode_words(call)], pa.binary())
+        remembered = self._memo["ids"].filter(places.is_valid()).chunks
+        additions = pa.table([words.take(unseen), learned], schema=self._memo.schema)
+        self._memo = pa.concat_tables([self._memo, additions]) if fresh else self._memo
+        return pa.concat_arrays([*remembered, learned]).take(np.argsort(np.append(seen, unseen)))
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Encode many words in one call, and part their ids at a marker put between them."""
         ids = self._encode_one((b" " + _MARKER + b" ").join(words))
         markers = (np.flatnonzero(ids == self._marker_ids[0]) * ID_TYPE.itemsize).tolist()
-        if len(markers) == len(words) - 1:
-            joined, starts = ids.tobytes(), [0, *(place + ID_TYPE.itemsize for place in markers)]
-            parted = [joined[start:end] for start, end in zip(starts, [*markers, len(joined)])]
-        else:
-            parted = [self._encode_one(word).tobytes() for word in words]
-        self._memo.update(zip(words, parted))
-        self._memo_bytes += sum(map(len, words + parted)) + _BYTES_PER_ENTRY * len(words)
-        return parted
+        if len(markers) != len(words) - 1:
+            return [self._encode_one(word).tobytes() for word in words]
+        joined, starts = ids.tobytes(), [0, *(place + ID_TYPE.itemsize for place in markers)]
+        return [joined[start:end] for start, end in zip(starts, [*markers, len(joined)])]
 
     def _encode_one(self, text: bytes) -> np.ndarray:
         texts = [text.decode(errors="replace")]
