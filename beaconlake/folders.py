@@ -8,11 +8,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PARALLEL_MOVES = 32
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,11 @@ class Folder:
         places = range(len(found))[-last:] if last else range(len(found))
         return [Folder(self.spark, found[place].getPath().toString()) for place in places]
 
+    def listing(self) -> DataFrame:
+        """The ``path``, ``modificationTime`` and ``length`` of the data files at any depth."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(self.path).drop("content")
+
     def create(self) -> Folder:
         """Make the folder and its parents if they are absent."""
         file_system, path = self._locate()
@@ -60,6 +67,15 @@ class Folder:
             raise OSError(f"cannot create {self.path}")
         return self
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        file_system, path = self._locate()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Store a small file at this path, which must not exist."""
         file_system, path = self._locate()
@@ -83,13 +99,18 @@ class Folder:
 
         Writers give their files unique names, so nothing is replaced, and a repeat moves the rest.
         """
+        pending = [(self, target)]
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            while pending:
+                steps = [pool.submit(source._move_or_open, place) for source, place in pending]
+                pending = [inner for step in steps for inner in step.result()]
+
+    def _move_or_open(self, target: Folder) -> list[tuple[Folder, Folder]]:
+        """Move this entry whole if its place is free; otherwise give the moves of its content."""
         if not target.exists():
             self.move_to(target)
-            return
-        for file in self.glob("part-*"):
-            file.move_to(target / file.name)
-        for partition in self.glob("*=*"):
-            partition.merge_into(target / partition.name)
+            return []
+        return [(entry, target / entry.name) for entry in self.glob("{part-*,*=*}")]
 
     def write_once(self, write: Callable[[str], None]) -> None:
         """Fill this folder by calling ``write`` with a path, unless it is filled already.

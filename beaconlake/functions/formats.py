@@ -47,6 +47,11 @@ def partition_number(text: Column) -> Column:
     return F.when(matches(text, "[0-9]{1,4}"), text.try_cast("int"))
 
 
+def partition_integer(text: Column) -> Column:
+    """Read a path segment of digits, however many zeros lead."""
+    return F.when(matches(text, "[0-9]+"), text.try_cast("int"))
+
+
 def is_malformed(member: str, text: Column) -> Column:
     """Whether an event's ``member`` is present but breaks its format; never null."""
     well_formed = strict_timestamp(text).isNotNull() if member == "occurred_at" else is_uuid(text)

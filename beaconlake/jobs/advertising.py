@@ -15,6 +15,9 @@ from beaconlake.sinks.lake import LakeTable
 from beaconlake.sizing import prefilter
 from beaconlake.workspace import Workspace
 
+# Extracts file all history under the run's month, so rows filed by their own month live apart.
+BY_EVENT_MONTH = "advertising_by_month"
+
 
 def extract(
     impressions: DataFrame,
@@ -37,6 +40,11 @@ def extract(
         table.append(rows, f"extract-{run_day}")
 
 
+def by_event_month(workspace: Workspace) -> LakeTable:
+    """The table that ``rebuild`` writes."""
+    return workspace.lake(BY_EVENT_MONTH, like="advertising")
+
+
 def rebuild(
     impressions: DataFrame, clicks: DataFrame, workspace: Workspace, month: date | None = None
 ) -> None:
@@ -50,7 +58,8 @@ def rebuild(
     def replace(chosen: DataFrame) -> None:
         rows = where_readable(advertising_rows(chosen, clicks), "impression_at")
         partition = {"year": F.year("impression_at"), "month": F.month("impression_at")}
-        workspace.lake("advertising").replace_months(rows.withColumns(partition))
+        by_event_month(workspace).replace_months(rows.withColumns(partition))
+        workspace.register_lake(BY_EVENT_MONTH, like="advertising")
 
     def quarantine() -> None:
         untimed = materialize(impressions.where(shown_at.isNull()).select(*MATCH_KEYS, shown_at))

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from beaconlake.jobs import advertising, etl
 from beaconlake.jobs.steps import Step, run_steps
-from beaconlake.jobs.warehouse import WarehouseLoad
+from beaconlake.jobs.warehouse import WarehouseLoad, all_loads, lake_source
 from beaconlake.operators import periods
 from beaconlake.operators.events import merge_frames
-from beaconlake.operators.load_paths import EXTERNAL, EXTERNAL_RAW, STAGED_COPY, SUBJECTS
 from beaconlake.operators.periods import RunDays
 from beaconlake.operators.traffic import traffic_from_advertising
-from beaconlake.schemas import EVENT_KINDS, TRAFFIC_SCHEMA, EventKind
+from beaconlake.schemas import EVENT_KINDS, KIND_NAMED, TRAFFIC_SCHEMA, EventKind
 from beaconlake.sinks.batches import BatchTable
 from beaconlake.workspace import Workspace
 
@@ -36,7 +35,7 @@ class DailyBatch:
         steps = [Step(kind.name, partial(self._load_lake, kind)) for kind in EVENT_KINDS]
         steps.append(Step("advertising", self._extract, ("impressions", "clicks")))
         steps.append(Step("ad_traffic", self._load_traffic, ("advertising",)))
-        for load in self._warehouse_loads():
+        for load in all_loads(self.workspace):
             needs = () if load.path.reads_raw else (load.subject.name,)
             if load.path.stages_csv:
                 stage = f"stage_{load.subject.name}"
@@ -52,7 +51,7 @@ class DailyBatch:
             "advertising": self._advertising(),
             "ad_traffic": self._daily_counts().read(str(self.run_day)),
         }
-        for load in self._warehouse_loads():
+        for load in all_loads(self.workspace):
             written[load.name] = load.table.read().where(F.col("run_day") == str(self.run_day))
         rows = merge_frames(
             part.select(F.lit(target).alias("target"), F.lit(1).alias("row"))
@@ -62,23 +61,17 @@ class DailyBatch:
         counted = merge_frames([rows, targets]).groupBy("target")
         return counted.agg(F.count("row").alias("rows_written"))
 
-    def _warehouse_loads(self) -> list[WarehouseLoad]:
-        return [
-            WarehouseLoad(self.workspace, path, subject)
-            for path in (STAGED_COPY, EXTERNAL, EXTERNAL_RAW)
-            for subject in SUBJECTS.values()
-            if subject.filed_by_arrival or not path.reads_raw
-        ]
-
     def _advertising(self) -> DataFrame:
         day = self.run_day
         return periods.in_partition(self.workspace.table("advertising"), day.year, day.month)
 
     def _source(self, load: WarehouseLoad) -> DataFrame:
-        name = load.subject.name
-        if name == "advertising":
+        kind = KIND_NAMED.get(load.subject.name)
+        if kind is None:
             return self._advertising()
-        return self.workspace.table(f"raw_{name}" if load.path.reads_raw else name)
+        if load.path.reads_raw:
+            return self.workspace.table(kind.raw_table)
+        return lake_source(self.workspace, kind, RunDays.of(self.run_day))
 
     def _daily_counts(self) -> BatchTable:
         return BatchTable(self.workspace.output("daily_traffic_loads"), TRAFFIC_SCHEMA)
@@ -88,10 +81,19 @@ class DailyBatch:
         etl.load_raw_table(self.workspace.spark, self.workspace.database, kind.raw_table, kind.name)
 
     def _extract(self) -> None:
-        """The extract replaces the month's earlier ones, so later steps see each row once."""
-        impressions, clicks = (self.workspace.lake(kind.name).read() for kind in EVENT_KINDS)
-        table = self.workspace.lake("advertising")
-        advertising.extract(impressions, clicks, table, self.run_day, replace=True)
+        """The extract replaces the month's earlier ones, so later steps see each row once.
+
+        It is skipped if the month's files were made from the very loads that the lake holds now.
+        """
+        events = [self.workspace.lake(kind.name) for kind in EVENT_KINDS]
+        table, day = self.workspace.lake("advertising"), self.run_day
+        partition = table.folder / f"year={day.year}/month={day.month}"
+        loads = "-".join(str(lake.loads()) for lake in (*events, table))
+        stamp = partition / f"_extracted-after-{loads}"
+        if not stamp.exists():
+            advertising.extract(*(lake.read() for lake in events), table, day, replace=True)
+            if partition.exists():
+                stamp.write_bytes(b"")
         self.workspace.register_lake("advertising")
 
     def _load_traffic(self) -> None:

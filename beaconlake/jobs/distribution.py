@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.operators.skew import HotKeys
+from beaconlake.operators.events import stack_events
 from beaconlake.schemas import CLICKS, IMPRESSIONS, EventKind
 from beaconlake.session import run_together
 from beaconlake.sinks.batches import next_edition
@@ -22,50 +22,36 @@ class DistributedEvents:
     clicks: BucketedTable
 
     def ad_summary(self) -> DataFrame:
-        """Each ad's row counts and time span, reduced and joined bucket by bucket."""
-        keys = list(self.impressions.bucket_by)
-
-        def reduced(table: BucketedTable, event: str) -> DataFrame:
-            of_ads = table.read().where(F.col("ad_id").isNotNull())
-            return of_ads.groupBy(*keys).agg(
-                F.count("*").alias(f"{event}_rows"),
-                F.min("occurred_at").alias(f"first_{event}"),
-                F.max("occurred_at").alias(f"last_{event}"),
+        """Each ad's row counts and time span.
+
+        Files are reduced one by one. Reading bucket by bucket would spare the small shuffle of
+        these totals, but give all rows of the busiest ad to one task.
+        """
+        events = stack_events(self.impressions.read(), self.clicks.read())
+        is_click = F.col("event_type") == CLICKS.name
+        return (
+            events.where(F.col("ad_id").isNotNull())
+            .groupBy("ad_id")
+            .agg(
+                F.count_if(~is_click).alias("impression_rows"),
+                F.count_if(is_click).alias("click_rows"),
+                F.min("occurred_at").alias("first_at"),
+                F.max("occurred_at").alias("last_at"),
             )
-
-        shown, clicked = reduced(self.impressions, "impression"), reduced(self.clicks, "click")
-        both = shown.join(clicked, keys, "full").fillna(0, ["impression_rows", "click_rows"])
-        summary = both.select(
-            "ad_id",
-            "impression_rows",
-            "click_rows",
-            F.least("first_impression", "first_click").alias("first_at"),
-            F.greatest("last_impression", "last_click").alias("last_at"),
         )
-        if "shard" not in keys:
-            return summary
-        merges = zip((F.sum, F.sum, F.min, F.max), summary.columns[1:])
-        return summary.groupBy("ad_id").agg(*(merge(name).alias(name) for merge, name in merges))
 
 
 def distribute(
     impressions: DataFrame, clicks: DataFrame, workspace: Workspace
 ) -> DistributedEvents:
-    """Write a new edition of both tables, bucketed by ad.
-
-    A bucket is read by one task. So if some ads are too big for one, the tables are bucketed by
-    ad and ``shard``, and those ads alone are dealt over several shards.
-    """
-    hot = HotKeys.find(impressions.select("ad_id").union(clicks.select("ad_id")), ["ad_id"])
-    bucket_by = ("ad_id", "shard") if hot else ("ad_id",)
+    """Write a new edition of both tables, in the same buckets by ``ad_id`` at any size."""
     edition = next_edition(workspace.output("events_by_ad"))
 
     def write(events: DataFrame, kind: EventKind) -> BucketedTable:
         rows = events.select(*kind.members)
-        rows = hot.scatter(rows, "shard") if hot else rows
         name = workspace.table_name(f"{kind.name}_by_ad_{edition.name}")
-        table = BucketedTable(name, edition / kind.name, bucket_by)
-        table.create_if_absent(rows.schema.toNullable().toDDL())
+        table = BucketedTable(name, edition / kind.name, ("ad_id",))
+        table.create_if_absent(rows.schema.toNullable().toDDL(), stack_events(impressions, clicks))
         table.insert(rows)
         return table
 

@@ -8,7 +8,7 @@ from beaconlake.schemas import EventKind
 from beaconlake.session import cached
 from beaconlake.sinks.batches import BatchTable
 from beaconlake.sinks.lake import LakeTable
-from beaconlake.sources.ledger import FileLedger
+from beaconlake.sources.ledger import FileLedger, TableBookmark
 from beaconlake.sources.raw_files import RawFiles, with_path_columns
 from beaconlake.workspace import Workspace
 
@@ -16,19 +16,23 @@ from beaconlake.workspace import Workspace
 def load_raw_table(spark: SparkSession, database: str, raw_table: str, target_table: str) -> None:
     """Append the rows of a raw table's new files to a lake table, both named in the catalog.
 
-    The target's catalog entry decides which columns are kept and what types they get.
+    The target's catalog entry decides which columns are kept and what types they get. Of the raw
+    table's own data files, those that an earlier run has been through are not opened.
     """
-    target_name = f"{database}.{target_table}"
+    raw_name, target_name = f"{database}.{raw_table}", f"{database}.{target_table}"
     target = LakeTable.from_catalog(spark, target_name)
-    raw = spark.table(f"{database}.{raw_table}").withColumn("written_at", F.col("arrived_at"))
-    listing = raw.groupBy("object_key").agg(F.min("written_at").alias("written_at"))
 
     def write(rows: DataFrame, load_no: int) -> None:
         typed = events.conform(events.with_lake_partitions(rows), target.schema)
         target.append(typed, f"{raw_table}-{load_no}")
 
-    _ledger(target, raw_table).load_new(listing, raw, write)
-    spark.catalog.recoverPartitions(target_name)
+    def load(unread: DataFrame) -> None:
+        raw = unread.withColumn("written_at", F.col("arrived_at"))
+        listing = raw.groupBy("object_key").agg(F.min("written_at").alias("written_at"))
+        _ledger(target, raw_table).load_new(listing, raw, write)
+        spark.catalog.recoverPartitions(target_name)
+
+    TableBookmark(target.folder / "_bookmarks" / raw_table).advance(raw_name, load)
 
 
 def load_raw_files(

@@ -5,10 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.folders import Folder
-from beaconlake.operators.events import conform
-from beaconlake.operators.load_paths import LoadPath, Subject
-from beaconlake.operators.periods import RunDays
+from beaconlake.folders import Folder, no_rows
+from beaconlake.operators.events import conform, loadable_rows, where_month_is_overlong
+from beaconlake.operators.load_paths import (
+    EXTERNAL,
+    EXTERNAL_RAW,
+    STAGED_COPY,
+    SUBJECTS,
+    LoadPath,
+    Subject,
+)
+from beaconlake.operators.periods import RunDays, raw_occurring_on
+from beaconlake.schemas import EventKind
 from beaconlake.session import run_together
 from beaconlake.sinks.buckets import BucketedTable
 from beaconlake.sinks.staging import read_staged, stage_csv
@@ -37,6 +45,22 @@ class WarehouseLoad:
         folder = self.workspace.root / "warehouse" / self.name
         return BucketedTable(self.workspace.table_name(self.name), folder, ("ad_id",), ("run_day",))
 
+    @property
+    def schema(self) -> str:
+        return f"{self.subject.schema}, run_day date"
+
+    def accepted(self, source: DataFrame, days: RunDays) -> DataFrame:
+        """The rows that these days' runs are to store."""
+        return conform(self._selected(source, days).where("fits"), self.schema)
+
+    def stored(self, days: RunDays) -> DataFrame:
+        """The rows that these days' runs did store, whether or not the catalog knows the table."""
+        spark, folder = self.workspace.spark, self.table.folder
+        if not folder.exists():
+            return no_rows(spark, self.schema)
+        rows = spark.read.schema(self.schema).parquet(folder.path)
+        return rows.where(F.col("run_day").between(str(days.first), str(days.last)))
+
     def run(self, source: DataFrame, days: RunDays) -> None:
         """Load the given days, through CSV staging if the path calls for it."""
         if self.path.stages_csv:
@@ -65,11 +89,11 @@ class WarehouseLoad:
         return self.workspace.root / "staging" / self.name / f"{days.first}_{days.last}"
 
     def _insert(self, selected: DataFrame) -> None:
-        table, schema = self.table, f"{self.subject.schema}, run_day date"
-        table.create_if_absent(schema)
+        table = self.table
+        table.create_if_absent(self.schema, selected)
 
         def load() -> None:
-            table.insert(conform(selected.where("fits"), schema))
+            table.insert(conform(selected.where("fits"), self.schema))
 
         def quarantine() -> None:
             refused = selected.where("NOT fits").drop("fits").hint("rebalance", "run_day")
@@ -78,3 +102,26 @@ class WarehouseLoad:
             writer.parquet(self.workspace.quarantine(self.name).path, "overwrite", "run_day")
 
         run_together(self.workspace.spark, load, quarantine)
+
+
+def all_loads(workspace: Workspace) -> list[WarehouseLoad]:
+    """The eight loads: every subject along every path, but advertising has no raw table."""
+    return [
+        WarehouseLoad(workspace, path, subject)
+        for path in (STAGED_COPY, EXTERNAL, EXTERNAL_RAW)
+        for subject in SUBJECTS.values()
+        if subject.filed_by_arrival or not path.reads_raw
+    ]
+
+
+def lake_source(workspace: Workspace, kind: EventKind, days: RunDays) -> DataFrame:
+    """The catalog's lake table of a kind, as the loads of these days need it.
+
+    The lake files a month spelled like ``00006`` under null, where no load looks. If it has such a
+    partition, these rows are taken from the raw table.
+    """
+    rows = workspace.table(kind.name)
+    if not any(None in month for month in workspace.lake(kind.name).months()):
+        return rows
+    raw = raw_occurring_on(workspace.table(kind.raw_table), RunDays(days.first, days.end))
+    return rows.unionByName(loadable_rows(where_month_is_overlong(raw), kind))

@@ -15,9 +15,7 @@ from beaconlake.models.profiles import by_hour, constant
 from beaconlake.models.smoothing import fit_prior
 from beaconlake.operators.skew import lookup_join
 
-# An ad's hour weighs at most this many impressions in what is shared between hours and ads, so
-# a burst of copies can't drag the others along. From this many on, the hour speaks for itself.
-_CELL_WEIGHT = 300.0
+MAX_CELL_WEIGHT = 300.0
 _HOUR_PRIOR_CLICKS = 30.0
 _PRIOR_STRENGTHS = (4.0, 50.0)
 _CERTAINTY_MARGIN = 1e-6
@@ -31,13 +29,16 @@ class ClickModel:
     unseen: np.ndarray
 
     @classmethod
-    def fit(cls, counts: DataFrame) -> ClickModel:
+    def fit(cls, counts: DataFrame, max_cell_weight: float = MAX_CELL_WEIGHT) -> ClickModel:
         """Fit from hourly counts, shrinking at three levels.
 
         An ad's hour leans on its ad's rate times the hour's factor; an ad's rate leans on a beta
         prior fitted to all ads; an hour's factor leans on 1.
+
+        An ad's hour weighs at most ``max_cell_weight`` impressions in what is shared, so a burst of
+        copies can't drag the others along. From that many on, the hour speaks for itself.
         """
-        damping = F.least(F.lit(1.0), _CELL_WEIGHT / F.col("impressions"))
+        damping = F.least(F.lit(1.0), max_cell_weight / F.col("impressions"))
         damped = counts.select(
             "ad_id",
             "hour_of_day",
@@ -55,7 +56,7 @@ class ClickModel:
             def probability(factor: Column, hour: Column) -> Column:
                 expected = F.least(ad_rate * factor, (1 + ad_rate) / 2)
                 hits, trials = F.col("hits_by_hour")[hour], F.col("trials_by_hour")[hour]
-                return (hits + _CELL_WEIGHT * expected) / (trials + _CELL_WEIGHT)
+                return (hits + max_cell_weight * expected) / (trials + max_cell_weight)
 
             return F.transform(constant(factors), probability)
 

@@ -74,7 +74,7 @@ def episodes(watched: DataFrame, rule: AlarmRule) -> DataFrame:
 
 
 def transitions(watched: DataFrame, rule: AlarmRule) -> DataFrame:
-    """The minutes in which an alarm fires or clears; for tables and watermarked streams alike.
+    """The minutes in which an alarm fires or clears.
 
     A sliding window one minute longer than the rule's holds the look-back of its last minute and
     of the one before, so each window can tell by itself whether the state changed.

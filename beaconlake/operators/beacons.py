@@ -80,6 +80,23 @@ def item_outcomes(requests: DataFrame) -> DataFrame:
     )
 
 
+def responses(requests: DataFrame) -> DataFrame:
+    """The status and JSON document that answer each request to one of the two endpoints."""
+
+    def outcome(code: Column) -> Column:
+        message = F.when(code.isNotNull(), "malformed").alias("error_message")
+        return F.struct(code.isNotNull().alias("failed"), code.alias("error_code"), message)
+
+    accepted = F.col("verdict") == ACCEPTED
+    records = F.transform(F.transform("items", _item_error), outcome).alias("records")
+    document = F.to_json(F.struct(records), {"ignoreNullFields": "true"})
+    return judge_batches(_to_known_endpoints(requests)).select(
+        "request_id",
+        F.when(accepted, 200).otherwise(400).alias("status"),
+        F.when(accepted, document).alias("response"),
+    )
+
+
 def sort_out(requests: DataFrame, kind: EventKind) -> DataFrame:
     """A row for each item in the accepted batches of one kind, and for each refused request.
 

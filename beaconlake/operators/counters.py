@@ -58,6 +58,11 @@ def recent_clickthrough(
     return clickthrough_per_minute(padded, "arrived_at")
 
 
+def encode_counter() -> Column:
+    """The JSON ``payload`` of a counter record."""
+    return F.to_json(F.struct(*COUNTER_FIELDS), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS"})
+
+
 def decode_counters(records: DataFrame) -> DataFrame:
     """Add the struct ``counter``, decoded from ``payload``; null if the payload is malformed."""
 

@@ -9,7 +9,13 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 from beaconlake.functions import strict_json
 from beaconlake.functions.expressions import with_costly_column
-from beaconlake.functions.formats import matches, partition_number, strict_date, strict_timestamp
+from beaconlake.functions.formats import (
+    matches,
+    partition_integer,
+    partition_number,
+    strict_date,
+    strict_timestamp,
+)
 from beaconlake.schemas import (
     CLICKS,
     EVENT_KINDS,
@@ -82,9 +88,33 @@ def with_lake_partitions(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_arrival_month(raw: DataFrame) -> DataFrame:
+    """Add the ``year`` and ``month`` that warehouse loads go by.
+
+    Unlike the lake, which files such a row under null, they read values of over four digits too.
+    """
+    return raw.withColumns(
+        {name: partition_integer(F.col(source)) for name, source in _PARTITION_SOURCES.items()}
+    )
+
+
 def lake_rows(raw: DataFrame, kind: EventKind) -> DataFrame:
     """Raw events in the columns of their lake table, parsed once whatever filters follow."""
-    typed = conform(with_lake_partitions(raw), LAKE_SCHEMAS[kind.name])
+    return _typed(with_lake_partitions(raw), kind)
+
+
+def loadable_rows(raw: DataFrame, kind: EventKind) -> DataFrame:
+    """Like ``lake_rows``, but with the month of ``with_arrival_month``."""
+    return _typed(with_arrival_month(raw), kind)
+
+
+def where_month_is_overlong(raw: DataFrame) -> DataFrame:
+    """The raw rows whose year or month is too long for the lake to read."""
+    return raw.where(F.greatest(*map(F.length, _PARTITION_SOURCES.values())) > 4)
+
+
+def _typed(filed: DataFrame, kind: EventKind) -> DataFrame:
+    typed = conform(filed, LAKE_SCHEMAS[kind.name])
     parsed = with_costly_column(typed, "parsed", F.struct("occurred_at", *LAKE_PARTITIONS))
     return parsed.select(*kind.ids, "parsed.*")
 

@@ -86,7 +86,7 @@ def filed_in_month(selected: DataFrame, days: RunDays) -> DataFrame:
     """
     year, month = F.col("year"), F.col("month")
     first, last = (12 * day.year + day.month for day in (days.first, days.last))
-    pruned = selected.where((12 * year + month).between(first, last))
+    pruned = selected.where((12 * year.cast("bigint") + month).between(first, last))
     return pruned.where((year == F.year("run_day")) & (month == F.month("run_day")))
 
 

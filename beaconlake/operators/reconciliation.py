@@ -4,6 +4,8 @@ Comparing two tables row by row would shuffle both whole. So they are first comp
 per hour, which needs no more than a scan, and only the hours that differ are opened up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,12 @@ from beaconlake.folders import materialize
 from beaconlake.functions.expressions import all_of, total, where_readable
 from beaconlake.functions.times import DAY, HOUR, add_minutes, period_start
 from beaconlake.operators import periods
-from beaconlake.operators.events import merge_frames, with_event_time, with_lake_partitions
+from beaconlake.operators.events import merge_frames, with_arrival_month, with_event_time
 from beaconlake.operators.load_paths import EXTERNAL, EXTERNAL_RAW, STAGED_COPY, Subject
 from beaconlake.operators.periods import RunDays
 from beaconlake.schemas import ARRIVAL_PARTITIONS, LAKE_PARTITIONS
 from beaconlake.sizing import join_by_group
 
-_DIGEST_KEYS = (*LAKE_PARTITIONS, "hour_at")
 _PATH_COUNTS = {
     "copy_rows": STAGED_COPY,
     "external_rows": EXTERNAL,
@@ -25,7 +26,9 @@ _PATH_COUNTS = {
 }
 
 
-def hourly_digests(raw: DataFrame, lake: DataFrame) -> DataFrame:
+def hourly_digests(
+    raw: DataFrame, lake: DataFrame, partition: Sequence[str] = LAKE_PARTITIONS
+) -> DataFrame:
     """Per partition and event hour, the row counts of typed raw events and of the lake.
 
     An hour ``agrees`` if the 64-bit hashes of the two sides' rows add up to the same number.
@@ -37,7 +40,7 @@ def hourly_digests(raw: DataFrame, lake: DataFrame) -> DataFrame:
     balances = (F.try_sum(F.when(is_raw, 1).otherwise(-1) * part) for part in (*halves, F.lit(1)))
     return (
         _both_sides(raw, lake)
-        .groupBy(*_DIGEST_KEYS)
+        .groupBy(*partition, "hour_at")
         .agg(
             F.count_if(is_raw).alias("raw_rows"),
             F.count_if(~is_raw).alias("lake_rows"),
@@ -46,25 +49,30 @@ def hourly_digests(raw: DataFrame, lake: DataFrame) -> DataFrame:
     )
 
 
-def differing_rows(raw: DataFrame, lake: DataFrame, digests: DataFrame) -> DataFrame:
+def differing_rows(
+    raw: DataFrame, lake: DataFrame, digests: DataFrame, partition: Sequence[str] = LAKE_PARTITIONS
+) -> DataFrame:
     """The rows of which the two sides hold different numbers of copies.
 
     One aggregate finds missing and surplus rows together, where ``exceptAll`` would need two.
     """
     is_raw, differing = F.col("is_raw"), digests.where("NOT agrees")
-    suspects = join_by_group(_both_sides(raw, lake), differing, _DIGEST_KEYS, "left_semi")
+    hour = (*partition, "hour_at")
+    suspects = join_by_group(_both_sides(raw, lake), differing, hour, "left_semi")
     copies = suspects.groupBy(*raw.columns).agg(
         F.count_if(is_raw).alias("raw_copies"), F.count_if(~is_raw).alias("lake_copies")
     )
     return copies.where(F.col("raw_copies") != F.col("lake_copies"))
 
 
-def partition_balance(digests: DataFrame, differences: DataFrame) -> DataFrame:
+def partition_balance(
+    digests: DataFrame, differences: DataFrame, partition: Sequence[str] = LAKE_PARTITIONS
+) -> DataFrame:
     """Per partition, both sides' row counts and the rows that the lake lacks or has in excess."""
     shortfall = F.col("raw_copies") - F.col("lake_copies")
     return (
         merge_frames([digests, differences])
-        .groupBy(*LAKE_PARTITIONS)
+        .groupBy(*partition)
         .agg(
             total("raw_rows").alias("raw_rows"),
             total("lake_rows").alias("lake_rows"),
@@ -76,7 +84,7 @@ def partition_balance(digests: DataFrame, differences: DataFrame) -> DataFrame:
 
 def load_path_balance(raw: DataFrame, subject: Subject, days: RunDays) -> DataFrame:
     """Per event date, the lake's rows beside those that each load path brings to the warehouse."""
-    lake = with_lake_partitions(materialize(_alike_events(raw, subject, days)))
+    lake = with_arrival_month(materialize(_alike_events(raw, subject, days)))
     as_text = lake.withColumn("occurred_at", F.col("occurred_at").cast("string"))
 
     def daily(rows: DataFrame, count: str) -> DataFrame:

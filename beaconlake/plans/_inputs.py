@@ -45,17 +45,26 @@ def load_events(home: Workspace, data_dir: str, kind: EventKind) -> DataFrame:
 
 
 def load_advertising(home: Workspace, data_dir: str, run_day: str) -> DataFrame:
-    """Make the advertising table current for the run day, and read it from the catalog."""
-    events, table = timed_events(home.spark, data_dir), home.lake("advertising")
-    advertising.extract(*events, table, run_day_of(run_day), replace=True)
+    """Read the advertising table from the catalog. Only if it is absent is it extracted first."""
+    table = home.lake("advertising")
+    if table.is_empty():
+        events = timed_events(home.spark, data_dir)
+        advertising.extract(*events, table, run_day_of(run_day))
     home.register_lake("advertising")
     return home.table("advertising")
 
 
+def served_traffic(spark: SparkSession, data_dir: str, workspace: str | None) -> DataFrame:
+    """The table that a workspace's nightly loads have written or, before the first, the input."""
+    if workspace and (table := Workspace.open(spark, workspace).traffic()).exists():
+        return table.read()
+    return read_table(spark, data_dir, "ad_traffic")
+
+
 def load_lake(
     home: Workspace, data_dir: str, run_day: str, names: Iterable[str] = tuple(LAKE_SCHEMAS)
 ) -> None:
-    """Bring the named lake tables, by default all three, and their catalog entries up to date."""
+    """Make the named lake tables, by default all three, ready to be read from the catalog."""
     loads = {kind.name: partial(load_events, home, data_dir, kind) for kind in EVENT_KINDS}
     loads["advertising"] = partial(load_advertising, home, data_dir, run_day)
     run_together(home.spark, *(loads[name] for name in names))

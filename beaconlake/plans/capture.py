@@ -17,7 +17,7 @@ from beaconlake.sinks.batches import write_edition
 from beaconlake.sources import raw_files
 from beaconlake.sources.tables import read_documents, table_folder
 from beaconlake.streaming.capture import capture, follow_landed_events, landed_events
-from beaconlake.streaming.replay import stream_documents
+from beaconlake.streaming.feeds import stream_documents
 from beaconlake.streaming.runs import StreamRun, drain
 from beaconlake.workspace import Workspace
 
@@ -43,6 +43,11 @@ def capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return beacons.item_outcomes(read_documents(spark, data_dir, "beacon_requests"))
 
 
+def capture_response_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each beacon request with the JSON document that tells which of its events failed."""
+    return beacons.responses(read_documents(spark, data_dir, "beacon_requests"))
+
+
 def capture_impressions(
     spark: SparkSession,
     data_dir: str,
@@ -90,7 +95,7 @@ def beacons_to_raw_tables(
 def beacons_to_ad_traffic(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None
 ) -> DataFrame:
-    """Run the whole chain: beacons, raw files, lake, advertising table and served traffic."""
+    """Run the whole chain: beacons, raw files, lake, advertising table and daily traffic."""
     home = Workspace.open(spark, workspace)
     _capture(home, data_dir, *EVENT_KINDS)
 
@@ -100,8 +105,8 @@ def beacons_to_ad_traffic(
 
     impressions, clicks = run_together(spark, *(partial(load, kind) for kind in EVENT_KINDS))
     advertising.rebuild(impressions, clicks, home)
-    home.traffic().upsert(traffic_from_advertising(home.lake("advertising").read()))
-    return home.traffic().read()
+    counts = traffic_from_advertising(advertising.by_event_month(home).read())
+    return write_edition(counts, home.output("captured_ad_traffic"))
 
 
 def _capture(

@@ -8,7 +8,10 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconlake.jobs import adhoc, advertising, crawl, distribution, etl
+from beaconlake.folders import Folder, materialize
+from beaconlake.jobs import adhoc, advertising, compaction, crawl, distribution, etl
+from beaconlake.jobs.description import describe_files
+from beaconlake.jobs.raw_tables import CrawledTable
 from beaconlake.operators import events
 from beaconlake.operators.deduplication import first_arrivals
 from beaconlake.operators.events import merge_frames, stack_events, with_event_time
@@ -68,6 +71,38 @@ def crawl_raw_partitions(
     return crawl.crawl_partitions(files, Workspace.open(spark, workspace))
 
 
+def register_raw_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[str | None] = ("2019-06-03", None),
+    raw_tree: str | None = None,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Crawl gzip raw files into two catalog tables with a typed column for every member.
+
+    ``raw_tree`` may name a tree to crawl once, such as a workspace that capture has landed in.
+    Otherwise there is a crawl for each cutoff, of the copied files that were written before it, or
+    of all if it is None. The tables' columns are reported after each crawl.
+    """
+    home = Workspace.open(spark, workspace)
+    tree = Folder(spark, raw_tree) if raw_tree else home.root / "imported"
+
+    def crawl_table(kind: EventKind, crawl_no: int) -> DataFrame:
+        table = CrawledTable(home, kind)
+        table.crawl(tree)
+        return materialize(table.describe().select(F.lit(crawl_no).alias("crawl_no"), "*"))
+
+    reports = []
+    for crawl_no, cutoff in enumerate([None] if raw_tree else cutoffs, start=1):
+        if not raw_tree:
+            files = read_table(spark, data_dir, "raw_files")
+            raw_files.lay_out(files.where(F.col("written_at") < cutoff) if cutoff else files, tree)
+        crawls = (partial(crawl_table, kind, crawl_no) for kind in EVENT_KINDS)
+        reports += run_together(spark, *crawls)
+    return merge_frames(reports)
+
+
 def scan_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query the raw files in place: each record as text, with the members that the lake drops."""
     lines = raw_files.from_table(read_table(spark, data_dir, "raw_files")).lines
@@ -176,6 +211,34 @@ def register_lake_partitions(
     )
 
 
+def publish_open_lake(
+    spark: SparkSession, data_dir: str, *, run_day: str = RUN_DAY, workspace: str | None = None
+) -> DataFrame:
+    """Publish the three lake tables, and describe each column as any engine finds it stored."""
+    home = Workspace.open(spark, workspace)
+    load_lake(home, data_dir, run_day)
+    return merge_frames(describe_files(home.lake(name).folder) for name in LAKE_SCHEMAS)
+
+
+def compact_event_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_file_bytes: int = compaction.TARGET_FILE_BYTES,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Load new raw files, then merge the small files of each lake partition into few large ones."""
+    home = Workspace.open(spark, workspace)
+
+    def compact(kind: EventKind) -> DataFrame:
+        load_lake(home, data_dir, RUN_DAY, [kind.name])
+        report = compaction.compact_events(home.lake(kind.name), target_file_bytes)
+        home.register_lake(kind.name)
+        return report
+
+    return merge_frames(run_together(spark, *(partial(compact, kind) for kind in EVENT_KINDS)))
+
+
 def extract_advertising(
     spark: SparkSession,
     data_dir: str,
@@ -199,10 +262,11 @@ def rebuild_advertising_partitions(
 ) -> DataFrame:
     """File advertising rows under their impression's month, and summarize the table by day.
 
-    An empty table is built whole. Then ``month`` (``yyyy-MM``) is rebuilt or, without one, all.
+    The table is ``advertising_by_month``. If empty, it is built whole. Then ``month``
+    (``yyyy-MM``) is rebuilt or, without one, all.
     """
     home = Workspace.open(spark, workspace)
-    table = home.lake("advertising")
+    table = advertising.by_event_month(home)
     if not month or table.is_empty():
         advertising.rebuild(*timed_events(spark, data_dir), home)
     if month:
@@ -246,7 +310,7 @@ def adhoc_lake_sql(
 ) -> DataFrame:
     """Run a read-only SQL statement with bound parameters over the raw, lake and traffic tables.
 
-    Of the lake tables, only those that are mentioned are brought up to date first.
+    Event tables that it mentions take in their new raw files first. No stored row is changed.
     """
     home = Workspace.open(spark, workspace)
     if parameters is None:
@@ -263,7 +327,7 @@ def _etl(
 ) -> DataFrame:
     """The second sweep picks up files that landed while the first was running."""
     home.register_lake(target_table, like=kind.name)
+    register_table(home.spark, data_dir, kind.raw_table, home.database, raw_table)
     for _ in range(2):
-        register_table(home.spark, data_dir, kind.raw_table, home.database, raw_table)
         etl.load_raw_table(home.spark, home.database, raw_table, target_table)
     return home.table(target_table)

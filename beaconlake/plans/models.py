@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.folders import materialize
 from beaconlake.models import dayparts, forecast, hour_effects, invalid_clicks, smoothing
-from beaconlake.models.click_model import ClickModel
+from beaconlake.models.click_model import MAX_CELL_WEIGHT, ClickModel
 from beaconlake.models.profiles import hourly_counts
 from beaconlake.operators.events import with_event_time
 from beaconlake.operators.periods import run_day_of
@@ -28,14 +28,19 @@ def hour_adjusted_clickthrough(
 
 
 def click_prediction(
-    spark: SparkSession, data_dir: str, *, test_from: str = RUN_DAY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_from: str = RUN_DAY,
+    max_cell_weight: float = MAX_CELL_WEIGHT,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Fit and save a click model on the days before ``test_from``, and score the others."""
     impressions, clicks = timed_events(spark, data_dir)
     labelled = impressions.withColumn("held_out", F.col("occurred_at") >= test_from)
     counts = materialize(hourly_counts(labelled, clicks, "held_out"))
     folder = next_edition(Workspace.open(spark, workspace).output("click_model"))
-    ClickModel.fit(counts.where("NOT held_out")).save(folder)
+    ClickModel.fit(counts.where("NOT held_out"), max_cell_weight).save(folder)
     return ClickModel.load(folder).score(counts.where("held_out").drop("held_out"))
 
 

@@ -1,20 +1,39 @@
-"""Answering customers' traffic requests in bulk."""
+"""Answering customers' traffic requests in bulk.
+
+Given a ``workspace``, a plan answers from the table that the nightly loads have written there, and
+otherwise from the input table ``ad_traffic``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.operators import serving
-from beaconlake.sources.tables import read_documents, read_table
+from beaconlake.plans._inputs import RUN_DAY, served_traffic
+from beaconlake.plans.traffic import load_ad_traffic
+from beaconlake.sources.tables import read_documents
 
 
-def serve_ad_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_ad_traffic(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+) -> DataFrame:
     """Answer every request with a page of its ad's days and the next token, or refuse it."""
     requests = read_documents(spark, data_dir, "traffic_requests")
-    return serving.serve(requests, read_table(spark, data_dir, "ad_traffic"))
+    return serving.serve(requests, served_traffic(spark, data_dir, workspace))
 
 
-def traffic_response_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_nightly_traffic(
+    spark: SparkSession, data_dir: str, *, run_day: str = RUN_DAY, workspace: str | None = None
+) -> DataFrame:
+    """Load one day's traffic, then answer every request from the table that the load wrote."""
+    stored = load_ad_traffic(spark, data_dir, run_day=run_day, workspace=workspace)
+    answers = serving.serve(read_documents(spark, data_dir, "traffic_requests"), stored)
+    return answers.select("request_id", "status", "days", "next_page")
+
+
+def traffic_response_bodies(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+) -> DataFrame:
     """Answer every request with the JSON document that the published interface describes."""
-    return serving.response_bodies(serve_ad_traffic(spark, data_dir))
+    return serving.response_bodies(serve_ad_traffic(spark, data_dir, workspace=workspace))
 
 
 def validate_traffic_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +41,20 @@ def validate_traffic_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.validate_requests(read_documents(spark, data_dir, "traffic_requests"))
 
 
-def ad_traffic_range_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_traffic_range_totals(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+) -> DataFrame:
     """Total the served traffic over each request's ad and days, with its clickthrough rate."""
     requests = read_documents(spark, data_dir, "traffic_requests")
-    return serving.range_totals(requests, read_table(spark, data_dir, "ad_traffic"))
+    return serving.range_totals(requests, served_traffic(spark, data_dir, workspace))
 
 
 def ad_traffic_pages(
-    spark: SparkSession, data_dir: str, *, page_size: int = serving.PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    page_size: int = serving.PAGE_SIZE,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Export every ad's history as the chain of pages that a client would follow."""
-    return serving.export_pages(read_table(spark, data_dir, "ad_traffic"), page_size)
+    return serving.export_pages(served_traffic(spark, data_dir, workspace), page_size)

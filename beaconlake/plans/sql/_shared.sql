@@ -15,7 +15,9 @@ typed_events AS (
                 THEN try_cast(e.occurred_at AS TIMESTAMP) END AS occurred_at,
            try_cast(regexp_extract(partition_0, '^\d{1,4}$') AS INTEGER) AS year,
            try_cast(regexp_extract(partition_1, '^\d{1,4}$') AS INTEGER) AS month,
-           try_cast(regexp_extract(partition_2, '^\d{1,4}$') AS INTEGER) AS filed_day,
+           [try_cast(regexp_extract(partition_0, '^\d+$') AS BIGINT),
+            try_cast(regexp_extract(partition_1, '^\d+$') AS BIGINT)] AS filed_month,
+           try_cast(regexp_extract(partition_2, '^\d+$') AS INTEGER) AS filed_day,
            CASE WHEN impression_id IS NOT NULL AND ad_id IS NOT NULL
                      AND (click_id IS NOT NULL OR event_type = 'impressions')
                 THEN greatest(strlen(impression_id), strlen(click_id), strlen(ad_id))
@@ -52,15 +54,15 @@ fresh_traffic AS (SELECT * FROM pair_counts WHERE impressions > 0 AND clicks > 0
 run_days AS (SELECT DATE '2019-05-27' + n::INTEGER AS run_day FROM range(14) days(n)),
 copied_events AS (
     SELECT * FROM typed_events JOIN run_days ON occurred_at::DATE = run_day
-    WHERE year = year(run_day) AND month = month(run_day) AND id_bytes <= 64
+    WHERE filed_month = [year(run_day), month(run_day)] AND id_bytes <= 64
 ),
 external_events AS (
     SELECT * FROM typed_events JOIN run_days ON occurred_at BETWEEN run_day AND run_day + 1
-    WHERE year = year(run_day) AND month = month(run_day) AND id_bytes <= 255
+    WHERE filed_month = [year(run_day), month(run_day)] AND id_bytes <= 255
 ),
 external_raw_events AS (
     SELECT * FROM typed_events
-    JOIN run_days ON year = year(run_day) AND month = month(run_day) AND filed_day = day(run_day)
+    JOIN run_days ON filed_month = [year(run_day), month(run_day)] AND filed_day = day(run_day)
     WHERE occurred_text BETWEEN run_day::VARCHAR AND (run_day + 1)::VARCHAR
       AND id_bytes <= 255 AND occurred_at IS NOT NULL
 ),
@@ -72,6 +74,17 @@ external_pairs AS (
     SELECT * FROM advertising_pairs JOIN run_days ON impression_at BETWEEN run_day AND run_day + 1
     WHERE strlen(ad_id) <= 255
 ),
+warehouse_rows AS (
+    SELECT path || event_type AS table_name, run_day, impression_id, click_id, ad_id, occurred_at,
+           NULL::TIMESTAMP AS click_at
+    FROM (SELECT 'copy_' AS path, * FROM copied_events
+          UNION ALL SELECT 'external_', * FROM external_events
+          UNION ALL SELECT 'external_raw_', * FROM external_raw_events)
+    UNION ALL
+    SELECT path || 'advertising', run_day, NULL, NULL, ad_id, impression_at, click_at
+    FROM (SELECT 'copy_' AS path, * FROM copied_pairs
+          UNION ALL SELECT 'external_', * FROM external_pairs)
+),
 
 -- Stored traffic, and customers' requests for it.
 dated_traffic AS (

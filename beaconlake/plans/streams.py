@@ -7,16 +7,15 @@ By default a plan runs over the stored tables until it has caught up, and return
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.operators.alarms import DELIVERY_ALARMS
+from beaconlake.operators.counters import align_counters
 from beaconlake.operators.events import stack_events
 from beaconlake.schemas import CLICKS, EVENT_KINDS, IMPRESSIONS, EventKind
 from beaconlake.streaming import counters, event_time, monitoring
 from beaconlake.streaming.attribution import ClickAttribution
-from beaconlake.streaming.replay import LiveFeed, OrderedReplay, stream_documents, stream_table
+from beaconlake.streaming.feeds import stream_documents, stream_table
 from beaconlake.streaming.runs import StreamRun, drain
 from beaconlake.workspace import Workspace
 
-_EVENT_TABLES = [kind.raw_table for kind in EVENT_KINDS]
-
 
 class _Job:
     """The places that one streaming job has in a workspace, and how often it triggers."""
@@ -25,13 +24,6 @@ class _Job:
         self.output, self.side_output = home.output(name), home.quarantine(name)
         self.run = StreamRun(home.checkpoint(name) / "main", interval_seconds)
         self.side_run = StreamRun(home.checkpoint(name) / "side", interval_seconds)
-        self._replay_folder = home.checkpoint(name) / "replay"
-
-    def feed(self, data_dir: str, tables: list[str], time: str) -> LiveFeed | OrderedReplay:
-        """The tables as streams in about the order of ``time``."""
-        if self.run.interval_seconds is None:
-            return OrderedReplay(data_dir, tables, time, self._replay_folder)
-        return LiveFeed(self.output.spark, data_dir)
 
 
 def stream_impression_counts(
@@ -112,9 +104,8 @@ def stream_trending_ads(
     """Keep the ranking of the trailing hour's most clicked ads, in steps of 15 minutes."""
     job = _Job("trending_ads", Workspace.open(spark, workspace), interval_seconds)
     table = counters.ranking_table(job.output)
-    feed = job.feed(data_dir, ["raw_clicks"], "arrived_at")
-    clicks = feed.stream("raw_clicks")
-    feed.play(lambda: [counters.track_trending_ads(clicks, table, job.run, places)])
+    clicks = stream_table(spark, data_dir, CLICKS.raw_table)
+    drain(counters.track_trending_ads(clicks, table, job.run, places))
     return table.read()
 
 
@@ -128,13 +119,10 @@ def stream_event_time_clickthrough(
     """Keep clickthrough per minute of event time, and set aside rows that are not on time."""
     job = _Job("event_time_clickthrough", Workspace.open(spark, workspace), interval_seconds)
     table = counters.clickthrough_table(job.output)
-    feed = job.feed(data_dir, _EVENT_TABLES, "arrived_at")
-    streams = [feed.stream(name) for name in _EVENT_TABLES]
-    feed.play(
-        lambda: [
-            event_time.track_clickthrough(*streams, table, job.run),
-            event_time.set_aside_untimely(stack_events(*streams), job.side_output, job.side_run),
-        ]
+    streams = _event_streams(spark, data_dir)
+    drain(
+        event_time.track_clickthrough(*streams, table, job.run),
+        event_time.set_aside_untimely(stack_events(*streams), job.side_output, job.side_run),
     )
     return table.read()
 
@@ -149,13 +137,10 @@ def stream_deduplicate_clicks(
     """Pass each on-time click once, however often it is resent, and set the others aside."""
     job = _Job("unique_clicks", Workspace.open(spark, workspace), interval_seconds)
     table = event_time.unique_clicks_table(job.output)
-    feed = job.feed(data_dir, ["raw_clicks"], "arrived_at")
-    clicks = feed.stream("raw_clicks")
-    feed.play(
-        lambda: [
-            event_time.deduplicate_clicks(clicks, table, job.run),
-            event_time.set_aside_untimely(clicks, job.side_output, job.side_run),
-        ]
+    clicks = stream_table(spark, data_dir, CLICKS.raw_table)
+    drain(
+        event_time.deduplicate_clicks(clicks, table, job.run),
+        event_time.set_aside_untimely(clicks, job.side_output, job.side_run),
     )
     return table.read()
 
@@ -170,11 +155,9 @@ def stream_click_attribution(
 ) -> DataFrame:
     """Pair the two streams live: each impression with its clicks in the attribution window."""
     job = _Job("attributed_clicks", Workspace.open(spark, workspace), interval_seconds)
-    feed = job.feed(data_dir, _EVENT_TABLES, "arrived_at")
-    streams = [feed.stream(name) for name in _EVENT_TABLES]
-    attribution, heartbeats = ClickAttribution(job.output, window_minutes), feed.heartbeats()
-    feed.play(lambda: [attribution.start(*streams, job.run, heartbeats)])
-    return attribution.pairs.read()
+    attribution = ClickAttribution(job.output, window_minutes)
+    drain(attribution.start(*_event_streams(spark, data_dir), job.run))
+    return attribution.rows()
 
 
 def stream_alarm_transitions(
@@ -186,11 +169,11 @@ def stream_alarm_transitions(
 ) -> DataFrame:
     """Emit a notice whenever a delivery alarm fires or clears on the live metrics."""
     job = _Job("alarm_notices", Workspace.open(spark, workspace), interval_seconds)
-    feed = job.feed(data_dir, ["service_metrics"], "sampled_at")
-    samples = feed.stream("service_metrics")
-    notices = monitoring.alarm_notices(samples, DELIVERY_ALARMS, feed.heartbeats())
-    feed.play(lambda: [job.run.with_disk_state().append_to(notices, job.output)])
-    return spark.read.schema(notices.schema.toDDL()).parquet(job.output.path)
+    watch = monitoring.AlarmWatch(job.output, DELIVERY_ALARMS)
+    drain(watch.start(stream_table(spark, data_dir, "service_metrics"), job.run))
+    if interval_seconds is None:
+        watch.flush()
+    return watch.notices()
 
 
 def relay_metrics(
@@ -207,6 +190,21 @@ def relay_metrics(
     return relay.outcomes()
 
 
+def stream_counters_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    interval_seconds: int | None = None,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Feed the minute counters and other collectors to the relay, and chart what it publishes."""
+    job = _Job("dashboard_relay", Workspace.open(spark, workspace), interval_seconds)
+    relay = monitoring.MetricRelay(job.output)
+    records = stream_documents(spark, data_dir, "metric_records")
+    drain(relay.start_with_counters(records, *_event_streams(spark, data_dir), job.run))
+    return align_counters(relay.published.read())
+
+
 def _count_arrivals(spark: SparkSession, data_dir: str, kind: EventKind, job: _Job) -> DataFrame:
     table = counters.counter_table(job.output)
     events = stream_table(spark, data_dir, kind.raw_table)
@@ -215,4 +213,4 @@ def _count_arrivals(spark: SparkSession, data_dir: str, kind: EventKind, job: _J
 
 
 def _event_streams(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [stream_table(spark, data_dir, name) for name in _EVENT_TABLES]
+    return [stream_table(spark, data_dir, kind.raw_table) for kind in EVENT_KINDS]

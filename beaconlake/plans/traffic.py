@@ -6,6 +6,7 @@ from beaconlake.jobs.advertising import load_traffic
 from beaconlake.operators import reports, traffic
 from beaconlake.operators.periods import RunDays
 from beaconlake.plans._inputs import FIRST_DAY, LAST_DAY, RUN_DAY, timed_events
+from beaconlake.sinks.batches import write_edition
 from beaconlake.sources.tables import read_table
 from beaconlake.workspace import Workspace
 
@@ -26,10 +27,12 @@ def load_ad_traffic(
 def ad_traffic_backfill(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None
 ) -> DataFrame:
-    """Count and store the traffic of all days at once, by the nightly load's rules."""
-    table = Workspace.open(spark, workspace).traffic()
-    table.upsert(traffic.traffic_from_events(*timed_events(spark, data_dir)))
-    return table.read()
+    """Count and store the traffic of all days at once, by the nightly load's rules.
+
+    Each run is a whole new edition of a table of its own. The served table is left as it is.
+    """
+    counts = traffic.traffic_from_events(*timed_events(spark, data_dir))
+    return write_edition(counts, Workspace.open(spark, workspace).output("recounted_ad_traffic"))
 
 
 def ad_clickthrough_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beaconlake.jobs import audit
 from beaconlake.jobs.daily import DailyBatch
-from beaconlake.jobs.warehouse import WarehouseLoad
+from beaconlake.jobs.warehouse import WarehouseLoad, lake_source
 from beaconlake.operators.advertising import advertising_rows
-from beaconlake.operators.events import lake_rows, stack_events
+from beaconlake.operators.events import loadable_rows, stack_events
 from beaconlake.operators.load_paths import EXTERNAL, EXTERNAL_RAW, STAGED_COPY, SUBJECTS
 from beaconlake.operators.periods import RunDays, in_partition, raw_occurring_on, run_day_of
 from beaconlake.operators.reconciliation import load_path_balance
@@ -159,6 +160,25 @@ def reconcile_warehouse(
     return stack_events(*run_together(spark, *balances))
 
 
+def verify_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: str = FIRST_DAY,
+    last_day: str = LAST_DAY,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Check the eight warehouse tables row by row against their sources, per table and day.
+
+    The tables of a given workspace are only read. Without one, they are loaded first.
+    """
+    home, days = Workspace.open(spark, workspace), RunDays.of(first_day, last_day)
+    sources = audit.load_sources(*raw_events(spark, data_dir), home, days)
+    if not workspace:
+        run_together(spark, *(partial(load.run, source, days) for load, source in sources.items()))
+    return audit.audit_warehouse(sources, home, days)
+
+
 def _run(load: WarehouseLoad, data_dir: str, days: RunDays) -> DataFrame:
     source = _rows_to_stage if load.path.stages_csv else _catalog_source
     load.run(source(load, data_dir, days), days)
@@ -169,16 +189,20 @@ def _rows_to_stage(load: WarehouseLoad, data_dir: str, days: RunDays) -> DataFra
     """The lake's rows for these days, made from the raw tables without writing the lake first."""
     spark = load.workspace.spark
     if kind := KIND_NAMED.get(load.subject.name):
-        return lake_rows(raw_occurring_on(read_table(spark, data_dir, kind.raw_table), days), kind)
+        raw = raw_occurring_on(read_table(spark, data_dir, kind.raw_table), days)
+        return loadable_rows(raw, kind)
     return advertising_rows(*timed_events(spark, data_dir, shown_on=days))
 
 
 def _catalog_source(load: WarehouseLoad, data_dir: str, days: RunDays) -> DataFrame:
-    """The catalog table that an external load reads, brought up to date."""
+    """The catalog table that an external load reads."""
     home, kind = load.workspace, KIND_NAMED.get(load.subject.name)
     if kind is None:
         table = load_advertising(home, data_dir, str(days.last))
-        return in_partition(table, days.last.year, days.last.month)
+        # Every extract covers all history, so the latest has all rows.
+        latest = max(home.lake("advertising").months(), default=(days.last.year, days.last.month))
+        return in_partition(table, *latest)
     if load.path.reads_raw:
         return home.spark.table(register_table(home.spark, data_dir, kind.raw_table, home.database))
-    return load_events(home, data_dir, kind)
+    load_events(home, data_dir, kind)
+    return lake_source(home, kind, days)

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from beaconlake.folders import Folder
 from beaconlake.sinks import catalog
+from beaconlake.sizing import MEGABYTE, input_bytes
 
 BUCKETS_SETTING = "spark.beaconlake.buckets"
+_BYTES_PER_BUCKET = 512 * MEGABYTE
+_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 65_536
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """The configured bucket count or else a power of two, about one bucket per two cores."""
-    by_cores = 2 ** math.ceil(math.log2(max(spark.sparkContext.defaultParallelism / 2, 4)))
-    return int(spark.conf.get(BUCKETS_SETTING, str(by_cores)))
+def bucket_count(spark: SparkSession, stored_bytes: int) -> int:
+    """The configured count, or else the power of two that gives each bucket at most 512 MB."""
+    needed = min(max(stored_bytes / _BYTES_PER_BUCKET, _FEWEST_BUCKETS), _MOST_BUCKETS)
+    return int(spark.conf.get(BUCKETS_SETTING, str(2 ** math.ceil(math.log2(needed)))))
 
 
 @dataclass(frozen=True)
@@ -29,9 +32,12 @@ class BucketedTable:
     bucket_by: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
 
-    def create_if_absent(self, schema: str) -> None:
-        """Declare the table. Existing files keep their bucket count, even in a new catalog."""
-        buckets = self._buckets() or default_buckets(self.folder.spark)
+    def create_if_absent(self, schema: str, source: DataFrame) -> None:
+        """Declare the table, with buckets for as much data as ``source`` is read from.
+
+        Existing files keep their bucket count, even in a new catalog.
+        """
+        buckets = self._buckets() or bucket_count(self.folder.spark, input_bytes(source))
         (self.folder / f"_buckets-{buckets}").create()
         layout = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
         if self.partition_by:

@@ -1,6 +1,7 @@
 """Tables with one row per key, kept current by upserts, on plain Parquet."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -8,22 +9,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beaconlake.folders import Folder, no_rows
+from beaconlake.functions.times import DAY
 from beaconlake.sizing import join_by_group
 
-_WHOLE, _CHANGES = "whole", "changes"
+_INITIAL, _CHANGES, _COMPACTED = "whole", "changes", "compacted"
+# Lists, for every period compacted so far, the version that holds it.
+_PERIODS_FILE = "_periods.json"
 
 
 class MissingTableError(LookupError):
     """A load was aimed at a table that has not been created."""
 
 
+@dataclass(frozen=True)
+class Periods:
+    """Numbers rows by the period of so many ``seconds`` in which their ``column`` lies."""
+
+    column: str
+    seconds: int = DAY
+
+    def number(self) -> Column:
+        """Counted from 1970; also 0 if the column holds no readable time."""
+        time = F.unix_seconds(F.col(self.column).try_cast("timestamp"))
+        return F.coalesce(F.floor(time / self.seconds), F.lit(0))
+
+    def of(self, rows: DataFrame) -> set[int]:
+        """The periods that ``rows`` touch."""
+        return {row[0] for row in rows.select(self.number()).distinct().collect()}
+
+    def among(self, numbers: Collection[int]) -> Column:
+        return self.number().isin(sorted(numbers))
+
+
+def around(periods: Collection[int], before: int, after: int) -> set[int]:
+    """The periods with so many neighbours on either side."""
+    return {period + step for period in periods for step in range(-before, after + 1)}
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A whole copy of the table plus the batches of changes upserted since.
+    """Compacted rows plus the batches of changes upserted since.
 
     An upsert writes only its own rows and appears atomically, so it costs what the batch costs
     and a stop never leaves the table half changed. Reading merges only the keys that changed, and
-    filters on the keys reach the files. After ``compact_after`` batches a new copy is written.
+    filters on the keys reach the files. After ``compact_after`` batches, the changes are folded in.
+    If a key column divides the table into ``periods``, that rewrites only the periods with changes.
 
     A column takes its newest value, unless ``merge`` names an aggregate, such as ``F.sum``, that
     combines the stored value with the upserted one. One job at a time may write to a table.
@@ -33,6 +63,7 @@ class KeyedTable:
     schema: str
     keys: tuple[str, ...]
     merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    periods: Periods | None = None
     compact_after: int = 16
 
     def exists(self) -> bool:
@@ -45,42 +76,72 @@ class KeyedTable:
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, which hold each key once."""
         if not self.exists():
-            self._write(rows, _WHOLE)
+            self._write(rows, _INITIAL)
 
     def upsert(self, rows: DataFrame, batch: int | str | None = None) -> None:
         """Add or update ``rows``, which hold each key once. A named batch is applied only once."""
         label = _CHANGES if batch is None else f"{_CHANGES}-{batch}"
         if batch is None or not self.folder.glob(f"v*-{label}"):
             self._write(rows, label)
-        if len(self._current()) > self.compact_after:
+        if len(self._state()[1]) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the batches of changes into a new whole copy."""
-        self._write(self.read(), _WHOLE)
+        """Rewrite the periods that have changes, each clustered by key in a folder of its own."""
+        holders, changes = self._state()
+        touched = self.periods.of(self._scan(changes)) if self.periods else {0}
+        version = self._next_version(_COMPACTED)
+        rows = self._stamped(self.read(touched), version).withColumn("period", self._period())
+        order = ("period", *self.keys)
+        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+        def write(path: str) -> None:
+            attempt = Folder(self.folder.spark, path)
+            clustered.write.partitionBy("period").parquet(path)
+            for period in attempt.glob("period=*"):
+                holders[int(period.name.removeprefix("period="))] = version.name
+            (attempt / _PERIODS_FILE).write_bytes(json.dumps(holders).encode())
+
+        version.write_once(write)
 
     def superseded(self) -> list[Folder]:
-        """The folders whose files no new reader needs. Their names record the batches applied."""
-        versions = self._versions()
-        return versions[: len(versions) - len(self._current())]
-
-    def read(self) -> DataFrame:
-        current = self._current()
-        if len(current) < 2 or _label(current[0]) != _WHOLE:
-            return self._latest(self._scan(current), len(current))
-        whole, changes = self._scan(current[:1]), self._scan(current[1:])
+        """The folders whose rows no new reader needs. Their names record the batches applied."""
+        holders, changes = self._state()
+        needed = {*holders.values(), *(kept.name for kept in (*changes, *self._initial(holders)))}
+        return [version for version in self._versions() if version.name not in needed]
+
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The current rows: all, or those of some periods, whose files alone are opened."""
+        holders, recent = self._state()
+        wanted = F.lit(True) if periods is None else self._period().isin(sorted(periods))
+        changes, initial = self._scan(recent).where(wanted), self._initial(holders)
+        compacted = [
+            self.folder / version / f"period={period}"
+            for period, version in holders.items()
+            if periods is None or period in periods
+        ]
+        if not (initial or compacted):
+            return self._latest(changes, len(recent))
+        not_rewritten = wanted & ~self._period().isin(sorted(holders))
+        settled = self._scan(initial).where(not_rewritten).union(self._scan(compacted))
+        if not recent:
+            return settled.drop("version")
         changed_keys = changes.select(*self.keys)
-        untouched = join_by_group(whole, changed_keys, self.keys, "left_anti").drop("version")
+        untouched = join_by_group(settled, changed_keys, self.keys, "left_anti").drop("version")
         if not self.merge:
-            return untouched.unionByName(self._latest(changes, len(current) - 1))
-        touched = join_by_group(whole, changed_keys, self.keys, "left_semi")
-        return untouched.unionByName(self._latest(touched.union(changes), len(current)))
+            return untouched.unionByName(self._latest(changes, len(recent)))
+        touched = join_by_group(settled, changed_keys, self.keys, "left_semi")
+        return untouched.unionByName(self._latest(touched.union(changes), len(recent) + 1))
+
+    def _period(self) -> Column:
+        return self.periods.number() if self.periods else F.lit(0)
 
-    def _scan(self, versions: list[Folder]) -> DataFrame:
+    def _scan(self, folders: list[Folder]) -> DataFrame:
         spark, schema = self.folder.spark, f"{self.schema}, version bigint"
-        if not versions:
+        if not folders:
             return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(*(version.path for version in versions))
+        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _latest(self, stored: DataFrame, versions: int) -> DataFrame:
         """One row per key, from the rows of that many versions."""
@@ -97,19 +158,34 @@ class KeyedTable:
     def _versions(self, last: int | None = None) -> list[Folder]:
         return self.folder.glob("v*-*", last)
 
-    def _current(self) -> list[Folder]:
-        """The latest whole copy, which is normally among the last few, and the changes since."""
-        for last in (self.compact_after + 1, None):
+    def _initial(self, holders: Mapping[int, str]) -> list[Folder]:
+        """The rows that the table was created from, unless all of them have been rewritten."""
+        initial = self.folder / f"v{0:010d}-{_INITIAL}"
+        return [initial] if (self.periods or not holders) and initial.exists() else []
+
+    def _state(self) -> tuple[dict[int, str], list[Folder]]:
+        """The version that holds each compacted period, and the changes since the last compaction,
+        which is normally among the last few versions.
+        """
+        for last in (self.compact_after + 2, None):
             versions = self._versions(last)
-            if copies := [i for i, version in enumerate(versions) if _label(version) == _WHOLE]:
-                return versions[copies[-1] :]
-        return versions
+            if ends := [at for at, version in enumerate(versions) if _label(version) == _COMPACTED]:
+                holders = json.loads((versions[ends[-1]] / _PERIODS_FILE).read_bytes())
+                return {int(key): name for key, name in holders.items()}, versions[ends[-1] + 1 :]
+        return {}, [version for version in versions if _label(version) != _INITIAL]
 
-    def _write(self, rows: DataFrame, label: str) -> None:
+    def _next_version(self, label: str) -> Folder:
         number = max(map(_number, self._versions(last=1)), default=-1) + 1
-        typed = rows.to(StructType.fromDDL(self.schema)).sortWithinPartitions(*self.keys)
-        stamped = typed.withColumn("version", F.lit(number).cast("bigint"))
-        (self.folder / f"v{number:010d}-{label}").write_once(stamped.write.parquet)
+        return self.folder / f"v{number:010d}-{label}"
+
+    def _stamped(self, rows: DataFrame, version: Folder) -> DataFrame:
+        typed = rows.to(StructType.fromDDL(self.schema))
+        return typed.withColumn("version", F.lit(_number(version)).cast("bigint"))
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        version = self._next_version(label)
+        ordered = self._stamped(rows, version).sortWithinPartitions(*self.keys)
+        version.write_once(ordered.write.parquet)
 
 
 def _number(version: Folder) -> int:

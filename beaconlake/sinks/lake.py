@@ -1,49 +1,58 @@
-"""Lake tables: ORC files in ``year=/month=`` folders.
+"""Lake tables: ORC files in ``year=/month=`` folders, which any engine can read.
 
-ORC's own timestamp type moves some times that unset client clocks do send, such as those in the
-last second of 1969. So the lake stores ``timestamp_ntz``, which Spark writes as plain microseconds.
+Times are ORC timestamps. That type moves a few times that unset client clocks do send: those within
+the last second of 1969, and the days that the calendar reform of 1582 skipped. For these alone, a
+further column ``<name>_exact`` holds the microseconds since 1970.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from beaconlake.folders import Folder
-from beaconlake.functions.times import with_utc_times
+from beaconlake.functions.expressions import all_of
 from beaconlake.schemas import LAKE_PARTITIONS
 from beaconlake.sinks import catalog
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_EXACT = "_exact"
 # Most ids hardly repeat within a stripe, so building dictionaries of them is wasted work.
 _ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
 
 
 @dataclass(frozen=True)
 class LakeTable:
-    """A lake table's folder and stored columns. Rows are written by name, never by position."""
+    """A lake table's folder and columns. Rows are written by name, never by position."""
 
     folder: Folder
     schema: str
 
-    @classmethod
-    def for_rows(cls, folder: Folder, schema: str) -> LakeTable:
-        """The table that holds rows with these columns exactly."""
-        return cls(folder, re.sub(r"\btimestamp\b", "timestamp_ntz", schema))
-
     @classmethod
     def from_catalog(cls, spark: SparkSession, name: str) -> LakeTable:
-        return cls(catalog.table_location(spark, name), spark.table(name).schema.toDDL())
+        schema = with_exact_times(spark.table(name)).schema.toNullable()
+        return cls(catalog.table_location(spark, name), schema.toDDL())
 
     def read(self) -> DataFrame:
-        reader = self.folder.spark.read.schema(self.schema)
-        return with_utc_times(reader.orc(self.folder.create().path))
+        self.finish_swaps()
+        reader = self.folder.spark.read.schema(self._stored_schema())
+        return with_exact_times(reader.orc(self.folder.create().path))
 
     def is_empty(self) -> bool:
         return not self.folder.glob("year=*")
 
+    def months(self) -> list[tuple[int | None, int | None]]:
+        """The year and month of every partition."""
+        return [month_of(partition.path) for partition in self.folder.glob("year=*/month=*")]
+
+    def loads(self) -> int:
+        """How many loads have been appended."""
+        return len(self.folder.glob("_loads/[^_]*"))
+
     def append(self, rows: DataFrame, load: str) -> None:
         """Add ``rows`` once under the name ``load``; a repeat only completes a broken attempt.
 
@@ -56,15 +65,76 @@ class LakeTable:
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the partitions for which ``rows`` has data, and no others."""
+        self.finish_swaps()
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").orc(self.folder.path)
 
+    def swap_in(self, rows: DataFrame) -> None:
+        """Like ``replace_months``, for rows that are read from the table itself.
+
+        The new files are staged whole. A partition's old files are then set aside in the hidden
+        ``_swaps`` folder, where they are kept, and the new ones take their place.
+        """
+        swap = self.folder / "_swaps" / f"{len(self.folder.glob('_swaps/*')):06d}"
+        (swap / "new").write_once(self._writer(rows).orc)
+        for new in swap.glob("new/year=*/month=*"):
+            partition = f"{new.parent.name}/{new.name}"
+            (self.folder / partition).move_to(swap / "old" / partition)
+            new.move_to(self.folder / partition)
+
+    def finish_swaps(self) -> None:
+        """Put in place the new files of a swap that stopped after setting the old ones aside."""
+        for new in self.folder.glob("_swaps/*/new/year=*/month=*"):
+            swap, partition = new.parent.parent.parent, f"{new.parent.name}/{new.name}"
+            if (swap / "old" / partition).exists():
+                new.merge_into(self.folder / partition)
+
     def register(self, name: str) -> None:
         """Create the catalog table ``name`` if absent, and add the partitions it lacks."""
+        self.finish_swaps()
         layout = f"USING orc PARTITIONED BY ({', '.join(LAKE_PARTITIONS)})"
-        catalog.create_table(name, self.folder, self.schema, layout)
+        catalog.create_table(name, self.folder, self._stored_schema(), layout)
         self.folder.spark.catalog.recoverPartitions(name)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Files are ordered by time, so that the reader of one day skips most of their stripes."""
+        times = self._times()
         typed = rows.to(StructType.fromDDL(self.schema))
-        return typed.write.options(**_ORC_OPTIONS).partitionBy(*LAKE_PARTITIONS)
+        ordered = typed.sortWithinPartitions(*LAKE_PARTITIONS, *times[:1]).withColumns(
+            {name + _EXACT: F.when(_orc_moves(F.col(name)), F.unix_micros(name)) for name in times}
+        )
+        return ordered.write.options(**_ORC_OPTIONS).partitionBy(*LAKE_PARTITIONS)
+
+    def _times(self) -> list[str]:
+        columns = StructType.fromDDL(self.schema)
+        return [column.name for column in columns if column.dataType == TimestampType()]
+
+    def _stored_schema(self) -> str:
+        return ", ".join([self.schema, *(f"`{name}{_EXACT}` bigint" for name in self._times())])
+
+
+def month_of(partition_path: str) -> tuple[int | None, int | None]:
+    """The year and month that the last two folders of a path name."""
+    values = (folder.partition("=")[2] for folder in partition_path.split("/")[-2:])
+    return tuple(None if value == NULL_PARTITION else int(value) for value in values)
+
+
+def with_exact_times(stored: DataFrame) -> DataFrame:
+    """Put right the times that ORC has moved, and drop the columns that tell of them.
+
+    The affected rows are read apart, from the stripes that hold any. Filters on the times of all
+    other rows therefore still reach the files.
+    """
+    exact = {name: name + _EXACT for name in stored.columns if name + _EXACT in stored.columns}
+    if not exact:
+        return stored
+    is_right = all_of(F.col(micros).isNull() for micros in exact.values())
+    mended = stored.where(~is_right).withColumns(
+        {name: F.coalesce(F.timestamp_micros(micros), name) for name, micros in exact.items()}
+    )
+    return stored.where(is_right).union(mended).drop(*exact.values())
+
+
+def _orc_moves(time: Column) -> Column:
+    before_1970 = F.unix_micros(time).between(-999_999, -1)
+    return before_1970 | time.between("1582-10-04", "1582-10-16")

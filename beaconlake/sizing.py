@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beaconlake.functions.expressions import all_of
 
 MEGABYTE = 1024 * 1024
-_TINY_BYTES = MEGABYTE // 4
+_TINY_BYTES, _UNKNOWN_BYTES = MEGABYTE // 4, 2**63 - 1
 _BROADCAST_BYTES, _BROADCAST_ROWS = 64 * MEGABYTE, 1_000_000
 _WORTH_PREFILTERING_BYTES = 16 * MEGABYTE
 _WORTH_SPREADING_BYTES = 2 * MEGABYTE
@@ -22,6 +22,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are made from. Unlike a join's estimate, it is sane."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with."""
     initial = spark.conf.get(_INITIAL_TASKS_SETTING, None)

@@ -1,11 +1,13 @@
-"""The record of which raw files a job has loaded."""
+"""The records of which files a job has read."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.folders import Folder
+from beaconlake.sinks import catalog
 from beaconlake.sinks.batches import BatchTable
 from beaconlake.sizing import broadcast_if_small
 
@@ -53,3 +55,32 @@ class FileLedger:
             keys = broadcast_if_small(manifest.select("object_key"))
             write(recent.join(keys, "object_key", "left_semi"), load_no)
         (self._finished / f"load-{load_no}").create()
+
+
+class TableBookmark:
+    """Remembers which data files of a catalog table a job has been through.
+
+    It only spares work: after a stop, the job is shown the same rows again.
+    """
+
+    def __init__(self, folder: Folder):
+        self._seen = BatchTable(folder, "path string, modificationTime timestamp, length bigint")
+
+    def advance(self, table: str, read: Callable[[DataFrame], None]) -> None:
+        """If the table has new or changed files, ``read`` its rows from the oldest of those on."""
+        spark = self._seen.folder.spark
+        location = catalog.table_location(spark, table)
+        # The listing is taken first: a file that lands in between is then read again next time.
+        listing = location.listing()
+        spark.catalog.refreshTable(table)
+        rows = spark.table(table)
+        if (location / "_spark_metadata").exists():
+            # A stream's files are in the folder before its log makes them part of the table.
+            committed = [path.rpartition("/")[2] for path in rows.inputFiles()]
+            listing = listing.where(F.substring_index("path", "/", -1).isin(committed))
+        unseen = listing.join(self._seen.read(), listing.columns, "left_anti")
+        oldest = unseen.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+        if oldest is not None:
+            modified_at = F.col("_metadata.file_modification_time")
+            read(rows.where(modified_at >= F.timestamp_micros(F.lit(oldest))))
+            self._seen.append(unseen, uuid.uuid4().hex)

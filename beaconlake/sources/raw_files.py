@@ -4,6 +4,7 @@ They come as a folder tree, or as a table with one row per file (``object_key``,
 ``content``). Both give the same two frames: a listing of files and their lines.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from beaconlake.folders import Folder
 from beaconlake.functions.formats import matches
 from beaconlake.schemas import ARRIVAL_PARTITIONS, EVENT_KINDS, EventKind
-from beaconlake.sizing import MEGABYTE, estimated_bytes, spread
+from beaconlake.sinks.batches import BatchTable
+from beaconlake.sizing import MEGABYTE, broadcast_if_small, estimated_bytes, spread
 
 RAW_PREFIX = "data/raw/ad"
 FILE_COLUMNS = ("object_key", "written_at")
@@ -85,7 +87,20 @@ def from_folder(root: Folder, kind: EventKind) -> RawFiles:
     lines, size = texts.select(*file_columns, F.col("value").alias("line")), estimated_bytes(texts)
     # Spark gives a task some 32 files however small they are, and each task writes its own.
     tasks = max(size // _ZIPPED_BYTES_PER_TASK, root.spark.sparkContext.defaultParallelism)
-    return RawFiles(listing.coalesce(tasks), spread(lines.coalesce(tasks), size))
+    found = listing.coalesce(tasks), spread(lines.coalesce(tasks), size)
+    return RawFiles(*(_under_real_keys(rows, root) for rows in found))
+
+
+def _stand_ins(root: Folder) -> BatchTable:
+    """The files that ``lay_out`` had to store under another name."""
+    return BatchTable(root / "_stand_ins", "object_key string, real_key string")
+
+
+def _under_real_keys(rows: DataFrame, root: Folder) -> DataFrame:
+    if not _stand_ins(root).folder.exists():
+        return rows
+    known = rows.join(broadcast_if_small(_stand_ins(root).read().distinct()), "object_key", "left")
+    return known.withColumn("object_key", F.coalesce("real_key", "object_key")).drop("real_key")
 
 
 def lay_out(files: DataFrame, root: Folder) -> None:
@@ -93,7 +108,8 @@ def lay_out(files: DataFrame, root: Folder) -> None:
 
     Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
     A file appears whole or not at all, and one that exists is kept, so tasks can be retried.
-    A name that Spark would hide, misread or not unzip is replaced by its hash.
+    A name that Spark would hide, misread or not unzip is stored as its hash, and ``from_folder``
+    gives the real one back.
     """
     root_uri = root.qualified().path.replace("s3a://", "s3://", 1).removeprefix("file:")
     name = F.substring_index("object_key", "/", -1)
@@ -104,7 +120,6 @@ def lay_out(files: DataFrame, root: Folder) -> None:
 
     def write_files(batches):
         import gzip
-        import uuid
 
         from pyarrow import fs
 
@@ -127,6 +142,10 @@ def lay_out(files: DataFrame, root: Folder) -> None:
         F.col("content").startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit("\n"), "content")
     ).otherwise(F.col("content"))
     readable = files.where(is_event_file() & F.col("content").isNotNull())
+    keys = readable.select(path.alias("object_key"), F.col("object_key").alias("real_key"))
+    renamed = keys.where(F.col("object_key") != F.col("real_key"))
+    if not renamed.isEmpty():
+        _stand_ins(root).append(renamed, uuid.uuid4().hex)
     contents = readable.select(path.alias("path"), content.cast("binary").alias("content"))
     written = spread(contents, estimated_bytes(files)).mapInArrow(write_files, "path string")
     written.write.format("noop").mode("append").save()

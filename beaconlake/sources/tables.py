@@ -7,6 +7,9 @@ from beaconlake.schemas import INPUT_SCHEMAS
 from beaconlake.session import prepare
 from beaconlake.sizing import estimated_bytes, spread, widen_shuffles_for
 
+# By default a stream ignores a file that is a week older than the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(prepare(spark), str(data_dir)) / f"{name}.parquet"
@@ -32,8 +35,7 @@ def stream_files(folder: Folder, schema: str, batch_bytes: int | None = None) ->
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     pattern = folder.parent / f"{{{folder.name}}}" if folder.is_file() else folder
-    # By default a file is ignored if it is a week older than the newest one seen.
-    return reader.option("maxFileAge", "36500d").parquet(pattern.path)
+    return reader.options(**FILES_OF_ANY_AGE).parquet(pattern.path)
 
 
 def register_table(

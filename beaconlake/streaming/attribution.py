@@ -1,40 +1,41 @@
 """Pairing the live impression and click streams within an attribution window.
 
-A stream-stream join holds every row in the state store of the one task that owns its key, and
-can't spread a hot key. So each micro-batch is stored instead, and joined with the earlier ones
-still in reach by the same salted join as a batch job.
+Each micro-batch is joined with the stored events of the hours that it touches, by the same salted
+join as a batch job. So events may come in any order, and a hot key is spread over many tasks.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from beaconlake.folders import Folder
-from beaconlake.functions.times import add_minutes
+from beaconlake.folders import Folder, materialize
+from beaconlake.functions.times import HOUR, MINUTE
 from beaconlake.operators.advertising import MATCH_KEYS, attributed_rows
 from beaconlake.operators.events import merge_frames, stack_events
-from beaconlake.schemas import CLICKS, EVENT_KINDS, IMPRESSIONS, text_columns
+from beaconlake.schemas import CLICKS, IMPRESSIONS, EventKind, text_columns
+from beaconlake.session import run_together
 from beaconlake.sinks.batches import BatchTable
-from beaconlake.sinks.keyed import KeyedTable
+from beaconlake.sinks.keyed import KeyedTable, Periods, around
 from beaconlake.streaming.runs import StreamRun
-from beaconlake.streaming.watermarks import (
-    ARRIVAL_DELAY_MINUTES,
-    EARLY_MINUTES,
-    LATE_MINUTES,
-    on_time_events,
-)
+from beaconlake.streaming.timeliness import on_time_events
 
-_BEFORE_ALL_EVENTS = "0001-01-01 00:00:00"
+_HOURS = Periods("occurred_at", HOUR)
+_PAIR_SCHEMA = (
+    "ad_id string, impression_id string, impression_at timestamp, click_id string, "
+    "click_at timestamp"
+)
+_COPIES_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
 class ClickAttribution:
-    """Appends to ``pairs`` each impression with its clicks in the next ``window_minutes``.
+    """Keeps each on-time impression with its on-time clicks of the next ``window_minutes``.
 
-    A pair is written as soon as both of its events are in. An impression without one is written,
-    with nulls, once both streams have moved too far for a click on it to be on time.
+    A pair is final, and is appended to ``pairs`` as soon as both of its events are in. That an
+    impression has no click can change with any later file, so it is kept as a stored flag.
     """
 
     folder: Folder
@@ -42,78 +43,67 @@ class ClickAttribution:
 
     @property
     def pairs(self) -> BatchTable:
-        return BatchTable(
-            self.folder / "pairs",
-            "ad_id string, impression_id string, impression_at timestamp, click_id string, "
-            "click_at timestamp",
-        )
+        return BatchTable(self.folder / "pairs", _PAIR_SCHEMA)
 
-    def start(
-        self,
-        impressions: DataFrame,
-        clicks: DataFrame,
-        run: StreamRun,
-        heartbeats: DataFrame | None = None,
-    ) -> StreamingQuery:
-        """Follow two streams of raw events. The ``at`` of a heartbeat moves both of them on."""
+    def start(self, impressions: DataFrame, clicks: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Follow two streams of raw events."""
         timely = on_time_events(stack_events(impressions, clicks))
-        events = timely.select("event_type", *CLICKS.members, "arrived_at")
-        if heartbeats is not None:
-            beats = heartbeats.select(F.col("at").alias("arrived_at"))
-            events = merge_frames([events, stack_events(beats, beats)])
-        return run.on_updates(events, self._pair_batch)
+        return run.on_updates(timely.select("event_type", *CLICKS.members), self._pair_batch)
 
-    @property
-    def _events(self) -> BatchTable:
-        ids = text_columns("event_type", *CLICKS.ids)
-        schema = f"{ids}, occurred_at timestamp, arrived_at timestamp"
-        return BatchTable(self.folder / "events", schema)
+    def rows(self) -> DataFrame:
+        """All pairs so far, and with a null click the impressions that are in none."""
+        unclicked = _spelled_out(self._seen(IMPRESSIONS).read().where("NOT paired"))
+        alone = unclicked.select(*MATCH_KEYS, F.col("occurred_at").alias("impression_at"))
+        return merge_frames([self.pairs.read(), alone])
 
-    @property
-    def _arrivals(self) -> KeyedTable:
-        """The latest arrival of each kind in each batch."""
-        schema = "batch_id bigint, event_type string, arrived_at timestamp"
-        return KeyedTable(self.folder / "arrivals", schema, ("batch_id", "event_type"))
+    def _seen(self, kind: EventKind) -> KeyedTable:
+        """The distinct events of a kind, how often each came, and if an impression has a pair."""
+        schema = f"{text_columns(*kind.ids)}, occurred_at timestamp, copies bigint, paired boolean"
+        merge = {"copies": F.sum, "paired": F.bool_or}
+        return KeyedTable(self.folder / kind.name, schema, kind.members, merge, _HOURS)
 
     def _pair_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.append(batch, batch_id)
-        events = self._events.read(batch_id).withColumn("is_new", F.lit(True))
-        latest = events.groupBy("event_type").agg(F.max("arrived_at").alias("arrived_at"))
-        self._arrivals.upsert(latest.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        if batch_id > 0:
-            events = events.union(self._open_after(batch_id - 1).withColumn("is_new", F.lit(False)))
+        """Pairs are written first: until then, the stored events are those of earlier batches."""
+        events = materialize(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies")))
+        shown, clicked = (
+            events.where(F.col("event_type") == kind.name).withColumn("paired", F.lit(False))
+            for kind in (IMPRESSIONS, CLICKS)
+        )
+        if not self.pairs.holds(batch_id):
+            self.pairs.append(self._new_pairs(shown, clicked, _HOURS.of(events)), batch_id)
+        paired = self.pairs.read(batch_id).select(
+            *MATCH_KEYS, F.col("impression_at").alias("occurred_at"), F.lit(True).alias("paired")
+        )
+        changes = merge_frames([shown, paired]).groupBy(*IMPRESSIONS.members)
+        flagged = changes.agg(F.sum("copies").alias("copies"), F.bool_or("paired").alias("paired"))
+        run_together(
+            self.folder.spark,
+            lambda: self._seen(IMPRESSIONS).upsert(flagged, batch_id),
+            lambda: self._seen(CLICKS).upsert(clicked, batch_id),
+        )
+
+    def _new_pairs(self, shown: DataFrame, clicked: DataFrame, hours: set[int]) -> DataFrame:
+        """The pairs of which at least one event is new."""
+        reach = math.ceil(self.window_minutes * MINUTE / HOUR)
 
-        def side(kind: str, is_new: str, *others: str) -> DataFrame:
-            own = events.where((F.col("event_type") == kind) & F.col("occurred_at").isNotNull())
-            return own.select(*MATCH_KEYS, "occurred_at", F.col("is_new").alias(is_new), *others)
+        def with_stored(new: DataFrame, kind: EventKind, stored_hours: set[int]) -> DataFrame:
+            stored = self._seen(kind).read(stored_hours).withColumn("is_new", F.lit(False))
+            events = merge_frames([new.withColumn("is_new", F.lit(True)), stored])
+            return events.select(*kind.members, F.struct("copies", "is_new").alias(kind.name))
 
         rows = attributed_rows(
-            side(IMPRESSIONS.name, "new_impression"),
-            side(CLICKS.name, "new_click", "click_id"),
+            with_stored(shown, IMPRESSIONS, around(hours, reach, 0)),
+            with_stored(clicked, CLICKS, around(hours, 0, reach)),
             self.window_minutes,
         )
-        closed = F.col("impression_at") < self._horizon(batch_id)
-        new_pair = F.col("new_impression") | F.col("new_click")
-        due = F.when(F.col("click_at").isNull(), closed).otherwise(new_pair)
-        self.pairs.append(rows.where(due).drop("new_impression", "new_click"), batch_id)
-
-    def _horizon(self, batch_id: int) -> Column:
-        """The event time before which, after this batch, every impression has all its clicks."""
-        arrivals = (
-            F.max(F.when(F.col("event_type") == kind.name, F.col("arrived_at")))
-            for kind in EVENT_KINDS
-        )
-        never = F.lit(_BEFORE_ALL_EVENTS).cast("timestamp")
-        slower = F.least(*(F.coalesce(latest, never) for latest in arrivals))
-        so_far = self._arrivals.read().where(F.col("batch_id") <= batch_id)
-        reached = F.timestamp_micros(F.lit(so_far.agg(F.unix_micros(slower)).first()[0]))
-        return add_minutes(reached, -(ARRIVAL_DELAY_MINUTES + LATE_MINUTES + self.window_minutes))
-
-    def _open_after(self, batch_id: int) -> DataFrame:
-        """The events not yet behind this batch's horizon. Only their batches are read."""
-        horizon = self._horizon(batch_id)
-        in_reach = self._arrivals.read().where(
-            (F.col("batch_id") <= batch_id) & (add_minutes("arrived_at", EARLY_MINUTES) >= horizon)
-        )
-        batches = {row.batch_id for row in in_reach.collect()} or {batch_id}
-        return self._events.read(*batches).where(F.col("occurred_at") >= horizon)
+        new = rows.where("click_at IS NOT NULL AND (impressions.is_new OR clicks.is_new)")
+        counted = new.withColumn("copies", F.col("impressions.copies") * F.col("clicks.copies"))
+        return _spelled_out(counted.drop("impressions", "clicks"))
+
+
+def _spelled_out(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, without an array that long."""
+    copies, done = F.col("copies"), F.col("done")
+    steps = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_AT_ONCE)))
+    each = F.explode(F.sequence(F.lit(1), F.least(copies - done, F.lit(_COPIES_AT_ONCE))))
+    return rows.withColumn("done", steps).withColumn("copy", each).drop("copies", "done", "copy")

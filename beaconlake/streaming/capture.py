@@ -9,6 +9,7 @@ from beaconlake.operators import beacons
 from beaconlake.schemas import ARRIVAL_PARTITIONS, EventKind, text_columns
 from beaconlake.session import default_settings
 from beaconlake.sources.raw_files import event_folder, scanned_key
+from beaconlake.sources.tables import FILES_OF_ANY_AGE
 from beaconlake.streaming.runs import StreamRun
 from beaconlake.workspace import Workspace
 
@@ -64,7 +65,7 @@ def landed_events(workspace: Workspace, kind: EventKind) -> DataFrame:
 def follow_landed_events(workspace: Workspace, kind: EventKind) -> DataFrame:
     """The captured events of one kind as a stream, with the columns of their raw table."""
     reader = workspace.spark.readStream.schema(f"{kind.landed_schema}, received_at timestamp")
-    return reader.json(event_folder(workspace.root, kind).path).select(
+    return reader.options(**FILES_OF_ANY_AGE).json(event_folder(workspace.root, kind).path).select(
         *kind.members,
         *ARRIVAL_PARTITIONS,
         scanned_key(kind),

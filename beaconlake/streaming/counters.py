@@ -10,21 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beaconlake.folders import Folder
 from beaconlake.functions.expressions import all_present, where_readable
-from beaconlake.functions.times import add_minutes, day_text, minutes_between
+from beaconlake.functions.times import HOUR, MINUTE, day_text, period_start
 from beaconlake.operators import beacons, counters
 from beaconlake.operators.events import count_per_kind, stack_events, with_event_time
 from beaconlake.schemas import COUNTER_SCHEMA, TRAFFIC_KEYS, TRAFFIC_SCHEMA, EventKind
 from beaconlake.session import cached
-from beaconlake.sinks.keyed import KeyedTable
+from beaconlake.sinks.keyed import KeyedTable, Periods, around
 from beaconlake.streaming.runs import StreamRun
-from beaconlake.streaming.watermarks import ARRIVAL_DELAY_MINUTES, watermarked
 
-# Trending windows: their length, the time between their starts, and how many share a state row.
-_WINDOW_MINUTES, _STEP_MINUTES, _WINDOWS_PER_BLOCK = 60, 15, 16
+_TRENDING_STEP_MINUTES = 15
 
 
 def counter_table(folder: Folder) -> KeyedTable:
-    return KeyedTable(folder, COUNTER_SCHEMA, ("namespace", "name", "at"))
+    return KeyedTable(folder, COUNTER_SCHEMA, ("namespace", "name", "at"), periods=Periods("at"))
 
 
 def count_arrivals(
@@ -36,7 +34,7 @@ def count_arrivals(
 
 def clickthrough_table(folder: Folder) -> KeyedTable:
     schema = "minute_at timestamp, impressions bigint, clicks bigint, clickthrough_rate double"
-    return KeyedTable(folder, schema, ("minute_at",))
+    return KeyedTable(folder, schema, ("minute_at",), periods=Periods("minute_at"))
 
 
 def track_clickthrough(
@@ -52,7 +50,7 @@ def intake_table(folder: Folder) -> KeyedTable:
         "event_type string, minute_at timestamp, requests bigint, records bigint, "
         "body_bytes bigint, unreadable bigint"
     )
-    return KeyedTable(folder, schema, ("event_type", "minute_at"))
+    return KeyedTable(folder, schema, ("event_type", "minute_at"), periods=Periods("minute_at"))
 
 
 def track_intake(requests: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
@@ -63,7 +61,7 @@ def track_intake(requests: DataFrame, table: KeyedTable, run: StreamRun) -> Stre
 def live_traffic_table(folder: Folder) -> KeyedTable:
     schema = f"{TRAFFIC_SCHEMA}, last_arrived_at timestamp"
     merge = {"impressions": F.sum, "clicks": F.sum, "last_arrived_at": F.max}
-    return KeyedTable(folder, schema, TRAFFIC_KEYS, merge)
+    return KeyedTable(folder, schema, TRAFFIC_KEYS, merge, Periods("day"))
 
 
 def track_ad_traffic(
@@ -88,7 +86,7 @@ def track_ad_traffic(
 
 def ranking_table(folder: Folder) -> KeyedTable:
     schema = "window_start timestamp, place int, ad_id string, clicks bigint"
-    return KeyedTable(folder, schema, ("window_start", "place"))
+    return KeyedTable(folder, schema, ("window_start", "place"), periods=Periods("window_start"))
 
 
 def track_trending_ads(
@@ -96,40 +94,28 @@ def track_trending_ads(
 ) -> StreamingQuery:
     """Keep the most clicked ads of each hour-long window; a window starts every 15 minutes.
 
-    Counts only grow, so a window's new leaders are among its stored ones and the ads that changed.
+    Each batch adds to the stored counts per ad and quarter of an hour. Only the windows around the
+    hours that it touches are then ranked anew.
     """
+    hours, schema = Periods("step_at", HOUR), "step_at timestamp, ad_id string, count bigint"
+    keys = ("step_at", "ad_id")
+    steps = KeyedTable(table.folder / "_counts", schema, keys, {"count": F.sum}, hours)
+    window = F.window("step_at", "1 hour", f"{_TRENDING_STEP_MINUTES} minutes")
+    order = Window.partitionBy("window_start").orderBy(F.desc("clicks"), "ad_id")
+
+    def rerank(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.groupBy(*keys).count()) as counts:
+            steps.upsert(counts, batch_id)
+            starts = around(hours.of(counts), 1, 0)
+        ranked = (
+            steps.read(around(starts, 0, 1))
+            .withColumn("window_start", window["start"])
+            .where(Periods("window_start", HOUR).among(starts))
+            .groupBy("window_start", "ad_id")
+            .agg(F.sum("count").alias("clicks"))
+            .withColumn("place", F.row_number().over(order))
+        )
+        table.upsert(ranked.where(F.col("place") <= places), batch_id)
 
-    def leaders(counts: DataFrame) -> DataFrame:
-        order = Window.partitionBy("window_start").orderBy(F.desc("clicks"), "ad_id")
-        ranked = counts.withColumn("place", F.row_number().over(order))
-        return ranked.where(F.col("place") <= places)
-
-    def rerank(changed: DataFrame, _: int) -> None:
-        with cached(leaders(changed)) as challengers:
-            holders = table.read().join(challengers, "window_start", "left_semi")
-            candidates = challengers.unionByName(holders).groupBy("window_start", "ad_id")
-            table.upsert(leaders(candidates.agg(F.max("clicks").alias("clicks"))))
-
-    of_ads = clicks.where(all_present("ad_id")).select("ad_id", "arrived_at")
-    counts = _clicks_per_window(watermarked(of_ads, "arrived_at", ARRIVAL_DELAY_MINUTES))
-    return run.with_disk_state().on_updates(counts, rerank)
-
-
-def _clicks_per_window(clicks: DataFrame) -> DataFrame:
-    """Count per ad and sliding window, with one state row for a whole block of windows.
-
-    A click then changes little more than one row of state, instead of four.
-    """
-    offsets = [number * _STEP_MINUTES for number in range(_WINDOWS_PER_BLOCK)]
-    length, step = offsets[-1] + _WINDOW_MINUTES, offsets[-1] + _STEP_MINUTES
-    minute = F.col("minute")
-    in_windows = (minute.between(offset, offset + _WINDOW_MINUTES - 1) for offset in offsets)
-    counts = (
-        clicks.withColumn("block", F.window("arrived_at", f"{length} minutes", f"{step} minutes"))
-        .withColumn("minute", minutes_between("block.start", "arrived_at"))
-        .groupBy("block", "ad_id")
-        .agg(F.array(*map(F.count_if, in_windows)).alias("counts"))
-        .select("block", "ad_id", F.posexplode("counts").alias("number", "clicks"))
-    )
-    window_start = add_minutes("block.start", F.col("number") * _STEP_MINUTES).alias("window_start")
-    return counts.where(F.col("clicks") > 0).select(window_start, "ad_id", "clicks")
+    step_at = period_start("arrived_at", _TRENDING_STEP_MINUTES * MINUTE).alias("step_at")
+    return run.on_updates(clicks.where(all_present("ad_id")).select(step_at, "ad_id"), rerank)

@@ -1,7 +1,4 @@
-"""Live jobs that go by the events' own time, over streams of raw events in arrival order.
-
-Rows that are not on time are filtered out before the watermark sees them.
-"""
+"""Live jobs that go by the events' own time. Raw events may come in any order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from beaconlake.folders import Folder
 from beaconlake.functions.expressions import all_present, first_label, with_costly_column
 from beaconlake.functions.formats import strict_timestamp
+from beaconlake.functions.times import HOUR
 from beaconlake.operators.counters import clickthrough_per_minute
 from beaconlake.operators.events import stack_events
+from beaconlake.session import cached
 from beaconlake.sinks.batches import BatchTable
-from beaconlake.sinks.keyed import KeyedTable
+from beaconlake.sinks.keyed import KeyedTable, Periods
 from beaconlake.streaming.runs import StreamRun
-from beaconlake.streaming.watermarks import (
-    EVENT_DELAY_MINUTES,
-    is_on_time,
-    on_time_events,
-    watermarked,
-)
+from beaconlake.streaming.timeliness import is_on_time, on_time_events
+
+_CLICK_SCHEMA = "click_id string, impression_id string, ad_id string, occurred_at timestamp"
+_CLICK = ("click_id", "impression_id", "ad_id", "occurred_at")
 
 
 def set_aside_untimely(raw: DataFrame, folder: Folder, run: StreamRun) -> StreamingQuery:
@@ -43,40 +40,31 @@ def track_clickthrough(
 ) -> StreamingQuery:
     """Keep both streams' counts and their ratio per minute of event time.
 
-    Each stream has a watermark of its own, so one may lag the other by any amount.
+    The state is one small row per minute, so one stream may lag the other by any amount.
     """
-    streams = (
-        watermarked(on_time_events(raw).select("occurred_at"), "occurred_at", EVENT_DELAY_MINUTES)
-        for raw in (impressions, clicks)
-    )
-    return run.upsert_into(clickthrough_per_minute(stack_events(*streams), "occurred_at"), table)
+    timely = on_time_events(stack_events(impressions, clicks))
+    return run.upsert_into(clickthrough_per_minute(timely, "occurred_at"), table)
 
 
 def unique_clicks_table(folder: Folder) -> BatchTable:
-    schema = "click_id string, impression_id string, ad_id string, occurred_at timestamp"
-    return BatchTable(folder, schema)
+    return BatchTable(folder, _CLICK_SCHEMA)
 
 
 def deduplicate_clicks(clicks: DataFrame, table: BatchTable, run: StreamRun) -> StreamingQuery:
     """Append each click when it is first seen. Clicks without an id always pass.
 
-    ``dropDuplicates`` would send every copy of a much resent click to one task. An aggregate
-    merges copies before the shuffle, and a click is new if all batches that saw it are this one.
+    Copies have the same event time, so a batch is held against only the hours that it touches.
     """
-    fields = ("click_id", "impression_id", "ad_id", "occurred_at")
-    timely = on_time_events(clicks).select(*fields)
-    sightings = (
-        watermarked(timely.where(all_present("click_id")), "occurred_at", EVENT_DELAY_MINUTES)
-        .withColumn("batch_at", F.current_timestamp())
-        .groupBy(*fields)
-        .agg((F.min("batch_at") == F.max("batch_at")).alias("is_new"))
-    )
-    kept = sightings.where("is_new").select(*fields).union(timely.where(~all_present("click_id")))
+    hours, schema = Periods("occurred_at", HOUR), f"{_CLICK_SCHEMA}, batch_id bigint"
+    seen = KeyedTable(table.folder / "_seen", schema, _CLICK, periods=hours)
+    has_id = all_present("click_id")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if table.holds(batch_id):
-            # A replayed batch has to be computed all the same, or its state is not committed.
-            batch.write.format("noop").mode("append").save()
-        table.append(batch, batch_id)
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            earlier = seen.read(hours.of(batch)).select(*_CLICK)
+            new = batch.where(has_id).distinct().subtract(earlier)
+            table.append(new.union(batch.where(~has_id)), batch_id)
+        passed = table.read(batch_id).where(has_id)
+        seen.upsert(passed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    return run.with_disk_state().on_updates(kept, append)
+    return run.on_updates(on_time_events(clicks).select(*_CLICK), append_new)

@@ -1,24 +1,30 @@
 """Live jobs over metrics: relaying counter records, and alarm notices."""
 
 import logging
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconlake.folders import Folder
+from beaconlake.functions.times import HOUR, MINUTE, minute_start
 from beaconlake.operators import alarms
-from beaconlake.operators.counters import decode_counters
-from beaconlake.schemas import COUNTER_SCHEMA
+from beaconlake.operators.counters import count_per_minute, decode_counters, encode_counter
+from beaconlake.operators.events import merge_frames, stack_events
+from beaconlake.schemas import COUNTER_SCHEMA, EVENT_KINDS, text_columns
 from beaconlake.session import cached
 from beaconlake.sinks.batches import BatchTable
+from beaconlake.sinks.keyed import KeyedTable, Periods, around
 from beaconlake.streaming.runs import StreamRun
-from beaconlake.streaming.watermarks import ARRIVAL_DELAY_MINUTES, watermarked
 
 _LOG = logging.getLogger(__name__)
 _RECORD = ("delivery_id", "record_no", "record_id")
 _RECORD_SCHEMA = "delivery_id bigint, record_no int, record_id string"
+_SERIES_MINUTE = (*alarms.ALARM_KEYS, "minute_at")
+_SERIES_MINUTE_SCHEMA = f"{text_columns(*alarms.ALARM_KEYS)}, minute_at timestamp"
+_HOURS = Periods("minute_at", HOUR)
 
 
 @dataclass(frozen=True)
@@ -46,6 +52,35 @@ class MetricRelay:
     def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         return run.on_updates(decode_counters(records), self.relay_batch)
 
+    def start_with_counters(
+        self, records: DataFrame, impressions: DataFrame, clicks: DataFrame, run: StreamRun
+    ) -> StreamingQuery:
+        """Relay ``records``, and beside them the counts of two event streams per arrival minute.
+
+        Each batch's counts are a delivery of their own, with a negative number. A minute that is
+        spread over several batches gets several records, which readers add up.
+        """
+
+        def count_and_relay(batch: DataFrame, batch_id: int) -> None:
+            kind = F.col("event_type")
+            counts = merge_frames(
+                count_per_minute(batch.where(kind == counted.name), counted, "arrived_at")
+                for counted in EVENT_KINDS
+            )
+            place = F.row_number().over(Window.partitionBy("delivery_id").orderBy("at", "name"))
+            delivery = counts.withColumn("delivery_id", F.lit(-1 - batch_id)).select(
+                "delivery_id",
+                (place - 1).alias("record_no"),
+                F.concat_ws("/", "name", "at", F.lit(batch_id)).alias("record_id"),
+                encode_counter().alias("payload"),
+            )
+            others = batch.where(kind.isNull()).select(*delivery.columns)
+            with cached(batch):
+                self.relay_batch(decode_counters(others.union(delivery)), batch_id)
+
+        arrivals = stack_events(impressions, clicks).select("event_type", "arrived_at")
+        return run.on_updates(merge_frames([records, arrivals]), count_and_relay)
+
     def relay_batch(self, decoded: DataFrame, batch_id: int) -> None:
         well_formed = F.col("counter").isNotNull()
         with cached(decoded) as batch:
@@ -57,14 +92,85 @@ class MetricRelay:
             self.acknowledged.append(answers.orderBy("delivery_id", "record_no"), batch_id)
         _LOG.info("relayed batch %d; dropped records are in %s", batch_id, self.dropped.folder.path)
 
+    def acknowledgements(self) -> DataFrame:
+        """All acknowledgements so far in delivery order, whichever batch brought their records."""
+        return self.acknowledged.read().orderBy("delivery_id", "record_no")
+
     def outcomes(self) -> DataFrame:
         """Every acknowledgement, with the metric that was published for its record, if any."""
         return self.acknowledged.read().join(self.published.read(), list(_RECORD), "left")
 
 
-def alarm_notices(
-    samples: DataFrame, rule: alarms.AlarmRule, heartbeats: DataFrame | None = None
-) -> DataFrame:
-    """A stream of the minutes in which an alarm fires or clears, each emitted once it is final."""
-    watched = watermarked(rule.watched(samples), "sampled_at", ARRIVAL_DELAY_MINUTES, heartbeats)
-    return alarms.transitions(watched, rule)
+@dataclass(frozen=True)
+class AlarmWatch:
+    """Evaluates a rule on a stream of samples, which may come in any order.
+
+    Samples are added to stored totals per minute, and the hours around them are judged anew. A
+    notice is appended once, when samples have gone ``settle_minutes`` past it; writers flush more
+    often than that. Should a still later sample overturn it, a withdrawal is appended.
+    """
+
+    folder: Folder
+    rule: alarms.AlarmRule
+    settle_minutes: int = 16
+
+    def start(self, samples: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.on_updates(self.rule.watched(samples), self._add_batch)
+
+    def flush(self) -> None:
+        """Give the notices of the latest minutes too, taking the samples so far to be all."""
+        if (latest := self._latest_seconds()) is not None:
+            self._publish({latest // HOUR}, math.inf)
+
+    def notices(self) -> DataFrame:
+        """The minutes in which an alarm fired or cleared, without the withdrawn ones."""
+        return self._notices.read().where(F.col("state").isNotNull())
+
+    @property
+    def _totals(self) -> KeyedTable:
+        schema = f"{_SERIES_MINUTE_SCHEMA}, total double, samples bigint"
+        merge = {"total": F.sum, "samples": F.sum}
+        return KeyedTable(self.folder / "minutes", schema, _SERIES_MINUTE, merge, _HOURS)
+
+    @property
+    def _notices(self) -> KeyedTable:
+        schema = f"{_SERIES_MINUTE_SCHEMA}, state string"
+        return KeyedTable(self.folder / "notices", schema, _SERIES_MINUTE, periods=_HOURS)
+
+    @property
+    def _progress(self) -> KeyedTable:
+        """One row, with the latest minute of the batches whose notices are out."""
+        return KeyedTable(self.folder / "progress", "stream int, seconds bigint", ("stream",))
+
+    def _latest_seconds(self) -> int | None:
+        return self._progress.read().agg(F.max("seconds")).first()[0]
+
+    def _add_batch(self, watched: DataFrame, batch_id: int) -> None:
+        minutes = watched.groupBy(*alarms.ALARM_KEYS, minute_start("sampled_at").alias("minute_at"))
+        sums = F.sum("value").alias("total"), F.count("*").alias("samples")
+        with cached(minutes.agg(*sums)) as totals:
+            self._totals.upsert(totals, batch_id)
+            per_hour = totals.groupBy(_HOURS.number()).agg(F.unix_seconds(F.max("minute_at")))
+            reached = [seconds for _, seconds in per_hour.collect()]
+        if (earlier := self._latest_seconds()) is not None:
+            reached.append(earlier)
+        if reached:
+            settled = max(reached) - self.settle_minutes * MINUTE
+            self._publish({seconds // HOUR for seconds in reached}, settled)
+            progress = self.folder.spark.sql("SELECT 0 AS stream, ? AS seconds", [max(reached)])
+            self._progress.upsert(progress)
+
+    def _publish(self, touched: set[int], until_seconds: float) -> None:
+        """Append what has changed in the notices that samples of the ``touched`` hours bear on."""
+        reach = math.ceil(max(self.rule.minutes, self.settle_minutes) * MINUTE / HOUR)
+        hours = around(touched, reach, reach)
+        averages = self._totals.read(around(hours, reach, 0)).select(
+            *alarms.ALARM_KEYS,
+            F.col("minute_at").alias("sampled_at"),
+            (F.col("total") / F.col("samples")).alias("value"),
+        )
+        due = alarms.transitions(averages, self.rule).where(_HOURS.among(hours))
+        given = self._notices.read(hours).withColumnRenamed("state", "given")
+        compared = due.join(given, list(_SERIES_MINUTE), "full")
+        changed = compared.where(~F.col("state").eqNullSafe(F.col("given")))
+        self._notices.upsert(changed.where(F.unix_seconds("minute_at") <= until_seconds))

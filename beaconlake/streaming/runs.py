@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,15 +12,6 @@ from beaconlake.folders import Folder
 from beaconlake.session import default_settings
 from beaconlake.sinks.keyed import KeyedTable
 
-# State lives on the executors' disks rather than their heaps, and only its changes are uploaded.
-_DISK_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -31,11 +22,6 @@ class StreamRun:
 
     checkpoint: Folder
     interval_seconds: int | None = None
-    disk_state: bool = False
-
-    def with_disk_state(self) -> StreamRun:
-        """The run of a query whose state grows with the traffic, and so may not fit the heap."""
-        return replace(self, disk_state=True)
 
     def append_to(self, rows: DataFrame, folder: Folder) -> StreamingQuery:
         """Append final rows to a Parquet table, each exactly once."""
@@ -63,7 +49,7 @@ class StreamRun:
             writer = writer.trigger(processingTime=f"{self.interval_seconds} seconds")
         # Adaptive execution doesn't resize stateful stages, so size them to the cluster.
         width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, width | (_DISK_STATE_SETTINGS if self.disk_state else {})):
+        with default_settings(spark, width):
             return writer.option("checkpointLocation", self.checkpoint.path).start()
 
 

@@ -9,12 +9,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.folders import Folder, scratch_folder
-from beaconlake.functions.times import with_utc_times
 from beaconlake.schemas import LAKE_SCHEMAS, TRAFFIC_KEYS, TRAFFIC_SCHEMA
 from beaconlake.session import prepare
 from beaconlake.sinks import catalog
-from beaconlake.sinks.keyed import KeyedTable
-from beaconlake.sinks.lake import LakeTable
+from beaconlake.sinks.keyed import KeyedTable, Periods
+from beaconlake.sinks.lake import LakeTable, with_exact_times
 
 
 @dataclass(frozen=True)
@@ -52,11 +51,11 @@ class Workspace:
 
     def table(self, name: str) -> DataFrame:
         """A table of this workspace's database, as the catalog shows it."""
-        return with_utc_times(self.spark.table(self.table_name(name)))
+        return with_exact_times(self.spark.table(self.table_name(name)))
 
     def lake(self, name: str, like: str | None = None) -> LakeTable:
         """The lake table ``impressions``, ``clicks`` or ``advertising``, or one ``like`` them."""
-        return LakeTable.for_rows(self.root / "lake" / name, LAKE_SCHEMAS[like or name])
+        return LakeTable(self.root / "lake" / name, LAKE_SCHEMAS[like or name])
 
     def register_lake(self, name: str, like: str | None = None) -> None:
         """Bring a lake table's catalog entry up to date."""
@@ -64,7 +63,8 @@ class Workspace:
 
     def traffic(self) -> KeyedTable:
         """The daily traffic per ad that customers are served from."""
-        return KeyedTable(self.output("ad_traffic"), TRAFFIC_SCHEMA, TRAFFIC_KEYS)
+        folder = self.output("ad_traffic")
+        return KeyedTable(folder, TRAFFIC_SCHEMA, TRAFFIC_KEYS, periods=Periods("day"))
 
     def output(self, name: str) -> Folder:
         return self.root / "tables" / name

@@ -1,6 +1,7 @@
 """Small input tables. All ids, times and requests are made up for the tests."""
 
 import json
+import os
 import uuid
 from datetime import datetime, timedelta
 from itertools import count
@@ -36,6 +37,13 @@ class InputTables:
         pq.write_table(pa.Table.from_pylist(list(rows), schema), unfinished)
         unfinished.rename(table / f"part-{next(self._file_numbers)}.parquet")
 
+    def make_unreadable(self, name):
+        """Corrupt a table's files on purpose, keeping their sizes and times."""
+        for file in (self._folder / f"{name}.parquet").iterdir():
+            before = file.stat()
+            file.write_bytes(bytes(before.st_size))
+            os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
 
 def at(time, **shift):
     """A time written in full, or a time of day on 2019-06-06, moved by ``shift``."""

@@ -12,7 +12,7 @@ from beaconlake.plans import capture, streams
 from beaconlake.schemas import CLICKS, IMPRESSIONS
 from beaconlake.sinks.batches import latest_edition
 from beaconlake.streaming import capture as landing
-from beaconlake.streaming.replay import stream_table
+from beaconlake.streaming.feeds import stream_table
 from beaconlake.streaming.runs import StreamRun
 from tests.comparison import assert_same_rows
 from tests.inputs import at, beacon, item, uuid_of

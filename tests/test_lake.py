@@ -96,8 +96,8 @@ def test_raw_lines_are_typed_or_quarantined(spark, tables, workspace):
             ("impressions", None, None, None, None, 2019, 6),
         ],
     )
-    bad = etl.bad_lines(workspace, IMPRESSIONS).read().select("line")
-    assert_same_rows(bad, [(line,) for line in lines[3:]])
+    bad = etl.bad_lines(workspace, IMPRESSIONS).read()
+    assert_same_rows(bad, [(f"data/raw/ad/{HOUR}/_odd name", line) for line in lines[3:]])
 
 
 def test_a_late_file_in_an_old_folder_is_loaded(spark, tables):

@@ -14,7 +14,6 @@ from tests.odd_rows import add_arrivals_before_1970, add_odd_rows
 
 PLANS = all_plans()
 ALWAYS_REPORTED = {"daily_batch_run": 10, "incremental_file_etl": 6}
-BEHIND_EVERY_WATERMARK = pytest.mark.xfail(strict=True, reason="Spark's watermarks start at 1970")
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +38,11 @@ def test_plan_matches_its_statement(spark, odd_data, name):
         "metric_reporting_gaps",
         "realtime_clickthrough",
         "stream_click_attribution",
-        pytest.param("stream_alarm_transitions", marks=BEHIND_EVERY_WATERMARK),
-        pytest.param("stream_deduplicate_clicks", marks=BEHIND_EVERY_WATERMARK),
-        pytest.param("stream_event_time_clickthrough", marks=BEHIND_EVERY_WATERMARK),
+        "stream_alarm_transitions",
+        "stream_deduplicate_clicks",
+        "stream_event_time_clickthrough",
+        "stream_trending_ads",
+        "stream_counters_to_dashboard",
     ],
 )
 def test_arrivals_before_1970(spark, tables, name):

@@ -7,7 +7,9 @@ import pytest
 from beaconlake.operators.load_paths import EXTERNAL, SUBJECTS
 from beaconlake.operators.periods import RunDays
 from beaconlake.operators.serving import ad_days
+from beaconlake.operators.skew import HOT_ROWS_SETTING
 from beaconlake.plans import capture, lake, monitoring, serving, traffic
+from beaconlake.schemas import KIND_NAMED
 from tests.comparison import physical_plan
 
 
@@ -38,8 +40,12 @@ def test_the_last_hour_reads_only_recent_arrival_times(spark, small_data):
     assert plan.count("GreaterThanOrEqual(arrived_at") == 2
 
 
-def test_tables_distributed_alike_are_joined_in_place(spark, small_data):
-    assert "Exchange" not in physical_plan(lake.distribute_by_ad(spark, small_data))
+def test_tables_distributed_alike_are_joined_in_place(spark, small_data, workspace, configure):
+    configure(HOT_ROWS_SETTING, 5)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lake.distribute_by_ad(spark, small_data, workspace=workspace.root.path)
+    views, clicks = (workspace.table(f"{n}_by_ad_edition_000000") for n in KIND_NAMED)
+    assert "Exchange" not in physical_plan(views.join(clicks, "ad_id").groupBy("ad_id").count())
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, small_data):

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from beaconlake.folders import SHARED_FOLDER_SETTING, Folder, materialize
 from beaconlake.sinks.batches import BatchTable, write_edition
-from beaconlake.sinks.keyed import KeyedTable
+from beaconlake.sinks.buckets import bucket_count
+from beaconlake.sinks.keyed import KeyedTable, Periods
 from tests.comparison import assert_same_rows
 
 SCHEMA = "key string, value bigint"
@@ -33,6 +34,22 @@ def test_a_replayed_batch_is_not_added_again_even_after_compaction(folder, rows)
     assert len(table.superseded()) == 3
 
 
+def test_compaction_rewrites_only_the_days_that_changed(spark, folder):
+    table = KeyedTable(folder, SCHEMA, ("key",), periods=Periods("key"), compact_after=0)
+    days = [f"1970-01-0{day}" for day in (2, 3, 4)]
+    table.create_if_absent(spark.createDataFrame([(key, 0) for key in (*days, "no day")], SCHEMA))
+    for value, day in enumerate([days[0], days[1], days[0]], start=1):
+        table.upsert(spark.createDataFrame([(day, value)], SCHEMA))
+        assert spark.read.parquet(folder.glob("v*", last=1)[0].path).count() == 1
+    assert_same_rows(table.read(), [*zip(days, (3, 2, 0)), ("no day", 0)])
+    assert_same_rows(table.read({2, 3}), [(days[1], 2), (days[2], 0)])
+    assert len(table.superseded()) == 4
+
+
+def test_bucket_counts_follow_the_data(spark):
+    assert [bucket_count(spark, size) for size in (0, 3 * 2**30, 2**40)] == [4, 8, 2048]
+
+
 def test_a_broken_upsert_leaves_the_table_as_it_was(folder, rows, fail_once):
     table = KeyedTable(folder, SCHEMA, ("key",))
     table.create_if_absent(rows(a=1))

@@ -7,14 +7,16 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from beaconlake.operators.alarms import DELIVERY_ALARMS
 from beaconlake.operators.skew import HOT_ROWS_SETTING
 from beaconlake.plans import sql, streams
 from beaconlake.sinks.batches import BatchTable
 from beaconlake.sinks.keyed import KeyedTable
 from beaconlake.sizing import estimated_bytes
 from beaconlake.sources.tables import read_table
-from beaconlake.streaming import replay
+from beaconlake.streaming import feeds
 from beaconlake.streaming.attribution import ClickAttribution
+from beaconlake.streaming.monitoring import AlarmWatch, MetricRelay
 from beaconlake.streaming.runs import StreamRun, drain
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.inputs import InputTables, at, beacon, event, item, sample
@@ -54,18 +56,20 @@ def busy_hours(tmp_path_factory):
         ("stream_ad_traffic_upsert", ["raw_clicks"], (KeyedTable, "upsert")),
         ("stream_intake_metrics", ["beacon_requests"], (KeyedTable, "upsert")),
         ("relay_metrics", ["metric_records"], (BatchTable, "append")),
+        ("stream_counters_to_dashboard", ["raw_clicks"], (MetricRelay, "relay_batch")),
+        ("stream_click_attribution", ["raw_clicks"], (KeyedTable, "upsert")),
         ("stream_trending_ads", ["raw_clicks"], (KeyedTable, "upsert")),
         ("stream_event_time_clickthrough", EVENTS, (KeyedTable, "upsert")),
         ("stream_deduplicate_clicks", ["raw_clicks"], (BatchTable, "append")),
         ("stream_click_attribution", EVENTS, (ClickAttribution, "_pair_batch")),
-        ("stream_alarm_transitions", ["service_metrics"], (replay, "drain")),
+        ("stream_alarm_transitions", ["service_metrics"], (AlarmWatch, "_publish")),
     ],
 )
 def test_cut_stopped_and_restarted(
     spark, busy_hours, workspace, configure, fail_once, name, inputs, failing
 ):
     size = sum(estimated_bytes(read_table(spark, busy_hours, table)) for table in inputs)
-    configure(replay.BATCH_BYTES_SETTING, int(size / 2.5))
+    configure(feeds.BATCH_BYTES_SETTING, int(size / 2.5))
     fail_once(*failing, call_no=2, after=True)
     with pytest.raises((StreamingQueryException, OSError), match="the machine was lost"):
         getattr(streams, name)(spark, busy_hours, workspace=workspace.root.path)
@@ -79,23 +83,76 @@ def test_attribution_with_hot_keys_on_both_sides(spark, busy_hours, configure):
     assert_matches_sql(pairs, sql.statement("stream_click_attribution"), busy_hours)
 
 
-def test_pairs_come_at_once_and_unclicked_impressions_when_both_streams_have_passed(
-    spark, tables, folder
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_trending_ads",
+        "stream_event_time_clickthrough",
+        "stream_deduplicate_clicks",
+        "stream_click_attribution",
+        "stream_alarm_transitions",
+    ],
+)
+def test_a_file_at_a_time_in_any_order_and_over_two_runs(
+    spark, tables, workspace, configure, monkeypatch, name
 ):
+    configure(feeds.BATCH_BYTES_SETTING, 1)
+    upsert = KeyedTable.upsert
+
+    def upsert_and_compact(table, rows, batch=None):
+        upsert(table, rows, batch)
+        if batch == 2:
+            table.compact()
+
+    monkeypatch.setattr(KeyedTable, "upsert", upsert_and_compact)
+    for starts in (["2031-01-01 00:00", "11:00"], ["10:58", "1971-01-01 00:00"]):
+        for start in starts:
+            times = [at(start, minutes=minutes) for minutes in range(3)]
+            tables.add("raw_impressions", *(event(id, "a", times[0]) for id in "iij"))
+            tables.add("raw_clicks", *(event("i", "a", when) for when in times))
+            tables.add("service_metrics", *(sample(when, 9000) for when in times))
+        result = getattr(streams, name)(spark, tables.path, workspace=workspace.root.path)
+        assert_matches_sql(result, sql.statement(name), tables.path)
+
+
+def test_an_impression_is_unclicked_until_its_click_comes(spark, tables, folder):
     attribution = ClickAttribution(folder)
 
     def after(table, *events):
         tables.add(table, *events)
-        both = (replay.stream_table(spark, tables.path, name) for name in EVENTS)
+        both = (feeds.stream_table(spark, tables.path, name) for name in EVENTS)
         drain(attribution.start(*both, StreamRun(folder / "progress")))
-        return attribution.pairs.read().select("impression_id", "click_at")
+        return attribution.rows().select("impression_id", "click_at")
+
+    views = event("clicked", "a", at("10:45")), event("ignored", "a", at("10:45"))
+    assert_same_rows(after("raw_impressions", *views), [("clicked", None), ("ignored", None)])
+    rows = after("raw_clicks", event("clicked", "a", at("11:15"), at("12:15")))
+    assert_same_rows(rows, [("clicked", at("11:15")), ("ignored", None)])
+
 
-    views = event("clicked", "a", at("10:00")), event("ignored", "a", at("10:00"))
-    assert_same_rows(after("raw_impressions", *views, event("later", "a", at("20:00"))), [])
-    pair = ("clicked", at("10:30"))
-    assert_same_rows(after("raw_clicks", event("clicked", "a", at("10:30"), at("11:30"))), [pair])
-    unclicked = ("ignored", None)
-    assert_same_rows(after("raw_clicks", event("other", "a", at("12:00"))), [pair, unclicked])
+def test_notices_wait_for_their_minutes_and_late_samples_withdraw_them(spark, tables, folder):
+    watch = AlarmWatch(folder, DELIVERY_ALARMS)
+
+    def after(*samples):
+        tables.add("service_metrics", *samples)
+        stream = feeds.stream_table(spark, tables.path, "service_metrics")
+        drain(watch.start(stream, StreamRun(folder / "checkpoint")))
+        return watch.notices().select("minute_at", "state")
+
+    assert_same_rows(after(*(sample(at(f"10:5{minute}"), 5000) for minute in (6, 7, 8))), [])
+    assert_same_rows(after(sample(at("20:00"), 0)), [(at("10:58"), "ALARM"), (at("11:01"), "OK")])
+    assert_same_rows(after(sample(at("10:57"), 0)), [])
+
+
+def test_records_are_acknowledged_in_delivery_order_across_batches(spark, tables, folder):
+    relay = MetricRelay(folder)
+    for places in ([(2, 1), (3, 0)], [(2, 0), (1, 0)]):
+        records = ({"delivery_id": d, "record_no": n, "record_id": "r"} for d, n in places)
+        tables.add("metric_records", *records)
+        stream = feeds.stream_table(spark, tables.path, "metric_records")
+        drain(relay.start(stream, StreamRun(folder / "progress")))
+    acknowledged = [row[:2] for row in relay.acknowledgements().collect()]
+    assert acknowledged == [(1, 0), (2, 0), (2, 1), (3, 0)]
 
 
 def test_with_an_interval_a_plan_follows_its_tables_until_it_is_stopped(spark, tables, workspace):
@@ -114,13 +171,6 @@ def test_with_an_interval_a_plan_follows_its_tables_until_it_is_stopped(spark, t
     assert_same_rows(ranking.result().select("ad_id", "clicks"), [("overtaker", 2)] * 4)
 
 
-def test_a_replay_that_has_ended_refuses_new_rows(spark, tables, workspace):
-    streams.stream_click_attribution(spark, tables.path, workspace=workspace.root.path)
-    tables.add("raw_clicks", event("i", "a", at("10:00")))
-    with pytest.raises(ValueError, match="was begun with"):
-        streams.stream_click_attribution(spark, tables.path, workspace=workspace.root.path)
-
-
 def test_untimely_clicks_are_set_aside_with_a_reason(spark, tables, workspace):
     arrivals = {"early": "09:54:59", "earliest": "09:55", "latest": "11:00", "late": "11:00:01"}
     clicks = [event(name, "a", at("10:00"), at(arrived)) for name, arrived in arrivals.items()]
