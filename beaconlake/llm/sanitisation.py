@@ -120,19 +120,28 @@ def _risky_terms(texts: DataFrame, bearers: DataFrame, policy: DisclosurePolicy)
 
 
 def _meetings(bearers: DataFrame, min_texts: int) -> DataFrame:
-    """Each term of a text with each of its entities that occur in ``min_texts`` texts or more."""
+    """Each term of a text with each of its entities that occur in ``min_texts`` texts or more.
+
+    Entities that occur in the very same texts have the same statistics, and are taken as one. A
+    mirrored list of addresses therefore doesn't multiply its terms by its length.
+    """
     each_entity = F.explode(F.array_distinct("identifiers.entity")).alias("entity")
     mentions = bearers.select("key", "copies", each_entity)
     recurring = store(
         mentions.groupBy("entity")
-        .agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("texts"))
+        .agg(
+            F.sum("copies").alias("entity_docs"),
+            F.count("*").alias("texts"),
+            F.bit_xor(F.xxhash64("key")).alias("roster"),
+        )
         .where(F.col("texts") >= min_texts)
     )
+    entity = F.struct(F.col("roster").alias("entity"), "entity_docs")
     per_text = store(
         look_up(mentions, recurring, ["entity"])
         .where(F.col("texts").isNotNull())
         .groupBy("key")
-        .agg(F.collect_list(F.struct("entity", "entity_docs")).alias("entities"))
+        .agg(F.collect_set(entity).alias("entities"))
     )
     with_terms = bearers.join(per_text, "key").select("key", "copies", "entities", _each_term())
     return with_terms.select("key", "copies", "term", F.inline("entities"))

@@ -41,8 +41,8 @@ def tfidf_vectors(
 ) -> DataFrame:
     """Rows of ``VECTOR_SCHEMA`` for the ``wanted`` ids among ``texts(doc_id, key, text)``.
 
-    A shingle is ``width`` consecutive words, or all the words of a shorter text. It weighs its
-    count in the text times its IDF, ``1 + ln((1 + documents) / (1 + documents that hold it))``,
+    A shingle is ``width`` consecutive words, or all the words of a shorter text. It weighs
+    ``1 + ln(count)`` times its IDF, ``1 + ln((1 + documents) / (1 + documents that hold it))``,
     taken as a share of the text's mean IDF and clipped at 1. Boilerplate thus counts for less,
     but the few new shingles of an edit don't outweigh a text that thousands have copied.
 
@@ -129,9 +129,10 @@ class _Postings:
     ) -> pa.Table:
         """``idf`` and ``recurs``, whether another document holds it, are given for each key."""
         idf, recurs = idf[self.ranks], recurs[self.ranks]
-        lengths = self._per_document(self.counts)
-        mean_idf = self._per_document(self.counts * idf) / np.maximum(lengths, 1)
-        weights = self.counts * np.minimum(idf / mean_idf[self.owners], 1)
+        tf = 1 + np.log(self.counts)
+        lengths = self._per_document(tf)
+        mean_idf = self._per_document(tf * idf) / np.maximum(lengths, 1)
+        weights = tf * np.minimum(idf / mean_idf[self.owners], 1)
         private = self._per_document(weights * ~recurs)
         unshared = private / np.where(lengths > 0, self._per_document(weights), 1)
         kept = np.isin(self.doc_ids, wanted) & (lengths > 0) & (unshared <= 1 - min_shared + 1e-9)

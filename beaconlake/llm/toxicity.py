@@ -46,9 +46,9 @@ class Training:
     max_labelled: int = 100_000
     max_unlabelled: int = 40_000
     max_features: int = 10_000
-    min_positives: int = 3
+    min_positives: int = 2
     min_evidence: float = 10.0
-    min_precision: float = 0.5
+    min_precision: float = 0.25
     steps: int = 500
     learning_rate: float = 0.1
     penalty: float = 0.01

@@ -109,6 +109,15 @@ def test_terms_are_removed_or_generalised_by_what_they_disclose(spark):
     assert result.columns == docs.columns and corpus.keeps_clashing_columns(result)
 
 
+def test_a_mirrored_list_of_addresses_is_not_multiplied_out(spark):
+    names = corpus.prose(0, 20_000)
+    members = " ".join(f"{name} m{at}@post.example" for at, name in enumerate(names))
+    texts = [f"mirror {at} {members}" for at in range(3)] + ["mirror 0 1 2"] * 100
+    assert by_id(sanitise(documents(spark, texts)), "text")[0] == "mirror 0" + 20_000 * (
+        " [REDACTED] [EMAIL]"
+    )
+
+
 def test_a_hot_entity_and_a_hot_text_without_broadcasts(spark, nothing_is_small):
     texts = letters_about_one_person() + ["Copied from Zabrze by desk@post.example"] * 80
     texts += [f"{corpus.text(seed % 7, 2)} desk@post.example {seed}" for seed in range(30)]

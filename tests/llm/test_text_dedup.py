@@ -26,8 +26,9 @@ def plain_classes(texts):
 
     def weigh(bag):
         idf = {key: 1 + math.log((1 + len(texts)) / (1 + len(holders[key]))) for key in bag}
-        mean = sum(count * idf[key] for key, count in bag.items()) / max(bag.total(), 1)
-        return Counter({key: count * min(idf[key] / mean, 1) for key, count in bag.items()})
+        tf = {key: 1 + math.log(count) for key, count in bag.items()}
+        mean = sum(tf[key] * idf[key] for key in bag) / max(sum(tf.values()), 1)
+        return Counter({key: tf[key] * min(idf[key] / mean, 1) for key in bag})
 
     vectors = list(map(weigh, bags))
     totals = [vector.total() for vector in vectors]
@@ -89,6 +90,12 @@ def test_boilerplate_counts_for_less_than_content(spark):
     assert found == {at: at for at in range(len(texts))} | {1: 0}
 
 
+def test_a_much_repeated_line_neither_joins_nor_parts_texts(spark):
+    line, body = corpus.text("line", 6) + "\n", corpus.text("body", 400)
+    texts = [line * 900 + body, line * 300 + body, line * 900 + corpus.text("other", 400)]
+    assert by_id(duplicate_classes(documents(spark, texts)), "class_id") == {0: 0, 1: 0, 2: 2}
+
+
 def test_odd_rows(spark):
     long = prose("long", 120_000)
     rows = [(1, None), (2, ""), (3, "?!"), (4, "?!"), (5, "...")]
