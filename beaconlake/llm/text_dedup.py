@@ -28,6 +28,8 @@ from beaconlake.operators.skew import lookup_join
 
 # Weights are single precision, and a similarity that is exactly at the threshold must pass.
 _ROUNDING = 1e-6
+# A tile's work grows with its number of texts too, so a short one takes up this much of a block.
+_LEAST_SHINGLES = 500
 
 
 @dataclass(frozen=True)
@@ -154,7 +156,8 @@ def _straggler_links(members: DataFrame, vectors: DataFrame, likeness: Likeness)
         return _link_tile(tile, likeness.min_similarity - _ROUNDING)
 
     classes = members.groupBy("bucket", "class_id").agg(
-        F.sum("shingles").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
+        F.sum(F.greatest("shingles", F.lit(_LEAST_SHINGLES))).alias("size"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
     )
     buckets = classes.groupBy("bucket").agg(
         F.max_by("class_id", F.struct("size", "class_id")).alias("largest"),
@@ -176,7 +179,8 @@ def _straggler_links(members: DataFrame, vectors: DataFrame, likeness: Likeness)
         .withColumn("tile", F.xxhash64("bucket", F.sort_array(F.array("block", "facing"))))
         .select("tile", "doc_id", "class_id", "straggles")
     )
-    loaded = seats.join(vectors.drop("unshared"), "doc_id")
+    # Tiles differ much in size, and ranges even that out where hashing would pile them up.
+    loaded = seats.join(vectors.drop("unshared"), "doc_id").repartitionByRange("tile")
     return loaded.groupBy("tile").applyInArrow(link_tile, LINK_SCHEMA)
 
 
