@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 import beaconlake
@@ -60,10 +61,12 @@ def places_in(sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
 
 
-def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut consecutive items into slices of size ``limit`` at most; a larger one stands alone."""
-    bounds, start = bounds_of(sizes), 0
-    while start < len(sizes):
+def portions(texts: pa.Array | pa.ChunkedArray, limit: int) -> Iterator[slice]:
+    """Cut texts into slices of at most ``limit`` bytes; a longer text stands alone."""
+    # Workers are reused, and Arrow's allocator would keep what an earlier job has freed.
+    pa.default_memory_pool().release_unused()
+    bounds, start = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1), 0
+    while start < len(texts):
         end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
         yield slice(start, end)
         start = end

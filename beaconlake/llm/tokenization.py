@@ -46,7 +46,7 @@ def tokenize(
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in portions(pc.binary_length(batch["text"]).to_numpy(), _PORTION_BYTES):
+            for portion in portions(batch["text"], _PORTION_BYTES):
                 ended = [ids + ending for ids in encoder.value.encode(batch["text"][portion])]
                 yield _cut(batch["doc_id"][portion], ended, piece_tokens)
 

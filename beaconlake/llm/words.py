@@ -11,7 +11,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,8 +66,7 @@ class Words:
     @classmethod
     def in_portions(cls, texts: pa.Array | pa.ChunkedArray) -> Iterator[Words]:
         """The words of a few whole texts at a time, in order."""
-        sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-        for portion in portions(sizes, _PORTION_BYTES):
+        for portion in portions(texts, _PORTION_BYTES):
             yield cls(texts[portion])
 
     @cached_property
