@@ -16,6 +16,7 @@ from beaconlake.llm.tasks import from_lists, owners_of, places_in, to_lists
 
 _SUM_SCHEMA = "cell bigint, vector array<double>"
 _PRODUCTS_AT_ONCE = 1 << 21
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,14 @@ class Clustering:
 
 @dataclass(frozen=True)
 class Cells:
-    """Unit centroids, and the distance from a cell's border within which a vector visits it."""
+    """Unit centroids, and the distance from a cell's border within which a vector visits it.
+
+    A cell's core is within half the linking angle of its centroid, so all of it is linked.
+    """
 
     centroids: np.ndarray
     margin: float
+    core_cosine: float
 
     @classmethod
     def fit(cls, vectors: DataFrame, min_cosine: float, options: Clustering) -> Cells:
@@ -51,26 +56,32 @@ class Cells:
         firsts = sample.orderBy("draw").limit(wanted).toArrow()
         centroids = unit_rows(firsts["vector"], width)
         for _ in range(options.iterations):
-            centroids = _recentre(sample, centroids)
+            centroids = _without_twins(_recentre(sample, centroids), min_cosine)
         # Of two linked vectors in different cells, one is within half their distance of the border.
         # Only the part of that distance which crosses the border counts, and that part is small if
         # the vectors vary in many directions.
         crossing = min(1.0, options.deviations / math.sqrt(_effective_width(centroids)))
-        return cls(centroids, crossing * math.sqrt(2 - 2 * min_cosine) / 2 + 1e-9)
+        margin = crossing * math.sqrt(2 - 2 * min_cosine) / 2
+        return cls(centroids, margin + _ROUNDING, math.sqrt((1 + min_cosine) / 2) + _ROUNDING)
 
     def visits(self, vectors: pa.Array) -> pa.StructArray:
-        """For each vector its ``home`` cell and the ``cells`` that it is compared in, home too."""
-        homes, cells, counts = [], [], []
+        """For each vector its ``home`` cell, whether it is in its ``core``, and the ``cells`` that
+        it is compared in, home too.
+        """
+        homes, closeness, cells, counts = [], [], [], []
         for _, scores in _scores(vectors, self.centroids):
             home = scores.argmax(axis=1)
             apart = np.sqrt(np.maximum(2 - 2 * self.centroids[home] @ self.centroids.T, 0))
             near = scores.max(axis=1, keepdims=True) - scores <= self.margin * apart + 1e-12
             homes.append(home)
+            closeness.append(scores.max(axis=1))
             cells.append(np.nonzero(near)[1])
             counts.append(near.sum(axis=1))
         listed = to_lists(np.concatenate(cells).astype(np.int32), np.concatenate(counts))
         home = pa.array(np.concatenate(homes), pa.int32())
-        return pa.StructArray.from_arrays([home, listed], ["home", "cells"])
+        usual_width = vectors.value_lengths().to_numpy() == self.centroids.shape[1]
+        core = pa.array(usual_width & (np.concatenate(closeness) >= self.core_cosine))
+        return pa.StructArray.from_arrays([home, core, listed], ["home", "core", "cells"])
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -121,6 +132,19 @@ def _recentre(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return moved[moved.any(axis=1)] if moved.any() else np.eye(1, width)
 
 
+def _without_twins(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Drop each centroid that is linked to an earlier one.
+
+    A crowd of near copies would otherwise get many cells, and every member would visit them all.
+    """
+    step = max(1, _PRODUCTS_AT_ONCE // len(centroids))
+    twins = [
+        np.tril(centroids[at : at + step] @ centroids[: at + step].T >= min_cosine, at - 1).any(1)
+        for at in range(0, len(centroids), step)
+    ]
+    return centroids[~np.concatenate(twins)]
+
+
 def _effective_width(points: np.ndarray) -> float:
     """In how many directions points vary: the participation ratio of their covariance.
 

@@ -3,7 +3,8 @@
 Equal vectors are collapsed, the rest are assigned to k-means cells, and cosines are taken as matrix
 products within a cell. A vector near a border also visits the cell beyond it, so that a border does
 not hide its partners. A crowded cell is cut into blocks, and each pair of blocks is a tile for a
-task of its own. Tiles return counts and spanning links, never all their pairs.
+task of its own. Tiles return counts and spanning links, never all their pairs. A crowd of near
+copies draws a centroid into its middle; its links are then known without comparing it with itself.
 """
 
 from functools import partial
@@ -89,32 +90,60 @@ def _identity(vector: Column) -> Column:
 def _compare(
     distinct: DataFrame, min_cosine: float, clustering: Clustering, block_rows: int
 ) -> DataFrame:
-    """What the tiles find, stored: for each linked node its partners there, and a spanning link."""
+    """For each tile or core in which a node has links: how many, and a spanning link. Stored."""
     spark = distinct.sparkSession
     if distinct.isEmpty():
         return no_rows(spark, _TILE_RESULT)
     cells = spark.sparkContext.broadcast(Cells.fit(distinct, min_cosine, clustering))
 
-    @F.arrow_udf("struct<home: int, cells: array<int>>")
+    @F.arrow_udf("struct<home: int, core: boolean, cells: array<int>>")
     def visit_cells(vectors: pa.Array) -> pa.Array:
         return cells.value.visits(vectors)
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, min_cosine)
 
-    placed = distinct.select("node", "copies", "vector", visit_cells("vector").alias("visits"))
-    members = store(placed.select("node", "copies", "vector", "visits.*")).withColumns(
-        {"cell": F.explode("cells"), "width": F.size("vector")}
+    visiting = distinct.select("node", "copies", "vector", visit_cells("vector").alias("visits"))
+    placed = store(visiting.select("node", "copies", "vector", "visits.*"))
+    tiles = _tiled(placed, block_rows).groupBy("cell", "width", "low", "high")
+    return store(tiles.applyInArrow(compare_tile, _TILE_RESULT).union(_core_links(placed)))
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    members = placed.where("core").select("home", "node", "copies")
+    cores = members.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("all"))
+    known = look_up(members, store(cores), ["home"])
+    return known.select("node", "root", (F.col("all") - F.col("copies")).alias("partners"))
+
+
+def _tiled(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector once for every tile that it is in, with its ``block`` there.
+
+    A cell has blocks for its ordinary vectors, then for its core, then for visitors. Every two
+    blocks are a tile, unless both are of the core or both are of visitors.
+    """
+    role, ends = F.col("role"), F.col("ends")
+    members = placed.withColumn("cell", F.explode("cells")).withColumn(
+        "role", F.when(F.col("cell") != F.col("home"), 2).otherwise(F.col("core").cast("int"))
+    )
+    ordinary, core, visitors = (F.ceil(F.count_if(role == kind) / block_rows) for kind in range(3))
+    bounds = F.array(F.lit(0), ordinary, ordinary + core, ordinary + core + visitors)
+    first, end = ends[role], ends[role + 1]
+    faced = F.when(role == 0, _numbers(ends[0], ends[3])).otherwise(
+        F.concat(_numbers(ends[0], first), _numbers(end, ends[3]))
     )
-    blocks = store(members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
-    tiled = (
-        look_up(members, blocks, ["cell"])
-        .withColumn("block", F.pmod(F.xxhash64("node", "cell"), F.col("blocks")))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return (
+        look_up(members, store(members.groupBy("cell").agg(bounds.alias("ends"))), ["cell"])
+        .withColumn("block", first + F.pmod(F.xxhash64("node", "cell"), end - first))
+        .withColumn("facing", F.explode(faced))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        .withColumn("width", F.size("vector"))
+        .drop("core", "role", "ends", "facing")
     )
-    tiles = tiled.groupBy("cell", "width", "low", "high")
-    return store(tiles.applyInArrow(compare_tile, _TILE_RESULT))
+
+
+def _numbers(start: Column, end: Column) -> Column:
+    return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
 
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:

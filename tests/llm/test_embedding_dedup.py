@@ -1,8 +1,10 @@
 import math
+from collections import Counter
 
 import duckdb
 import numpy as np
 
+from beaconlake.llm import embedding_dedup
 from beaconlake.llm.cells import Clustering
 from beaconlake.llm.embedding_dedup import embedding_groups
 from beaconlake.llm.queries import embedding_duplicates
@@ -25,7 +27,8 @@ def test_tiles_count_every_link_once_even_in_a_crowded_cell(spark):
     chance = np.random.default_rng(0)
     scattered = chance.normal(size=(700, 6))
     crowd = scattered[0] + 0.25 * chance.normal(size=(350, 6))
-    vectors = np.concatenate([scattered, crowd, scattered[:50], scattered[[3] * 40]])
+    tight = scattered[1] + 0.08 * chance.normal(size=(400, 6))
+    vectors = np.concatenate([scattered, crowd, tight, scattered[:50], scattered[[3] * 40]])
     linked = unit(vectors) @ unit(vectors).T >= 0.95
     roots = corpus.plain_components(range(len(vectors)), np.argwhere(linked).tolist())
     exact = Clustering(deviations=math.inf)
@@ -34,6 +37,23 @@ def test_tiles_count_every_link_once_even_in_a_crowded_cell(spark):
     assert sorted(found) == expected
 
 
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    chance, tiled, seats = np.random.default_rng(2), embedding_dedup._tiled, []
+    crowd = chance.normal(size=64) + 0.01 * chance.normal(size=(10_000, 64))
+
+    def counting(*arguments):
+        rows = tiled(*arguments)
+        seats.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(embedding_dedup, "_tiled", counting)
+    vectors = table(spark, np.concatenate([crowd, chance.normal(size=(2000, 64))]))
+    found = Counter(row[1:3] for row in embedding_groups(vectors, block_rows=200).collect())
+    assert found[9999, 0] == 10_000 and len(found) == 2001
+    # Tiles within the crowd would seat each of its members fifty times.
+    assert seats[0] < 250_000
+
+
 def test_recall_of_pairs_just_above_the_threshold(spark):
     chance = np.random.default_rng(1)
     originals, noise = unit(chance.normal(size=(6000, 64))), chance.normal(size=(6000, 64))
