@@ -67,6 +67,7 @@ class WarehouseLoad:
             self.stage(source, days)
             self.copy(days)
         else:
+            self.table.create_if_absent(self.schema, source)
             self._insert(self._selected(source, days))
 
     def stage(self, source: DataFrame, days: RunDays) -> None:
@@ -79,6 +80,7 @@ class WarehouseLoad:
     def copy(self, days: RunDays) -> None:
         """Load what has been staged for these days."""
         staged = read_staged(self._staging(days), f"{self.subject.schema}, fits boolean")
+        self.table.create_if_absent(self.schema, staged)
         self._insert(staged.withColumn("run_day", F.to_date(self.subject.times[0])))
 
     def _selected(self, source: DataFrame, days: RunDays) -> DataFrame:
@@ -89,11 +91,8 @@ class WarehouseLoad:
         return self.workspace.root / "staging" / self.name / f"{days.first}_{days.last}"
 
     def _insert(self, selected: DataFrame) -> None:
-        table = self.table
-        table.create_if_absent(self.schema, selected)
-
         def load() -> None:
-            table.insert(conform(selected.where("fits"), self.schema))
+            self.table.insert(conform(selected.where("fits"), self.schema))
 
         def quarantine() -> None:
             refused = selected.where("NOT fits").drop("fits").hint("rebalance", "run_day")

@@ -4,11 +4,13 @@ Sums and percentiles work on the samples themselves. Whatever follows a series t
 first reduces it to a row per minute, so a chatty series costs no more than a quiet one.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beaconlake.folders import materialize
 from beaconlake.functions.expressions import is_finite, total
 from beaconlake.functions.times import (
     HOUR,
@@ -19,7 +21,7 @@ from beaconlake.functions.times import (
     period_start,
 )
 from beaconlake.operators.percentiles import aggregate_with_percentiles
-from beaconlake.sizing import broadcast_if_small
+from beaconlake.sizing import broadcast_if_small, join_by_group
 
 SERIES_KEYS = ("namespace", "metric_name", "resource", "scope")
 
@@ -120,19 +122,21 @@ def reporting_gaps(samples: DataFrame, min_minutes: int) -> DataFrame:
 
 def anomalies(samples: DataFrame, max_score: float = 3.5, min_minutes: int = 10) -> DataFrame:
     """Minutes whose peak is far from the series' median, measured in median absolute deviations."""
-    peaks = (
+    peaks = materialize(
         _with_blank_scope(finite_samples(samples))
         .groupBy(*SERIES_KEYS, minute_start("sampled_at").alias("minute_at"))
         .agg(F.max("value").alias("peak"))
     )
-    series = Window.partitionBy(*SERIES_KEYS)
+
+    def with_median(rows: DataFrame, value: str, name: str, *others: Column) -> DataFrame:
+        medians = aggregate_with_percentiles(rows, SERIES_KEYS, value, {name: 0.5}, others)
+        return join_by_group(rows, materialize(medians), SERIES_KEYS)
+
     deviation = F.col("peak") - F.col("baseline")
-    scored = (
-        peaks.withColumns(
-            {"baseline": F.median("peak").over(series), "minutes": F.count("*").over(series)}
-        )
-        .withColumn("spread", F.median(F.abs(deviation)).over(series))
-        .withColumn("score", F.try_divide(deviation, _NORMAL_CONSISTENCY * F.col("spread")))
+    centred = with_median(peaks, "peak", "baseline", F.count("*").alias("minutes"))
+    distance = F.least(F.abs(deviation), F.lit(sys.float_info.max))
+    scored = with_median(centred.withColumn("distance", distance), "distance", "spread").withColumn(
+        "score", F.try_divide(deviation, _NORMAL_CONSISTENCY * F.col("spread"))
     )
     unusual = scored.where((F.col("minutes") >= min_minutes) & (F.abs("score") > max_score))
     return unusual.select(*SERIES_KEYS, "minute_at", "peak", "baseline", "score")

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from beaconlake.models import smoothing
 from beaconlake.models.click_model import ClickModel
 from beaconlake.plans import models
 from beaconlake.sinks.batches import latest_edition
@@ -47,6 +48,17 @@ def test_the_prior_maximizes_the_likelihood(spark, medium_data):
         assert rate == pytest.approx((k + alpha) / (n + alpha + beta))
 
 
+def test_binning_large_counts_hardly_moves_the_prior(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    shown = chance.integers(1_000, 2_000_000, size=3000)
+    clicked = chance.binomial(shown, chance.beta(8, 20, size=3000))
+    ads = spark.createDataFrame(zip(shown.tolist(), clicked.tolist()), ["impressions", "clicked"])
+    binned = smoothing.fit_prior(ads)
+    monkeypatch.setattr(smoothing, "_BINS_PER_LOG_UNIT", 10**9)
+    unbinned = smoothing.fit_prior(ads)
+    assert (binned.alpha, binned.beta) == pytest.approx((unbinned.alpha, unbinned.beta), rel=0.001)
+
+
 def test_the_prior_stays_in_bounds_without_any_click(spark, tables):
     tables.add("raw_impressions", *(event(str(no), "a", at("10:00")) for no in range(5)))
     row = models.smoothed_ad_clickthrough(spark, tables.path).first()
