@@ -13,7 +13,7 @@ from beaconlake.llm.spans import rewrite, running
 from beaconlake.llm.words import Words, words_of
 from tests.llm.corpus import by_id, documents, plain_components, plain_words, word_matches
 
-TEXTS = st.lists(st.none() | st.text("aB9 _.\n\x00éÉ😀 ", max_size=40) | st.text(), max_size=6)
+TEXTS = st.lists(st.none() | st.text("aB9 _.\n\x00éÉ😀\u00a0", max_size=40) | st.text(), max_size=6)
 
 
 @settings(database=None, deadline=None)
@@ -47,7 +47,7 @@ def test_running_totals_carry_over_from_block_to_block(spark):
 def test_rewriting_settles_overlaps_and_keeps_every_other_character(spark):
     cases = [
         ("a😀cdefgh", [(5, 7), (1, 4), (2, 3), (3, 5)], "a<3><1><2>h"),
-        ("﻿ab﻿", [(1, 3)], "﻿<2>﻿"),
+        ("\ufeffab\ufeff", [(1, 3)], "\ufeff<2>\ufeff"),
         ("ab", [(0, 2), (0, 1)], "<2>"),
         ("ab", [], "ab"),
         (None, [], None),

@@ -16,7 +16,7 @@ from beaconlake.llm.tokenization import ID_TYPE, Encoder, tokenize
 from tests.llm import corpus
 from tests.llm.corpus import documents
 
-AWKWARD = [*"aJ1's. \t\n\x0b\x01\x1c\x85 ́̌Σİ😀", "<|endoftext|>", "'re"]
+AWKWARD = [*"aJ1's. \t\n\x0b\x01\x1c\x85\u00a0\u0301\u030cΣİ😀", "<|endoftext|>", "'re"]
 
 
 def tokenizer_file(name=TOKENIZER_FILE):
