@@ -5,18 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.folders import materialize
+from beaconlake.folders import Folder, materialize
 from beaconlake.functions.expressions import where_readable
 from beaconlake.operators.advertising import MATCH_KEYS, advertising_rows
 from beaconlake.session import run_together
 from beaconlake.sinks.batches import write_edition
 from beaconlake.sinks.keyed import KeyedTable
 from beaconlake.sinks.lake import LakeTable
-from beaconlake.sizing import prefilter
+from beaconlake.sizing import input_bytes, prefilter
 from beaconlake.workspace import Workspace
 
 # Extracts file all history under the run's month, so rows filed by their own month live apart.
 BY_EVENT_MONTH = "advertising_by_month"
+_STAND_IN = "_stand-in-for"
 
 
 def extract(
@@ -36,10 +37,30 @@ def extract(
     )
     if replace:
         table.replace_months(rows)
+    elif _stand_in_stamps(table, run_day):
+        table.append(rows.limit(0), f"extract-{run_day}")
+        table.replace_months(rows)
     else:
         table.append(rows, f"extract-{run_day}")
 
 
+def provide(impressions: DataFrame, clicks: DataFrame, table: LakeTable, run_day: date) -> None:
+    """Give readers a stand-in for the table, until the first real extract takes its place.
+
+    The stand-in follows the events as they grow. What an extract has written is never touched.
+    """
+    months, stamp = table.months(), f"{_STAND_IN}-{input_bytes(impressions) + input_bytes(clicks)}"
+    day = date(*max(months), 1) if months else run_day
+    if not months or any(found.name != stamp for found in _stand_in_stamps(table, day)):
+        extract(impressions, clicks, table, day, replace=True)
+        if table.partition(day).exists():
+            (table.partition(day) / stamp).write_bytes(b"")
+
+
+def _stand_in_stamps(table: LakeTable, day: date) -> list[Folder]:
+    return table.partition(day).glob(f"{_STAND_IN}-*")
+
+
 def by_event_month(workspace: Workspace) -> LakeTable:
     """The table that ``rebuild`` writes."""
     return workspace.lake(BY_EVENT_MONTH, like="advertising")

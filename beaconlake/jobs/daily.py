@@ -87,7 +87,7 @@ class DailyBatch:
         """
         events = [self.workspace.lake(kind.name) for kind in EVENT_KINDS]
         table, day = self.workspace.lake("advertising"), self.run_day
-        partition = table.folder / f"year={day.year}/month={day.month}"
+        partition = table.partition(day)
         loads = "-".join(str(lake.loads()) for lake in (*events, table))
         stamp = partition / f"_extracted-after-{loads}"
         if not stamp.exists():

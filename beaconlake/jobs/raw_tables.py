@@ -73,8 +73,9 @@ class CrawledTable:
             F.count("*").alias("rows"),
             F.array(*columns).cast(f"array<struct<{described}>>").alias("columns"),
         )
+        table_name = F.lit(self.kind.raw_table).alias("table_name")
         return (
-            hourly.select(F.lit(self.kind.raw_table).alias("table_name"), "rows", F.inline("columns"))
+            hourly.select(table_name, "rows", F.inline("columns"))
             .groupBy("table_name", "member_name", "column_name", "column_kind")
             .agg(
                 F.sum("rows").alias("table_rows"),

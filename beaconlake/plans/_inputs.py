@@ -45,11 +45,9 @@ def load_events(home: Workspace, data_dir: str, kind: EventKind) -> DataFrame:
 
 
 def load_advertising(home: Workspace, data_dir: str, run_day: str) -> DataFrame:
-    """Read the advertising table from the catalog. Only if it is absent is it extracted first."""
-    table = home.lake("advertising")
-    if table.is_empty():
-        events = timed_events(home.spark, data_dir)
-        advertising.extract(*events, table, run_day_of(run_day))
+    """Read the advertising table from the catalog or, before the first extract, a stand-in."""
+    events, table = timed_events(home.spark, data_dir), home.lake("advertising")
+    advertising.provide(*events, table, run_day_of(run_day))
     home.register_lake("advertising")
     return home.table("advertising")
 

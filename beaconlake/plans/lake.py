@@ -310,7 +310,7 @@ def adhoc_lake_sql(
 ) -> DataFrame:
     """Run a read-only SQL statement with bound parameters over the raw, lake and traffic tables.
 
-    Event tables that it mentions take in their new raw files first. No stored row is changed.
+    Event tables that it mentions take in their new raw files first. No extract is rewritten.
     """
     home = Workspace.open(spark, workspace)
     if parameters is None:

@@ -107,8 +107,11 @@ class KeyedTable:
     def superseded(self) -> list[Folder]:
         """The folders whose rows no new reader needs. Their names record the batches applied."""
         holders, changes = self._state()
-        needed = {*holders.values(), *(kept.name for kept in (*changes, *self._initial(holders)))}
-        return [version for version in self._versions() if version.name not in needed]
+        versions = self._versions()
+        last_compaction = [version for version in versions if _label(version) == _COMPACTED][-1:]
+        in_use = (*self._initial(holders), *last_compaction, *changes)
+        needed = {*holders.values(), *(version.name for version in in_use)}
+        return [version for version in versions if version.name not in needed]
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows: all, or those of some periods, whose files alone are opened."""

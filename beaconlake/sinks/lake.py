@@ -8,6 +8,7 @@ further column ``<name>_exact`` holds the microseconds since 1970.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,12 @@ class LakeTable:
     def is_empty(self) -> bool:
         return not self.folder.glob("year=*")
 
+    def partition(self, day: date) -> Folder:
+        return self.folder / f"year={day.year}/month={day.month}"
+
     def months(self) -> list[tuple[int | None, int | None]]:
         """The year and month of every partition."""
-        return [month_of(partition.path) for partition in self.folder.glob("year=*/month=*")]
+        return [_month_of(partition.path) for partition in self.folder.glob("year=*/month=*")]
 
     def loads(self) -> int:
         """How many loads have been appended."""
@@ -113,12 +117,6 @@ class LakeTable:
         return ", ".join([self.schema, *(f"`{name}{_EXACT}` bigint" for name in self._times())])
 
 
-def month_of(partition_path: str) -> tuple[int | None, int | None]:
-    """The year and month that the last two folders of a path name."""
-    values = (folder.partition("=")[2] for folder in partition_path.split("/")[-2:])
-    return tuple(None if value == NULL_PARTITION else int(value) for value in values)
-
-
 def with_exact_times(stored: DataFrame) -> DataFrame:
     """Put right the times that ORC has moved, and drop the columns that tell of them.
 
@@ -138,3 +136,9 @@ def with_exact_times(stored: DataFrame) -> DataFrame:
 def _orc_moves(time: Column) -> Column:
     before_1970 = F.unix_micros(time).between(-999_999, -1)
     return before_1970 | time.between("1582-10-04", "1582-10-16")
+
+
+def _month_of(partition_path: str) -> tuple[int | None, int | None]:
+    """The year and month that the last two folders of a path name."""
+    values = (folder.partition("=")[2] for folder in partition_path.split("/")[-2:])
+    return tuple(None if value == NULL_PARTITION else int(value) for value in values)

@@ -84,7 +84,8 @@ def test_a_member_that_appears_later_becomes_a_typed_column(spark, tables, works
     )
     table = CrawledTable(workspace, IMPRESSIONS).name
     selected = spark.sql(f"SELECT partition_2, price, geo.c, slot FROM {table}")
-    assert_same_rows(selected, [("02", 1.0, None, None), ("04", 1.5, "X", 2**40), ("04", *[None] * 3)])
+    expected = [("02", 1.0, None, None), ("04", 1.5, "X", 2**40), ("04", None, None, None)]
+    assert_same_rows(selected, expected)
 
 
 def test_the_tree_that_capture_lands_can_be_crawled(spark, tables, workspace):

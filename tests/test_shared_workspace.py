@@ -31,6 +31,7 @@ def test_readers_leave_the_advertising_tables_as_they_are(tables, workspace, run
     run(lake.extract_advertising)
     stored = workspace.lake("advertising"), advertising.by_event_month(workspace)
     files = [sorted(table.read().inputFiles()) for table in stored]
+    tables.add("raw_impressions", event("later", AD, at("11:00")))
     for name in ("advertising", "advertising_by_month"):
         assert run(lake.adhoc_lake_sql, statement=f"SELECT count(*) FROM {name}").first()[0] == 3
     assert run(warehouse.external_load_advertising, last_day="2019-05-31").count() == 1
@@ -39,6 +40,14 @@ def test_readers_leave_the_advertising_tables_as_they_are(tables, workspace, run
     assert [sorted(table.read().inputFiles()) for table in stored] == files
 
 
+def test_before_the_first_extract_readers_see_new_events(tables, run):
+    for count, day in enumerate(("2019-06-30", "2019-07-01"), start=1):
+        tables.add("raw_impressions", event(day, AD, at(f"{day} 10:00")))
+        loaded = run(warehouse.external_load_advertising, first_day=day, last_day=day)
+        assert loaded.count() == count
+    assert [run(lake.extract_advertising).count() for _ in range(2)] == [2, 2]
+
+
 @pytest.mark.usefixtures("two_views_and_a_click")
 def test_a_recount_drops_dead_keys_and_hides_no_history(tables, run):
     tables.add("ad_traffic", traffic_row("old", "2019-01-01", 5, 6))
