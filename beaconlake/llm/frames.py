@@ -45,6 +45,15 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str], output: str) -> DataFrame:
+    """Store ``rows`` with ``output``, the number of their range in ``order``.
+
+    Ranges are of about equal size, as even rows that tie are parted, by the partition they were in.
+    """
+    tied = rows.withColumn(output, F.spark_partition_id())
+    return store(tied.repartitionByRange(*order, output).withColumn(output, F.spark_partition_id()))
+
+
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join a stored table that has one row per key to ``rows``, where a key may be hot.
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.functions.expressions import let
-from beaconlake.llm.frames import uniform_hash, unused_name
+from beaconlake.llm.frames import cut_into_ranges, uniform_hash, unused_name
+from beaconlake.operators.skew import HotKeys
 from beaconlake.sizing import shuffle_tasks
 
 _STRIPES_PER_TASK = 16
@@ -76,19 +77,18 @@ def assign_shards(
 
     ``key`` decides the shard and defaults to the id; equal keys stay together. Slots follow a hash
     of the id, so a shard is shuffled repeatably. They are counted in stripes, so that no task sees
-    a whole shard or a whole key. Rows with the same id, null too, take consecutive slots. Columns
+    a whole shard, key or hot id. Rows with the same id, null too, take consecutive slots. Columns
     with the two new names are replaced.
     """
     stripe, before = unused_name(rows, "stripe"), unused_name(rows, "before")
     draw = F.xxhash64(F.lit("slot"), id_column)
-    stripes = math.ceil(_STRIPES_PER_TASK * shuffle_tasks(rows.sparkSession) / len(shards))
-    # Stripes are ranges of the hash, so their number has no effect on the slots.
-    striped = rows.withColumns(
-        {
-            "shard": shard_of(F.col(id_column) if key is None else key, shards),
-            stripe: F.shiftright(draw, 64 - stripes.bit_length()),
-        }
-    )
+    placed = rows.withColumn("shard", shard_of(F.col(id_column) if key is None else key, shards))
+    # Stripes are ranges of the hash, so where they are cut has no effect on the slots.
+    if HotKeys.find(rows.select(draw.alias("draw")), ["draw"]):
+        striped = cut_into_ranges(placed, ["shard", draw, id_column], stripe)
+    else:
+        stripes = math.ceil(_STRIPES_PER_TASK * shuffle_tasks(rows.sparkSession) / len(shards))
+        striped = placed.withColumn(stripe, F.shiftright(draw, 64 - stripes.bit_length()))
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy(stripe)) - F.col("count")
     counts = striped.groupBy("shard", stripe).count()
     offsets = counts.select("shard", stripe, earlier.alias(before))

@@ -6,3 +6,9 @@ def nothing_is_small(monkeypatch, configure):
     """Take the paths of large tables: lookups are shuffled, and keys of a few rows are salted."""
     monkeypatch.setattr("beaconlake.llm.frames.is_small", lambda _: False)
     configure("spark.beaconlake.hotKeyRows", 5)
+
+
+@pytest.fixture
+def unmerged_partitions(configure):
+    """Keep the partitions of a shuffle apart, however few rows they hold."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from beaconlake.llm.frames import cut_into_ranges
 from beaconlake.llm.queries import shard_placements
 from beaconlake.llm.sharding import Shard, assign_shards, regular_tree, shard_of, write_shards
 from tests.llm import corpus
@@ -60,6 +61,22 @@ def test_slots_do_not_depend_on_the_partitioning(spark, configure):
     assert sorted(assign_shards(rows.repartition(5), TREE).collect()) == first
 
 
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_hot_ids_are_spread_over_stripes_and_keep_their_slots(spark, configure):
+    ids = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS doc_id"
+    rows = spark.range(0, 3000, 1, 20).selectExpr(ids)
+
+    def slots():
+        return assign_shards(rows, TREE).sort("shard", "slot").collect()
+
+    plain = slots()
+    configure("spark.beaconlake.hotKeyRows", 50)
+    assert slots() == plain
+    assert_gapless(plain)
+    sizes = cut_into_ranges(rows, ["doc_id"], "stripe").groupBy("stripe").count()
+    assert max(size for _, size in sizes.collect()) < 600
+
+
 def test_odd_rows_and_a_hot_key_survive_a_round_trip(spark, tmp_path):
     rows = [(at, "hot" if at % 3 else f"source {at}") for at in range(300)]
     rows += [(None, None), (None, None), (7, "hot"), (8, ""), (9, "long " * 200_000)]
