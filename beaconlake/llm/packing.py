@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beaconlake.llm.frames import store, unused_name
+from beaconlake.llm.frames import attach, store, unused_name
 from beaconlake.llm.tasks import ship_library
 
 
@@ -48,31 +48,39 @@ def pack(
 
     Offsets run without gaps from 0. Pieces are dealt by a hash into lots of about
     ``pieces_per_lot``, so every lot has the mix of lengths of the whole corpus, and the lots are
-    packed in parallel. That costs about half a sequence per lot.
+    packed in parallel. That costs about half a sequence per lot. A lot that one id, null too, has
+    filled to over twice that size is dealt anew over all lots.
 
     Pieces of equal length are placed in the order of their ids, and repeated rows are placed
     apart. Other columns travel along; those with the two new names are replaced. A length that is
     null, negative or over ``capacity.longest_piece`` raises ``ValueError``.
     """
     ship_library(pieces.sparkSession)
-    stored = store(pieces.drop("sequence_id", "offset"))
+    lot, serial, crowded = (unused_name(pieces, name) for name in ("lot", "serial", "crowded"))
+    numbered = pieces.withColumn(serial, F.monotonically_increasing_id())
+    stored = store(numbered.drop("sequence_id", "offset"))
     fitting = F.count_if(F.col("length").between(0, capacity.longest_piece))
     count, placeable = stored.agg(F.count("*"), fitting).first()
     if placeable < count:
         raise ValueError(f"{count - placeable} pieces fit no sequence of {capacity}")
 
-    lot = unused_name(stored, "lot")
     lots = max(1, math.ceil(count / pieces_per_lot))
 
     def pack_lot(rows: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
         ordered = rows.drop_columns(lot).sort_by(order)
         sequences, offsets = best_fit(ordered["length"].to_numpy(), capacity)
-        numbered = ordered.append_column("sequence_id", [sequences * lots + rows[lot][0].as_py()])
-        return numbered.append_column("offset", [offsets])
-
-    dealt = stored.withColumn(lot, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lots)))
-    schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
+        placed = ordered.append_column("sequence_id", [sequences * lots + rows[lot][0].as_py()])
+        return placed.append_column("offset", [offsets])
+
+    by_id = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lots))
+    by_row = F.pmod(F.xxhash64(serial), F.lit(lots))
+    sizes = stored.select(by_id.alias("key")).groupBy("key").agg(F.count("*").alias("fact"))
+    sized = attach(stored, by_id, store(sizes.where(F.col("fact") > 2 * pieces_per_lot)), crowded)
+    chosen = F.when(F.col(crowded).isNull(), by_id).otherwise(by_row)
+    dealt = sized.withColumn(lot, chosen).drop(serial, crowded)
+    carried = StructType(list(dealt.drop(lot).schema))
+    schema = carried.add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy(lot).applyInArrow(pack_lot, schema)
 
 

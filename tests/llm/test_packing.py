@@ -1,7 +1,7 @@
 import math
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +90,14 @@ def test_documents_come_back_out_of_their_sequences(spark):
     assert restored == dict(enumerate(plain_ids(texts)))
 
 
+def test_equal_pieces_without_an_id_are_spread_over_all_lots(spark):
+    columns = "if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "2 AS length", "id AS serial"
+    placed = pack(spark.range(3000).selectExpr(*columns), Capacity(10), 100).collect()
+    assert sorted(piece.serial for piece in placed) == list(range(3000))
+    assert len(sequences_of(placed, Capacity(10))) < 630
+    assert max(Counter(piece.sequence_id % 30 for piece in placed).values()) < 200
+
+
 def test_a_piece_that_fits_nowhere_is_refused(spark):
     pieces = spark.createDataFrame([(1, 0, 11), (2, 0, None)], "doc_id int, piece int, length int")
     with pytest.raises(ValueError, match="2 pieces"):
