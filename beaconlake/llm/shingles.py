@@ -39,7 +39,7 @@ class CorpusSize(NamedTuple):
 def tfidf_vectors(
     texts: DataFrame, size: CorpusSize, wanted: DataFrame, width: int, min_shared: float
 ) -> DataFrame:
-    """Rows of ``VECTOR_SCHEMA`` for the ``wanted`` ids among ``texts(doc_id, key, text)``.
+    """Rows of ``VECTOR_SCHEMA`` for the ``wanted`` ids among ``texts(doc_id, text)``.
 
     A shingle is ``width`` consecutive words, or all the words of a shorter text. It weighs
     ``1 + ln(count)`` times its IDF, ``1 + ln((1 + documents) / (1 + documents that hold it))``,
@@ -48,8 +48,8 @@ def tfidf_vectors(
 
     ``keys`` ascend. Shingles that no other document holds can match nothing, so they are merged
     into one negative key, and ``unshared`` is their share of the weight. A text is left out if it
-    shares less than ``min_shared`` of its weight: it can't be that similar to any other. Of rows
-    with one id, the one with the least ``key`` is the document.
+    shares less than ``min_shared`` of its weight: it can't be that similar to any other. No id
+    may have more than one row.
     """
     spark = texts.sparkSession
     ship_library(spark)
@@ -66,7 +66,7 @@ def tfidf_vectors(
         ids = answers["wanted"].drop_null().to_numpy()
         return _Postings(rows, width, buckets).vectors(ids, idf, frequencies > 1, min_shared)
 
-    chunked = texts.select(chunk, "doc_id", "key", "text").groupBy("chunk")
+    chunked = texts.select(chunk, "doc_id", "text").groupBy("chunk")
     requests = chunked.applyInArrow(ask, _REQUEST_SCHEMA)
     replies = requests.groupBy("bucket").applyInArrow(_answer, _REPLY_SCHEMA)
     # The wanted ids travel with the replies, which spares the texts another shuffle.
@@ -100,10 +100,9 @@ class _Postings:
     """Which shingles the documents of a chunk hold, and how often; by document, then by key."""
 
     def __init__(self, rows: pa.Table, width: int, buckets: int):
-        rows = rows.sort_by([("doc_id", "ascending"), ("key", "ascending")])
-        self.doc_ids, firsts = np.unique(rows["doc_id"].to_numpy(), return_index=True)
+        self.doc_ids, order = np.unique(rows["doc_id"].to_numpy(), return_index=True)
         keys, owners, done = [], [], 0
-        for words in Words.in_portions(rows["text"].take(firsts)):
+        for words in Words.in_portions(rows["text"].take(order)):
             hashes, texts = _shingle_hashes(words, width)
             bucket = ((hashes >> 32) * buckets) >> 32
             keys.append(((bucket << 32) | (hashes & 0xFFFFFFFF)).astype(np.int64))

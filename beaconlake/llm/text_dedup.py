@@ -87,9 +87,12 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     documents = store(
         texts.select("doc_id", "key", F.octet_length("text").alias("bytes"))
         .groupBy("doc_id")
-        .agg(F.min("key").alias("key"), F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+        .agg(F.min("key").alias("key"), F.count("*").alias("rows"), F.max("bytes").alias("bytes"))
     )
-    size = CorpusSize(*documents.agg(F.count("*"), total("bytes")).first())
+    rows, *totals = documents.agg(total("rows"), F.count("*"), total("bytes")).first()
+    size = CorpusSize(*totals)
+    if rows > size.documents:
+        texts = _one_row_per_id(texts, documents)
     originals = store(documents.groupBy("key").agg(F.min("doc_id").alias("doc_id")))
     vectors = store(
         tfidf_vectors(texts, size, originals, likeness.shingle_words, likeness.min_similarity)
@@ -102,6 +105,14 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return look_up(documents, classes, ["key"])
 
 
+def _one_row_per_id(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Only the rows of repeated ids are shuffled, and each task passes on one row for each id."""
+    several = documents.where(F.col("rows") > 1).select("doc_id", F.col("key").alias("least"))
+    marked, least = look_up(texts, store(several), ["doc_id"]), F.col("least")
+    chosen = store(marked.where(F.col("key") == least).dropDuplicates(["doc_id"]))
+    return marked.where(least.isNull()).union(chosen).drop("least")
+
+
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
     known = rows.join(roots.toDF("doc_id", "class_id"), "doc_id", "left")
     return known.withColumn("class_id", F.coalesce("class_id", "doc_id"))

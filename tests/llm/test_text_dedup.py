@@ -109,6 +109,13 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and corpus.keeps_clashing_columns(kept)
 
 
+def test_an_id_with_most_of_the_rows_is_one_document(spark, nothing_is_small):
+    origin = prose("origin", 200)
+    rows = [(1, " ".join(origin))] * 300 + [(2, edited(origin, 0, 1)), (3, corpus.text(3, 200))]
+    found = duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(found.collect()) == [(1, 1, True), (2, 1, False), (3, 3, True)]
+
+
 def test_the_query_matches_the_comparison_of_all_pairs(spark, medium_data):
     rows = sorted(corpus.stored_rows(medium_data, "documents"), key=lambda row: row["doc_id"])
     ids, classes = [row["doc_id"] for row in rows], plain_classes([row["text"] for row in rows])
