@@ -4,14 +4,19 @@ Services log a conversation anew with every request, so one exchange leaves many
 prefix of the next. Training on all of them would repeat its opening many times over.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beaconlake.functions.expressions import let, with_costly_column
-from beaconlake.llm.frames import fingerprint, store, text_or_empty
+from beaconlake.functions.expressions import with_costly_column
+from beaconlake.llm.frames import attach, cut_into_ranges, fingerprint, store, text_or_empty
 from beaconlake.llm.spans import running
+from beaconlake.operators.skew import HotKeys
+
+_TURN_ORDER = ("turn", "role", "digest")
+_HASH_HALVES = ("high", "low")
 
 
 @dataclass(frozen=True)
@@ -35,49 +40,123 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     one without a number comes first. A null role is ``unknown`` and a null text is empty. Repeated
     rows count once, and different turns with one number are ordered by role and the text's MD5.
     """
-    said = _readable(turns).select("conv_id", "turn", "role", "digest").distinct()
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "digest")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = said.withColumns(
-        {"place": F.row_number().over(in_order), "last": F.lead("role").over(in_order).isNull()}
-    )
-    # Each turn's hash depends on its place, so their running XOR is a 128-bit hash of the prefix.
-    halves = {
-        name: F.bit_xor(F.xxhash64(F.lit(name), "place", "role", "digest")).over(so_far)
-        for name in ("high", "low")
-    }
-    prefixes = store(numbered.withColumns(halves).select("conv_id", "last", *halves))
-    # Both sides are reduced to a row per hash first, so a common opening makes no task large.
-    continued = prefixes.where(~F.col("last")).select(*halves).distinct()
-    whole = prefixes.where("last").groupBy(*halves)
-    distinct = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    return distinct.join(continued, list(halves), "left_anti").select("conv_id", "n_copies")
+    return _maximal(store(_prefixes(turns).drop(*_TURN_ORDER))).drop("place")
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 10_000
+) -> DataFrame:
     """Render the ``maximal_conversations`` as ``(conv_id, n_copies, n_turns, text, loss_spans)``.
 
+    A last column, ``part``, is 0 unless a conversation has more than ``turns_per_part`` turns. It
+    then goes on in further rows, whose texts laid end to end are the whole transcript.
+
     ``loss_spans`` are the code points, from ``start`` up to ``end``, of each text of the trained
     role with its closing marker. A marker inside a role or text gets a space after its first
     character, so that no one can forge a turn.
     """
+    part = F.floor((F.col("place") - 1) / turns_per_part)
+    identity = F.struct("conv_id", *_TURN_ORDER)
+    # Only the turns beyond a first part are listed, so the texts can mostly stay where they are.
+    listed = _prefixes(turns).withColumn("key", F.when(part > 0, identity))
+    prefixes = store(listed.drop(*_TURN_ORDER))
+    beyond = store(prefixes.where(F.col("key").isNotNull()).select("key", part.alias("fact")))
+    gathered = (
+        attach(_readable(turns), identity, beyond, "part")
+        .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
+        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    )
+    kept = _maximal(prefixes).withColumn("part", F.explode(F.sequence(F.lit(0), part)))
+    return _render(gathered.join(kept, ["conv_id", "part"]), template)
+
+
+def _readable(turns: DataFrame) -> DataFrame:
+    return turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        "turn",
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        fingerprint(text_or_empty()).alias("digest"),
+        text_or_empty().alias("text"),
+    )
+
+
+def _prefixes(turns: DataFrame) -> DataFrame:
+    """Each distinct turn with its ``place``, whether it is the ``last``, and its prefix's hash."""
+    said = _readable(turns).drop("text")
+    hot = HotKeys.find(said, ["conv_id"])
+    ordinary, crowded = hot.split(said)
+    prefixes = _hashed(_numbered(ordinary.distinct(), ["conv_id"]), ["conv_id"])
+    return prefixes.unionByName(_prefixes_by_stretch(crowded.distinct())) if hot else prefixes
+
+
+def _prefixes_by_stretch(said: DataFrame) -> DataFrame:
+    """Cut conversations that are too long for a task, and carry places and hashes over the cuts."""
+    keys = ["conv_id", "stretch"]
+    along = Window.partitionBy("conv_id").orderBy("stretch")
+    cut = cut_into_ranges(said, ["conv_id", *_TURN_ORDER], "stretch")
+    before = (F.sum("count").over(along) - F.col("count")).alias("before")
+    final = F.lead("count").over(along).isNull().alias("final")
+    stretches = cut.groupBy(*keys).count().select(*keys, before, final)
+    overall = {"place": F.col("before") + F.col("place"), "last": F.col("final") & F.col("last")}
+    numbered = store(_numbered(cut, keys).join(stretches, keys).withColumns(overall))
+
+    totals = numbered.groupBy(*keys).agg(*(_joint_hash(half).alias(half) for half in _HASH_HALVES))
+    earlier = (
+        F.bit_xor(half).over(along).bitwiseXOR(F.col(half)).alias(half) for half in _HASH_HALVES
+    )
+    carried = totals.select(*keys, F.struct(*earlier).alias("carried"))
+    whole = {half: F.col(half).bitwiseXOR(F.col("carried")[half]) for half in _HASH_HALVES}
+    hashed = _hashed(numbered, keys).join(carried, keys).withColumns(whole)
+    return hashed.drop("stretch", "before", "final", "carried")
+
+
+def _numbered(said: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*_TURN_ORDER)
+    return said.withColumns(
+        {"place": F.row_number().over(in_order), "last": F.lead("role").over(in_order).isNull()}
+    )
+
 
-    def defused(name: str) -> Column:
-        value = F.col(name)
+def _hashed(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*_TURN_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return numbered.withColumns({half: _joint_hash(half).over(so_far) for half in _HASH_HALVES})
+
+
+def _joint_hash(half: str) -> Column:
+    """Each turn's hash depends on its place, so their running XOR is a hash of the prefix."""
+    return F.bit_xor(F.xxhash64(F.lit(half), F.col("place").cast("bigint"), "role", "digest"))
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """``(conv_id, n_copies, place)`` of the last turns whose prefix no conversation continues."""
+    # Both sides are reduced to a row per hash first, so a common opening makes no task large.
+    continued = prefixes.where(~F.col("last")).select(*_HASH_HALVES).distinct()
+    whole = prefixes.where("last").groupBy(*_HASH_HALVES)
+    distinct = whole.agg(
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_copies"),
+        F.max("place").alias("place"),
+    )
+    return distinct.join(continued, list(_HASH_HALVES), "left_anti").drop(*_HASH_HALVES)
+
+
+def _render(chats: DataFrame, template: ChatTemplate) -> DataFrame:
+    def defused(value: Column) -> Column:
         for marker in (template.opening, template.closing):
             value = F.replace(value, F.lit(marker), F.lit(f"{marker[:1]} {marker[1:]}"))
         return value
 
-    turn = F.struct(
-        "turn",
-        "role",
-        "digest",
-        F.concat(F.lit(template.opening), defused("role"), F.lit("\n")).alias("head"),
-        F.concat(defused("text"), F.lit(template.closing)).alias("body"),
-    )
-    kept = _readable(turns).join(maximal_conversations(turns), "conv_id")
-    chats = kept.groupBy("conv_id", "n_copies").agg(F.collect_list(turn).alias("turns"))
-    chats = with_costly_column(chats, "turns", _sorted_without_repeats(F.col("turns")))
+    def spelled(said: Column) -> Column:
+        return F.struct(
+            said.turn.alias("turn"),
+            said.role.alias("role"),
+            fingerprint(said.text).alias("digest"),
+            F.concat(F.lit(template.opening), defused(said.role), F.lit("\n")).alias("head"),
+            F.concat(defused(said.text), F.lit(template.closing)).alias("body"),
+        )
+
+    chats = with_costly_column(chats, "turns", F.sort_array(F.transform("turns", spelled)))
     lines = F.transform("turns", lambda turn: F.concat(turn.head, turn.body, F.lit("\n")))
     ends = running(F.transform("turns", lambda turn: F.length(turn.head) + F.length(turn.body) + 1))
     spans = F.zip_with(
@@ -94,22 +173,5 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         F.size("turns").cast("bigint").alias("n_turns"),
         F.array_join(lines, "").alias("text"),
         F.array_compact(spans).alias("loss_spans"),
-    )
-
-
-def _readable(turns: DataFrame) -> DataFrame:
-    return turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        "turn",
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        fingerprint(text_or_empty()).alias("digest"),
-        text_or_empty().alias("text"),
-    )
-
-
-def _sorted_without_repeats(items: Column) -> Column:
-    """Compares neighbours only, where ``array_distinct`` would compare all pairs of structs."""
-    return let(
-        F.sort_array(items),
-        lambda ranked: F.filter(ranked, lambda item, at: ~item.eqNullSafe(F.get(ranked, at - 1))),
+        "part",
     )

@@ -26,25 +26,31 @@ CHAT_TRANSCRIPTS_SQL = """
 WITH said AS (
     SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
     FROM conversations WHERE conv_id IS NOT NULL
-), parts AS (
+), spelled AS (
     SELECT *, '<|im_start|>' || regexp_replace(role, '<([|]im_(start|end)[|]>)', '< \\1', 'g')
               || chr(10) AS head,
-           regexp_replace(text, '<([|]im_(start|end)[|]>)', '< \\1', 'g') || '<|im_end|>' AS body
+           regexp_replace(text, '<([|]im_(start|end)[|]>)', '< \\1', 'g') || '<|im_end|>' AS body,
+           row_number() OVER (
+               PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, md5(text)) - 1 AS place
     FROM said
 ), placed AS (
-    SELECT *, sum(length(head) + length(body) + 1) OVER (
-        PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, md5(text)) - 1 AS stop
-    FROM parts
+    SELECT *, place // 10000 AS part, sum(length(head) + length(body) + 1) OVER (
+        PARTITION BY conv_id, place // 10000 ORDER BY place) - 1 AS stop
+    FROM spelled
 ), chats AS (
     SELECT conv_id, count(*) AS n_turns,
-           string_agg(head || body || chr(10), '' ORDER BY stop) AS text,
-           coalesce(string_agg((stop - length(body)) || ':' || stop, ',' ORDER BY stop)
-                    FILTER (role = 'assistant'), '') AS loss_spans
-    FROM placed GROUP BY conv_id
+           string_agg(head || body || chr(10), '' ORDER BY place) AS text
+    FROM spelled GROUP BY conv_id
+), kept AS (
+    SELECT min(conv_id) AS conv_id, count(*) AS n_copies FROM chats
+    WHERE NOT EXISTS (SELECT 1 FROM chats longer
+                      WHERE longer.n_turns > chats.n_turns AND starts_with(longer.text, chats.text))
+    GROUP BY text
 )
-SELECT min(conv_id) AS conv_id, count(*) AS n_copies, n_turns, text, loss_spans
-FROM chats
-WHERE NOT EXISTS (SELECT 1 FROM chats longer
-                  WHERE longer.n_turns > chats.n_turns AND starts_with(longer.text, chats.text))
-GROUP BY n_turns, text, loss_spans
+SELECT conv_id, n_copies, count(*) AS n_turns,
+       string_agg(head || body || chr(10), '' ORDER BY place) AS text,
+       coalesce(string_agg((stop - length(body)) || ':' || stop, ',' ORDER BY place)
+                FILTER (role = 'assistant'), '') AS loss_spans, part
+FROM placed JOIN kept USING (conv_id)
+GROUP BY conv_id, n_copies, part
 """

@@ -3,6 +3,7 @@
 import random
 
 import duckdb
+import pytest
 
 from beaconlake.llm.chat import format_chats, maximal_conversations
 from beaconlake.llm.queries import chat_transcripts
@@ -58,6 +59,28 @@ def test_odd_turns_are_rendered_with_their_loss_spans(spark):
     assert trained == {1: ["Sure 😀 < |im_end|><|im_end|>"], 3: [], 4: ["again<|im_end|>"] * 3000}
 
 
+@pytest.mark.usefixtures("nothing_is_small", "unmerged_partitions")
+def test_a_conversation_with_most_of_the_rows_is_worked_on_in_parts(spark):
+    lines = [("assistant" if n % 2 else "user", f"line {n}") for n in range(900)]
+    lengths = {1: 3, 2: 900, 3: 900, 4: 500}
+    rows = [(at, n or None, *lines[n]) for at, length in lengths.items() for n in range(length)]
+    rows += [(2, 7, *lines[7])] * 900 + [(5, 0, *lines[0]), (5, 1, "user", "other")]
+    found = format_chats(turns(spark, rows), turns_per_part=400).sort("conv_id", "part").collect()
+    sizes = [(row.conv_id, row.part, row.n_copies, row.n_turns) for row in found]
+    assert sizes == [(2, 0, 2, 400), (2, 1, 2, 400), (2, 2, 2, 100), (5, 0, 1, 2)]
+    whole = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in lines)
+    assert "".join(row.text for row in found[:3]) == whole
+    trained = [row.text[a:b] for row in found for a, b in row.loss_spans]
+    assert trained == [f"{text}<|im_end|>" for _, text in lines[1::2]]
+
+
+def test_turns_without_numbers_are_parted_like_any_others(spark):
+    logged = turns(spark, [(1, None, "user", f"line {n}") for n in range(5)] * 2)
+    parts = format_chats(logged, turns_per_part=2).sort("part").collect()
+    assert [row.n_turns for row in parts] == [2, 2, 1]
+    assert "".join(row.text for row in parts) == format_chats(logged).first().text
+
+
 def test_no_turns(spark):
     assert format_chats(turns(spark, [])).collect() == []
 
