@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from beaconlake.session import side_session
 from beaconlake.workspace import Workspace
 
 
@@ -15,12 +16,11 @@ def run_query(
     ``parameters`` are bound to ``:name`` or ``?`` markers, never pasted into the text. Spark
     executes commands at once, so the statement is first tried as a subquery: one that would
     change data or the catalog fails there with a parse error, before anything has run.
+
+    The query has a session of its own, so analysts can work on several workspaces at once, and no
+    temporary view of the caller's can stand in for a table.
     """
-    spark, query = workspace.spark, statement.strip().removesuffix(";")
-    previous = spark.catalog.currentDatabase()
+    spark, query = side_session(workspace.spark), statement.strip().removesuffix(";")
     spark.catalog.setCurrentDatabase(workspace.database)
-    try:
-        spark.sql(f"SELECT 1 FROM (\n{query}\n)", parameters)
-        return spark.sql(query, parameters)
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
+    spark.sql(f"SELECT 1 FROM (\n{query}\n)", parameters)
+    return spark.sql(query, parameters)

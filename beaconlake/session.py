@@ -1,5 +1,7 @@
 """Spark sessions and the session settings that the library relies on."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +18,8 @@ _STARTUP_SETTINGS = {
     # Recording the Python line behind every expression costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# How many open blocks rely on each session's temporary settings.
+_BORROWERS, _BORROWING = Counter(), threading.Lock()
 
 
 def build_session(
@@ -39,15 +43,33 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A session with the same catalog and settings, whose changes no other caller sees."""
+    side = spark.newSession()
+    for key, value in spark.conf.getAll.items() - side.conf.getAll.items():
+        side.conf.set(key, value)
+    return side
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the duration of the block, those settings that the user has not chosen."""
-    applied = _set_unless_chosen(spark, defaults)
+    """Apply, for the duration of the block, those settings that the user has not chosen.
+
+    Where blocks in several threads overlap, a setting stays until the last of them has ended.
+    """
+    with _BORROWING:
+        borrowed = [key for key in defaults if _BORROWERS[spark, key]]
+        borrowed += _set_unless_chosen(spark, defaults)
+        _BORROWERS.update((spark, key) for key in borrowed)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _BORROWING:
+            for key in borrowed:
+                _BORROWERS[spark, key] -= 1
+                if not _BORROWERS[spark, key]:
+                    del _BORROWERS[spark, key]
+                    spark.conf.unset(key)
 
 
 def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
