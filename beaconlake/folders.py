@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -94,6 +94,11 @@ class Folder:
         if not file_system.rename(path, target._locate()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def move_files(self, files: Iterable[str], target: Folder) -> None:
+        """Move the files at these relative paths to the same paths below ``target``."""
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda file: (self / file).move_to(target / file), files))
+
     def merge_into(self, target: Folder) -> None:
         """Move a writer's output into a tree of the same partitions, in as few renames as possible.
 

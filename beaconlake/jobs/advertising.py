@@ -1,5 +1,6 @@
 """Writing the advertising table, and the traffic table that is counted from it."""
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from beaconlake.folders import Folder, materialize
 from beaconlake.functions.expressions import where_readable
-from beaconlake.operators.advertising import MATCH_KEYS, advertising_rows
+from beaconlake.operators.advertising import MATCH_KEYS, advertising_changes, advertising_rows
 from beaconlake.session import run_together
-from beaconlake.sinks.batches import write_edition
+from beaconlake.sinks.batches import latest_edition, next_edition, write_edition
 from beaconlake.sinks.keyed import KeyedTable
 from beaconlake.sinks.lake import LakeTable
 from beaconlake.sizing import input_bytes, prefilter
@@ -32,9 +33,7 @@ def extract(
     A run day is appended once, however often it is repeated. But as every extract covers all
     history, a second day's doubles the first's rows; ``replace`` keeps only the newest instead.
     """
-    rows = advertising_rows(impressions, clicks).withColumns(
-        {"year": F.lit(run_day.year), "month": F.lit(run_day.month)}
-    )
+    rows = _filed_under(advertising_rows(impressions, clicks), run_day)
     if replace:
         table.replace_months(rows)
     elif _stand_in_stamps(table, run_day):
@@ -44,6 +43,35 @@ def extract(
         table.append(rows, f"extract-{run_day}")
 
 
+def refresh(impressions: LakeTable, clicks: LakeTable, table: LakeTable, run_day: date) -> None:
+    """Make the run day's month hold the advertising rows of all the lake's events, each once.
+
+    A run ends by recording which files it has joined and which hold the result. The next one pairs
+    only the keys that further files touch, and does nothing if there are none. All history is
+    joined on a month's first night, and whenever the record no longer fits: after a compaction,
+    another job's extract, or a run that stopped halfway.
+    """
+    records = table.folder / "_refreshes" / f"{run_day:%Y-%m}"
+    latest, lakes = latest_edition(records), (impressions.snapshot(), clicks.snapshot())
+    held = [lake.files() for lake in lakes]
+    *joined, result = map(set, json.loads(latest.read_bytes())) if latest else [None]
+    if result != table.snapshot().files(run_day) or not all(map(set.issubset, joined, held)):
+        rows = advertising_rows(*(lake.read() for lake in lakes))
+        table.replace_months(table.by_time(_filed_under(rows, run_day)))
+    elif joined != held:
+        shown, clicked = (lake.split(now - then) for lake, now, then in zip(lakes, held, joined))
+        changes = advertising_changes(*shown, *clicked)
+        table.revise(*(materialize(_filed_under(rows, run_day)) for rows in changes))
+    else:
+        return
+    record = json.dumps([*map(sorted, held), sorted(table.snapshot().files(run_day))]).encode()
+    next_edition(records).write_once(lambda path: Folder(records.spark, path).write_bytes(record))
+
+
+def _filed_under(rows: DataFrame, day: date) -> DataFrame:
+    return rows.withColumns({"year": F.lit(day.year), "month": F.lit(day.month)})
+
+
 def provide(impressions: DataFrame, clicks: DataFrame, table: LakeTable, run_day: date) -> None:
     """Give readers a stand-in for the table, until the first real extract takes its place.
 

@@ -81,19 +81,9 @@ class DailyBatch:
         etl.load_raw_table(self.workspace.spark, self.workspace.database, kind.raw_table, kind.name)
 
     def _extract(self) -> None:
-        """The extract replaces the month's earlier ones, so later steps see each row once.
-
-        It is skipped if the month's files were made from the very loads that the lake holds now.
-        """
+        """The month's partition is brought up to date, so later steps see each row once."""
         events = [self.workspace.lake(kind.name) for kind in EVENT_KINDS]
-        table, day = self.workspace.lake("advertising"), self.run_day
-        partition = table.partition(day)
-        loads = "-".join(str(lake.loads()) for lake in (*events, table))
-        stamp = partition / f"_extracted-after-{loads}"
-        if not stamp.exists():
-            advertising.extract(*(lake.read() for lake in events), table, day, replace=True)
-            if partition.exists():
-                stamp.write_bytes(b"")
+        advertising.refresh(*events, self.workspace.lake("advertising"), self.run_day)
         self.workspace.register_lake("advertising")
 
     def _load_traffic(self) -> None:

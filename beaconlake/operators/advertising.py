@@ -21,7 +21,7 @@ from beaconlake.functions.times import (
 )
 from beaconlake.operators.percentiles import aggregate_with_percentiles
 from beaconlake.operators.skew import HotKeys, balanced_left_join, lookup_join
-from beaconlake.sizing import prefilter
+from beaconlake.sizing import broadcast_if_small, prefilter
 
 # The impression comes first: sorts compare a prefix of the first key, and many rows share an ad.
 MATCH_KEYS = ("impression_id", "ad_id")
@@ -36,6 +36,24 @@ def advertising_rows(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     return pairs.select("ad_id", "impression_at", "click_at")
 
 
+def advertising_changes(
+    new_impressions: DataFrame, impressions: DataFrame, new_clicks: DataFrame, clicks: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ``advertising_rows`` of the earlier events that new ones outdate, and those to add.
+
+    Only the earlier events that share a key with a new one are paired again.
+    """
+
+    def touched(earlier: DataFrame, new: DataFrame) -> DataFrame:
+        keys = broadcast_if_small(materialize(new.select(*MATCH_KEYS).distinct()))
+        return materialize(earlier.join(keys, list(MATCH_KEYS), "left_semi"))
+
+    new_keys = new_impressions.select(*MATCH_KEYS).union(new_clicks.select(*MATCH_KEYS))
+    shown, clicked = touched(impressions, new_clicks), touched(clicks, new_keys)
+    current = advertising_rows(shown.unionByName(new_impressions), clicked.unionByName(new_clicks))
+    return advertising_rows(shown, clicked), current
+
+
 def attributed_rows(impressions: DataFrame, clicks: DataFrame, window_minutes: int) -> DataFrame:
     """Pair each impression with its clicks in the next ``window_minutes``, or else with nulls.
 

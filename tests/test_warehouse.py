@@ -150,7 +150,7 @@ def test_the_next_night_takes_only_new_files_and_keeps_earlier_days(spark, table
 
 def test_the_daily_batch_resumes_after_a_failed_extract(spark, edge_cases, workspace, fail_once):
     for _ in range(2):
-        fail_once(advertising, "extract")
+        fail_once(advertising, "refresh")
     with pytest.raises(StepsFailedError) as failure:
         warehouse.daily_batch_run(spark, edge_cases, workspace=workspace.root.path)
     assert failure.value.skipped == [
