@@ -20,7 +20,11 @@ SUSPECT_WORDS = (
 )
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+# Comments and scripts are matched too, so that the anchors inside them are passed over.
+_ANCHOR = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|a(\s[^<>]*))"
+_LINKED_HOST = r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/\\?#"'\s]+)"""
+# The link types by which a site says that it doesn't vouch for the target.
+_DISOWNED = r"""(?i)\srel\s*=\s*(?:["'][^"']*)?\b(?:nofollow|ugc|sponsored)\b"""
 
 
 @dataclass(frozen=True)
@@ -58,11 +62,27 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, _HOST_AND_PATH, 2)
 
 
+def server_name(host: Column) -> Column:
+    """A host without user, port and final dot, none of which gives it a reputation of its own."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::[0-9]*+)?\z", "")
+
+
 def host_links(pages: DataFrame) -> DataFrame:
-    """``(source, target, weight)``: how many pages of a host have a hyperlink to another host."""
-    linked = F.transform(F.regexp_extract_all("html", F.lit(_LINKED_HOST)), lower_ascii)
-    source = host_of(text_or_empty("url")).alias("source")
-    links = pages.select(source, F.explode(F.array_distinct(linked)).alias("target"))
+    """``(source, target, weight)``: how many pages of a host have a hyperlink to another host.
+
+    Hosts go by their ``server_name``. Links in comments and scripts don't count, and nor do those
+    marked ``nofollow``, ``ugc`` or ``sponsored``: spam that visitors leave on a site neither gains
+    its trust nor brings it into disrepute.
+    """
+
+    def target(anchor: Column) -> Column:
+        return server_name(lower_ascii(F.regexp_extract(anchor, _LINKED_HOST, 1)))
+
+    anchors = F.regexp_extract_all("html", F.lit(_ANCHOR))
+    endorsing = F.filter(anchors, lambda anchor: anchor.contains("//") & ~anchor.rlike(_DISOWNED))
+    linked = F.array_remove(F.array_distinct(F.transform(endorsing, target)), "")
+    source = server_name(host_of(text_or_empty("url"))).alias("source")
+    links = pages.select(source, F.explode(linked).alias("target"))
     outward = links.where((F.col("source") != "") & (F.col("source") != F.col("target")))
     return outward.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
@@ -102,8 +122,8 @@ def judge_pages(
     """Add ``output``, a ``struct<host, path, rule, verdict, trust, distrust>``, to ``pages``.
 
     The longest rule that fits the ``url`` decides, and of two as long the one that blocks. Without
-    one, the host's reputation does, over the links in the ``html`` of all pages. ``seeds`` default
-    to the ``seed_hosts`` among all hosts seen. A host that no seed reaches is allowed.
+    one, the reputation of its ``server_name`` does, over the ``host_links`` of all pages. ``seeds``
+    default to the ``seed_hosts`` among all names seen. A host that no seed reaches is allowed.
 
     A null url has an empty host and path, and null html has no links. Every row is kept, repeated
     ones too, and a column named ``output`` is replaced.
@@ -111,7 +131,7 @@ def judge_pages(
     host, path = host_of(text_or_empty("url")), path_of(text_or_empty("url"))
     edges = store(host_links(pages))
     if seeds is None:
-        seen = pages.select(host.alias("host")).union(edges.select("target"))
+        seen = pages.select(server_name(host).alias("host")).union(edges.select("target"))
         seeds = seed_hosts(store(seen.distinct()), rules)
     standing = F.struct("trust", "distrust", "blocked").alias("fact")
     hosts = store(judge_hosts(edges, seeds, policy).select(F.col("host").alias("key"), standing))
@@ -130,7 +150,7 @@ def judge_pages(
         )
 
     parsed = F.struct(host.alias("host"), path.alias("path"))
-    return attach(pages, host, hosts, output).withColumn(output, let(parsed, judge))
+    return attach(pages, server_name(host), hosts, output).withColumn(output, let(parsed, judge))
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:

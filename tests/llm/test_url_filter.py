@@ -71,6 +71,27 @@ def test_links_are_read_from_anchors_only(spark):
     ]
 
 
+def test_links_that_a_site_does_not_vouch_for_are_no_edges(spark):
+    html = """<a rel="noopener NoFollow" href="//a.net"> <a href=//b.net rel=ugc>
+              <a href='//c.net' REL = 'sponsored'> <!-- <a href="//d.net"> -->
+              <SCRIPT>show('<a href="//e.net">')</script> <a rel=me href="//kept.net/nofollow">
+              <a rel="me" title="ugc" href="//too.net"> <!-- never closed <a href="//f.net">"""
+    rows = [("http://site.net", html + "<!-- <script " * 100_000)]
+    assert {row.target for row in host_links(pages(spark, rows)).collect()} == {
+        "kept.net",
+        "too.net",
+    }
+
+
+def test_a_host_keeps_its_reputation_under_any_spelling(spark):
+    disguised = ["farm.net:8080", "guest:guest@FARM.net", "farm.net.", "library.org@farm.net.:80"]
+    innocent = ["casino@shop.net", "shop.net", "[::1]:80"]
+    rows = [linking("farm.net:81", "me@big-casino.net:443"), *map(linking, disguised + innocent)]
+    judged = by_id(judge_pages(pages(spark, rows), URL_RULES), "judgement")
+    assert [judged[at].verdict for at in range(len(rows))] == ["block"] * 5 + ["allow"] * 3
+    assert judged[2].host == "guest:guest@farm.net"
+
+
 def test_the_longest_rule_wins(spark):
     cases = {
         "HTTP://M.Example.ORG/en/17?/es/": ("m.example.org", "/en/17", "example.org/en/1", "block"),
