@@ -14,7 +14,7 @@ from beaconlake.llm.identifiers import IDENTIFIER_KINDS
 from beaconlake.llm.licenses import mark_licenses
 from beaconlake.llm.packing import Capacity, pack
 from beaconlake.llm.sanitisation import mark_personal_data
-from beaconlake.llm.sharding import assign_shards, regular_tree, shard_of
+from beaconlake.llm.sharding import assign_shards, regular_tree, shard_of, with_new_region
 from beaconlake.llm.tables import read_corpus_table
 from beaconlake.llm.text_dedup import duplicate_classes
 from beaconlake.llm.tokenization import tokenize
@@ -103,8 +103,9 @@ def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    grown = shard_of(F.col("doc_id"), regular_tree(SHARD_COUNT + 1))
-    placed = assign_shards(records, regular_tree(SHARD_COUNT))
+    tree = regular_tree(SHARD_COUNT)
+    grown = shard_of(F.col("doc_id"), with_new_region(tree, "region-2"))
+    placed = assign_shards(records, tree)
     return placed.select(*records.columns, "shard", "slot", grown.alias("grown_shard"))
 
 

@@ -10,7 +10,7 @@ import json
 import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +47,20 @@ def regular_tree(count: int, shards_per_rack: int = 5, racks_per_region: int = 4
     ]
 
 
+def with_new_region(
+    shards: Sequence[Shard], region: str, count: int = 1, shards_per_rack: int = 5
+) -> list[Shard]:
+    """Grow any tree by a ``region`` of ``count`` shards, which take rows only into themselves.
+
+    They get the next numbers. A region that the tree has already raises ``ValueError``.
+    """
+    if any(shard.region == region for shard in shards):
+        raise ValueError(f"the tree already has a region {region!r}")
+    first = max((shard.number for shard in shards), default=-1) + 1
+    added = regular_tree(count, shards_per_rack, racks_per_region=count)
+    return [*shards, *(replace(new, number=first + new.number, region=region) for new in added)]
+
+
 def shard_of(key: Column, shards: Sequence[Shard]) -> Column:
     """The number of the key's shard. Keys are hashed as text, and null is a key like any other.
 

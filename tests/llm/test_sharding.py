@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from beaconlake.llm.frames import cut_into_ranges
 from beaconlake.llm.queries import shard_placements
-from beaconlake.llm.sharding import Shard, assign_shards, regular_tree, shard_of, write_shards
+from beaconlake.llm.sharding import (
+    Shard,
+    assign_shards,
+    regular_tree,
+    shard_of,
+    with_new_region,
+    write_shards,
+)
 from tests.llm import corpus
 
 KEYS = 60_000
@@ -54,6 +61,17 @@ def test_a_shard_in_a_new_region_takes_its_share_and_nothing_else_moves(spark):
     assert sum(moved.values()) == pytest.approx(KEYS / 41, rel=0.1)
 
 
+@pytest.mark.parametrize("count, added", [(1, 1), (7, 1), (23, 6)])
+def test_a_tree_of_any_size_grows_without_moves_between_its_old_shards(spark, count, added):
+    tree = regular_tree(count)
+    found = moves(spark, tree, with_new_region(tree, "annex", added))
+    moved = {move: keys for move, keys in found.items() if move[0] != move[1]}
+    assert {new for _, new in moved} == set(range(count, count + added))
+    assert sum(moved.values()) == pytest.approx(KEYS * added / (count + added), rel=0.05)
+    with pytest.raises(ValueError):
+        with_new_region(tree, tree[0].region)
+
+
 def test_slots_do_not_depend_on_the_partitioning(spark, configure):
     rows = spark.range(3000).toDF("doc_id")
     first = sorted(assign_shards(rows, TREE).collect())
