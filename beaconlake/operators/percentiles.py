@@ -3,7 +3,8 @@
 Spark's ``percentile`` gathers every distinct value of a group in one task. But a percentile
 depends only on the two values around its rank, and these stay in place when all values are
 clamped to a band that contains them. So for each hot group a narrow band is found first, from
-histograms that Spark pre-aggregates, and only the values inside it remain distinct.
+histograms that Spark pre-aggregates, and only the values inside it remain distinct. All the
+percentiles of a group are read from one buffer.
 """
 
 from collections.abc import Mapping, Sequence
@@ -36,26 +37,24 @@ def aggregate_with_percentiles(
     copies = F.col(weight) if weight else F.lit(1)
     values = rows.select(*keys, F.col(value).alias("value"), copies.alias("copies"))
     values = values.where(F.col("value").isNotNull())
-    inputs = dict.fromkeys(percentiles, F.col(value))
+    ranked, fractions = F.col(value), sorted(set(percentiles.values()))
     if hot := HotKeys.find(values, keys, by_share=False):
-        bands = _narrow_bands(values, hot, sorted(set(percentiles.values())))
-        for name, fraction in percentiles.items():
-            low, high = f"{name}_low", f"{name}_high"
-            band = bands.where(F.col("fraction") == fraction).select(
-                *keys, F.col("low").alias(low), F.col("high").alias(high)
-            )
-            rows = join_by_group(rows, band, keys)
-            inputs[name] = _clamp(value, low, high)
-    measures = [
-        F.percentile(inputs[name], fraction, copies).alias(name)
-        for name, fraction in percentiles.items()
-    ]
+        ascending = F.sort_array(F.collect_list(F.struct("low", "high"))).alias("bands")
+        bands = _narrow_bands(values, hot, fractions).groupBy(*keys).agg(ascending)
+        rows = join_by_group(rows, bands, keys)
+        ranked = _clamp(ranked, [F.col("bands")[place] for place in range(len(fractions))])
+    found = F.percentile(ranked, fractions, copies)
+    measures = [found[fractions.index(share)].alias(name) for name, share in percentiles.items()]
     return rows.groupBy(*keys).agg(*aggregates, *measures)
 
 
-def _clamp(value: str, low: str, high: str) -> Column:
-    """Null bounds, those of ordinary groups, leave the value as it is."""
-    return F.when(F.col(value).isNotNull(), F.least(F.greatest(value, low), high))
+def _clamp(value: Column, bands: Sequence[Column]) -> Column:
+    """Move a value that is in none of the ascending bands to the edge of one, keeping the order.
+
+    Null bands, those of ordinary groups, leave the value as it is.
+    """
+    reached = (F.when(value >= band.low, F.least(value, band.high)) for band in bands)
+    return F.when(value.isNotNull(), F.coalesce(F.greatest(bands[0].low, *reached), value))
 
 
 def _narrow_bands(values: DataFrame, hot: HotKeys, fractions: list[float]) -> DataFrame:
@@ -76,7 +75,8 @@ def _narrow_bands(values: DataFrame, hot: HotKeys, fractions: list[float]) -> Da
     bands = _bands_from_bins(binned, hot.keys)
     while not bands.where(F.col("undecided") > hot_rows(values.sparkSession)).isEmpty():
         banded = join_by_group(values, bands, hot.keys, "inner")
-        binned = banded.withColumns({"bin": even_bin, "value": _clamp("value", "low", "high")})
+        clamped = _clamp(value, [F.struct(low, high)])
+        binned = banded.withColumns({"bin": even_bin, "value": clamped})
         bands = _bands_from_bins(binned, hot.keys)
     return bands
 

@@ -10,7 +10,7 @@ from beaconlake.cli import all_plans
 from beaconlake.operators import skew
 from beaconlake.operators.percentiles import aggregate_with_percentiles
 from beaconlake.plans import sql
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 from tests.inputs import InputTables, at, event, sample, traffic_row, uuid_of
 
 
@@ -114,3 +114,14 @@ def test_percentiles_of_hot_groups_are_exact(spark):
     for name, *percentiles in found.collect():
         assert percentiles == pytest.approx(np.percentile(groups[name], [50, 95]), rel=1e-14)
     assert_same_rows(found.select("name"), [(name,) for name in groups])
+
+
+def test_percentiles_with_overlapping_bands_share_one_buffer(spark):
+    values = np.random.default_rng(2).normal(5, 0.01, 2000)
+    rows = [*(("hot", float(value)) for value in values), ("silent", None)]
+    frame = spark.createDataFrame(rows, "name string, value double")
+    wanted = {"most": 1.0, "median": 0.5, "middle": 0.5, "next": 0.501, "least": 0.0}
+    found = aggregate_with_percentiles(frame, ["name"], "value", wanted)
+    assert physical_plan(found).count("partial_percentile") == 1
+    expected = np.quantile(values, list(wanted.values())).tolist()
+    assert_same_rows(found, [("hot", *expected), ("silent", *[None] * len(wanted))])
