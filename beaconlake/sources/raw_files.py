@@ -109,8 +109,11 @@ def lay_out(files: DataFrame, root: Folder) -> None:
     Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
     A file appears whole or not at all, and one that exists is kept, so tasks can be retried.
     A name that Spark would hide, misread or not unzip is stored as its hash, and ``from_folder``
-    gives the real one back.
+    gives the real one back. A task that doesn't see the same ``root`` as the caller, as with a
+    local path on a cluster, fails instead of leaving the files on its own disk.
     """
+    witness = f"_attempt-{uuid.uuid4().hex}"
+    (root / witness).write_bytes(b"")
     root_uri = root.qualified().path.replace("s3a://", "s3://", 1).removeprefix("file:")
     name = F.substring_index("object_key", "/", -1)
     hour_folder = F.regexp_extract("object_key", r"\A(?:[^/]*/)+", 0)
@@ -124,6 +127,8 @@ def lay_out(files: DataFrame, root: Folder) -> None:
         from pyarrow import fs
 
         file_system, base = fs.FileSystem.from_uri(root_uri)
+        if file_system.get_file_info(f"{base}/{witness}").type == fs.FileType.NotFound:
+            raise OSError(f"{root_uri} is not a folder that all executors share")
         for batch in batches:
             for key, content in zip(batch["path"], batch["content"]):
                 target = f"{base}/{key.as_py()}"

@@ -5,7 +5,7 @@ import logging
 from datetime import date
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import ParseException, PythonException
 
 from beaconlake.folders import Folder
 from beaconlake.jobs import adhoc, etl
@@ -100,6 +100,16 @@ def test_raw_lines_are_typed_or_quarantined(spark, tables, workspace):
     assert_same_rows(bad, [(f"data/raw/ad/{HOUR}/_odd name", line) for line in lines[3:]])
 
 
+def test_raw_files_are_not_left_on_the_executors_own_disks(
+    spark, small_data, workspace, monkeypatch
+):
+    # As on a disk that isn't shared, tasks don't see what the caller writes.
+    monkeypatch.setattr(Folder, "write_bytes", lambda *_: None)
+    with pytest.raises(PythonException, match="not a folder that all executors share"):
+        lake.raw_files_to_lake(spark, small_data, workspace=workspace.root.path)
+    assert not (workspace.root / "imported").exists()
+
+
 def test_a_late_file_in_an_old_folder_is_loaded(spark, tables):
     tables.add(
         "raw_files",
