@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.functions.expressions import total
-from beaconlake.llm.frames import fingerprint, store, text_or_empty, uniform_hash
+from beaconlake.llm.frames import fingerprint, look_up, store, text_or_empty, uniform_hash
 from beaconlake.llm.tasks import from_lists, mix, owners_of, ship_library, to_lists
 from beaconlake.llm.words import Words
 
@@ -119,26 +119,22 @@ def train_toxicity(
     """Fit a model to ``docs(doc_id, text)``, of which ``labels(doc_id, toxic)`` confirm some as 1.
 
     The unlabelled sample is drawn from all ``docs``, labelled or not. ``prior`` is the share of
-    toxic ones among their distinct texts. By default it is the share among the labelled ones, which
-    is the only use of labels of 0; if there are none of these, it is the confirmed share of all.
+    toxic ones among their distinct texts. By default it is the share among all labelled ones,
+    sampled or not, which is the only use of labels of 0; if no text is cleared by one, it is the
+    confirmed share of all.
 
     Equal texts count once, as confirmed if any of their labels is 1. Null labels and ids are
     ignored. Without confirmed documents, the model gives every text the same low score.
     """
     ship_library(docs.sparkSession)
     sample = store(_draw_sample(docs, labels, options))
-    positive, drawn = F.col("positive"), F.col("drawn")
     counts = sample.agg(
-        F.count_if(positive).alias("positives"),
-        F.count_if(drawn).alias("drawn"),
-        F.count_if(drawn & positive).alias("drawn_positives"),
-        F.count_if(drawn & F.col("labelled") & ~positive).alias("drawn_cleared"),
+        F.count_if("positive").alias("positives"), F.count_if("drawn").alias("drawn")
     ).first()
     if not (counts.positives and counts.drawn):
         return ToxicityModel(Vocabulary(np.zeros(0, np.int64)), np.zeros(0), _START_BIAS)
     if prior is None:
-        judged = counts.drawn_positives + counts.drawn_cleared
-        prior = max(counts.drawn_positives, 1) / (judged if counts.drawn_cleared else counts.drawn)
+        prior = _class_prior(docs, labels)
 
     chosen = _choose_features(sample, prior * counts.drawn / counts.positives, options)
     vocabulary = Vocabulary(chosen["feature"].to_numpy())
@@ -184,15 +180,29 @@ def minimise_pu_risk(
     return theta
 
 
+def _verdicts(labels: DataFrame) -> DataFrame:
+    """``(doc_id, toxic)``: whether any label confirms the document."""
+    known = labels.dropna(subset=["doc_id", "toxic"])
+    return known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
+
+
+def _class_prior(docs: DataFrame, labels: DataFrame) -> float:
+    """The confirmed share of the distinct labelled texts, or of all texts if none is cleared."""
+    keys = docs.select("doc_id", fingerprint(text_or_empty()).alias("key"))
+    confirmed, cleared = (
+        look_up(keys, store(_verdicts(labels)), ["doc_id"])
+        .where(F.col("toxic").isNotNull())
+        .groupBy("key")
+        .agg(F.max("toxic").alias("toxic"))
+        .agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
+        .first()
+    )
+    return confirmed / (confirmed + cleared if cleared else keys.select("key").distinct().count())
+
+
 def _draw_sample(docs: DataFrame, labels: DataFrame, options: Training) -> DataFrame:
     """Distinct texts that are ``positive`` or were ``drawn`` as unlabelled, or both."""
-    verdicts = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(options.max_labelled)
-    )
+    verdicts = _verdicts(labels).orderBy(F.xxhash64("doc_id")).limit(options.max_labelled)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     share = options.max_unlabelled / max(texts.count(), 1)
     return (
@@ -204,7 +214,6 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, options: Training) -> DataF
             F.first("text").alias("text"),
             F.max("drawn").alias("drawn"),
             (F.count_if("toxic") > 0).alias("positive"),
-            (F.count("toxic") > 0).alias("labelled"),
         )
     )
 

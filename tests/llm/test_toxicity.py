@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 
 from beaconlake.llm.queries import toxicity_model, toxicity_scores
 from beaconlake.llm.toxicity import SparseRows, Training, minimise_pu_risk, train_toxicity
@@ -40,6 +41,25 @@ def test_a_few_confirmed_texts_and_a_prior_are_enough(spark):
     assert flagged <= toxic and len(flagged) >= 0.9 * len(toxic)
 
 
+@pytest.mark.parametrize(("step", "prior"), [(1, 20 / 100), (5, 20 / 20_000)])
+def test_the_prior_does_not_depend_on_the_unlabelled_draw(spark, monkeypatch, step, prior):
+    def fit(matrix, positives, unlabelled, prior, *settings):
+        used.append(prior)
+        return minimise_pu_risk(matrix, positives, unlabelled, prior, *settings)
+
+    used, texts = [], remarks(20_000)
+    monkeypatch.setattr("beaconlake.llm.toxicity.minimise_pu_risk", fit)
+    known = [(at, int(at % 5 == 0)) for at in range(0, 100, step)]
+    of_a_copy, of_no_document = (20_000, 1), (-1, 0)
+    docs, bounds = documents(spark, [*texts, texts[0]]), Training(max_unlabelled=200)
+    model = train_toxicity(docs, labels(spark, [*known, of_a_copy, of_no_document]), None, bounds)
+    assert used == [prior]
+    if step == 1:
+        scores = by_id(model.score(documents(spark, remarks(300, seed=1))), "toxicity")
+        flagged, toxic = {at for at in scores if scores[at] >= 0.7}, set(range(0, 300, 5))
+        assert flagged <= toxic and len(flagged) > len(toxic) / 2
+
+
 def fit_on_own_features(prior):
     """Ten of 30 toxic rows are confirmed. All 30 have feature 0; each row has its own too."""
     rows = np.concatenate([np.arange(30), np.arange(100)])
