@@ -8,6 +8,9 @@ C-sanitisation (2016), a term ``t`` discloses this share of what there is to kno
     PMI(c; t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
 The share is 1 if the term never occurs without the entity, and 0 if the two are independent.
+
+Every entity is scored with every term of its texts, however rare either is. Where the two have met
+too seldom to rule out chance, ``p(c | t)`` is smoothed towards ``p(c)``, which lowers the share.
 """
 
 from dataclasses import dataclass
@@ -24,15 +27,18 @@ from beaconlake.sizing import prefilter
 
 SPAN_KINDS = (*IDENTIFIER_KINDS, "generalised", "removed")
 
+# Smoothing adds so many documents in which a term occurs independently of the entity.
+_PSEUDO_DOCS = 0.5
+
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """When a term gives too much away.
 
     From a disclosure of ``generalise_from`` a term is cut down to its initial, and from
-    ``remove_from`` it is removed. An estimate counts only if term and entity meet in ``min_texts``
-    different texts, and if these meetings add up to ``min_evidence`` nats of mutual information;
-    with less, every rare word would seem to reveal whatever stood beside it.
+    ``remove_from`` it is removed. Counts are taken at face value if term and entity meet in
+    ``min_texts`` different texts, and if these meetings add up to ``min_evidence`` nats of mutual
+    information. All other pairs are judged by their smoothed disclosure.
     """
 
     generalise_from: float = 0.9
@@ -98,20 +104,17 @@ def _findings(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 def _risky_terms(texts: DataFrame, bearers: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """``(key, term, disclosure)``: the most that a text's term discloses of any of its entities."""
-    meetings = _meetings(bearers, policy.min_texts)
+    meetings = _meetings(bearers)
     pairs = store(
-        meetings.groupBy("entity", "entity_docs", "term")
-        .agg(F.sum("copies").alias("joint_docs"), F.count("*").alias("joint_texts"))
-        .where(F.col("joint_texts") >= policy.min_texts)
+        meetings.groupBy("entity", "entity_docs", "term").agg(
+            F.sum("copies").alias("joint_docs"), F.count("*").alias("joint_texts")
+        )
     )
     occurrences = prefilter(texts.select(_each_term()), pairs, ["term"])
     term_docs = store(occurrences.groupBy("term").agg(F.count("*").alias("term_docs")))
-    entity_information = F.log(texts.count() / F.col("entity_docs"))
-    mutual_information = entity_information + F.log(F.col("joint_docs") / F.col("term_docs"))
     risks = store(
         look_up(pairs, term_docs, ["term"])
-        .where(F.col("joint_texts") * mutual_information >= policy.min_evidence)
-        .withColumn("disclosure", F.try_divide(mutual_information, entity_information))
+        .withColumn("disclosure", _disclosure(texts.count(), policy))
         .where(F.col("disclosure") >= policy.generalise_from)
         .select("entity", "term", "disclosure")
     )
@@ -119,27 +122,36 @@ def _risky_terms(texts: DataFrame, bearers: DataFrame, policy: DisclosurePolicy)
     return store(risky.groupBy("key", "term").agg(F.max("disclosure").alias("disclosure")))
 
 
-def _meetings(bearers: DataFrame, min_texts: int) -> DataFrame:
-    """Each term of a text with each of its entities that occur in ``min_texts`` texts or more.
+def _disclosure(documents: int, policy: DisclosurePolicy) -> Column:
+    """What a pair's term discloses of its entity; null if that is in all ``documents``."""
+    entity_share = F.col("entity_docs") / documents
+
+    def mutual_information(pseudo_docs: float) -> Column:
+        joint_docs = F.col("joint_docs") + pseudo_docs * entity_share
+        return F.log(joint_docs / (F.col("term_docs") + pseudo_docs) / entity_share)
+
+    plain, texts = mutual_information(0.0), F.col("joint_texts")
+    established = (texts >= policy.min_texts) & (texts * plain >= policy.min_evidence)
+    estimate = F.when(established, plain).otherwise(mutual_information(_PSEUDO_DOCS))
+    return F.try_divide(estimate, -F.log(entity_share))
+
+
+def _meetings(bearers: DataFrame) -> DataFrame:
+    """Each term of a text with each of its entities.
 
     Entities that occur in the very same texts have the same statistics, and are taken as one. A
     mirrored list of addresses therefore doesn't multiply its terms by its length.
     """
     each_entity = F.explode(F.array_distinct("identifiers.entity")).alias("entity")
     mentions = bearers.select("key", "copies", each_entity)
-    recurring = store(
-        mentions.groupBy("entity")
-        .agg(
-            F.sum("copies").alias("entity_docs"),
-            F.count("*").alias("texts"),
-            F.bit_xor(F.xxhash64("key")).alias("roster"),
+    entities = store(
+        mentions.groupBy("entity").agg(
+            F.sum("copies").alias("entity_docs"), F.bit_xor(F.xxhash64("key")).alias("roster")
         )
-        .where(F.col("texts") >= min_texts)
     )
     entity = F.struct(F.col("roster").alias("entity"), "entity_docs")
     per_text = store(
-        look_up(mentions, recurring, ["entity"])
-        .where(F.col("texts").isNotNull())
+        look_up(mentions, entities, ["entity"])
         .groupBy("key")
         .agg(F.collect_set(entity).alias("entities"))
     )

@@ -50,11 +50,11 @@ def plain_spans(texts, policy=DisclosurePolicy()):
     support = Counter((c, term) for t in entities for c in entities[t] for term in terms[t])
 
     def disclosure(c, term):
-        if support[c, term] < policy.min_texts:
-            return 0
-        mutual = math.log(joint[c, term] * len(texts) / alone[c] / alone[term])
-        enough = support[c, term] * mutual >= policy.min_evidence
-        return enough and mutual / math.log(len(texts) / alone[c])
+        share = alone[c] / len(texts)
+        mutual = math.log(joint[c, term] / alone[term] / share)
+        if support[c, term] < policy.min_texts or support[c, term] * mutual < policy.min_evidence:
+            mutual = math.log((joint[c, term] + share / 2) / (alone[term] + 1 / 2) / share)
+        return mutual / -math.log(share)
 
     def spans(text):
         found, context, added = plain_identifiers(text), text, []
@@ -103,12 +103,28 @@ def test_terms_are_removed_or_generalised_by_what_they_disclose(spark):
     result = sanitise(docs, length_column="n")
     found = by_id(result)
     assert found[0].text == "Write to [REDACTED] in T* at [EMAIL] a"
-    assert found[5].text == "Ask [EMAIL] for Nowak"
+    # None of these three words occurs in any other text.
+    assert found[5].text == "A* [EMAIL] f* N*"
     assert [found[at].text for at in (4, 6, 7, 8)] == [texts[at] for at in (4, 6, 7, 8)]
     assert (found[0].n, found[4].n) == (len(found[0].text), -1)
     assert result.columns == docs.columns and corpus.keeps_clashing_columns(result)
 
 
+def test_names_are_hidden_beside_identifiers_of_one_or_two_texts(spark):
+    filler = "for us " * 200
+    cases = {
+        "Ask solo@post.example for Nowak": "Ask [EMAIL] for N*",
+        "Ask pair@post.example for Mazur": "Ask [EMAIL] for M*",
+        "Ask Mazur for pair@post.example": "Ask M* for [EMAIL]",
+        f"Ask far@post.example {filler}Wrona": f"Ask [EMAIL] {filler}W*",
+        "Ask copied@post.example for Sikora": "Ask [EMAIL] for [REDACTED]",
+    }
+    texts = [*cases, *["Ask copied@post.example for Sikora"] * 30]
+    texts += [f"Ask us for {corpus.text(seed, 2)}" for seed in range(300)]
+    found = by_id(sanitise(documents(spark, texts)), "text")
+    assert found == {at: cases.get(text, text) for at, text in enumerate(texts)}
+
+
 def test_a_mirrored_list_of_addresses_is_not_multiplied_out(spark):
     names = corpus.prose(0, 20_000)
     members = " ".join(f"{name} m{at}@post.example" for at, name in enumerate(names))
