@@ -32,6 +32,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class CorpusSize(NamedTuple):
+    """How many documents are wanted, and the bytes of all texts, wanted or not."""
+
     documents: int
     text_bytes: int
 
@@ -43,8 +45,9 @@ def tfidf_vectors(
 
     A shingle is ``width`` consecutive words, or all the words of a shorter text. It weighs
     ``1 + ln(count)`` times its IDF, ``1 + ln((1 + documents) / (1 + documents that hold it))``,
-    taken as a share of the text's mean IDF and clipped at 1. Boilerplate thus counts for less,
-    but the few new shingles of an edit don't outweigh a text that thousands have copied.
+    taken as a share of the text's mean IDF and clipped at 1. Boilerplate thus counts for less.
+    Only wanted texts are documents here, so with one id for each distinct text, exact copies
+    change no weight. Near copies do: the more there are, the less their common shingles weigh.
 
     ``keys`` ascend. Shingles that no other document holds can match nothing, so they are merged
     into one negative key, and ``unshared`` is their share of the weight. A text is left out if it
@@ -57,24 +60,34 @@ def tfidf_vectors(
     buckets, chunks = max(groups, _LEAST_BUCKETS), max(groups, shuffle_tasks(spark))
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk")
 
-    def ask(rows: pa.Table) -> pa.Table:
+    def ask(rows: pa.Table, orders: pa.Table) -> pa.Table:
+        rows = _wanted_rows(rows, orders)
+        if not len(rows):
+            return pa.table({})
         return _Postings(rows, width, buckets).requests(rows["chunk"][0].as_py())
 
     def weigh(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _wanted_rows(rows, answers)
+        if not len(rows):
+            return pa.table({})
         frequencies, _ = from_lists(answers.sort_by("bucket")["frequencies"])
         idf = 1 + np.log((1 + size.documents) / (1 + frequencies.astype(float)))
-        ids = answers["wanted"].drop_null().to_numpy()
-        return _Postings(rows, width, buckets).vectors(ids, idf, frequencies > 1, min_shared)
+        return _Postings(rows, width, buckets).vectors(idf, frequencies > 1, min_shared)
 
+    # The wanted ids travel to the chunks, which spares the texts another shuffle.
+    orders = wanted.select(chunk, F.col("doc_id").alias("wanted"))
     chunked = texts.select(chunk, "doc_id", "text").groupBy("chunk")
-    requests = chunked.applyInArrow(ask, _REQUEST_SCHEMA)
+    requests = chunked.cogroup(orders.groupBy("chunk")).applyInArrow(ask, _REQUEST_SCHEMA)
     replies = requests.groupBy("bucket").applyInArrow(_answer, _REPLY_SCHEMA)
-    # The wanted ids travel with the replies, which spares the texts another shuffle.
-    orders = wanted.select(chunk, F.col("doc_id").alias("wanted"))
     answers = replies.unionByName(orders, allowMissingColumns=True)
     return chunked.cogroup(answers.groupBy("chunk")).applyInArrow(weigh, VECTOR_SCHEMA)
 
 
+def _wanted_rows(rows: pa.Table, orders: pa.Table) -> pa.Table:
+    ids = orders["wanted"].drop_null().to_numpy()
+    return rows.filter(pa.array(np.isin(rows["doc_id"].to_numpy(), ids)))
+
+
 def _answer(requests: pa.Table) -> pa.Table:
     keys, sizes = from_lists(requests["keys"])
     _, places = np.unique(keys, return_inverse=True)
@@ -123,9 +136,7 @@ class _Postings:
             }
         )
 
-    def vectors(
-        self, wanted: np.ndarray, idf: np.ndarray, recurs: np.ndarray, min_shared: float
-    ) -> pa.Table:
+    def vectors(self, idf: np.ndarray, recurs: np.ndarray, min_shared: float) -> pa.Table:
         """``idf`` and ``recurs``, whether another document holds it, are given for each key."""
         idf, recurs = idf[self.ranks], recurs[self.ranks]
         tf = 1 + np.log(self.counts)
@@ -134,7 +145,7 @@ class _Postings:
         weights = tf * np.minimum(idf / mean_idf[self.owners], 1)
         private = self._per_document(weights * ~recurs)
         unshared = private / np.where(lengths > 0, self._per_document(weights), 1)
-        kept = np.isin(self.doc_ids, wanted) & (lengths > 0) & (unshared <= 1 - min_shared + 1e-9)
+        kept = (lengths > 0) & (unshared <= 1 - min_shared + 1e-9)
 
         listed = recurs & kept[self.owners]
         sizes = self._per_document(listed)[kept].astype(np.int64)

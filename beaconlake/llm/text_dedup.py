@@ -89,11 +89,11 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.min("key").alias("key"), F.count("*").alias("rows"), F.max("bytes").alias("bytes"))
     )
-    rows, *totals = documents.agg(total("rows"), F.count("*"), total("bytes")).first()
-    size = CorpusSize(*totals)
-    if rows > size.documents:
+    rows, ids, text_bytes = documents.agg(total("rows"), F.count("*"), total("bytes")).first()
+    if rows > ids:
         texts = _one_row_per_id(texts, documents)
     originals = store(documents.groupBy("key").agg(F.min("doc_id").alias("doc_id")))
+    size = CorpusSize(originals.count(), text_bytes)
     vectors = store(
         tfidf_vectors(texts, size, originals, likeness.shingle_words, likeness.min_similarity)
     )

@@ -20,12 +20,13 @@ def plain_classes(texts):
         for words in map(plain_words, texts)
     ]
     holders = defaultdict(list)
-    for at, bag in enumerate(bags):
-        for shingle in bag:
+    first = {text or "": at for at, text in reversed(list(enumerate(texts)))}
+    for at in sorted(first.values()):
+        for shingle in bags[at]:
             holders[shingle].append(at)
 
     def weigh(bag):
-        idf = {key: 1 + math.log((1 + len(texts)) / (1 + len(holders[key]))) for key in bag}
+        idf = {key: 1 + math.log((1 + len(first)) / (1 + len(holders[key]))) for key in bag}
         tf = {key: 1 + math.log(count) for key, count in bag.items()}
         mean = sum(tf[key] * idf[key] for key in bag) / max(sum(tf.values()), 1)
         return Counter({key: tf[key] * min(idf[key] / mean, 1) for key in bag})
@@ -40,7 +41,6 @@ def plain_classes(texts):
 
     groups = set(map(tuple, holders.values()))
     pairs = {pair for group in groups for pair in itertools.combinations(group, 2)}
-    first = {text or "": at for at, text in reversed(list(enumerate(texts)))}
     copies = [(at, first[text or ""]) for at, text in enumerate(texts)]
     return corpus.plain_components(range(len(texts)), copies + [p for p in pairs if alike(*p)])
 
@@ -90,6 +90,14 @@ def test_boilerplate_counts_for_less_than_content(spark):
     assert found == {at: at for at in range(len(texts))} | {1: 0}
 
 
+def test_an_edited_copy_joins_a_text_that_fills_a_third_of_the_rows(spark):
+    origin = prose("origin", 100)
+    texts = [" ".join(origin)] * 1000 + [" ".join([*origin[:50], "changed", *origin[51:]])]
+    texts += [corpus.text(seed, 10) for seed in range(1999)]
+    found = by_id(duplicate_classes(documents(spark, texts)), "class_id")
+    assert found == {at: 0 if at <= 1000 else at for at in range(3000)}
+
+
 def test_a_much_repeated_line_neither_joins_nor_parts_texts(spark):
     line, body = corpus.text("line", 6) + "\n", corpus.text("body", 400)
     texts = [line * 900 + body, line * 300 + body, line * 900 + corpus.text("other", 400)]
