@@ -7,7 +7,7 @@ links (Anti-TrustRank; Krishnan and Raj 2006): a host that links to a bad one is
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.folders import materialize
@@ -23,20 +23,30 @@ _WALKER = ["trusted", "host"]
 def host_reputation(
     edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20
 ) -> DataFrame:
-    """``(host, trust, distrust)`` for every host within ``steps`` links of a seed.
+    """``(host, trust, distrust, suspicion)`` for every host within ``steps`` links of a seed.
 
     ``edges`` are ``(source, target, weight)`` and ``seeds`` are ``(host, trusted)``. Each seed
     starts one unit of its score. At every host, the share ``damping`` of what arrives moves on
     in proportion to the weights, and the rest stays. Scores are not divided by the number of seeds,
     so that a threshold means the same on a graph of any size.
 
+    Distrust thins out as more hosts link to the same target. ``suspicion`` is the larger of two
+    variants that make up for this. In one, a blocked seed starts a unit for each link to it. In the
+    other, a host takes on its targets' scores by their shares of its own links.
+
     Repeated edges add up and repeated seeds count once. Rows with nulls, links of a host to itself
     and edges without a positive weight are ignored. What moves on from a dead end is lost.
     """
-    arcs = _arcs(edges)
+    arcs, outflows = _arcs(edges)
     hubs = HotKeys.find(arcs, _WALKER)
-    starts = seeds.select(*_WALKER).dropna().distinct()
-    waves = [store(starts.withColumn("score", F.lit(1 - damping)))]
+    starts = look_up(seeds.select(*_WALKER).dropna().distinct(), outflows, _WALKER)
+    stays, links = F.lit(1 - damping), F.greatest("outflow", F.lit(1))
+    scores = {"score": stays, "per_link": stays * links, "exposure": stays}
+    waves = [store(starts.withColumns(scores).drop("outflow"))]
+    passed_on = [
+        (damping * F.sum(F.col(score) * F.col(share))).alias(score)
+        for score, share in (("score", "share"), ("per_link", "share"), ("exposure", "reliance"))
+    ]
     keys = [*_WALKER, "salt"]
     # The arcs are dealt out once, so that a step shuffles only the scores.
     dealt = hubs.scatter(arcs, "salt").repartition(shuffle_tasks(arcs.sparkSession), *keys)
@@ -44,20 +54,27 @@ def host_reputation(
         while len(waves) <= steps and not waves[-1].isEmpty():
             moving = dealt.join(hubs.replicate(waves[-1], "salt"), keys)
             arrivals = moving.groupBy("trusted", F.col("next").alias("host"))
-            passed_on = damping * F.sum(F.col("score") * F.col("share"))
-            waves.append(materialize(arrivals.agg(passed_on.alias("score"))))
+            waves.append(materialize(arrivals.agg(*passed_on)))
+
+    def from_blocked(score: str) -> Column:
+        return total(F.when(~F.col("trusted"), F.col(score)))
+
     return (
         reduce(DataFrame.unionByName, waves)
         .groupBy("host")
         .agg(
             total(F.when(F.col("trusted"), F.col("score"))).alias("trust"),
-            total(F.when(~F.col("trusted"), F.col("score"))).alias("distrust"),
+            from_blocked("score").alias("distrust"),
+            F.greatest(from_blocked("per_link"), from_blocked("exposure")).alias("suspicion"),
         )
     )
 
 
-def _arcs(edges: DataFrame) -> DataFrame:
-    """``(trusted, host, next, share)``: the steps of both walks and their probabilities."""
+def _arcs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(trusted, host, next, share, reliance)`` for each step, and ``(trusted, host, outflow)``.
+
+    ``share`` is a step's probability, and ``reliance`` that of the step back in the other walk.
+    """
     usable = edges.where((F.col("source") != F.col("target")) & (F.col("weight") > 0))
     both_ways = F.stack(
         F.lit(2), F.lit(True), "source", "target", F.lit(False), "target", "source"
@@ -65,4 +82,8 @@ def _arcs(edges: DataFrame) -> DataFrame:
     arcs = store(usable.select(both_ways, "weight"))
     outflows = store(arcs.groupBy(*_WALKER).agg(F.sum("weight").alias("outflow")))
     share = (F.col("weight") / F.col("outflow")).alias("share")
-    return store(look_up(arcs, outflows, _WALKER).select(*_WALKER, "next", share))
+    forth = store(look_up(arcs, outflows, _WALKER).select(*_WALKER, "next", "weight", share))
+    back = outflows.select(~F.col("trusted"), "host", "outflow").toDF("trusted", "next", "inflow")
+    reliance = (F.col("weight") / F.col("inflow")).alias("reliance")
+    both = look_up(forth, back, ["trusted", "next"]).select(*_WALKER, "next", "share", reliance)
+    return store(both), outflows

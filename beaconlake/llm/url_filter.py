@@ -42,8 +42,9 @@ class Rule:
 
 @dataclass(frozen=True)
 class HostPolicy:
-    """A host is blocked if its distrust is ``min_distrust`` or more and is over ``max_ratio``
-    times its trust. ``damping`` and ``steps`` are those of ``host_reputation``.
+    """A host is blocked if its suspicion is ``min_distrust`` or more, and its distrust is over
+    ``max_ratio`` times its trust. These scores, ``damping`` and ``steps`` are those of
+    ``host_reputation``.
     """
 
     min_distrust: float = 0.01
@@ -105,11 +106,12 @@ def judge_hosts(edges: DataFrame, seeds: DataFrame, policy: HostPolicy = HostPol
 
     A seed keeps the standing that it was given; one that was given both is blocked.
     """
-    distrust = F.col("distrust")
-    suspect = (distrust >= policy.min_distrust) & (distrust > policy.max_ratio * F.col("trust"))
+    outweighs = F.col("distrust") > policy.max_ratio * F.col("trust")
+    suspect = (F.col("suspicion") >= policy.min_distrust) & outweighs
     given = store(seeds.groupBy("host").agg(F.min("trusted").alias("trusted")))
     scored = host_reputation(edges, given, policy.damping, policy.steps).join(given, "host", "left")
-    return scored.withColumn("blocked", F.coalesce(~F.col("trusted"), suspect)).drop("trusted")
+    blocked = F.coalesce(~F.col("trusted"), suspect).alias("blocked")
+    return scored.select("host", "trust", "distrust", blocked)
 
 
 def judge_pages(

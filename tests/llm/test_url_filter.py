@@ -60,6 +60,19 @@ def test_links_decide_where_no_rule_does(spark):
     assert corpus.keeps_clashing_columns(judged)
 
 
+def test_farms_of_hundreds_of_hosts_are_blocked(spark):
+    cover = [f"cover{at}.net" for at in range(30)]
+    farms = [linking(f"farm{at}.net", "big-casino.net") for at in range(300)]
+    farms += [linking(f"masked{at}.net", "big-casino.net", *cover) for at in range(300)]
+    farms += [linking(f"feeder{at}.net", "hub.net") for at in range(300)]
+    farms += [linking("hub.net", "poker.net")]
+    others = [linking("library.org", "news.net"), linking("news.net", "big-casino.net")]
+    others += map(linking, cover)
+    judged = by_id(judge_pages(pages(spark, farms + others), URL_RULES), "judgement")
+    verdicts = [judged[at].verdict for at in sorted(judged)]
+    assert verdicts == ["block"] * len(farms) + ["allow"] * len(others)
+
+
 def test_links_are_read_from_anchors_only(spark):
     html = """<A class=x HREF = '//B.net?q'> <a href=http://c.net> <a href="/local">
               <a href="//a.net">
