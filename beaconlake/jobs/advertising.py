@@ -1,6 +1,6 @@
 """Writing the advertising table, and the traffic table that is counted from it."""
 
-import json
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.folders import Folder, materialize
 from beaconlake.functions.expressions import where_readable
-from beaconlake.operators.advertising import MATCH_KEYS, advertising_changes, advertising_rows
+from beaconlake.operators.advertising import MATCH_KEYS, advertising_rows
 from beaconlake.session import run_together
 from beaconlake.sinks.batches import latest_edition, next_edition, write_edition
 from beaconlake.sinks.keyed import KeyedTable
@@ -46,25 +46,20 @@ def extract(
 def refresh(impressions: LakeTable, clicks: LakeTable, table: LakeTable, run_day: date) -> None:
     """Make the run day's month hold the advertising rows of all the lake's events, each once.
 
-    A run ends by recording which files it has joined and which hold the result. The next one pairs
-    only the keys that further files touch, and does nothing if there are none. All history is
-    joined on a month's first night, and whenever the record no longer fits: after a compaction,
-    another job's extract, or a run that stopped halfway.
+    All history is joined, and Spark overwrites that partition. A run ends by recording a digest of
+    the names of the files that it read and wrote. The next one does nothing if it finds the same.
     """
     records = table.folder / "_refreshes" / f"{run_day:%Y-%m}"
     latest, lakes = latest_edition(records), (impressions.snapshot(), clicks.snapshot())
-    held = [lake.files() for lake in lakes]
-    *joined, result = map(set, json.loads(latest.read_bytes())) if latest else [None]
-    if result != table.snapshot().files(run_day) or not all(map(set.issubset, joined, held)):
-        rows = advertising_rows(*(lake.read() for lake in lakes))
-        table.replace_months(table.by_time(_filed_under(rows, run_day)))
-    elif joined != held:
-        shown, clicked = (lake.split(now - then) for lake, now, then in zip(lakes, held, joined))
-        changes = advertising_changes(*shown, *clicked)
-        table.revise(*(materialize(_filed_under(rows, run_day)) for rows in changes))
-    else:
+
+    def digest() -> bytes:
+        listings = [*(lake.files() for lake in lakes), table.snapshot().files(run_day)]
+        return hashlib.sha256(repr([*map(sorted, listings)]).encode()).hexdigest().encode()
+
+    if latest and latest.read_bytes() == digest():
         return
-    record = json.dumps([*map(sorted, held), sorted(table.snapshot().files(run_day))]).encode()
+    table.replace_months(_filed_under(advertising_rows(*(lake.read() for lake in lakes)), run_day))
+    record = digest()
     next_edition(records).write_once(lambda path: Folder(records.spark, path).write_bytes(record))
 
 

@@ -7,7 +7,6 @@ further column ``<name>_exact`` holds the microseconds since 1970.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,7 +18,6 @@ from beaconlake.folders import Folder
 from beaconlake.functions.expressions import all_of
 from beaconlake.schemas import LAKE_PARTITIONS
 from beaconlake.sinks import catalog
-from beaconlake.sizing import join_by_group
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -42,11 +40,6 @@ class Snapshot:
         found = {"/".join(path.split("/")[-3:]) for path in self.stored.inputFiles()}
         return {file for file in found if not day or file.startswith(f"{_partition_path(day)}/")}
 
-    def split(self, files: set[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows of these ``files`` and those of all others. Neither opens the other's files."""
-        chosen = _file().isin(*files)
-        return tuple(with_exact_times(self.stored.where(side)) for side in (chosen, ~chosen))
-
 
 @dataclass(frozen=True)
 class LakeTable:
@@ -94,32 +87,6 @@ class LakeTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").orc(self.folder.path)
 
-    def revise(self, withdrawn: DataFrame, added: DataFrame) -> None:
-        """Take out one copy of each row of the stored table ``withdrawn``, and put in ``added``.
-
-        Only the files that hold a withdrawn row are rewritten. They are then kept in the hidden
-        ``_revisions`` folder. A stop can leave part of the moves undone, so a caller has to check
-        the files against its record of the last whole state.
-        """
-        before, time, columns = self.snapshot(), F.col(self._times()[0]), withdrawn.columns
-        oldest = withdrawn.agg(F.unix_micros(F.min(time))).first()[0]
-        held = with_exact_times(before.stored.withColumn("file", _file()))
-        # The time bound lets the scan skip old stripes; the join then picks the exact files.
-        recent = held.where(time.isNull() | (time >= F.timestamp_micros(F.lit(oldest))))
-        holders = join_by_group(recent, withdrawn, columns, "left_semi").select("file").distinct()
-        stale = {row.file for row in holders.collect()}
-        kept = before.split(stale)[0].select(*columns).exceptAll(withdrawn)
-
-        revision = self.folder / "_revisions" / uuid.uuid4().hex
-        (revision / "new").write_once(self._writer(self.by_time(kept.unionByName(added))).orc)
-        self.folder.move_files(stale, revision / "old")
-        (revision / "new").merge_into(self.folder)
-
-    def by_time(self, rows: DataFrame) -> DataFrame:
-        """Give each file a stretch of time, so that revising recent rows rewrites few files."""
-        time = self._times()[0]
-        return rows.repartitionByRange(time, *rows.drop(time).columns)
-
     def swap_in(self, rows: DataFrame) -> None:
         """Like ``replace_months``, for rows that are read from the table itself.
 
@@ -185,10 +152,6 @@ def _orc_moves(time: Column) -> Column:
     return before_1970 | time.between("1582-10-04", "1582-10-16")
 
 
-def _file() -> Column:
-    return F.substring_index("_metadata.file_path", "/", -3)
-
-
 def _partition_path(day: date) -> str:
     return f"year={day.year}/month={day.month}"
 

@@ -7,9 +7,9 @@ from itertools import count
 
 import pytest
 
-from beaconlake.folders import Folder
 from beaconlake.jobs import advertising
 from beaconlake.jobs.compaction import compact
+from beaconlake.sinks.lake import LakeTable
 from tests.inputs import at
 
 JUNE, JULY = date(2019, 6, 6), date(2019, 7, 1)
@@ -61,22 +61,24 @@ def test_every_night_gives_the_rows_of_a_join_of_all_history(nights):
         nights.refresh_and_check()
 
 
-def test_a_late_click_rewrites_only_the_file_of_its_impression(nights, configure, monkeypatch):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_a_late_click_overwrites_the_month_and_a_quiet_night_leaves_it(nights, monkeypatch):
     nights.load([(str(n), "x", at("00:00", minutes=n)) for n in range(200)])
     nights.refresh_and_check()
     before = nights.table.snapshot().files()
-    monkeypatch.delattr(advertising, "advertising_rows")
     nights.load([("new", "x", at("23:00"))], [("199", "x", at("23:00"))])
     nights.refresh_and_check()
-    assert len(before) > 4 and len(before - nights.table.snapshot().files()) == 1
+    after = nights.table.snapshot().files()
+    assert not before & after and not nights.table.folder.glob("_*/*/old")
+    monkeypatch.delattr(advertising, "advertising_rows")
+    nights.refresh_and_check()
+    assert nights.table.snapshot().files() == after
 
 
 def test_a_stop_a_compaction_and_a_new_month_lose_and_double_nothing(nights, fail_once):
     nights.load([("i", "x", at("10:00")), ("j", "x", at("10:00"))])
     nights.refresh_and_check()
     nights.load([("k", "x", at("11:00"))], [("i", "x", at("11:00"))])
-    fail_once(Folder, "move_files", after=True)
+    fail_once(LakeTable, "replace_months", after=True)
     with pytest.raises(OSError):
         nights.refresh_and_check()
     nights.refresh_and_check()
@@ -93,12 +95,12 @@ def test_a_load_during_a_refresh_is_left_to_the_next_one(nights, monkeypatch):
     def load_meanwhile(*events):
         monkeypatch.undo()
         nights.load([("i", "x", at("12:00"))])
-        return advertising.advertising_changes(*events)
+        return advertising.advertising_rows(*events)
 
     nights.load([("i", "x", at("10:00"))])
     nights.refresh_and_check()
     nights.load(clicked=[("i", "x", at("11:00"))])
-    monkeypatch.setattr(advertising, "advertising_changes", load_meanwhile)
+    monkeypatch.setattr(advertising, "advertising_rows", load_meanwhile)
     advertising.refresh(nights.impressions, nights.clicks, nights.table, JUNE)
     assert nights.table.read().count() == 1
     nights.refresh_and_check()

@@ -72,7 +72,6 @@ def test_a_night_is_served_and_a_quiet_one_joins_nothing(tables, run, monkeypatc
     run(warehouse.daily_batch_run)
     assert run(serving.serve_ad_traffic).first().days == [(DAY, 1, 1)]
     monkeypatch.delattr(advertising, "advertising_rows")
-    monkeypatch.delattr(advertising, "advertising_changes")
     quiet = dict(run(warehouse.daily_batch_run, scheduled_start="2019-06-07").collect())
     assert (quiet["advertising"], quiet["ad_traffic"]) == (2, 0)
 
