@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from beaconlake.llm.frames import attach, store, unused_name
 from beaconlake.llm.tasks import ship_library
 
+_PLACE_SCHEMA = "key bigint, sequence_id bigint, offset bigint"
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -52,11 +53,12 @@ def pack(
     filled to over twice that size is dealt anew over all lots.
 
     Pieces of equal length are placed in the order of their ids, and repeated rows are placed
-    apart. Other columns travel along; those with the two new names are replaced. A length that is
-    null, negative or over ``capacity.longest_piece`` raises ``ValueError``.
+    apart. Other columns are kept; those with the two new names are replaced. They are joined to the
+    places afterwards, so the memory for packing a lot doesn't depend on how wide they are. A length
+    that is null, negative or over ``capacity.longest_piece`` raises ``ValueError``.
     """
     ship_library(pieces.sparkSession)
-    lot, serial, crowded = (unused_name(pieces, name) for name in ("lot", "serial", "crowded"))
+    serial, place = (unused_name(pieces, name) for name in ("serial", "place"))
     numbered = pieces.withColumn(serial, F.monotonically_increasing_id())
     stored = store(numbered.drop("sequence_id", "offset"))
     fitting = F.count_if(F.col("length").between(0, capacity.longest_piece))
@@ -68,20 +70,21 @@ def pack(
 
     def pack_lot(rows: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        ordered = rows.drop_columns(lot).sort_by(order)
+        ordered = rows.sort_by([*order, ("serial", "ascending")])
         sequences, offsets = best_fit(ordered["length"].to_numpy(), capacity)
-        placed = ordered.append_column("sequence_id", [sequences * lots + rows[lot][0].as_py()])
-        return placed.append_column("offset", [offsets])
+        numbers = sequences * lots + rows["lot"][0].as_py()
+        return pa.table({"key": ordered["serial"], "sequence_id": numbers, "offset": offsets})
 
+    slim = stored.select("doc_id", "piece", "length", F.col(serial).alias("serial"))
     by_id = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lots))
-    by_row = F.pmod(F.xxhash64(serial), F.lit(lots))
-    sizes = stored.select(by_id.alias("key")).groupBy("key").agg(F.count("*").alias("fact"))
-    sized = attach(stored, by_id, store(sizes.where(F.col("fact") > 2 * pieces_per_lot)), crowded)
-    chosen = F.when(F.col(crowded).isNull(), by_id).otherwise(by_row)
-    dealt = sized.withColumn(lot, chosen).drop(serial, crowded)
-    carried = StructType(list(dealt.drop(lot).schema))
-    schema = carried.add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy(lot).applyInArrow(pack_lot, schema)
+    by_row = F.pmod(F.xxhash64("serial"), F.lit(lots))
+    sizes = slim.select(by_id.alias("key")).groupBy("key").agg(F.count("*").alias("fact"))
+    sized = attach(slim, by_id, store(sizes.where(F.col("fact") > 2 * pieces_per_lot)), "crowded")
+    chosen = F.when(F.col("crowded").isNull(), by_id).otherwise(by_row)
+    dealt = sized.withColumn("lot", chosen).drop("crowded")
+    places = dealt.groupBy("lot").applyInArrow(pack_lot, _PLACE_SCHEMA)
+    facts = store(places.select("key", F.struct("sequence_id", "offset").alias("fact")))
+    return attach(stored, F.col(serial), facts, place).select("*", f"{place}.*").drop(serial, place)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
 
 from beaconlake.llm.packing import Capacity, assemble, best_fit, pack
@@ -98,6 +99,24 @@ def test_equal_pieces_without_an_id_are_spread_over_all_lots(spark):
     assert max(Counter(piece.sequence_id % 30 for piece in placed).values()) < 200
 
 
+def test_token_ids_stay_out_of_the_tasks_that_pack(spark, monkeypatch, nothing_is_small):
+    sent, apply = [], GroupedData.applyInArrow
+
+    def recording(groups, *arguments):
+        sent.extend(kind for _, kind in groups._df.dtypes)
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recording)
+    columns = "id AS doc_id", "0 AS piece", "2 AS length", "binary(string(id)) AS ids"
+    pieces = spark.range(50).selectExpr(*columns, "-id AS place", "-id AS key")
+    packed = pack(pieces, Capacity(10))
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sent and "binary" not in sent
+    placed = packed.collect()
+    assert sorted(piece[:-2] for piece in placed) == pieces.collect()
+    assert len(sequences_of(placed, Capacity(10))) == 10
+
+
 def test_a_piece_that_fits_nowhere_is_refused(spark):
     pieces = spark.createDataFrame([(1, 0, 11), (2, 0, None)], "doc_id int, piece int, length int")
     with pytest.raises(ValueError, match="2 pieces"):
