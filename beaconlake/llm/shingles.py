@@ -28,6 +28,9 @@ _REQUEST_SCHEMA = "bucket bigint, chunk bigint, keys array<int>, counts array<in
 _REPLY_SCHEMA = "chunk bigint, bucket bigint, frequencies array<float>"
 _TEXT_BYTES_PER_GROUP = 6_000_000
 _LEAST_BUCKETS = 128
+# Edits leave the shingles of a group of copies unequally frequent. Up to twice the usual frequency,
+# a shingle is therefore not yet taken for boilerplate.
+_SLACK = math.log(2)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,9 +48,11 @@ def tfidf_vectors(
 
     A shingle is ``width`` consecutive words, or all the words of a shorter text. It weighs
     ``1 + ln(count)`` times its IDF, ``1 + ln((1 + documents) / (1 + documents that hold it))``,
-    taken as a share of the text's mean IDF and clipped at 1. Boilerplate thus counts for less.
-    Only wanted texts are documents here, so with one id for each distinct text, exact copies
-    change no weight. Near copies do: the more there are, the less their common shingles weigh.
+    taken as a share of the text's usual IDF and clipped at 1. Boilerplate thus counts for less.
+    The usual IDF is the mean over the commonest ``min_shared`` of the text, less ``ln(2)``. A near
+    copy's edits lie in the rest, so what it shares with its group keeps its full weight, however
+    large the group is. Only wanted texts are documents here, so with one id for each distinct
+    text, exact copies change no weight.
 
     ``keys`` ascend. Shingles that no other document holds can match nothing, so they are merged
     into one negative key, and ``unshared`` is their share of the weight. A text is left out if it
@@ -141,8 +146,7 @@ class _Postings:
         idf, recurs = idf[self.ranks], recurs[self.ranks]
         tf = 1 + np.log(self.counts)
         lengths = self._per_document(tf)
-        mean_idf = self._per_document(tf * idf) / np.maximum(lengths, 1)
-        weights = tf * np.minimum(idf / mean_idf[self.owners], 1)
+        weights = tf * np.minimum(idf / self._usual_idf(tf, idf, min_shared)[self.owners], 1)
         private = self._per_document(weights * ~recurs)
         unshared = private / np.where(lengths > 0, self._per_document(weights), 1)
         kept = (lengths > 0) & (unshared <= 1 - min_shared + 1e-9)
@@ -163,5 +167,14 @@ class _Postings:
             }
         )
 
+    def _usual_idf(self, tf: np.ndarray, idf: np.ndarray, share: float) -> np.ndarray:
+        """Each document's mean IDF over the commonest ``share`` of its shingles, less the slack."""
+        order = np.lexsort((idf, self.owners))
+        tf, idf, lengths = tf[order], idf[order], self._per_document(tf)
+        ends = np.cumsum(lengths) - (1 - share) * lengths
+        counted = np.clip(ends[self.owners] - (np.cumsum(tf) - tf), 0, tf)
+        mean = self._per_document(counted * idf) / np.maximum(share * lengths, 1e-9)
+        return np.maximum(mean - _SLACK, 1)
+
     def _per_document(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.owners, values, len(self.doc_ids))

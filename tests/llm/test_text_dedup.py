@@ -28,8 +28,13 @@ def plain_classes(texts):
     def weigh(bag):
         idf = {key: 1 + math.log((1 + len(first)) / (1 + len(holders[key]))) for key in bag}
         tf = {key: 1 + math.log(count) for key, count in bag.items()}
-        mean = sum(tf[key] * idf[key] for key in bag) / max(sum(tf.values()), 1)
-        return Counter({key: tf[key] * min(idf[key] / mean, 1) for key in bag})
+        commonest = left = 0.8 * sum(tf.values())
+        mean = 0
+        for key in sorted(bag, key=idf.get):
+            mean += min(tf[key], left) * idf[key] / commonest
+            left = max(left - tf[key], 0)
+        usual = max(mean - math.log(2), 1)
+        return Counter({key: tf[key] * min(idf[key] / usual, 1) for key in bag})
 
     vectors = list(map(weigh, bags))
     totals = [vector.total() for vector in vectors]
@@ -98,6 +103,19 @@ def test_an_edited_copy_joins_a_text_that_fills_a_third_of_the_rows(spark):
     assert found == {at: 0 if at <= 1000 else at for at in range(3000)}
 
 
+def test_near_copies_join_their_origin_however_many_they_are(spark):
+    def copy(seed, places):
+        return " ".join(f"{word}{seed}" if at in places else word for at, word in enumerate(origin))
+
+    # With four edits a copy shares 176 of 216 shingles with the origin, with five only 171 of 221.
+    origin = prose("origin", 200)
+    texts = [" ".join(origin), *(copy(n, range(4 + n % 38, 156, 38)) for n in range(400))]
+    texts += [copy(n, range(4 + n % 38, 194, 38)) for n in range(400, 410)]
+    texts += [corpus.text(seed, 10) for seed in range(600)]
+    found = by_id(duplicate_classes(documents(spark, texts)), "class_id")
+    assert found == {at: 0 if at <= 400 else at for at in range(len(texts))}
+
+
 def test_a_much_repeated_line_neither_joins_nor_parts_texts(spark):
     line, body = corpus.text("line", 6) + "\n", corpus.text("body", 400)
     texts = [line * 900 + body, line * 300 + body, line * 900 + corpus.text("other", 400)]
