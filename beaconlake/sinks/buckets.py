@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.folders import Folder
+from beaconlake.functions.packed_ids import pack_ids, text_names, unpack_ids
 from beaconlake.sinks import catalog
 from beaconlake.sizing import MEGABYTE, input_bytes
 
@@ -39,10 +40,12 @@ class BucketedTable:
         """
         buckets = self._buckets() or bucket_count(self.folder.spark, input_bytes(source))
         (self.folder / f"_buckets-{buckets}").create()
-        layout = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+        layout = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd')"
         if self.partition_by:
             layout += f" PARTITIONED BY ({', '.join(self.partition_by)})"
-        layout += f" CLUSTERED BY ({', '.join(self.bucket_by)}) INTO {buckets} BUCKETS"
+        # In order, a key takes up little room even once a file has too many for a dictionary.
+        keys = ", ".join(self.bucket_by)
+        layout += f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS"
         catalog.create_table(self.name, self.folder, schema, layout)
         if self.partition_by and self.folder.glob("*=*"):
             self.folder.spark.catalog.recoverPartitions(self.name)
@@ -53,8 +56,10 @@ class BucketedTable:
         Rebalancing gives one file per bucket, but splits a busy bucket over several tasks.
         """
         bucket = F.pmod(F.hash(*self.bucket_by), F.lit(self._buckets()))
-        arranged = rows.withColumn("bucket", bucket).hint("rebalance", *self.partition_by, "bucket")
-        ordered = arranged.select(*self.read().columns)
+        texts = [name for name in text_names(rows) if name != "bucket"]
+        packed = pack_ids(rows.withColumn("bucket", bucket), texts)
+        arranged = packed.hint("rebalance", *self.partition_by, "bucket")
+        ordered = unpack_ids(arranged, texts).select(*self.read().columns)
         ordered.write.insertInto(self.name, overwrite=bool(self.partition_by))
 
     def read(self) -> DataFrame:

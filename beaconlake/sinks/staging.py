@@ -18,12 +18,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+# Warehouses copy from gzip files. Higher levels are slower and gain little on random ids.
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def stage_csv(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
-    """Make ``rows`` the whole content of the staging folder."""
+    """Make ``rows`` the whole content of the staging folder, as gzip files."""
     writer = rows.write.mode("overwrite").options(**_DIALECT, timestampFormat=_TIME_FORMAT)
-    writer.partitionBy(*partition_by).csv(folder.path)
+    writer.options(**_COMPRESSION).partitionBy(*partition_by).csv(folder.path)
 
 
 def read_staged(folder: Folder, schema: StructType | str) -> DataFrame:
