@@ -12,6 +12,7 @@ from beaconlake.operators.events import loadable_rows, merge_frames, with_event_
 from beaconlake.operators.periods import RunDays, raw_occurring_on
 from beaconlake.operators.reconciliation import differing_rows, hourly_digests, partition_balance
 from beaconlake.schemas import KIND_NAMED
+from beaconlake.session import default_settings
 from beaconlake.sinks.batches import write_edition
 from beaconlake.workspace import Workspace
 
@@ -22,6 +23,8 @@ _SIDES = {
     "raw_copies": "expected_copies",
     "lake_copies": "stored_copies",
 }
+# The default codec finds nothing to shorten in random ids.
+_DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def load_sources(
@@ -35,7 +38,8 @@ def load_sources(
     }
     typed = {name: loadable_rows(rows, KIND_NAMED[name]) for name, rows in raw.items()}
     pairs = advertising_rows(with_event_time(raw["impressions"]), with_event_time(clicks))
-    typed["advertising"] = materialize(pairs)
+    with default_settings(workspace.spark, _DENSE_FILES):
+        typed["advertising"] = materialize(pairs)
     return {
         load: (raw if load.path.reads_raw else typed)[load.subject.name]
         for load in all_loads(workspace)
@@ -55,7 +59,8 @@ def audit_warehouse(
     digests = materialize(hourly_digests(expected, stored, _PARTITION))
     differing = differing_rows(expected, stored, digests, _PARTITION)
     folder = workspace.output("warehouse_differences")
-    differences = write_edition(differing.withColumnsRenamed(_SIDES), folder)
+    with default_settings(workspace.spark, _DENSE_FILES):
+        differences = write_edition(differing.withColumnsRenamed(_SIDES), folder)
     balance = partition_balance(digests, differences.toDF(*differing.columns), _PARTITION)
     return balance.withColumnsRenamed(_SIDES)
 

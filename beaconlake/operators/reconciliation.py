@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.folders import materialize
 from beaconlake.functions.expressions import all_of, total, where_readable
+from beaconlake.functions.packed_ids import pack_ids, text_names, unpack_ids
 from beaconlake.functions.times import DAY, HOUR, add_minutes, period_start
 from beaconlake.operators import periods
 from beaconlake.operators.events import merge_frames, with_arrival_month, with_event_time
@@ -59,10 +60,12 @@ def differing_rows(
     is_raw, differing = F.col("is_raw"), digests.where("NOT agrees")
     hour = (*partition, "hour_at")
     suspects = join_by_group(_both_sides(raw, lake), differing, hour, "left_semi")
-    copies = suspects.groupBy(*raw.columns).agg(
+    texts = text_names(raw)
+    alike = pack_ids(suspects, texts).groupBy(*raw.columns)
+    copies = alike.agg(
         F.count_if(is_raw).alias("raw_copies"), F.count_if(~is_raw).alias("lake_copies")
     )
-    return copies.where(F.col("raw_copies") != F.col("lake_copies"))
+    return unpack_ids(copies.where(F.col("raw_copies") != F.col("lake_copies")), texts)
 
 
 def partition_balance(
