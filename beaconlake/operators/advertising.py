@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.folders import materialize
-from beaconlake.functions.expressions import all_present, first_label, total
+from beaconlake.functions.expressions import all_present, first_label, total, with_costly_column
+from beaconlake.functions.packed_ids import pack_ids, text_names, unpack_ids
 from beaconlake.functions.times import (
     HOUR,
     MINUTE,
@@ -32,7 +33,10 @@ def advertising_rows(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """One row per impression and click on it; an unclicked impression has a null ``click_at``."""
     shown = impressions.select(*MATCH_KEYS, F.col("occurred_at").alias("impression_at"))
     clicked = clicks.select(*MATCH_KEYS, F.col("occurred_at").alias("click_at"))
-    pairs = balanced_left_join(shown, clicked, MATCH_KEYS)
+    texts = [name for name in text_names(shown) if name in text_names(clicked)]
+    packed = balanced_left_join(pack_ids(shown, texts), pack_ids(clicked, texts), MATCH_KEYS)
+    # A later filter on the ad would otherwise pack and unpack it again, before the join.
+    pairs = with_costly_column(unpack_ids(packed, texts), "ad_id", F.col("ad_id"))
     return pairs.select("ad_id", "impression_at", "click_at")
 
 
