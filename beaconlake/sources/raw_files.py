@@ -21,6 +21,7 @@ FILE_COLUMNS = ("object_key", "written_at")
 _HOUR_DIGITS = (4, 2, 2, 2)
 _PORTABLE_NAME = r"[A-Za-z0-9][A-Za-z0-9._-]{0,200}\.gz"
 _ZIPPED_BYTES_PER_TASK = 32 * MEGABYTE
+_MOST_SCANS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,11 @@ def from_folder(root: Folder, kind: EventKind) -> RawFiles:
     lines, size = texts.select(*file_columns, F.col("value").alias("line")), estimated_bytes(texts)
     # Spark gives a task some 32 files however small they are, and each task writes its own.
     tasks = max(size // _ZIPPED_BYTES_PER_TASK, root.spark.sparkContext.defaultParallelism)
-    found = listing.coalesce(tasks), spread(lines.coalesce(tasks), size)
+    # Coalescing puts all the merged scans, each with its joins, into one task. Many are shuffled.
+    if texts.rdd.getNumPartitions() > _MOST_SCANS_PER_TASK * tasks:
+        found = listing.repartition(tasks), lines.repartition(tasks)
+    else:
+        found = listing.coalesce(tasks), spread(lines.coalesce(tasks), size)
     return RawFiles(*(_under_real_keys(rows, root) for rows in found))
 
 

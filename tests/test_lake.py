@@ -14,8 +14,9 @@ from beaconlake.operators.events import conform, lake_rows
 from beaconlake.plans import lake
 from beaconlake.schemas import IMPRESSIONS, LAKE_SCHEMAS
 from beaconlake.sinks.lake import LakeTable
+from beaconlake.sources import raw_files
 from beaconlake.sources.tables import read_table, register_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.inputs import InputTables, at, event, raw_file, traffic_row
 
 HOUR = "impressions/2019/06/06/10"
@@ -213,3 +214,19 @@ def test_analysts_bind_parameters_and_cannot_change_tables(spark, tables, worksp
             adhoc.run_query(workspace, command)
     assert spark.table(table).count() == 2
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_many_small_files_are_not_scanned_by_a_few_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    names = [str(number) for number in range(5 * spark.sparkContext.defaultParallelism)]
+    hour = tmp_path / raw_files.RAW_PREFIX / HOUR
+    hour.mkdir(parents=True)
+    for name in names:
+        (hour / name).write_text(name)
+    files = raw_files.from_folder(Folder(spark, str(tmp_path)), IMPRESSIONS)
+    for rows in (files.listing, files.lines):
+        assert "Coalesce" not in physical_plan(rows)
+        assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert files.listing.count() == len(names)
+    expected = [(f"{raw_files.RAW_PREFIX}/{HOUR}/{name}", name) for name in names]
+    assert_same_rows(files.lines.select("object_key", "line"), expected)
