@@ -1,5 +1,9 @@
 """Merging the small files that repeated loads leave in a lake table."""
 
+import math
+from collections.abc import Mapping
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,24 +21,18 @@ def compact(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFram
     """Rewrite the partitions with too many files; report each one's files before and after.
 
     No row changes, and nor does the record of loaded raw files. A compaction that stops is
-    completed by the next one. No load may run on the table meanwhile.
+    completed by the next one. No load may run on the table meanwhile. A task writes one file, from
+    at most ``target_bytes`` of the old ones, however large the table is.
     """
     table.finish_swaps()
     before = materialize(_partition_files(table))
     crowded = before.where(F.col("files") > 1 + F.col("bytes") / (_FULL_ENOUGH * target_bytes))
     wanted = {
-        (partition.year, partition.month): max(partition.bytes // target_bytes, 1)
+        (partition.year, partition.month): max(math.ceil(partition.bytes / target_bytes), 1)
         for partition in crowded.collect()
     }
     if wanted:
-        year, month = map(F.col, LAKE_PARTITIONS)
-        files = F.coalesce(
-            *(F.when(year.eqNullSafe(y) & month.eqNullSafe(m), n) for (y, m), n in wanted.items())
-        )
-        rows = table.read().where(files.isNotNull())
-        file = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), files)
-        dealt = rows.withColumn("file", file)
-        table.swap_in(dealt.repartition(2 * sum(wanted.values()), *LAKE_PARTITIONS, "file"))
+        table.swap_in(_one_task_per_file(table.read(), wanted))
     after = _partition_files(table).toDF(*LAKE_PARTITIONS, "files_after", "bytes_after")
     earlier = before.select(*LAKE_PARTITIONS, F.col("files").alias("files_before"))
     return join_by_group(earlier, materialize(after), LAKE_PARTITIONS)
@@ -55,6 +53,17 @@ def compact_events(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> D
     return report.select(F.lit(table.folder.name).alias("table_name"), "*")
 
 
+def _one_task_per_file(rows: DataFrame, wanted: Mapping[tuple, int]) -> DataFrame:
+    """Deal the rows of each ``wanted`` year and month evenly over that many tasks of its own."""
+    year, month = map(F.col, LAKE_PARTITIONS)
+    within = [year.eqNullSafe(y) & month.eqNullSafe(m) for y, m in wanted]
+    files = F.coalesce(*map(F.when, within, wanted.values()))
+    first_task = F.coalesce(*map(F.when, within, accumulate(wanted.values(), initial=0)))
+    file = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), files)
+    dealt = rows.where(files.isNotNull()).withColumn("task", (first_task + file).cast("int"))
+    return dealt.repartitionById(sum(wanted.values()), "task")
+
+
 def _partition_files(table: LakeTable) -> DataFrame:
     """The number and total size of each partition's data files, from a listing alone."""
     folders = "/year=([^/]*)/month=([^/]*)/[^/]*$"

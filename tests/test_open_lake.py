@@ -55,6 +55,20 @@ def test_a_compaction_that_stops_loses_and_doubles_nothing(
     assert_same_rows(lake.impressions_etl(spark, tables.path, **home), rows)
 
 
+def test_a_compacting_task_writes_one_file_from_at_most_the_target_size(spark, workspace):
+    columns = "md5(string(id)) AS impression_id", "'a' AS ad_id", "timestamp(id) AS occurred_at"
+    months = "2019 AS year", "int(id % 3) + 1 AS month"
+    rows = spark.range(0, 24_000, 1, 16).selectExpr(*columns, *months)
+    table = workspace.lake("impressions")
+    table.append(rows, "scattered")
+    bytes_a_month = sum(file.length for file in table.folder.listing().collect()) / 3
+    report = compact(table, int(bytes_a_month / 2.5))
+    assert_same_rows(report.select("month", "files_after"), [(1, 3), (2, 3), (3, 3)])
+    tasks = {path.rpartition("/part-")[2][:5] for path in table.read().inputFiles()}
+    assert len(tasks) == 9
+    assert_same_rows(table.read().select(*rows.columns), rows)
+
+
 def test_a_member_that_appears_later_becomes_a_typed_column(spark, tables, workspace):
     early = {"ad_id": "a", "Price": 1, "mixed": True, "never": None}
     late = {"price": True, "Price": 1.5, "mixed": 7, "geo": {"c": "X"}, "it's`": [1], "slot": 2**40}
